@@ -49,11 +49,15 @@ def _word_pattern(alias: str) -> str:
     return r"(?<![\w])" + a + r"(?![\w])"
 
 
+def _equals(alias: str):
+    return lambda h: h == F.lit(alias)
+
+
 def column_index(headers: Column, cells: Column, spec: Col) -> Column:
     """Zero-based cell index for ``spec`` (NULL when neither a header nor a fallback applies)."""
     candidates = []
     for alias in spec.aliases:
-        candidates.append(_last_index(headers, lambda h, a=alias: h == F.lit(a)))
+        candidates.append(_last_index(headers, _equals(alias)))
     for alias in spec.aliases:
         pat = _word_pattern(alias)
 
@@ -89,13 +93,18 @@ def aligned(headers: Column, cells: Column, columns: dict[str, Col]) -> dict[str
 def label_pairs(labels: Column, values: Column) -> Column:
     """Pairs as an array of structs with lower-cased, stripped labels (order and repeats kept)."""
     return F.transform(
-        F.arrays_zip(labels.alias("label"), values.alias("value")),
-        lambda p: F.struct(
-            F.lower(F.regexp_replace(p["label"], r"(?U)^\s+|\s+$", "")).alias("label"), p["value"].alias("value")
+        labels,
+        lambda label, i: F.struct(
+            F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", "")).alias("label"),
+            F.get(values, i).alias("value"),
         ),
     )
 
 
+def _label_is(alias: str):
+    return lambda p: p["label"] == F.lit(alias)
+
+
 def label_value(pairs: Column, aliases: Sequence[str]) -> Column:
     """Value of the first alias present among the labels (its last occurrence wins).
 
@@ -103,7 +112,7 @@ def label_value(pairs: Column, aliases: Sequence[str]) -> Column:
     """
     expr = None
     for alias in aliases:
-        hits = F.filter(pairs, lambda p, a=alias: p["label"] == F.lit(a))
+        hits = F.filter(pairs, _label_is(alias))
         value = F.try_element_at(hits, F.lit(-1))["value"]
         present = F.size(hits) > 0
         expr = F.when(present, value) if expr is None else expr.when(present, value)
