@@ -13,7 +13,10 @@ from arenaflow import schemas
 
 
 def as_rejects(df: DataFrame, run_id: str, stage: str, reason: Column | str, url: Column | None = None) -> DataFrame:
-    """Shape rejected rows like the ``rejects`` table: run, stage, url, reason and the row as JSON."""
+    """Shape rejected rows like the ``rejects`` table: run, stage, url, reason and the row as JSON.
+
+    Columns whose name starts with ``_`` are working columns and stay out of the JSON.
+    """
     reason_col = F.lit(reason) if isinstance(reason, str) else reason
     url_col = url if url is not None else F.lit(None).cast("string")
     return df.select(
@@ -21,7 +24,9 @@ def as_rejects(df: DataFrame, run_id: str, stage: str, reason: Column | str, url
         F.lit(stage).alias("stage"),
         url_col.cast("string").alias("url"),
         reason_col.cast("string").alias("reason"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("record_json"),
+        F.to_json(
+            F.struct(*[F.col(c) for c in df.columns if not c.startswith("_")]), {"ignoreNullFields": "false"}
+        ).alias("record_json"),
     )
 
 
