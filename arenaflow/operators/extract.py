@@ -167,6 +167,9 @@ def extract(
     ``markers`` every parsed page also yields one row with ordinal -1 and no values, so that pages
     without elements remain visible to later steps.
     """
+    from arenaflow.session import ship_package
+
+    ship_package(pages.sparkSession)
     schema = output_schema(extractor, pages.schema, keep)
     needed = sorted(set(keep) | {"url", "html"})
 

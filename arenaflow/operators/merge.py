@@ -187,3 +187,28 @@ def apply_candidates(
 def refresh_matches(stored: DataFrame, batch: DataFrame, key: str = KEY, columns: Sequence[str] = MATCH_COLUMNS) -> DataFrame:
     """Merge a batch with the match table's refresh policy."""
     return apply_candidates(stored, refresh_candidates(batch, key, columns), key, columns)
+
+
+# -- keyed merges of already-deduplicated rows (one row per key) ---------------------------------------
+
+
+def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else (cond & c)
+    return cond
+
+
+def ignore_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows win; batch rows add only keys not stored (keys compare NULL-safely)."""
+    stored_keys = stored.select(*keys).distinct()
+    new = batch.join(stored_keys, _null_safe_on(batch, stored_keys, keys), "left_anti")
+    return stored.unionByName(new.select(*stored.columns))
+
+
+def replace_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Batch rows replace stored rows with the same key (keys compare NULL-safely)."""
+    batch_keys = batch.select(*keys).distinct()
+    kept = stored.join(batch_keys, _null_safe_on(stored, batch_keys, keys), "left_anti")
+    return kept.unionByName(batch.select(*stored.columns))

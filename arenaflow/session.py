@@ -51,3 +51,57 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def _package_zip() -> tuple[bytes, str]:
+    """The ``arenaflow`` package as zip bytes, with a content hash."""
+    import hashlib
+    import io
+    import os
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    buf = io.BytesIO()
+    digest = hashlib.sha256()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, dirs, files in os.walk(pkg_dir):
+            dirs[:] = sorted(d for d in dirs if d != "__pycache__")
+            for name in sorted(files):
+                if not name.endswith(".py"):
+                    continue
+                full = os.path.join(folder, name)
+                arc = os.path.relpath(full, parent)
+                with open(full, "rb") as fh:
+                    data = fh.read()
+                digest.update(arc.encode() + data)
+                zf.writestr(arc, data)
+    return buf.getvalue(), digest.hexdigest()[:16]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``arenaflow`` importable in Python workers (once per application and code version).
+
+    The package is zipped, written below the shared root and added with ``addPyFile``, so executors
+    on any machine receive the same code the driver runs.
+    """
+    sc = spark.sparkContext
+    data, version = _package_zip()
+    key = (sc.applicationId, version)
+    if key in _SHIPPED:
+        return
+    path = f"{shared_root(spark)}/arenaflow/pyfiles/{version}/arenaflow.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        stream = fs.create(hpath, True)
+        try:
+            stream.write(bytearray(data))
+        finally:
+            stream.close()
+    sc.addPyFile(path)
+    _SHIPPED.add(key)
