@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware white space, as stripped by ordinary "strip" semantics (tabs, no-break spaces...).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode-aware white space, as stripped by ordinary "strip" semantics (tabs, no-break spaces,
+# information separators...).
+_SPACE = r"[\s\x{1c}-\x{1f}]"
+_EDGE_SPACE = r"(?U)^" + _SPACE + r"+|" + _SPACE + r"+$"
+# The same white space for the reference SQL (RE2 syntax): ASCII space, separators and controls.
+SQL_SPACE = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\pZ]"
+SQL_EDGE_SPACE = "^" + SQL_SPACE + "+|" + SQL_SPACE + "+$"
+
+
+def sql_strip(expr: str) -> str:
+    """Reference-SQL counterpart of :func:`strip`."""
+    return f"regexp_replace({expr}, '{SQL_EDGE_SPACE}', '', 'g')"
 
 
 def strip(c: Column) -> Column:

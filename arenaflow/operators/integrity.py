@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arenaflow.functions.text import strip
+
 from arenaflow import schemas
 
 
@@ -55,7 +57,7 @@ def guard_reasons(table: str) -> Column:
     if table == "roster_history":
         return F.when(F.col("player_id").isNull(), F.lit("missing_player_id"))
     if table == "world_rankings":
-        name = F.regexp_replace(F.col("team_name"), r"(?U)^\s+|\s+$", "")
+        name = strip(F.col("team_name"))
         return F.when(F.col("rank").isNull() | name.isNull() | (name == ""), F.lit("missing_rank_or_name"))
     raise ValueError(f"no guard defined for {table!r}")
 

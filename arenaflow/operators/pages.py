@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +12,7 @@ from arenaflow import schemas
 from arenaflow.functions import urls as U
 from arenaflow.functions.text import nullif_empty
 from arenaflow.operators import extract as X
+from arenaflow.session import ensure_checkpoint_dir
 
 # Kinds of page by path, tried in order: (kind, path pattern, pattern group holding the key).
 # Keys are ids, listing offsets, years; ranking and news archive keys are built separately below.
@@ -67,15 +68,20 @@ def _month_number(name: Column) -> Column:
     return F.date_format(F.try_to_date(F.concat(F.lit("2000 "), name, F.lit(" 1")), "yyyy MMMM d"), "MM")
 
 
-def page_key(path: Column, kind: Column) -> Column:
-    """Id, listing offset, ranking date (``yyyy-MM-dd``), archive month (``yyyy-MM``) or top-20 year."""
-    key = None
-    for k, pattern, group in KIND_RULES:
-        if group == 0:
-            continue
-        value = nullif_empty(F.regexp_extract(path, pattern, group))
-        cond = (kind == k) & path.rlike(pattern)
-        key = F.when(cond, value) if key is None else key.when(cond, value)
+_OFFSET = r"^/(?:results|stats/players|stats/teams|events|events/archive)/?\?(?:.*&)?offset=([0-9]+)"
+_ID_AFTER_PREFIX = (
+    r"^/(?:matches|stats/matches/mapstatsid|stats/players/events|stats/players/maps|stats/players"
+    r"|player|team|stats/teams/maps|stats/teams|events)/([0-9]+)(?:[/?#].*)?$"
+)
+_TOP20_YEAR = r"^/news/top-20-players-of-([0-9]{4})(?:[/?#].*)?$"
+
+
+def page_key(path: Column) -> Column:
+    """Id, listing offset, ranking date (``yyyy-MM-dd``), archive month (``yyyy-MM``) or top-20 year.
+
+    Each key form has its own path shape, so the key is read without looking at the page kind (which
+    keeps the generated code small).
+    """
     ranking_date = F.date_format(
         F.try_to_date(
             F.concat_ws(" ", *(F.regexp_extract(path, _RANKING_DATE, i) for i in (1, 2, 3))), "yyyy MMMM d"
@@ -84,10 +90,12 @@ def page_key(path: Column, kind: Column) -> Column:
     )
     month = _month_number(F.regexp_extract(path, _NEWS_MONTH, 2))
     news_month = F.when(month.isNotNull(), F.concat_ws("-", F.regexp_extract(path, _NEWS_MONTH, 1), month))
-    return (
-        F.when(kind == "ranking", ranking_date)
-        .when(kind == "news_archive", news_month)
-        .otherwise(key)
+    return F.coalesce(
+        nullif_empty(F.regexp_extract(path, _OFFSET, 1)),
+        nullif_empty(F.regexp_extract(path, _ID_AFTER_PREFIX, 1)),
+        ranking_date,
+        news_month,
+        nullif_empty(F.regexp_extract(path, _TOP20_YEAR, 1)),
     )
 
 
@@ -97,11 +105,7 @@ def title_of(html: Column) -> Column:
 
 def unusable_reason(html: Column, status: Column) -> Column:
     """Why a capture cannot be used (NULL when it can)."""
-    title = title_of(html)
-    challenge_title = None
-    for t in CHALLENGE_TITLES:
-        c = title.contains(t)
-        challenge_title = c if challenge_title is None else (challenge_title | c)
+    challenge_title = title_of(html).rlike("|".join(re.escape(t) for t in CHALLENGE_TITLES))
     return (
         F.when(html.isNull(), F.lit("failed_capture"))
         .when(status.isin(*CHALLENGE_STATUSES), F.lit("challenge_status"))
@@ -117,7 +121,7 @@ def route(pages: DataFrame) -> DataFrame:
     return (
         pages.withColumn("path", path)
         .withColumn("kind", page_kind(F.col("path")))
-        .withColumn("item_key", page_key(F.col("path"), F.col("kind")))
+        .withColumn("item_key", page_key(F.col("path")))
         .withColumn("reason", reason)
         .withColumn("usable", F.when(F.col("reason").isNull(), 1).otherwise(0))
     )
@@ -132,8 +136,9 @@ def extract_captures(pages: DataFrame, kinds: Sequence[str], extractor, latest:
     """Rows extracted from usable captures of ``kinds``; with ``latest``, only from each URL's latest.
 
     Every usable capture is parsed where it lies (the HTML is never shuffled). The choice of capture
-    is then made on the compact extracted rows: a partial aggregate finds each URL's latest capture
-    time (pages without rows count, through marker rows) and a semi-join keeps that capture's rows.
+    is then made on the compact extracted rows, checkpointed once: a partial aggregate finds each
+    URL's latest capture time (pages without rows count, through marker rows) and a semi-join keeps
+    that capture's rows. A URL captured very often is therefore never gathered into one task.
     Extracted rows carry ``url``, ``fetched_at``, ``item_key`` and ``ordinal``.
     """
     chosen = usable_pages(pages, kinds).select("url", "fetched_at", "html", "item_key")
@@ -141,7 +146,10 @@ def extract_captures(pages: DataFrame, kinds: Sequence[str], extractor, latest:
     rows = X.extract(chosen, extractor, keep=keep, markers=latest)
     if not latest:
         return rows
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    # The extracted rows are used twice (capture choice and the rows themselves): write them once to
+    # the shared checkpoint folder, which also cuts the lineage back to the parse.
+    ensure_checkpoint_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
     winners = rows.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
     return rows.join(winners, ["url", "fetched_at"], "left_semi").where(F.col("ordinal") >= 0)
 

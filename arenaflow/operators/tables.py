@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from arenaflow.functions.text import strip
+
 
 @dataclass(frozen=True)
 class Col:
@@ -95,7 +97,7 @@ def label_pairs(labels: Column, values: Column) -> Column:
     return F.transform(
         labels,
         lambda label, i: F.struct(
-            F.lower(F.regexp_replace(label, r"(?U)^\s+|\s+$", "")).alias("label"),
+            F.lower(strip(label)).alias("label"),
             F.get(values, i).alias("value"),
         ),
     )

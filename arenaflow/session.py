@@ -44,6 +44,17 @@ def shared_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared root (``spark.checkpoint.dir``) if not yet set."""
+    sc = spark.sparkContext
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
+    root = f"{shared_root(spark)}/arenaflow/lineage"
+    sc.setCheckpointDir(root)
+    return root
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared root for one run of one job."""
     return f"{shared_root(spark)}/arenaflow/{purpose}/{uuid.uuid4().hex}"
