@@ -206,3 +206,22 @@ def absolute_urls_job(spark: SparkSession, root: str, base: str = config.DEFAULT
 
     return absolute_url_report(read_pages(spark, root), base)
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for the URL jobs.
+
+URL_KEYS_SQL = """
+WITH u AS (SELECT DISTINCT url FROM raw_pages WHERE url IS NOT NULL),
+s AS (SELECT url, list_filter(string_split(url, '/'), lambda x: x <> '') AS segs FROM u)
+SELECT url,
+  CASE WHEN regexp_full_match(segs[-2], '[+-]?[0-9]+') THEN TRY_CAST(segs[-2] AS BIGINT) END AS path_id,
+  segs[-1] AS slug,
+  TRY_CAST(NULLIF(regexp_extract(url, '/mapstatsid/([0-9]+)/', 1), '') AS BIGINT) AS mapstats_id,
+  TRY_CAST(NULLIF(regexp_extract(url, '/news/([0-9]+)[/-]', 1), '') AS BIGINT) AS news_id
+FROM s
+"""
+
+ABSOLUTE_URLS_SQL = """
+SELECT url, CASE WHEN starts_with(url, '/') THEN 'https://arena-stats.example' || url ELSE url END AS absolute
+FROM (SELECT DISTINCT url FROM raw_pages WHERE url IS NOT NULL)
+"""

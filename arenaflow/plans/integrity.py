@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arenaflow import config, schemas
 from arenaflow.operators import integrity as I
+from arenaflow.functions.text import sql_strip
 from arenaflow.operators.roster import ROSTER_COLUMNS, roster_union, split_missing_player
 from arenaflow.session import new_run_folder, new_run_id
 from arenaflow.sources.tables import read_table
@@ -113,3 +114,58 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def table_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return table_counts({name: read_table(spark, root, name) for name in schemas.WAREHOUSE_TABLES})
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for the jobs above.
+
+DISTINCT_KEYS_SQL = "SELECT player_id, count(*) AS count FROM roster_history GROUP BY player_id"
+
+TABLE_COUNTS_SQL = (
+    " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}" for t in schemas.WAREHOUSE_TABLES)
+    + " UNION ALL SELECT NULL, ("
+    + " + ".join(f"(SELECT count(*) FROM {t})" for t in schemas.WAREHOUSE_TABLES)
+    + ")"
+)
+
+VALIDATE_RECORDS_SQL = f"""
+SELECT 'match_updates' AS table_name,
+  CASE WHEN match_id IS NULL OR match_id = 0 THEN 'missing_id' ELSE 'ok' END AS reason, count(*) AS rows
+FROM match_updates GROUP BY 2
+UNION ALL
+SELECT 'roster_history', CASE WHEN player_id IS NULL THEN 'missing_player_id' ELSE 'ok' END, count(*)
+FROM roster_history GROUP BY 2
+UNION ALL
+SELECT 'world_rankings',
+  CASE WHEN rank IS NULL OR team_name IS NULL OR {sql_strip('team_name')} = '' THEN 'missing_rank_or_name' ELSE 'ok' END,
+  count(*)
+FROM world_rankings GROUP BY 2
+"""
+
+
+def _fk_sql(child: str, column: str, parent: str, parent_column: str) -> str:
+    present = f"EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_column} = c.{column})"
+    return (
+        f"SELECT '{child}' AS child, '{parent}' AS parent, '{column}' AS \"column\", "
+        f"count(*) FILTER (WHERE c.{column} IS NULL OR {present}) AS kept, "
+        f"count(*) FILTER (WHERE c.{column} IS NOT NULL AND NOT {present}) AS refused "
+        f"FROM {child} c"
+    )
+
+
+CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(_fk_sql(*fk) for fk in I.FOREIGN_KEYS)
+
+ROSTER_UNION_SQL = """
+WITH r AS (
+  SELECT team_id, player_id, player_name, date_joined, date_left, is_active, is_coach
+  FROM roster_history WHERE player_id IS NOT NULL),
+cur AS (SELECT DISTINCT team_id, player_id FROM r WHERE is_active = 1 AND date_joined IS NULL AND date_left IS NULL),
+kept AS (
+  SELECT * FROM r
+  WHERE NOT (date_joined IS NOT NULL AND date_left IS NULL
+             AND EXISTS (SELECT 1 FROM cur WHERE cur.team_id = r.team_id AND cur.player_id = r.player_id)))
+SELECT team_id, player_id, player_name, date_joined, date_left, is_active, is_coach FROM (
+  SELECT *, row_number() OVER (PARTITION BY team_id, player_id, date_joined, date_left, is_coach
+                               ORDER BY is_active DESC, player_name) AS rn
+  FROM kept)
+WHERE rn = 1
+"""

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arenaflow.functions.text import sql_strip
 from arenaflow.operators import merge as G
 from arenaflow.sources.tables import read_table
 
@@ -36,3 +37,73 @@ def merge_upsert_job(spark: SparkSession, root: str, supplied: Sequence[str] = G
 
 def refresh_matches_job(spark: SparkSession, root: str) -> DataFrame:
     return G.refresh_matches(*_inputs(spark, root))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) for the jobs above.
+
+_COLS = [f'"{c}"' for c in G.MATCH_COLUMNS]
+_NON_KEY = [c for c in _COLS if c != '"match_id"']
+_VALID = "match_id IS NOT NULL AND match_id <> 0"
+_SEQ = "fetched_at, page_url, ordinal"
+_SEQ_DESC = "fetched_at DESC, page_url DESC, ordinal DESC"
+
+
+def _one_per_key(order: str) -> str:
+    return (
+        f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY {order}) AS rn "
+        f"FROM match_updates WHERE {_VALID}) WHERE rn = 1"
+    )
+
+
+DEDUPE_FIRST_SQL = _one_per_key(_SEQ)
+DEDUPE_LAST_SQL = _one_per_key(_SEQ_DESC)
+
+MERGE_IGNORE_SQL = f"""
+SELECT {', '.join(_COLS)} FROM matches
+UNION ALL
+SELECT {', '.join(_COLS)} FROM ({DEDUPE_FIRST_SQL}) b
+WHERE NOT EXISTS (SELECT 1 FROM matches m WHERE m.match_id = b.match_id)
+"""
+
+MERGE_REPLACE_SQL = f"""
+SELECT {', '.join(_COLS)} FROM matches m
+WHERE NOT EXISTS (SELECT 1 FROM match_updates b WHERE b.match_id = m.match_id AND {_VALID.replace('match_id', 'b.match_id')})
+UNION ALL
+SELECT {', '.join(_COLS)} FROM ({DEDUPE_LAST_SQL})
+"""
+
+_SUPPLIED = [f'"{c}"' for c in G.DEFAULT_SUPPLIED]
+
+MERGE_UPSERT_SQL = f"""
+WITH b AS ({DEDUPE_LAST_SQL})
+SELECT m.match_id, {', '.join(f'CASE WHEN b.match_id IS NOT NULL THEN b.{c} ELSE m.{c} END AS {c}' if c in _SUPPLIED else f'm.{c}' for c in _NON_KEY)}
+FROM matches m LEFT JOIN b ON b.match_id = m.match_id
+UNION ALL
+SELECT b.match_id, {', '.join(f'b.{c}' if c in _SUPPLIED else f'NULL AS {c}' for c in _NON_KEY)}
+FROM b WHERE NOT EXISTS (SELECT 1 FROM matches m WHERE m.match_id = b.match_id)
+"""
+
+_KEY = "lower(" + sql_strip("coalesce(status, '')") + ")"
+_FINISHED = (
+    f"({_KEY} IN ('completed','complete','finished') OR ({_KEY} NOT IN ("
+    "'completed','complete','finished','live','ongoing','upcoming','scheduled','notstarted','canceled',"
+    "'cancelled','postponed') AND (team1_score IS NOT NULL OR team2_score IS NOT NULL)))"
+)
+
+REFRESH_MATCHES_SQL = f"""
+WITH b AS (
+  SELECT *, {_FINISHED} AS fin FROM match_updates
+  WHERE {_VALID} AND NOT ({' AND '.join(f'{c} IS NULL' for c in _NON_KEY)})),
+ff AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY {_SEQ}) AS rn FROM b WHERE fin) WHERE rn = 1),
+ll AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY {_SEQ_DESC}) AS rn FROM b) WHERE rn = 1),
+s AS (SELECT *, {_FINISHED} AS fin, TRY_CAST(scraped_at AS TIMESTAMPTZ) AS st FROM matches)
+SELECT s.match_id, {', '.join(
+    f'CASE WHEN s.fin THEN s.{c} WHEN ff.match_id IS NOT NULL THEN ff.{c} '
+    f'WHEN ll.match_id IS NOT NULL AND (s.st IS NULL OR ll.fetched_at > s.st) THEN ll.{c} ELSE s.{c} END AS {c}'
+    for c in _NON_KEY)}
+FROM s LEFT JOIN ff ON ff.match_id = s.match_id LEFT JOIN ll ON ll.match_id = s.match_id
+UNION ALL
+SELECT ll.match_id, {', '.join(f'CASE WHEN ff.match_id IS NOT NULL THEN ff.{c} ELSE ll.{c} END AS {c}' for c in _NON_KEY)}
+FROM ll LEFT JOIN ff ON ff.match_id = ll.match_id
+WHERE NOT EXISTS (SELECT 1 FROM matches m WHERE m.match_id = ll.match_id)
+"""

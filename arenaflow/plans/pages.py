@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arenaflow.functions.text import SQL_SPACE
 from arenaflow.operators import integrity as I
 from arenaflow.operators import pages as P
 from arenaflow.session import new_run_folder, new_run_id
@@ -28,3 +29,10 @@ def route_pages_job(spark: SparkSession, root: str, out: str | None = None) -> D
         out,
     )
     return routed.select("url", "fetched_at", "kind", "item_key", "usable")
+
+
+# Reference SQL (DuckDB dialect) for the page scan: every row with a non-blank URL, unchanged.
+PAGE_SCAN_SQL = f"""
+SELECT url, html, fetched_at, http_status FROM raw_pages
+WHERE url IS NOT NULL AND regexp_replace(url, '{SQL_SPACE}', '', 'g') <> ''
+"""

@@ -35,3 +35,6 @@ def warehouse_sql_job(
     spark: SparkSession, root: str, sql: str = EVENT_REPORT_SQL, args: Sequence | dict | None = (1,)
 ) -> DataFrame:
     return warehouse_sql(spark, root, sql, list(args) if isinstance(args, tuple) else args)
+
+# Reference SQL (DuckDB dialect) for the default projected scan.
+TABLE_SCAN_SQL = "SELECT match_id, status, team1_score FROM matches"
