@@ -3,6 +3,9 @@
 Choice is an aggregate, not a window: ``min_by`` over a struct of the ordering columns combines
 partially on the map side, so a key with very many candidate rows never lands whole in one task,
 and the result does not depend on input order or partitioning.
+
+Rows that tie on the ordering are told apart by the whole row (Spark's struct order, NULL first), so
+a replay or a different partitioning always picks the same row.
 """
 
 from __future__ import annotations
@@ -11,6 +14,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _orderable(dtype: T.DataType) -> bool:
+    """Whether Spark can compare values of ``dtype`` (maps and variants cannot be ordered)."""
+    if isinstance(dtype, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    return True
+
+
+def _tie(df: DataFrame, rest: Sequence[str]) -> list[Column]:
+    """The whole row as a last ordering field, when its columns can be compared."""
+    if all(_orderable(df.schema[c].dataType) for c in rest):
+        return [F.struct(*[F.col(c) for c in rest]).alias("_tie")]
+    return []
 
 
 def pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -20,8 +42,8 @@ def pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFra
     of ``df`` are kept, in their original order.
     """
     rest = [c for c in df.columns if c not in keys]
-    packed = F.struct(*[F.col(c) for c in rest]).alias("_row")
-    ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])
+    packed = F.struct(*[F.col(c) for c in rest])
+    ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], *_tie(df, rest))
     chosen = df.groupBy(*keys).agg(F.min_by(packed, ordering).alias("_row"))
     return chosen.select(*[F.col(k) for k in keys], *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
 
@@ -53,5 +75,6 @@ def last_by_seq(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest captured row per key."""
     rest = [c for c in df.columns if c not in keys]
     packed = F.struct(*[F.col(c) for c in rest])
-    chosen = df.groupBy(*keys).agg(F.max_by(packed, F.struct(*seq())).alias("_row"))
+    ordering = F.struct(*seq(), *_tie(df, rest))
+    chosen = df.groupBy(*keys).agg(F.max_by(packed, ordering).alias("_row"))
     return chosen.select(*[F.col(k) for k in keys], *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)

@@ -125,10 +125,12 @@ def refresh_candidates(batch: DataFrame, key: str = KEY, columns: Sequence[str]
         F.coalesce(*[F.col(c).cast("string") for c in non_key]).isNotNull()
     )
     fin = finished(F.col("status"), F.col("team1_score"), F.col("team2_score"))
-    packed = F.struct(_row(non_key).alias("row"), _seq().alias("seq"))
+    # Capture order first, then the row itself, so rows tied in capture order resolve the same way
+    # on every run.
+    packed = F.struct(_seq().alias("seq"), _row(non_key).alias("row"))
     return rows.groupBy(key).agg(
-        F.min_by(packed, F.when(fin, _seq())).alias("first_fin"),
-        F.max_by(packed, _seq()).alias("last"),
+        F.min(F.when(fin, packed)).alias("first_fin"),
+        F.max(packed).alias("last"),
     )
 
 

@@ -44,8 +44,13 @@ def refresh_matches_job(spark: SparkSession, root: str) -> DataFrame:
 _COLS = [f'"{c}"' for c in G.MATCH_COLUMNS]
 _NON_KEY = [c for c in _COLS if c != '"match_id"']
 _VALID = "match_id IS NOT NULL AND match_id <> 0"
-_SEQ = "fetched_at, page_url, ordinal"
-_SEQ_DESC = "fetched_at DESC, page_url DESC, ordinal DESC"
+_BATCH_COLS = [*_COLS, '"fetched_at"', '"page_url"', '"ordinal"']
+# Capture order, then the whole row (NULL lowest) to settle rows tied in capture order.
+_SEQ = "fetched_at, page_url, ordinal, " + ", ".join(f"{c} ASC NULLS FIRST" for c in _BATCH_COLS[1:])
+_SEQ_DESC = "fetched_at DESC, page_url DESC, ordinal DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in _BATCH_COLS[1:])
+# Within one key, the refresh policy orders by capture, then by the match columns only.
+_REFRESH_SEQ = "fetched_at, page_url, ordinal, " + ", ".join(f"{c} ASC NULLS FIRST" for c in _NON_KEY)
+_REFRESH_SEQ_DESC = "fetched_at DESC, page_url DESC, ordinal DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in _NON_KEY)
 
 
 def _one_per_key(order: str) -> str:
@@ -94,8 +99,8 @@ REFRESH_MATCHES_SQL = f"""
 WITH b AS (
   SELECT *, {_FINISHED} AS fin FROM match_updates
   WHERE {_VALID} AND NOT ({' AND '.join(f'{c} IS NULL' for c in _NON_KEY)})),
-ff AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY {_SEQ}) AS rn FROM b WHERE fin) WHERE rn = 1),
-ll AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY {_SEQ_DESC}) AS rn FROM b) WHERE rn = 1),
+ff AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY {_REFRESH_SEQ}) AS rn FROM b WHERE fin) WHERE rn = 1),
+ll AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY {_REFRESH_SEQ_DESC}) AS rn FROM b) WHERE rn = 1),
 s AS (SELECT *, {_FINISHED} AS fin, TRY_CAST(scraped_at AS TIMESTAMPTZ) AS st FROM matches)
 SELECT s.match_id, {', '.join(
     f'CASE WHEN s.fin THEN s.{c} WHEN ff.match_id IS NOT NULL THEN ff.{c} '

@@ -39,6 +39,12 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = root.get() if root.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster, so its own disk is the shared folder.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(f"{root}/lineage")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
     return str(root).rstrip("/")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow import schemas
+from arenaflow.session import configure
 
 
 def table_path(root: str, name: str) -> str:
@@ -33,8 +34,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; a table not written yet is empty but typed.
 
     Columns are cast to the declared types so that files written by other tools (for example with
-    timezone-aware timestamps) line up with the schema.
+    timezone-aware timestamps) line up with the schema. The session settings the jobs rely on (UTC,
+    adaptive execution) are applied first.
     """
+    configure(spark)
     declared = schemas.schema(name)
     path = table_path(root, name)
     if not _exists(spark, path):

@@ -6,6 +6,7 @@ import datetime as dt
 import math
 import os
 import tempfile
+from collections import Counter
 
 import duckdb
 import pytest
@@ -86,9 +87,10 @@ def sql_rows(folder: str, sql: str) -> list[tuple]:
 
 
 def assert_same(df, folder: str, sql: str) -> None:
-    got, want = rows_of(df), sql_rows(folder, sql)
-    missing = [r for r in want if r not in got]
-    extra = [r for r in got if r not in want]
-    assert len(got) == len(want) and not missing and not extra, (
-        f"{len(got)} rows vs {len(want)} expected; missing {missing[:5]}; unexpected {extra[:5]}"
+    """The DataFrame holds exactly the rows of ``sql``, as a multiset."""
+    got, want = Counter(rows_of(df)), Counter(sql_rows(folder, sql))
+    missing = sorted((want - got).elements(), key=repr)
+    extra = sorted((got - want).elements(), key=repr)
+    assert not missing and not extra, (
+        f"{sum(got.values())} rows vs {sum(want.values())} expected; missing {missing[:5]}; unexpected {extra[:5]}"
     )
