@@ -19,7 +19,7 @@ from arenaflow.functions import matches as M
 from arenaflow.functions.text import blank_to_null
 from arenaflow.plans.snapshot import QUALITY_COUNTERS, SNAPSHOT_COLUMNS, snapshot
 from arenaflow.session import new_run_folder
-from arenaflow.sinks.exports import CSV_OPTIONS, JSON_OPTIONS
+from arenaflow.sinks.exports import CSV_OPTIONS, CSV_READ_OPTIONS, JSON_OPTIONS
 from arenaflow.sources.tables import read_table
 
 FILES = {"json": "snapshot.json", "csv": "snapshot.csv", "parquet": "snapshot.parquet"}
@@ -124,7 +124,7 @@ def _read_format(spark: SparkSession, fmt: str, path: str) -> DataFrame:
         return spark.read.parquet(path).select(*cols)
     if fmt == "json":
         return spark.read.schema(schema).json(path)
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def publish(spark: SparkSession, bundle: str, target: str) -> DataFrame:

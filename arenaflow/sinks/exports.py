@@ -23,6 +23,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
+# Reading back: an unquoted empty field is NULL and a quoted one is empty text. The reader maps any
+# field equal to ``nullValue`` to NULL after unquoting, so it gets a character no text contains.
+CSV_READ_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"} | {"nullValue": "\u0000", "multiLine": "true"}
 JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
 
 
@@ -48,7 +51,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def write_json(df: DataFrame, path: str) -> None:
