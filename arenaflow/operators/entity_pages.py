@@ -257,7 +257,7 @@ def header_table_rows(pages: DataFrame, kinds: list[str], columns: dict[str, T.C
     """Generic header-aligned table rows: one row per table row with the aligned cell texts."""
     raw = extract_captures(pages, kinds, HEADER_TABLE)
     raw = raw.where(F.size("cells") >= min_cells)
-    cells = T.aligned(F.col("headers"), F.col("cells"), columns)
+    raw, cells, _ = T.with_aligned(raw, columns)
     return raw.select(
         "url", "fetched_at", "ordinal", "event_href", "event_name",
         *[v.alias(k) for k, v in cells.items()],

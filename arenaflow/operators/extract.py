@@ -176,4 +176,19 @@ def extract(
     def run(batches):
         return _batches(extractor, batches, keep, markers)
 
-    return pages.select(*needed).mapInArrow(run, schema)
+    return spread(pages.select(*needed)).mapInArrow(run, schema)
+
+
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over at least as many tasks as the cluster runs at once.
+
+    Parsing is the costly step, so a compact input (one large file, a single row group) must not
+    leave it to a single task. Inputs already split at least that finely are left where they lie;
+    otherwise pages are hash-partitioned on ``(url, fetched_at)``, which is deterministic, so a
+    retried task sees the same pages.
+    """
+    width = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= width:
+        return pages
+    keys = [c for c in ("url", "fetched_at") if c in pages.columns]
+    return pages.repartition(width, *keys)

@@ -12,7 +12,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenaflow.functions.text import strip
@@ -55,6 +55,52 @@ def _equals(alias: str):
     return lambda h: h == F.lit(alias)
 
 
+def header_index(headers: Column, spec: Col) -> Column:
+    """Zero-based index of the header ``spec`` names, by exact then whole-word match (else NULL)."""
+    candidates = []
+    for alias in spec.aliases:
+        candidates.append(_last_index(headers, _equals(alias)))
+    for alias in spec.aliases:
+        pat = _word_pattern(alias)
+
+        def cond(h, pat=pat):
+            ok = h.rlike(pat)
+            for w in spec.avoid:
+                ok = ok & ~h.rlike(_word_pattern(w))
+            return ok
+
+        candidates.append(_last_index(headers, cond))
+    return F.coalesce(*candidates)
+
+
+def with_aligned(
+    rows: DataFrame, columns: dict[str, Col], headers: str = "headers", cells: str = "cells"
+) -> tuple[DataFrame, dict[str, Column], dict[str, Column]]:
+    """Rows with the header position of every output column resolved once per table layout.
+
+    All rows of one table share their header list, so the alias matching (array functions that run
+    interpreted) is computed over the distinct header lists only and joined back on them; the small
+    layout side is left to adaptive execution to broadcast. Returns the joined rows, the cell text
+    per output column and the normalised header text at each column's position.
+    """
+    layouts = rows.select(headers).where(F.col(headers).isNotNull()).distinct()
+    norm = normalize_headers(F.col(headers))
+    resolved = layouts.select(
+        headers, norm.alias("_norm"), *[header_index(norm, spec).alias(f"_ix_{name}") for name, spec in columns.items()]
+    )
+    joined = rows.join(resolved, headers, "left")
+    texts, header_texts = {}, {}
+    for name, spec in columns.items():
+        idx = F.col(f"_ix_{name}")
+        if spec.fallback == "last":
+            idx = F.coalesce(idx, F.size(cells) - 1)
+        elif spec.fallback is not None:
+            idx = F.coalesce(idx, F.lit(spec.fallback))
+        texts[name] = F.when((idx >= 0) & (idx < F.size(cells)), F.get(F.col(cells), idx))
+        header_texts[name] = F.get(F.col("_norm"), idx)
+    return joined, texts, header_texts
+
+
 def column_index(headers: Column, cells: Column, spec: Col) -> Column:
     """Zero-based cell index for ``spec`` (NULL when neither a header nor a fallback applies)."""
     candidates = []

@@ -106,10 +106,11 @@ def ship_package(spark: SparkSession) -> None:
     on any machine receive the same code the driver runs.
     """
     sc = spark.sparkContext
+    # Once per application: a running application cannot swap the code its workers import.
+    if any(app == sc.applicationId for app, _ in _SHIPPED):
+        return
     data, version = _package_zip()
     key = (sc.applicationId, version)
-    if key in _SHIPPED:
-        return
     path = f"{shared_root(spark)}/arenaflow/pyfiles/{version}/arenaflow.zip"
     jvm = sc._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
