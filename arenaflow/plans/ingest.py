@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,10 +29,13 @@ from arenaflow.operators.pages import route
 from arenaflow.operators.roster import roster_union
 from arenaflow.operators.worklist import ordered_worklist
 from arenaflow.plans.load_matches import candidate_rows
-from arenaflow.session import configure, new_run_folder, new_run_id
+from arenaflow.session import configure, ensure_checkpoint_dir, new_run_folder, new_run_id, ship_package
 from arenaflow.sources import checkpoints as C
 from arenaflow.sources.tables import read_table, table_path
 
+# How many tables of one level are loaded at the same time (each is its own chain of Spark jobs).
+CONCURRENT_TABLES = 4
+
 # Which done-set stage covers which page kind.
 STAGE_OF_KIND = {
     "match": "matches",
@@ -122,6 +127,19 @@ def pending_pages(pages: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return covered.where(~skip).select(*pages.columns)
 
 
+def stage_pages(work: DataFrame, path: str) -> DataFrame:
+    """Route the pending pages once and keep the usable ones, partitioned by page kind.
+
+    Each domain then reads only the partitions of its own kinds, so the page corpus is read in full
+    once per run instead of once per table, and the ledger is built without touching the HTML.
+    """
+    routed = route(work).where(F.col("usable") == 1)
+    routed.select("url", "html", "fetched_at", "http_status", "item_key", "kind").write.mode(
+        "overwrite"
+    ).partitionBy("kind").parquet(path)
+    return work.sparkSession.read.parquet(path)
+
+
 def ingest_batch(
     spark: SparkSession,
     root: str,
@@ -140,18 +158,20 @@ def ingest_batch(
     all_pages = pages if pages is not None else read_table(spark, root, "raw_pages")
     work = pending_pages(all_pages, checkpoints) if skip_done else all_pages
     chosen = [d for d in DOMAINS if domains is None or d.table in domains]
+    staged = stage_pages(work, f"{out}/staged_pages")
+    page_columns = list(all_pages.columns)
     current: dict[str, DataFrame] = {}
-    summary = []
-    ledgers = []
 
     def table(name: str) -> DataFrame:
         if name not in current:
             current[name] = read_table(spark, root, name)
         return current[name]
 
-    for d in chosen:
+    def load(d: Domain) -> tuple:
         stored = table(d.table)
-        incoming = d.extract(work, checkpoints, base)
+        mine = staged.where(F.col("kind").isin(*d.kinds))
+        incoming = d.extract(mine.select(*page_columns), checkpoints, base)
+        refused = None
         if d.policy == "refresh":
             merged = G.refresh_matches(stored, incoming)
         else:
@@ -159,42 +179,45 @@ def ingest_batch(
             if d.parent is not None:
                 parent, column = d.parent
                 rows, refused = I.check_parent(rows, column, table(parent), column)
-                I.write_rejects(I.as_rejects(refused, run_id, d.table, f"missing_parent:{parent}.{column}"), out)
+                refused = I.as_rejects(refused, run_id, d.table, f"missing_parent:{parent}.{column}")
             keys = list(schemas.NATURAL_KEYS[d.table])
             merged = (G.ignore_rows if d.policy == "ignore" else G.replace_rows)(stored, rows, keys)
         path = table_path(out, d.table)
         merged.write.mode("overwrite").parquet(path)
-        current[d.table] = read_table(spark, out, d.table)
-        summary.append((d.table, d.policy, path))
-        ledgers.append(
-            route(work).where(F.col("usable") == 1).where(F.col("kind").isin(*d.kinds)).select(
-                F.lit(run_id).alias("run_id"),
-                F.lit(d.table).alias("stage"),
-                F.coalesce(F.col("item_key"), F.col("url")).alias("item_key"),
-                "fetched_at",
-                F.lit("loaded").alias("outcome"),
-                F.lit(None).cast("bigint").alias("rows_written"),
-            )
+        written = read_table(spark, out, d.table)
+        ledger = mine.select(
+            F.lit(run_id).alias("run_id"),
+            F.lit(d.table).alias("stage"),
+            F.coalesce(F.col("item_key"), F.col("url")).alias("item_key"),
+            "fetched_at",
+            F.lit("loaded").alias("outcome"),
+            F.lit(None).cast("bigint").alias("rows_written"),
         )
+        counts = (d.table, d.policy, stored.count(), written.count(), path)
+        return d.table, written, refused, ledger, counts
+
+    # Parents first; the tables of one level do not depend on each other, so their (often small)
+    # jobs run concurrently and keep the cluster busy.
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+    levels = [[d for d in chosen if d.parent is None], [d for d in chosen if d.parent is not None]]
+    results = []
+    with ThreadPoolExecutor(max_workers=CONCURRENT_TABLES) as pool:
+        for level in levels:
+            for name, written, refused, ledger, counts in pool.map(load, level):
+                current[name] = written
+                results.append((refused, ledger, counts))
+    refused_rows = [r for r, _, _ in results if r is not None]
+    if refused_rows:
+        I.write_rejects(reduce(DataFrame.unionByName, refused_rows), out)
     # Ledger last: pages count as loaded only once every table they feed has been written.
+    ledgers = [ledger for _, ledger, _ in results]
     if ledgers:
-        ledger = ledgers[0]
-        for part in ledgers[1:]:
-            ledger = ledger.unionByName(part)
-        ledger.write.mode("append").parquet(f"{out}/ledger.parquet")
-    counts = None
-    for name, policy, path in summary:
-        before = read_table(spark, root, name).agg(F.count(F.lit(1)).alias("rows_before"))
-        after = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_after"))
-        row = before.select(
-            F.lit(name).alias("table_name"),
-            F.lit(policy).alias("policy"),
-            "rows_before",
-            after.scalar().alias("rows_after"),
-            F.lit(path).alias("path"),
-        )
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+        reduce(DataFrame.unionByName, ledgers).write.mode("append").parquet(f"{out}/ledger.parquet")
+    return spark.createDataFrame(
+        [c for _, _, c in results],
+        "table_name string, policy string, rows_before bigint, rows_after bigint, path string",
+    )
 
 
 def ingest_batch_job(spark: SparkSession, root: str) -> DataFrame:
