@@ -137,17 +137,12 @@ def refresh_candidates(batch: DataFrame, key: str = KEY, columns: Sequence[str]
 def combine_candidates(a: DataFrame, b: DataFrame, key: str = KEY) -> DataFrame:
     """Merge two candidate tables (earlier and later batches) into one, key by key."""
     j = a.alias("a").join(b.alias("b"), key, "full_outer")
-
-    def earliest(x: Column, y: Column) -> Column:
-        return F.when(x.isNull(), y).when(y.isNull(), x).when(y["seq"] < x["seq"], y).otherwise(x)
-
-    def latest(x: Column, y: Column) -> Column:
-        return F.when(x.isNull(), y).when(y.isNull(), x).when(y["seq"] > x["seq"], y).otherwise(x)
-
+    # Candidates compare as whole (seq, row) structs, exactly as within one batch; least and
+    # greatest skip NULL, so a key missing on one side keeps the other side's candidate.
     return j.select(
         key,
-        earliest(F.col("a.first_fin"), F.col("b.first_fin")).alias("first_fin"),
-        latest(F.col("a.last"), F.col("b.last")).alias("last"),
+        F.least(F.col("a.first_fin"), F.col("b.first_fin")).alias("first_fin"),
+        F.greatest(F.col("a.last"), F.col("b.last")).alias("last"),
     )
 
 
