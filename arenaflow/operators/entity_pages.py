@@ -474,45 +474,48 @@ def roster_rows(pages: DataFrame) -> DataFrame:
 
 
 def _event_cards(page: dom.Node, url):
-    """Climb from each event link (at most 6 levels) to the card whose class contains ``event``."""
+    """One card per event link, in document order (repeats are settled later, first link winning).
+
+    From each link to ``/events/{id}/`` climb up to six levels, starting at the link, until an
+    element whose class mentions ``event``; without one the element reached is used (the link
+    itself when the climb runs past the page root). A card that is not the link reads its first
+    event link.
+    """
     link_sel = dom.Selector.compile("a[href*='/events/']")
-    seen = set()
     for link in page.iter():
-        if not link_sel.matches(link):
+        if not link_sel.matches(link) or not re.search(r"/events/\d+/", link.get("href") or ""):
             continue
-        href = link.get("href") or ""
-        m = re.search(r"/events/(\d+)/", href)
-        if not m or m.group(1) in seen:
-            continue
-        card, node = None, link
-        for _ in range(7):
-            if node is None or node.tag == "#document":
-                break
-            if "event" in (node.attrs.get("class") or ""):
-                card = node
+        card = link
+        for _ in range(6):
+            if card is None or "event" in (card.attrs.get("class") or "").lower():
                 break
-            node = node.parent
-        if card is None:
+            card = card.parent
+        card = card if card is not None else link
+        first = card if card.tag == "a" else dom.select_one(card, "a[href*='/events/']")
+        if first is None:
             continue
-        seen.add(m.group(1))
-        name = dom.text_of(dom.select_one(card, "div.big-event-name")) or dom.text_of(dom.select_one(card, ".name"))
-        if name is None and card is not link:
-            name = link.text()
+        name = dom.text_of(dom.select_one(card, "div.big-event-name, span.event-name, td.event-name-col"))
+        if name is None:
+            name = dom.text_of(dom.select_one(card, "span.name, div.name"))
+        if name is None and card.tag != "a":
+            name = first.text()
         flag = dom.select_one(card, "img.flag")
-        tier_el = dom.select_one(card, "span.tier")
-        tier_cls = next((c for c in card.classes if "tier" in c), None)
+        tier = next((c.replace("-", " ").strip() for c in card.classes if "tier" in c.lower()), None)
+        tier_el = dom.select_one(card, "span.tier, div.eventTier")
+        if tier_el is not None:
+            tier = dom.text_of(tier_el)
         yield {
-            "event_href": href,
+            "event_href": first.get("href") or "",
             "name": name,
-            "date_text": dom.text_of(dom.select_one(card, "span.event-date")),
-            "location": dom.text_of(dom.select_one(card, ".location")),
+            "date_text": dom.text_of(dom.select_one(card, "span.event-date, div.eventdate, td.col-date")),
+            "location": dom.text_of(dom.select_one(card, "span.location, div.location, td.location")),
             "flag_alt": dom.attr_of(flag, "alt"),
             "flag_title": dom.attr_of(flag, "title"),
-            "prize_pool": dom.text_of(dom.select_one(card, "span.prizepool")),
-            "participants": dom.text_of(dom.select_one(card, "span.participants")),
-            "event_type": dom.text_of(dom.select_one(card, ".event-type")),
-            "tier": dom.text_of(tier_el) if tier_el is not None else (tier_cls.replace("-", " ") if tier_cls else None),
-            "logo_url": dom.attr_of(dom.select_one(card, "img.eventlogo"), "src"),
+            "prize_pool": dom.text_of(dom.select_one(card, "span.prizepool, div.prize-pool, td.prizepool")),
+            "participants": dom.text_of(dom.select_one(card, "span.participants, div.num-teams")),
+            "event_type": dom.text_of(dom.select_one(card, "span.event-type, div.event-type")),
+            "tier": tier,
+            "logo_url": dom.attr_of(dom.select_one(card, "img.eventlogo, img.event-logo"), "src"),
         }
 
 
@@ -532,7 +535,7 @@ def extract_events(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFra
         U.id_at(F.col("event_href")).alias("event_id"),
         "name",
         F.get(iso, 0).alias("date_start"),
-        F.coalesce(F.get(iso, 1), F.get(iso, 0)).alias("date_end"),
+        F.get(iso, 1).alias("date_end"),
         "location",
         flag_country(F.col("flag_alt"), F.col("flag_title")).alias("country"),
         "prize_pool",

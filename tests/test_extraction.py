@@ -352,3 +352,34 @@ def test_route_sets_aside_unusable(spark):
         ("/matches/5/a", "<html><head><title>Fine</title></head></html>", T0, 200),
     ]))
     assert {r["item_key"]: r["usable"] for r in df.collect()} == {"1": 0, "2": 0, "3": 0, "4": 0, "5": 1}
+
+
+def test_extract_events_climbs_to_the_card(spark):
+    cards = (
+        '<div class="events-holder">'
+        '<a class="small-event tier-one" href="/events/901/made-up-open">'
+        '<div class="name">Made-up Open</div><span class="event-date">2025-02-01 - 2025-02-09</span>'
+        '<span class="location">Online</span><img class="flag" src="/f/eu.png" alt="" title="Europe">'
+        '<span class="prizepool">$250,000</span><span class="participants">16 teams</span></a>'
+        '<div class="big-event"><div class="big-event-name">Invented Major</div>'
+        '<a href="/events/902/invented-major">details</a><span class="event-date">2025-05-01</span>'
+        '<span class="tier">S-Tier</span><img class="eventlogo" src="/logo/902.png"></div>'
+        '<div class="plain"><div><a href="/events/904/inside">inside</a></div></div>'
+        '<a class="small-event" href="/events/901/made-up-open">repeated card</a>'
+        '</div>'
+        '<div class="plain"><div><a href="/events/903/bare-link">Bare Link Cup</a></div></div>'
+    )
+    html = f"<html><body>{cards}</body></html>"
+    got = by_key(E.extract_events(pages(spark, [("/events/archive?offset=0", html, T0, 200)]), SITE), "event_id")
+    assert set(got) == {901, 902, 903}
+    a, b, c = got[901], got[902], got[903]
+    assert (a["name"], a["date_start"], a["date_end"], a["location"], a["country"]) == (
+        "Made-up Open", "2025-02-01", "2025-02-09", "Online", "Europe")
+    assert (a["prize_pool"], a["prize_pool_usd"], a["num_teams"], a["tier"], a["is_completed"]) == (
+        "$250,000", 250000, 16, "tier one", 1)
+    assert a["source_url"] == f"{SITE}/events/901/made-up-open"
+    assert (b["name"], b["date_start"], b["date_end"], b["tier"], b["logo_url"]) == (
+        "Invented Major", "2025-05-01", None, "S-Tier", "/logo/902.png")
+    # A link inside the holder resolves to the holder (its class mentions events), whose first link
+    # is 901, so 904 yields no row of its own; a link with no card around it is its own card.
+    assert c["name"] is None and c["source_url"] == f"{SITE}/events/903/bare-link"
