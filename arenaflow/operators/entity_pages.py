@@ -417,33 +417,42 @@ def extract_team_stats(pages: DataFrame) -> DataFrame:
 
 
 def _roster(page: dom.Node, url):
+    """Current members, then the entries of the lineup history section, in document order.
+
+    A member is a coach when its class list has ``coach`` or its position text mentions coach; a
+    history entry is one when any of its text mentions coach.
+    """
     for member in dom.select(page, "div.squad-member, div.team-player"):
         link = dom.select_one(member, "a[href*='/player/']")
+        if link is None:
+            continue
+        position = dom.text_of(dom.select_one(member, "span.position, div.position")) or ""
         yield {
             "part": "current",
             "player_href": dom.attr_of(link, "href"),
-            "player_name": dom.text_of(link) or member.text(),
+            "player_name": dom.text_of(link),
             "dates": [],
-            "coach": 1 if ("coach" in " ".join(member.classes).lower()) else 0,
+            "coach": 1 if ("coach" in member.classes or "coach" in position.lower()) else 0,
         }
-    history = dom.select_one(page, "div.roster-history")
+    history = dom.select_one(page, "div.roster-history, div.lineups-container, div.team-roster-history")
     if history is None:
-        for heading in dom.select(page, "h1, h2, h3, h4, h5, h6"):
+        for heading in dom.select(page, "div.standard-headline, h2"):
             words = (heading.text() or "").lower()
             if "lineup" in words or "roster" in words:
                 history = next(heading.next_siblings(), None)
                 break
     if history is None:
         return
-    for entry in dom.select(history, "div.lineup-change"):
+    for entry in dom.select(history, "div.lineup-change, tr.roster-change, div.change-row"):
         link = dom.select_one(entry, "a[href*='/player/']")
-        text = (entry.text() or "").lower()
+        if link is None:
+            continue
         yield {
             "part": "history",
             "player_href": dom.attr_of(link, "href"),
             "player_name": dom.text_of(link),
-            "dates": [d.text() for d in dom.select(entry, ".date")][:2],
-            "coach": 1 if ("coach" in text or dom.select_one(entry, "[class*='coach']") is not None) else 0,
+            "dates": [d.text() for d in dom.select(entry, "span.date, td.date, div.date")][:2],
+            "coach": 1 if any("coach" in t.lower() for t in entry.strings()) else 0,
         }
 
 

@@ -383,3 +383,29 @@ def test_extract_events_climbs_to_the_card(spark):
     # A link inside the holder resolves to the holder (its class mentions events), whose first link
     # is 901, so 904 yields no row of its own; a link with no card around it is its own card.
     assert c["name"] is None and c["source_url"] == f"{SITE}/events/903/bare-link"
+
+
+def test_extract_rosters(spark):
+    from arenaflow.operators.roster import roster_union
+
+    html = (
+        '<html><body><div class="players">'
+        '<div class="squad-member"><a href="/player/1101/ann">ann</a></div>'
+        '<div class="squad-member coach"><a href="/player/1102/bob">bob</a></div>'
+        '<div class="team-player"><a href="/player/1103/cy">cy</a><span class="position">Head Coach</span></div>'
+        '<div class="squad-member">no link</div></div>'
+        '<div class="standard-headline">Lineup history</div>'
+        '<div class="changes">'
+        '<div class="lineup-change"><a href="/player/1101/ann">ann</a><span class="date">2024-01-15</span><span class="date">present</span></div>'
+        '<div class="lineup-change"><a href="/player/1104/dee">dee</a><span class="date">March 3, 2022</span><span class="date">2023-06-30</span></div>'
+        '<div class="lineup-change"><a href="/player/1105/eve">eve</a> (coach)<span class="date">2021-01-01</span><span class="date">2021-12-31</span></div>'
+        '</div></body></html>'
+    )
+    rows = roster_union(E.roster_rows(pages(spark, [("/team/1100/made-up", html, T0, 200)])))
+    got = by_key(rows, "player_id", "date_joined")
+    assert set(got) == {(1101, None), (1102, None), (1103, None), (1104, "2022-03-03"), (1105, "2021-01-01")}
+    assert [got[(p, None)]["is_coach"] for p in (1101, 1102, 1103)] == [0, 1, 1]
+    assert all(got[(p, None)]["is_active"] == 1 for p in (1101, 1102, 1103))
+    dee, eve = got[(1104, "2022-03-03")], got[(1105, "2021-01-01")]
+    assert (dee["date_left"], dee["is_active"], dee["is_coach"]) == ("2023-06-30", 0, 0)
+    assert (eve["is_coach"], eve["team_id"]) == (1, 1100)
