@@ -1,8 +1,9 @@
 """Run parameters shared by the jobs, with their defaults.
 
 Every job takes these as arguments; the defaults below only serve runs that do not pass them.
-Nothing reads the wall clock: ``DEFAULT_AS_OF`` is the reference run date used when no date is given,
-so repeated runs over the same tables give the same answer.
+Rules that depend on the date (year bounds, open periods) never read the wall clock: ``DEFAULT_AS_OF``
+is the fixed run date used when no date is given, so repeated runs over the same tables give the same
+answer. Only load timestamps (``scraped_at`` of loaded rows, a bundle's ``generated_at``) use the clock.
 """
 
 from __future__ import annotations

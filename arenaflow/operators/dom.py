@@ -98,7 +98,7 @@ class Node:
         v = self.attrs.get(attr)
         return v if v else None
 
-    def __repr__(self) -> str:  # pragma: no cover - debugging aid
+    def __repr__(self) -> str:
         return f"<{self.tag} {self.attrs}>"
 
 
