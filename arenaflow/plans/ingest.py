@@ -173,7 +173,10 @@ def ingest_batch(
         incoming = d.extract(mine.select(*page_columns), checkpoints, base)
         refused = None
         if d.policy == "refresh":
-            merged = G.refresh_matches(stored, incoming)
+            # One row per key, used by three joins: computed once (the parse behind it is the costly
+            # part) and kept in the shared checkpoint folder.
+            candidates = G.refresh_candidates(incoming).checkpoint(eager=True)
+            merged = G.apply_candidates(stored, candidates)
         else:
             rows = conform(incoming, d.table, loaded_at)
             if d.parent is not None:
