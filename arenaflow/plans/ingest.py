@@ -63,11 +63,16 @@ class Domain:
     extract: Callable[[DataFrame, DataFrame, str], DataFrame]
     policy: str  # "ignore", "replace" or "refresh"
     parent: tuple[str, str] | None = None
+    # A table loaded earlier in the same run whose rows the extractor takes as a further input.
+    uses: str | None = None
 
 
-def _scoreboards(pages: DataFrame, checkpoints: DataFrame, base: str) -> DataFrame:
+def _scoreboards(pages: DataFrame, checkpoints: DataFrame, base: str, links: DataFrame | None = None) -> DataFrame:
+    """Scoreboard rows keyed by link records: this run's links (or the match pages'), then the work list."""
     stored = ordered_worklist(checkpoints, base).select("mapstats_id", "match_id", "map_number", "map_name", F.lit(1).alias("_p"))
-    seen = MP.extract_scoreboard_links(pages, base).select("mapstats_id", "match_id", "map_number", "map_name", F.lit(0).alias("_p"))
+    if links is None:
+        links = MP.extract_scoreboard_links(pages, base)
+    seen = links.select("mapstats_id", "match_id", "map_number", "map_name", F.lit(0).alias("_p"))
     links = pick(stored.unionByName(seen).where(F.col("match_id").isNotNull()), ["mapstats_id"], [F.col("_p")]).drop("_p")
     return MP.extract_scoreboards(pages, links)
 
@@ -84,7 +89,7 @@ DOMAINS: tuple[Domain, ...] = (
     Domain("tournaments", ("events_list",), lambda p, c, b: E.extract_events(p, b), "ignore"),
     Domain("map_results", ("match",), lambda p, c, b: MP.extract_map_results(p), "replace", ("matches", "match_id")),
     Domain("scoreboard_links", ("match",), lambda p, c, b: MP.extract_scoreboard_links(p, b), "replace"),
-    Domain("player_match_stats", ("scoreboard", "match"), _scoreboards, "replace", ("matches", "match_id")),
+    Domain("player_match_stats", ("scoreboard", "match"), _scoreboards, "replace", ("matches", "match_id"), "scoreboard_links"),
     Domain("roster_history", ("team",), lambda p, c, b: roster_union(E.roster_rows(p)), "replace", ("teams", "team_id")),
     Domain("team_map_stats", ("team_maps",), lambda p, c, b: E.extract_team_maps(p), "replace"),
     Domain("team_stats", ("team_stats",), lambda p, c, b: E.extract_team_stats(p), "replace"),
@@ -170,7 +175,10 @@ def ingest_batch(
     def load(d: Domain) -> tuple:
         stored = table(d.table)
         mine = staged.where(F.col("kind").isin(*d.kinds))
-        incoming = d.extract(mine.select(*page_columns), checkpoints, base)
+        if d.uses is not None and d.uses in loaded:
+            incoming = d.extract(mine.select(*page_columns), checkpoints, base, current[d.uses])
+        else:
+            incoming = d.extract(mine.select(*page_columns), checkpoints, base)
         refused = None
         if d.policy == "refresh":
             # One row per key, used by three joins: computed once (the parse behind it is the costly
@@ -204,11 +212,13 @@ def ingest_batch(
     ship_package(spark)
     ensure_checkpoint_dir(spark)
     levels = [[d for d in chosen if d.parent is None], [d for d in chosen if d.parent is not None]]
+    loaded: set[str] = set()
     results = []
     with ThreadPoolExecutor(max_workers=CONCURRENT_TABLES) as pool:
         for level in levels:
             for name, written, refused, ledger, counts in pool.map(load, level):
                 current[name] = written
+                loaded.add(name)
                 results.append((refused, ledger, counts))
     refused_rows = [r for r, _, _ in results if r is not None]
     if refused_rows:
