@@ -3,6 +3,7 @@
 import pytest
 
 from arenaflow.plans import cleaning, extraction, integrity, merges, pages, warehouse, worklists
+from arenaflow.streaming import refresh
 from tests.conftest import assert_same
 
 CASES = [
@@ -22,6 +23,7 @@ CASES = [
     (merges.merge_replace_job, merges.MERGE_REPLACE_SQL),
     (merges.merge_upsert_job, merges.MERGE_UPSERT_SQL),
     (merges.refresh_matches_job, merges.REFRESH_MATCHES_SQL),
+    (refresh.stream_match_refresh_job, merges.REFRESH_MATCHES_SQL),
     (worklists.worklist_import_job, worklists.WORKLIST_IMPORT_SQL),
     (worklists.pending_work_job, worklists.PENDING_WORK_SQL),
     (worklists.lookup_urls_job, worklists.LOOKUP_URLS_SQL),
