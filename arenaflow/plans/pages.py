@@ -36,3 +36,46 @@ PAGE_SCAN_SQL = f"""
 SELECT url, html, fetched_at, http_status FROM raw_pages
 WHERE url IS NOT NULL AND regexp_replace(url, '{SQL_SPACE}', '', 'g') <> ''
 """
+
+# Reference SQL (DuckDB dialect) for routing: the page kind from the URL path, its key, and whether the
+# capture is usable (HTML present, a 2xx status other than the challenge ones, no challenge title).
+_PATH = r"regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*', '')"
+_KINDS = [
+    ("results", r"^/results/?(\?.*)?$"),
+    ("schedule", r"^/matches/?([?#].*)?$"),
+    ("match", r"^/matches/[0-9]+([/?#].*)?$"),
+    ("scoreboard", r"^/stats/matches/mapstatsid/[0-9]+([/?#].*)?$"),
+    ("player_events", r"^/stats/players/events/[0-9]*([/?#].*)?$"),
+    ("player_maps", r"^/stats/players/maps/[0-9]*([/?#].*)?$"),
+    ("player_stats", r"^/stats/players/[0-9]+([/?#].*)?$"),
+    ("listing", r"^/stats/(players|teams)/?(\?.*)?$"),
+    ("player", r"^/player/[0-9]+([/?#].*)?$"),
+    ("team", r"^/team/[0-9]+([/?#].*)?$"),
+    ("team_maps", r"^/stats/teams/maps/[0-9]*([/?#].*)?$"),
+    ("team_stats", r"^/stats/teams/[0-9]+([/?#].*)?$"),
+    ("events_list", r"^/events(/archive)?/?(\?.*)?$"),
+    ("event", r"^/events/[0-9]+([/?#].*)?$"),
+    ("ranking", r"^/ranking/teams([/?#].*)?$"),
+    ("top20", r"^/news/top-20-players-of-[0-9]{4}([/?#].*)?$"),
+    ("news_archive", r"^/news/archive/[0-9]{4}/[A-Za-z]+([/?#].*)?$"),
+]
+_KIND_SQL = "CASE " + " ".join(f"WHEN regexp_matches(path, '{rx}') THEN '{k}'" for k, rx in _KINDS) + " ELSE 'other' END"
+_RANKING = r"^/ranking/teams/([0-9]{4})/([A-Za-z]+)/([0-9]{1,2})([/?#].*)?$"
+_ARCHIVE = r"^/news/archive/([0-9]{4})/([A-Za-z]+)"
+_KEY_SQL = f"""coalesce(
+  nullif(regexp_extract(path, '^/(results|stats/players|stats/teams|events|events/archive)/?\\?(.*&)?offset=([0-9]+)', 3), ''),
+  nullif(regexp_extract(path, '^/(matches|stats/matches/mapstatsid|stats/players/events|stats/players/maps|stats/players|player|team|stats/teams/maps|stats/teams|events)/([0-9]+)([/?#].*)?$', 2), ''),
+  strftime(try_strptime(regexp_extract(path, '{_RANKING}', 1) || ' ' || lower(regexp_extract(path, '{_RANKING}', 2))
+           || ' ' || regexp_extract(path, '{_RANKING}', 3), '%Y %B %d'), '%Y-%m-%d'),
+  strftime(try_strptime(regexp_extract(path, '{_ARCHIVE}', 1) || ' ' || lower(regexp_extract(path, '{_ARCHIVE}', 2)) || ' 1',
+           '%Y %B %d'), '%Y-%m'),
+  nullif(regexp_extract(path, '^/news/top-20-players-of-([0-9]{{4}})([/?#].*)?$', 1), ''))"""
+ROUTE_PAGES_SQL = f"""
+WITH p AS (SELECT *, {_PATH} AS path FROM raw_pages)
+SELECT url, fetched_at, {_KIND_SQL} AS kind, {_KEY_SQL} AS item_key,
+  CASE WHEN html IS NULL OR http_status IN (403, 429, 503) OR http_status IS NULL
+         OR http_status < 200 OR http_status > 299
+         OR regexp_matches(regexp_extract(html, '(?is)<title[^>]*>(.*?)</title>', 1), 'Just a moment|Attention Required')
+       THEN 0 ELSE 1 END AS usable
+FROM p
+"""

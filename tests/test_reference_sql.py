@@ -36,6 +36,7 @@ CASES = [
     (extraction.url_keys_job, extraction.URL_KEYS_SQL),
     (extraction.absolute_urls_job, extraction.ABSOLUTE_URLS_SQL),
     (pages.page_scan_job, pages.PAGE_SCAN_SQL),
+    (pages.route_pages_job, pages.ROUTE_PAGES_SQL),
     (warehouse.table_scan_job, warehouse.TABLE_SCAN_SQL),
 ]
 
