@@ -169,3 +169,16 @@ SELECT team_id, player_id, player_name, date_joined, date_left, is_active, is_co
   FROM kept)
 WHERE rn = 1
 """
+
+# Reference SQL for parent seeding with the default site. ``scraped_at`` is the time of the run, so
+# it is NULL here and left out of comparisons.
+SEED_PARENTS_SQL = f"""
+WITH ids AS (
+  SELECT match_id FROM map_results WHERE match_id IS NOT NULL
+  UNION SELECT match_id FROM player_match_stats WHERE match_id IS NOT NULL)
+SELECT match_id, NULL AS date, NULL AS timestamp, NULL AS team1_id, NULL AS team2_id, NULL AS team1_name,
+  NULL AS team2_name, NULL AS team1_score, NULL AS team2_score, NULL AS winner_id, NULL AS format,
+  NULL AS event_id, NULL AS event_name, NULL AS lan, NULL AS stars, 'completed' AS status,
+  '{config.DEFAULT_SITE}/matches/' || match_id || '/match' AS source_url, NULL AS scraped_at
+FROM ids WHERE match_id NOT IN (SELECT match_id FROM matches WHERE match_id IS NOT NULL)
+"""

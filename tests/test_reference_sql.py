@@ -46,3 +46,11 @@ CASES = [
 def test_job_matches_reference(spark, request, folder, job, sql):
     root = request.getfixturevalue(folder)
     assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_seed_parents_matches_reference(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    stubs = integrity.seed_parents_job(spark, root)
+    assert stubs.where("scraped_at IS NULL").count() == 0
+    assert_same(stubs.drop("scraped_at"), root, f"SELECT * EXCLUDE (scraped_at) FROM ({integrity.SEED_PARENTS_SQL})")
