@@ -102,3 +102,85 @@ def test_map_results_agree_with_regex_reading(spark, request, folder):
     want = _maps_by_regex(root)
     assert sum(want.values()) > 0
     assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october",
+          "november", "december"]
+
+
+def _rankings_by_regex(folder: str) -> Counter:
+    best: dict[tuple, tuple] = {}
+    for url, (ts, html) in _latest_usable(folder, r"^/ranking/teams/").items():
+        m = re.search(r"/ranking/teams/(\d{4})/([A-Za-z]+)/(\d{1,2})", url)
+        if not m or m.group(2).lower() not in MONTHS:
+            continue
+        day = f"{m.group(1)}-{MONTHS.index(m.group(2).lower()) + 1:02d}-{int(m.group(3)):02d}"
+        for i, chunk in enumerate(html.split('<div class="ranked-team')[1:]):
+            pos = re.search(r'<span class="position">([^<]*)</span>', chunk)
+            digits = re.sub(r"[^0-9-]", "", pos.group(1)) if pos else ""
+            name = re.search(r'<a class="name"[^>]*>([^<]*)</a>', chunk)
+            if not re.fullmatch(r"-?\d+", digits) or not name or not name.group(1).strip():
+                continue
+            points = re.search(r'<span class="points">([^<]*)</span>', chunk)
+            change = re.search(r'<div class="(change[^"]*)">([^<]*)</div>', chunk)
+            value = None
+            if change is not None:
+                text = change.group(2).strip()
+                if text == "":
+                    value = 0
+                elif re.fullmatch(r"-?\d+", re.sub(r"[^0-9-]", "", text) or "x") and text != "-":
+                    value = int(re.sub(r"[^0-9-]", "", text))
+                    if value > 0 and "down" in change.group(1):
+                        value = -value
+            row = (day, int(digits), name.group(1).strip(), int(re.sub(r"[^0-9]", "", points.group(1))) if points else None, value)
+            rank = (-ts.timestamp(), url, -i)  # latest capture, then the last row
+            key = (day, int(digits))
+            if key not in best or rank < best[key][0]:
+                best[key] = (rank, row)
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_team_rankings_agree_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter(
+        (r["snapshot_date"], r["rank"], r["team_name"], r["points"], r["rank_change"])
+        for r in extraction.extract_team_rankings_job(spark, root).collect()
+    )
+    want = _rankings_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+def _prose_ranks_by_regex(folder: str) -> Counter:
+    best: dict[tuple, tuple] = {}
+    for url, (ts, html) in _latest_usable(folder, r"^/news/top-20-players-of-\d{4}").items():
+        year = int(re.search(r"top-20-players-of-(\d{4})", url).group(1))
+        body = html.split('<div class="article-body"', 1)[1] if '<div class="article-body"' in html else ""
+        seen, pos, offset = set(), 0, 0
+        for para in re.findall(r"<p>(.*?)</p>", body, flags=re.S):
+            text = re.sub(r"<[^>]+>", "", para)
+            marks = [int(n) for n in re.findall(r"#(\d+)", text) if 1 <= int(n) <= 20]
+            for pid in re.findall(r'<a href="[^"]*/player/(\d+)/', para):
+                if int(pid) in seen:
+                    continue
+                seen.add(int(pid))
+                pos += 1
+                if marks:
+                    offset = marks[0] - pos
+                rank = pos + offset
+                if 1 <= rank <= 20:
+                    key = (year, int(pid))
+                    order = (-ts.timestamp(), url)
+                    if key not in best or order < best[key][0]:
+                        best[key] = (order, (year, int(pid), rank))
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_infer_ranks_agree_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter((r["year"], r["player_id"], r["rank"]) for r in extraction.infer_ranks_job(spark, root).collect())
+    want = _prose_ranks_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
