@@ -184,3 +184,47 @@ def test_infer_ranks_agree_with_regex_reading(spark, request, folder):
     want = _prose_ranks_by_regex(root)
     assert sum(want.values()) > 0
     assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+def _num(text: str | None, kind=int):
+    if text is None:
+        return None
+    m = re.match(r"\s*([-+]?\d+(?:\.\d+)?)", text)
+    return kind(m.group(1)) if m else None
+
+
+def _scoreboard_rows_by_regex(folder: str) -> Counter:
+    out: Counter = Counter()
+    for url, (_, html) in _latest_usable(folder, r"^/stats/matches/mapstatsid/\d+").items():
+        side = re.search(r"[?&]side=([A-Za-z]+)", url)
+        side = side.group(1).lower() if side and side.group(1).lower() in ("ct", "t") else "overall"
+        for team_block, table in re.findall(r'<div class="stats-table-team">(.*?)</div>\s*<table[^>]*>(.*?)</table>', html, flags=re.S):
+            team = re.sub(r"<[^>]+>", "", team_block).strip() or None
+            for tr in re.findall(r"<tr>(.*?)</tr>", table.split("<tbody>", 1)[-1], flags=re.S):
+                cells = [re.sub(r"<[^>]+>", "", c).strip() for c in re.findall(r"<td[^>]*>(.*?)</td>", tr, flags=re.S)]
+                link = re.search(r'href="[^"]*/stats/players/(\d+)/', tr)
+                if len(cells) < 5 or not link or int(link.group(1)) <= 0:
+                    continue
+                paren = lambda c: _num(re.search(r"\((\d+)\)", c).group(1)) if re.search(r"\((\d+)\)", c) else None
+                out[(url, int(link.group(1)), team, _num(cells[1]), paren(cells[1]), _num(cells[2]), paren(cells[2]),
+                     _num(cells[3]), _num(cells[4], float), _num(cells[5]), _num(cells[6], float), _num(cells[8], float), side)] += 1
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_scoreboard_rows_agree_with_regex_reading(spark, request, folder):
+    from arenaflow.operators import match_pages as MP
+    from arenaflow.sources.tables import read_table
+
+    root = request.getfixturevalue(folder)
+    rows = MP.scoreboard_rows(read_table(spark, root, "raw_pages")).where("player_id > 0")
+    got = Counter(
+        (r["url"], r["player_id"], r["team_name"], r["kills"], r["hs_kills"], r["assists"], r["flash_assists"],
+         r["deaths"], r["kast"], r["kd_diff"], r["adr"], r["rating_2"], r["side"])
+        for r in rows.collect()
+    )
+    want = _scoreboard_rows_by_regex(root)
+    assert sum(want.values()) > 0
+    # Exact repeated captures yield their rows twice at this step (the table job keeps one per key),
+    # so the comparison is on distinct rows.
+    assert set(got) == set(want), f"missing {sorted(set(want) - set(got))[:3]}; unexpected {sorted(set(got) - set(want))[:3]}"
