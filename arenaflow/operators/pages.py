@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arenaflow import schemas
 from arenaflow.functions import urls as U
 from arenaflow.functions.text import nullif_empty
 from arenaflow.operators import extract as X
@@ -189,5 +188,4 @@ __all__ = [
     "routed_report",
     "url_key_report",
     "usable_pages",
-    "schemas",
 ]
