@@ -38,6 +38,18 @@ def extract_scoreboard_links_job(spark: SparkSession, root: str, base: str = con
     return MP.extract_scoreboard_links(read_pages(spark, root), base)
 
 
+def scoreboard_links(checkpoints: DataFrame, links: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
+    """The scoreboard work list: link records seen on match pages, then the stored ones.
+
+    ``links`` holds link records extracted from pages (or a link table loaded from them); a record
+    there wins over one from the run-state files for the same ``mapstats_id``.
+    """
+    cols = ["mapstats_id", "match_id", "map_number", "map_name"]
+    stored = W.ordered_worklist(checkpoints, base).select(*cols, F.lit(1).alias("_p"))
+    seen = links.select(*cols, F.lit(0).alias("_p"))
+    return pick(stored.unionByName(seen).where(F.col("match_id").isNotNull()), ["mapstats_id"], [F.col("_p")]).drop("_p")
+
+
 def extract_scoreboards_job(spark: SparkSession, root: str, base: str = config.DEFAULT_SITE) -> DataFrame:
     """Scoreboard player rows keyed through the scoreboard work list.
 
@@ -45,13 +57,7 @@ def extract_scoreboards_job(spark: SparkSession, root: str, base: str = config.D
     corpus; a record extracted from a page wins over a stored one.
     """
     pages = read_pages(spark, root)
-    stored = W.ordered_worklist(read_table(spark, root, "checkpoints"), base).select(
-        "mapstats_id", "match_id", "map_number", "map_name", F.lit(1).alias("_p")
-    )
-    seen = MP.extract_scoreboard_links(pages, base).select(
-        "mapstats_id", "match_id", "map_number", "map_name", F.lit(0).alias("_p")
-    )
-    links = pick(stored.unionByName(seen).where(F.col("match_id").isNotNull()), ["mapstats_id"], [F.col("_p")]).drop("_p")
+    links = scoreboard_links(read_table(spark, root, "checkpoints"), MP.extract_scoreboard_links(pages, base), base)
     return MP.extract_scoreboards(pages, links)
 
 

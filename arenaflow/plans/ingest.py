@@ -24,10 +24,9 @@ from arenaflow.operators import entity_pages as E
 from arenaflow.operators import integrity as I
 from arenaflow.operators import match_pages as MP
 from arenaflow.operators import merge as G
-from arenaflow.operators.choose import pick
 from arenaflow.operators.pages import route
 from arenaflow.operators.roster import roster_union
-from arenaflow.operators.worklist import ordered_worklist
+from arenaflow.plans.extraction import scoreboard_links
 from arenaflow.plans.load_matches import candidate_rows
 from arenaflow.session import configure, ensure_checkpoint_dir, new_run_folder, new_run_id, ship_package
 from arenaflow.sources import checkpoints as C
@@ -69,12 +68,9 @@ class Domain:
 
 def _scoreboards(pages: DataFrame, checkpoints: DataFrame, base: str, links: DataFrame | None = None) -> DataFrame:
     """Scoreboard rows keyed by link records: this run's links (or the match pages'), then the work list."""
-    stored = ordered_worklist(checkpoints, base).select("mapstats_id", "match_id", "map_number", "map_name", F.lit(1).alias("_p"))
     if links is None:
         links = MP.extract_scoreboard_links(pages, base)
-    seen = links.select("mapstats_id", "match_id", "map_number", "map_name", F.lit(0).alias("_p"))
-    links = pick(stored.unionByName(seen).where(F.col("match_id").isNotNull()), ["mapstats_id"], [F.col("_p")]).drop("_p")
-    return MP.extract_scoreboards(pages, links)
+    return MP.extract_scoreboards(pages, scoreboard_links(checkpoints, links, base))
 
 
 def _matches(pages: DataFrame, checkpoints: DataFrame, base: str) -> DataFrame:
