@@ -211,15 +211,17 @@ def listing_cutoff(results_state: DataFrame) -> DataFrame:
     first empty offset, or the offset that completes five failed ones in a row.
 
     Runs of failures are found with an aggregate, not a window: each failed offset votes for itself
-    and the next four offsets, and an offset with five votes ends a run. The cutoff is then a scalar
-    subquery, so no step gathers the listing into one task.
+    and the next four offsets, and an offset with five votes ends a run. The offset grid is a
+    distributed range; only two numbers (the largest offset and the cutoff) come back to the driver,
+    so no step gathers the listing into one task and the plans stay flat.
     """
     step = RESULTS_PAGE_STEP
-    top = results_state.agg(F.max("offset")).scalar()
-    grid = results_state.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(top, F.lit(-1).cast("bigint")), F.lit(step).cast("bigint"))).alias("offset")
+    spark = results_state.sparkSession
+    known = results_state.groupBy("offset").agg(
+        F.max(F.when(F.col("state") == "rows", 2).when(F.col("state") == "empty", 1).otherwise(0)).alias("s")
     )
-    known = results_state.groupBy("offset").agg(F.max(F.when(F.col("state") == "rows", 2).when(F.col("state") == "empty", 1).otherwise(0)).alias("s"))
+    top = known.agg(F.max("offset")).first()[0]
+    grid = spark.range(0, (top + 1) if top is not None and top >= 0 else 0, step).select(F.col("id").alias("offset"))
     full = grid.join(known, "offset", "left").select(
         "offset",
         F.when(F.col("s") == 2, "rows").when(F.col("s") == 1, "empty").otherwise("failed").alias("state"),
@@ -228,10 +230,12 @@ def listing_cutoff(results_state: DataFrame) -> DataFrame:
     votes = failed.select(F.explode(F.sequence(F.col("offset"), F.col("offset") + (FAILED_RUN - 1) * step, F.lit(step).cast("bigint"))).alias("offset"))
     run_ends = votes.groupBy("offset").count().where(F.col("count") >= FAILED_RUN).select("offset")
     stops = full.where(F.col("state") == "empty").select("offset").unionByName(run_ends)
-    cutoff = stops.agg(F.min("offset")).scalar()
-    counted = full.where((F.col("state") == "rows") & (cutoff.isNull() | (F.col("offset") < cutoff)))
+    cutoff = stops.agg(F.min("offset")).first()[0]
+    counted = full.where(F.col("state") == "rows")
+    if cutoff is not None:
+        counted = counted.where(F.col("offset") < F.lit(cutoff))
     return counted.agg(
-        cutoff.cast("bigint").alias("cutoff_offset"),
+        F.lit(cutoff).cast("bigint").alias("cutoff_offset"),
         F.count(F.lit(1)).cast("bigint").alias("pages_with_rows"),
         F.max("offset").cast("bigint").alias("last_offset"),
     )

@@ -90,3 +90,8 @@ def test_listing_cutoff_after_five_failures(spark):
 def test_listing_without_stop(spark):
     got = _cutoff(spark, [("/results?offset=0", _results(1), T0, 200), ("/results?offset=100", _results(2), T0, 200)])
     assert got == {"cutoff_offset": None, "pages_with_rows": 2, "last_offset": 100}
+
+
+def test_listing_cutoff_without_results_pages(spark):
+    got = _cutoff(spark, [("/matches", schedule_page(upcoming(1, "A", "B")), T0, 200)])
+    assert got == {"cutoff_offset": None, "pages_with_rows": 0, "last_offset": None}
