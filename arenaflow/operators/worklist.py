@@ -106,12 +106,11 @@ def first_nonempty_source(checkpoints: DataFrame, teams: DataFrame, matches: Dat
     stored = teams.select("team_id", F.lit(2).alias("source")).where(F.col("team_id").isNotNull())
     seen = _team_ids_in_matches(matches).select("team_id", F.lit(3).alias("source"))
     candidates = listed.unionByName(stored).unionByName(seen)
-    first = candidates.agg(F.min("source")).scalar()
-    return (
-        candidates.where(F.col("source") == first)
-        .distinct()
-        .select("team_id", F.col("source").cast("int").alias("source"))
-    )
+    # The chosen source is one number; each source is then read on its own, so the result plan
+    # holds only that source.
+    first = candidates.agg(F.min("source")).first()[0]
+    chosen = {1: listed, 2: stored, 3: seen}.get(first, listed.where(F.lit(False)))
+    return chosen.distinct().select("team_id", F.col("source").cast("int").alias("source"))
 
 
 def run_summary(checkpoints: DataFrame) -> DataFrame:
