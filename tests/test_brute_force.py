@@ -228,3 +228,48 @@ def test_scoreboard_rows_agree_with_regex_reading(spark, request, folder):
     # Exact repeated captures yield their rows twice at this step (the table job keeps one per key),
     # so the comparison is on distinct rows.
     assert set(got) == set(want), f"missing {sorted(set(want) - set(got))[:3]}; unexpected {sorted(set(got) - set(want))[:3]}"
+
+
+def _players_by_regex(folder: str) -> Counter:
+    best: dict[int, tuple] = {}
+    for url, (ts, html) in _latest_usable(folder, r"^/player/\d+").items():
+        pid = int(re.search(r"/player/(\d+)", url).group(1))
+        order = (-ts.timestamp(), url)
+        if pid <= 0 or (pid in best and best[pid][0] <= order):
+            continue
+
+        def text(pattern):
+            m = re.search(pattern, html, flags=re.S)
+            return (re.sub(r"<[^>]+>", "", m.group(1)).strip() or None) if m else None
+
+        flag = re.search(r'<img class="flag"([^>]*)>', html)
+        attrs = dict(re.findall(r'(\w+)="([^"]*)"', flag.group(1))) if flag else {}
+        code = re.search(r"/([A-Za-z]{2})\.(?:gif|png|svg)", attrs.get("src", ""))
+        age_text = text(r'<span class="playerAge">(.*?)</span>') or ""
+        age = re.search(r"(\d+)\s*years", age_text)
+        born = re.search(r"\(([^)]*)\)", age_text)
+        team = re.search(r'<div class="playerTeam"><a href="[^"]*/team/(\d+)/[^"]*">([^<]*)</a>', html)
+        twitter = re.search(r'<a href="((?:https?:)?//(?:www\.)?(?:twitter|x)\.[^"]*)"', html)
+        visible = re.sub(r"<[^>]+>", "", html).lower()
+        retired = int(bool(re.search(r'class="[^"]*retired', html)) or "retired" in visible)
+        best[pid] = (order, (
+            pid, text(r'<h1 class="playerNickname">(.*?)</h1>'), text(r'<div class="playerRealname">(.*?)</div>'),
+            attrs.get("alt") or attrs.get("title") or None, code.group(1).upper() if code else None,
+            int(age.group(1)) if age else None, born.group(1).strip() if born else None,
+            int(team.group(1)) if team else None, (team.group(2).strip() or None) if team else None,
+            text(r'<span class="playerPosition">(.*?)</span>'), twitter.group(1) if twitter else None, retired,
+        ))
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_players_agree_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter(
+        (r["player_id"], r["nickname"], r["real_name"], r["country"], r["country_code"], r["age"], r["birth_date"],
+         r["team_id"], r["team_name"], r["role"], r["twitter"], r["is_retired"])
+        for r in extraction.extract_players_job(spark, root).collect()
+    )
+    want = _players_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
