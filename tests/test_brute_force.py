@@ -273,3 +273,33 @@ def test_players_agree_with_regex_reading(spark, request, folder):
     want = _players_by_regex(root)
     assert sum(want.values()) > 0
     assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+def _news_by_regex(folder: str) -> Counter:
+    best: dict[int, tuple] = {}
+    for url, (ts, html) in _latest_usable(folder, r"^/news/archive/\d{4}/[A-Za-z]+").items():
+        for i, chunk in enumerate(re.split(r'(?=<a class="newsline")', html)[1:]):
+            href = re.match(r'<a class="newsline" href="([^"]*)"', chunk)
+            nid = re.search(r"/news/(\d+)[/-]", href.group(1)) if href else None
+            if not nid:
+                continue
+            title = re.search(r'<div class="newstext">([^<]*)</div>', chunk)
+            team = next((int(t) for t in re.findall(r'<a href="[^"]*/team/(\d+)/', chunk) if int(t) > 0), None)
+            absolute = href.group(1) if "://" in href.group(1) else "https://arena-stats.example" + href.group(1)
+            order = (-ts.timestamp(), url, i)  # latest capture, then the first row
+            key = int(nid.group(1))
+            if key not in best or order < best[key][0]:
+                best[key] = (order, (key, (title.group(1).strip() or None) if title else None, absolute, team))
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_news_agree_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter(
+        (r["news_id"], r["title"], r["source_url"], r["related_team_id"])
+        for r in extraction.extract_news_job(spark, root).collect()
+    )
+    want = _news_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
