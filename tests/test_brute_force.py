@@ -303,3 +303,72 @@ def test_news_agree_with_regex_reading(spark, request, folder):
     want = _news_by_regex(root)
     assert sum(want.values()) > 0
     assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+def _listings_by_regex(folder: str) -> Counter:
+    best: dict[tuple, tuple] = {}
+    for url, (ts, html) in _latest_usable(folder, r"^/stats/(players|teams)/?\?").items():
+        entity = "player" if "/stats/players" in url else "team"
+        link = r"/player/|/stats/players/" if entity == "player" else r"/team/|/stats/teams/"
+        body = html.split("<tbody>", 1)[1] if "<tbody>" in html else ""
+        for i, tr in enumerate(re.findall(r"<tr>(.*?)</tr>", body, flags=re.S)):
+            href = next((h for h in re.findall(r'<a href="([^"]*)"', tr) if re.search(link, h)), None)
+            if href is None:
+                continue
+            parts = [p for p in href.split("?")[0].split("/") if p]
+            if len(parts) < 2 or not parts[-2].isdigit() or int(parts[-2]) <= 0:
+                continue
+            order = (ts.timestamp(), url, i)  # earliest capture, then page order
+            key = (entity, int(parts[-2]))
+            if key not in best or order < best[key][0]:
+                best[key] = (order, (entity, int(parts[-2]), parts[-1]))
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_listings_agree_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter((r["entity"], r["id"], r["slug"]) for r in extraction.extract_listings_job(spark, root).collect())
+    want = _listings_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+def _placements_by_regex(folder: str) -> Counter:
+    best: dict[tuple, tuple] = {}
+    for url, (ts, html) in _latest_usable(folder, r"^/events/\d+/").items():
+        eid = int(re.search(r"/events/(\d+)/", url).group(1))
+        block = html.split('<div class="placements">', 1)[1] if '<div class="placements">' in html else ""
+        for i, chunk in enumerate(block.split('<div class="placement">')[1:]):
+            team = re.search(r'<a href="[^"]*/team/(\d+)/[^"]*">([^<]*)</a>', chunk)
+            if not team or int(team.group(1)) <= 0:
+                continue
+
+            def text(cls):
+                m = re.search(rf'<div class="{cls}">([^<]*)</div>', chunk)
+                return (m.group(1).strip() or None) if m else None
+
+            place = re.search(r"\d+", text("placement-text") or "")
+            prize = text("prize")
+            if place is None and prize is None:
+                continue
+            money = re.sub(r"\D", "", prize or "")
+            order = (-ts.timestamp(), url, -i)  # latest capture, then the last row
+            key = (eid, int(team.group(1)))
+            if key not in best or order < best[key][0]:
+                best[key] = (order, (eid, int(team.group(1)), team.group(2).strip() or None,
+                                     int(place.group(0)) if place else None, prize, int(money) if money else None,
+                                     text("qualifier")))
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_placements_agree_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter(
+        (r["event_id"], r["team_id"], r["team_name"], r["placement"], r["prize"], r["prize_usd"], r["qualified_via"])
+        for r in extraction.extract_placements_job(spark, root).collect()
+    )
+    want = _placements_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
