@@ -372,3 +372,49 @@ def test_placements_agree_with_regex_reading(spark, request, folder):
     want = _placements_by_regex(root)
     assert sum(want.values()) > 0
     assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+def _teams_by_regex(folder: str) -> Counter:
+    best: dict[int, tuple] = {}
+    for url, (ts, html) in _latest_usable(folder, r"^/team/\d+").items():
+        tid = int(re.search(r"/team/(\d+)", url).group(1))
+        order = (-ts.timestamp(), url)
+        if tid <= 0 or (tid in best and best[tid][0] <= order):
+            continue
+
+        def value(cls, kind=int):
+            m = re.search(rf'<div class="{cls}"><span class="value">([^<]*)</span>', html)
+            digits = re.sub(r"[^0-9.-]" if kind is float else r"[^0-9-]", "", m.group(1)) if m else ""
+            try:
+                return kind(digits)
+            except ValueError:
+                return None
+
+        name = re.search(r'<h1 class="profile-team-name">([^<]*)</h1>', html)
+        flag = re.search(r'<img class="flag"([^>]*)>', html)
+        attrs = dict(re.findall(r'(\w+)="([^"]*)"', flag.group(1))) if flag else {}
+        code = re.search(r"/([A-Za-z]{2})\.(?:gif|png|svg)", attrs.get("src", ""))
+        logo = re.search(r'<img class="teamlogo" src="([^"]*)"', html)
+        coach = re.search(r'<span class="coach-holder"><a href="[^"]*/(\d+)/[^"]*">([^<]*)</a>', html)
+        visible = re.sub(r"<[^>]+>", "", html).lower()
+        active = 0 if re.search(r'class="[^"]*disbanded', html) or "disbanded" in visible else 1
+        best[tid] = (order, (
+            tid, (name.group(1).strip() or None) if name else None, attrs.get("alt") or attrs.get("title") or None,
+            code.group(1).upper() if code else None, logo.group(1) if logo else None, value("ranking-info"),
+            value("points"), value("average-age", float), (coach.group(2).strip() or None) if coach else None,
+            int(coach.group(1)) if coach else None, active,
+        ))
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_teams_agree_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter(
+        (r["team_id"], r["name"], r["country"], r["country_code"], r["logo_url"], r["world_ranking"],
+         r["ranking_points"], r["avg_player_age"], r["coach"], r["coach_id"], r["is_active"])
+        for r in extraction.extract_teams_job(spark, root).collect()
+    )
+    want = _teams_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
