@@ -418,3 +418,99 @@ def test_teams_agree_with_regex_reading(spark, request, folder):
     want = _teams_by_regex(root)
     assert sum(want.values()) > 0
     assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+def _int(text):
+    kept = re.sub(r"[^0-9-]", "", text or "")
+    return int(kept) if re.fullmatch(r"-?\d+", kept) else None
+
+
+def _float(text):
+    text = (text or "").strip()
+    kept = ("-" if text.startswith("-") else "") + re.sub(r"[^0-9.]", "", text)
+    try:
+        return float(kept)
+    except ValueError:
+        return None
+
+
+def _team_maps_by_regex(folder: str) -> Counter:
+    aliases = {"map_name": (["map"], 0), "maps": (["maps", "times played"], 1), "wins": (["wins", "w"], 2),
+               "losses": (["losses", "l"], 3), "rate": (["win rate", "win%"], 4), "ct": (["ct rounds won", "ct"], 5),
+               "t": (["t rounds won", "t"], 6)}
+    best: dict[tuple, tuple] = {}
+    for url, (ts, html) in _latest_usable(folder, r"^/stats/teams/maps/\d+").items():
+        tid = int(re.search(r"/stats/teams/maps/(\d+)", url).group(1))
+        table = re.search(r'<table class="stats-table">(.*?)</table>', html, flags=re.S)
+        if tid <= 0 or not table:
+            continue
+        heads = [h.strip().lower() for h in re.findall(r"<th>([^<]*)</th>", table.group(1))]
+        where = {k: next((heads.index(a) for a in names if a in heads), pos) for k, (names, pos) in aliases.items()}
+        for i, tr in enumerate(re.findall(r"<tr>(.*?)</tr>", table.group(1).split("<tbody>", 1)[-1], flags=re.S)):
+            cells = [c.strip() or None for c in re.findall(r"<td>([^<]*)</td>", tr)]
+            if len(cells) < 4 or cells[where["map_name"]] is None:
+                continue
+            cell = {k: cells[j] if j < len(cells) else None for k, j in where.items()}
+            maps, wins, rate = _int(cell["maps"]), _int(cell["wins"]), _float(cell["rate"])
+            if (rate is None or rate == 0) and maps:
+                rate = round(wins / maps * 100, 1) if wins is not None else None
+            order = (-ts.timestamp(), url, -i)
+            key = (tid, cell["map_name"])
+            if key not in best or order < best[key][0]:
+                best[key] = (order, (tid, cell["map_name"], maps, wins, _int(cell["losses"]), rate, _int(cell["ct"]), _int(cell["t"])))
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_team_maps_agree_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter(
+        (r["team_id"], r["map_name"], r["maps_played"], r["wins"], r["losses"], r["win_rate"], r["ct_rounds_won"], r["t_rounds_won"])
+        for r in extraction.extract_team_maps_job(spark, root).collect()
+    )
+    want = _team_maps_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+CAREER = {  # metric: (aliases in priority order, parser)
+    "maps_played": (["maps played", "maps"], _int), "rounds_played": (["rounds played", "rounds"], _int),
+    "kills": (["kills"], _int), "deaths": (["deaths"], _int), "assists": (["assists"], _int),
+    "rating_2": (["rating 2.0", "rating"], _float), "kd_ratio": (["k/d ratio", "k/d"], _float),
+    "kd_diff": (["k-d diff.", "k-d diff"], _int), "hs_percent": (["headshot %", "hs%"], _float),
+    "kast": (["kast"], _float), "adr": (["adr"], _float), "impact": (["impact"], _float),
+    "opening_kills": (["opening kills", "first kills"], _int), "opening_deaths": (["opening deaths", "first deaths"], _int),
+    "mvp_stars": (["mvp", "mvps"], _int), "rifle_kills": (["rifle kills"], _int), "sniper_kills": (["sniper kills"], _int),
+}
+
+
+def _career_by_regex(folder: str) -> Counter:
+    best: dict[tuple, tuple] = {}
+    for url, (ts, html) in _latest_usable(folder, r"^/stats/players/\d+").items():
+        pid = int(re.search(r"/stats/players/(\d+)", url).group(1))
+        pairs = re.findall(r'<div class="stats-row"><span>([^<]*)</span><span>([^<]*)</span>', html)
+        pairs += re.findall(r"<tr><td>([^<]*)</td><td>([^<]*)</td>", html)
+        labels = {}
+        for label, value in pairs:
+            labels[label.strip().lower()] = value.strip() or None
+        row = []
+        for names, parse in CAREER.values():
+            alias = next((a for a in names if a in labels), None)
+            row.append(parse(labels[alias]) if alias is not None else None)
+        key = (pid, ts.date())
+        order = (-ts.timestamp(), url)
+        if key not in best or order < best[key][0]:
+            best[key] = (order, (pid, ts.date().isoformat(), *row))
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_career_agrees_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter(
+        (r["player_id"], r["period_to"].isoformat(), *[r[m] for m in CAREER])
+        for r in extraction.extract_player_career_job(spark, root).collect()
+    )
+    want = _career_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:2]}; unexpected {list((got - want).elements())[:2]}"
