@@ -514,3 +514,35 @@ def test_career_agrees_with_regex_reading(spark, request, folder):
     want = _career_by_regex(root)
     assert sum(want.values()) > 0
     assert got == want, f"missing {list((want - got).elements())[:2]}; unexpected {list((got - want).elements())[:2]}"
+
+
+def _links_by_regex(folder: str) -> Counter:
+    best: dict[int, tuple] = {}
+    for url, (ts, html) in _latest_usable(folder, r"^/matches/[0-9]+([/?#].*)?$").items():
+        mid = int(re.search(r"/matches/(\d+)", url).group(1))
+        maps = html.split('<div class="maps"', 1)[1].split('<div class="maps"', 1)[0] if '<div class="maps"' in html else ""
+        for number, holder in enumerate(maps.split('<div class="mapholder"')[1:], start=1):
+            if '<div class="results"' not in holder:
+                continue
+            link = re.search(r'<a href="([^"]*/stats/matches/mapstatsid/(\d+)[^"]*)"', holder)
+            if not link:
+                continue
+            name = re.search(r'<div class="mapname">([^<]*)</div>', holder)
+            href = link.group(1) if "://" in link.group(1) else "https://arena-stats.example" + link.group(1)
+            order = (-ts.timestamp(), url)
+            key = int(link.group(2))
+            if key not in best or order < best[key][0]:
+                best[key] = (order, (key, mid, number, (name.group(1).strip() if name else None) or "unknown", href))
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_scoreboard_links_agree_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter(
+        (r["mapstats_id"], r["match_id"], r["map_number"], r["map_name"], r["mapstats_url"])
+        for r in extraction.extract_scoreboard_links_job(spark, root).collect()
+    )
+    want = _links_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
