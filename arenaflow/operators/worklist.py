@@ -50,7 +50,13 @@ def lookup_urls(matches: DataFrame, base: str = config.DEFAULT_SITE) -> DataFram
 
 
 def ordered_worklist(checkpoints: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
-    """The scoreboard work list: distinct link records in id order, defaults filled in."""
+    """The scoreboard work list: distinct link records numbered in id order, defaults filled in."""
+    numbered = number_rows(worklist_records(checkpoints, base), ["mapstats_id"])
+    return numbered.select("position", "mapstats_id", "match_id", "map_number", "map_name", "mapstats_url")
+
+
+def worklist_records(checkpoints: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
+    """One link record per scoreboard id from the run-state files, defaults filled in (no numbering)."""
     recs = C.scoreboard_link_records(checkpoints).where(F.col("mapstats_id").isNotNull())
     chosen = pick(recs, ["mapstats_id"], [F.col("bare"), F.col("path"), F.col("position")])
     url_missing = F.col("mapstats_url").isNull() | (F.col("mapstats_url") == "")
@@ -64,8 +70,7 @@ def ordered_worklist(checkpoints: DataFrame, base: str = config.DEFAULT_SITE) ->
             F.concat(F.lit(base.rstrip("/") + "/stats/matches/mapstatsid/"), F.col("mapstats_id").cast("string"), F.lit("/match")),
         ).otherwise(F.col("mapstats_url")).alias("mapstats_url"),
     )
-    numbered = number_rows(filled, ["mapstats_id"])
-    return numbered.select("position", "mapstats_id", "match_id", "map_number", "map_name", "mapstats_url")
+    return filled
 
 
 def side_fanout(worklist: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def scoreboard_links(checkpoints: DataFrame, links: DataFrame, base: str = confi
     there wins over one from the run-state files for the same ``mapstats_id``.
     """
     cols = ["mapstats_id", "match_id", "map_number", "map_name"]
-    stored = W.ordered_worklist(checkpoints, base).select(*cols, F.lit(1).alias("_p"))
+    stored = W.worklist_records(checkpoints, base).select(*cols, F.lit(1).alias("_p"))
     seen = links.select(*cols, F.lit(0).alias("_p"))
     return pick(stored.unionByName(seen).where(F.col("match_id").isNotNull()), ["mapstats_id"], [F.col("_p")]).drop("_p")
 

@@ -34,7 +34,7 @@ def ordered_worklist_job(spark: SparkSession, root: str, base: str = config.DEFA
 
 
 def side_fanout_job(spark: SparkSession, root: str, base: str = config.DEFAULT_SITE) -> DataFrame:
-    return W.side_fanout(W.ordered_worklist(_checkpoints(spark, root), base))
+    return W.side_fanout(W.worklist_records(_checkpoints(spark, root), base))
 
 
 def entity_universe_job(spark: SparkSession, root: str) -> DataFrame:
