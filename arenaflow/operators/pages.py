@@ -136,8 +136,9 @@ def extract_captures(pages: DataFrame, kinds: Sequence[str], extractor, latest:
 
     Every usable capture is parsed where it lies (the HTML is never shuffled). The choice of capture
     is then made on the compact extracted rows, checkpointed once: a partial aggregate finds each
-    URL's latest capture time (pages without rows count, through marker rows) and a semi-join keeps
-    that capture's rows. A URL captured very often is therefore never gathered into one task.
+    page's latest capture time (pages without rows count, through marker rows) and a semi-join keeps
+    that capture's rows. A page is identified by its site path, so a site-relative capture and an
+    absolute one of the same page compete. A page captured very often is never gathered into one task.
     Extracted rows carry ``url``, ``fetched_at``, ``item_key`` and ``ordinal``.
     """
     chosen = usable_pages(pages, kinds).select("url", "fetched_at", "html", "item_key")
@@ -149,8 +150,13 @@ def extract_captures(pages: DataFrame, kinds: Sequence[str], extractor, latest:
     # the shared checkpoint folder, which also cuts the lineage back to the parse.
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
-    winners = rows.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
-    return rows.join(winners, ["url", "fetched_at"], "left_semi").where(F.col("ordinal") >= 0)
+    # A page is its site path: a site-relative capture and an absolute one of the same page are one URL.
+    page = U.site_path(F.col("url"))
+    winners = rows.groupBy(page.alias("_page")).agg(F.max("fetched_at").alias("_latest"))
+    latest = rows.join(
+        winners, (page == winners["_page"]) & (rows["fetched_at"] == winners["_latest"]), "left_semi"
+    )
+    return latest.where(F.col("ordinal") >= 0)
 
 
 def url_key_report(pages: DataFrame) -> DataFrame:

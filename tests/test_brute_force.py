@@ -17,8 +17,15 @@ from arenaflow.plans import extraction
 CHALLENGE = re.compile("Just a moment|Attention Required")
 
 
+def _path(url: str) -> str:
+    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", "", url or "")
+
+
 def _latest_usable(folder: str, path_pattern: str) -> dict[str, tuple]:
-    """Per URL, its latest usable capture ``(fetched_at, html)``."""
+    """Per page, its latest usable capture ``(fetched_at, html)``, keyed by its absolute URL.
+
+    A site-relative capture and an absolute one of the same page are the same page.
+    """
     rows = duckdb.connect().execute(
         f"SELECT url, html, fetched_at, http_status FROM read_parquet('{folder}/raw_pages.parquet')"
     ).fetchall()
@@ -32,8 +39,9 @@ def _latest_usable(folder: str, path_pattern: str) -> dict[str, tuple]:
         title = re.search(r"(?is)<title[^>]*>(.*?)</title>", html)
         if title and CHALLENGE.search(title.group(1)):
             continue
-        if url not in latest or ts > latest[url][0]:
-            latest[url] = (ts, re.sub(r"(?is)<script.*?</script>", "", html))
+        page = "https://arena-stats.example" + path
+        if page not in latest or ts > latest[page][0]:
+            latest[page] = (ts, re.sub(r"(?is)<script.*?</script>", "", html))
     return latest
 
 
@@ -219,11 +227,11 @@ def test_scoreboard_rows_agree_with_regex_reading(spark, request, folder):
     root = request.getfixturevalue(folder)
     rows = MP.scoreboard_rows(read_table(spark, root, "raw_pages")).where("player_id > 0")
     got = Counter(
-        (r["url"], r["player_id"], r["team_name"], r["kills"], r["hs_kills"], r["assists"], r["flash_assists"],
+        (_path(r["url"]), r["player_id"], r["team_name"], r["kills"], r["hs_kills"], r["assists"], r["flash_assists"],
          r["deaths"], r["kast"], r["kd_diff"], r["adr"], r["rating_2"], r["side"])
         for r in rows.collect()
     )
-    want = _scoreboard_rows_by_regex(root)
+    want = Counter({(_path(k[0]),) + k[1:]: n for k, n in _scoreboard_rows_by_regex(root).items()})
     assert sum(want.values()) > 0
     # Exact repeated captures yield their rows twice at this step (the table job keeps one per key),
     # so the comparison is on distinct rows.
@@ -546,3 +554,42 @@ def test_scoreboard_links_agree_with_regex_reading(spark, request, folder):
     want = _links_by_regex(root)
     assert sum(want.values()) > 0
     assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+def _schedule_by_regex(folder: str) -> Counter:
+    captures = _latest_usable(folder, r"^/matches/?([?#].*)?$")
+    if not captures:
+        return Counter()
+    # The schedule URL is captured many times: only its latest usable capture counts.
+    _, html = max(captures.values(), key=lambda c: c[0])
+    best: dict[int, tuple] = {}
+    for i, (cls, chunk) in enumerate(re.findall(r'<div class="((?:upcomingMatch|liveMatch)[^"]*)"(.*?)</a></div>', html, flags=re.S)):
+        link = re.search(r'<a href="[^"]*/matches/(\d+)/', chunk)
+        if not link or int(link.group(1)) <= 0:
+            continue
+        live = cls.startswith("liveMatch") or "live" in cls.split()[1:]
+        names = re.findall(r'<div class="matchTeamName">([^<]*)</div>', chunk)
+        event = re.search(r'<div class="matchEventName">([^<]*)</div>', chunk)
+        meta = re.search(r'<div class="matchMeta">([^<]*)</div>', chunk)
+        ts = re.search(r'data-zonedgrouping-entry-unix="(\d+)"', chunk)
+        row = (int(link.group(1)), int(ts.group(1)) if ts else None,
+               (names[0].strip() or None) if len(names) > 0 else None, (names[1].strip() or None) if len(names) > 1 else None,
+               (event.group(1).strip() or None) if event else None, (meta.group(1).strip() or None) if meta else None,
+               len(re.findall(r'<i class="fa fa-star"', chunk)), 0, "live" if live else "upcoming")
+        order = (0 if live else 1, i)  # live wins, then the first row
+        if row[0] not in best or order < best[row[0]][0]:
+            best[row[0]] = (order, row)
+    return Counter(v for _, v in best.values())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_schedule_agrees_with_regex_reading(spark, request, folder):
+    root = request.getfixturevalue(folder)
+    got = Counter(
+        (r["match_id"], r["timestamp"], r["team1_name"], r["team2_name"], r["event_name"], r["format"], r["stars"],
+         r["lan"], r["status"])
+        for r in extraction.extract_schedule_job(spark, root).collect()
+    )
+    want = _schedule_by_regex(root)
+    assert sum(want.values()) > 0
+    assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
