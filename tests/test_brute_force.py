@@ -593,3 +593,35 @@ def test_schedule_agrees_with_regex_reading(spark, request, folder):
     want = _schedule_by_regex(root)
     assert sum(want.values()) > 0
     assert got == want, f"missing {list((want - got).elements())[:3]}; unexpected {list((got - want).elements())[:3]}"
+
+
+def _roster_by_regex(folder: str) -> set:
+    out = set()
+    for url, (_, html) in _latest_usable(folder, r"^/team/\d+").items():
+        tid = int(re.search(r"/team/(\d+)", url).group(1))
+        for cls, inner in re.findall(r'<div class="((?:squad-member|team-player)[^"]*)">(.*?)</div>', html, flags=re.S):
+            link = re.search(r'<a href="[^"]*/player/(\d+)/[^"]*">([^<]*)</a>', inner)
+            if link:
+                position = re.search(r'<(?:span|div) class="position">([^<]*)<', inner)
+                coach = "coach" in cls.split() or (position is not None and "coach" in position.group(1).lower())
+                out.add((tid, int(link.group(1)), link.group(2).strip(), int(coach), "current"))
+        history = re.search(r'<div class="roster-history">(.*)', html, flags=re.S)
+        for entry in re.split(r'(?=<div class="lineup-change">)', history.group(1))[1:] if history else []:
+            link = re.search(r'<a href="[^"]*/player/(\d+)/[^"]*">([^<]*)</a>', entry)
+            if link:
+                coach = "coach" in re.sub(r"<[^>]+>", " ", entry.split("</div>", 1)[0]).lower()
+                out.add((tid, int(link.group(1)), link.group(2).strip(), int(coach), "history"))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_roster_rows_agree_with_regex_reading(spark, request, folder):
+    from arenaflow.operators import entity_pages as E
+    from arenaflow.sources.tables import read_table
+
+    root = request.getfixturevalue(folder)
+    rows = E.roster_rows(read_table(spark, root, "raw_pages")).where("player_id IS NOT NULL")
+    got = {(r["team_id"], r["player_id"], r["player_name"], r["is_coach"]) for r in rows.collect()}
+    want = {k[:4] for k in _roster_by_regex(root)}
+    assert want
+    assert got == want, f"missing {sorted(want - got)[:3]}; unexpected {sorted(got - want)[:3]}"
