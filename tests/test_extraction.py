@@ -409,3 +409,23 @@ def test_extract_rosters(spark):
     dee, eve = got[(1104, "2022-03-03")], got[(1105, "2021-01-01")]
     assert (dee["date_left"], dee["is_active"], dee["is_coach"]) == ("2023-06-30", 0, 0)
     assert (eve["is_coach"], eve["team_id"]) == (1, 1100)
+
+
+def test_player_rankings_from_table_or_prose(spark):
+    table = (
+        '<html><body><div class="article-body"><table>'
+        '<tr><td>1</td><td><a href="/player/1201/one">one</a></td><td>1.31</td></tr>'
+        '<tr><td>2</td><td><a href="/player/1202/two">two</a> <a href="/team/5/t">Team</a></td><td>1.22</td></tr>'
+        '<tr><td>21</td><td><a href="/player/1203/out">out</a></td><td>1.00</td></tr>'
+        '<tr><td>3</td><td>no player link</td></tr>'
+        '</table><p>#5 <a href="/player/1299/prose">prose</a> is ignored when the table has rows</p></div></body></html>'
+    )
+    prose = '<html><body><div class="article-body"><p>#2 <a href="/player/1301/p">p</a></p></div></body></html>'
+    got = by_key(E.extract_player_rankings(pages(spark, [
+        ("/news/top-20-players-of-2024", table, T0, 200),
+        ("/news/top-20-players-of-2023", prose, T0, 200),
+    ])), "year", "rank")
+    assert set(got) == {(2024, 1), (2024, 2), (2023, 2)}
+    assert (got[(2024, 1)]["player_id"], got[(2024, 1)]["rating"]) == (1201, 1.31)
+    assert (got[(2024, 2)]["player_id"], got[(2024, 2)]["rating"]) == (1202, 1.22)
+    assert got[(2023, 2)]["player_id"] == 1301
