@@ -429,3 +429,23 @@ def test_player_rankings_from_table_or_prose(spark):
     assert (got[(2024, 1)]["player_id"], got[(2024, 1)]["rating"]) == (1201, 1.31)
     assert (got[(2024, 2)]["player_id"], got[(2024, 2)]["rating"]) == (1202, 1.22)
     assert got[(2023, 2)]["player_id"] == 1301
+
+
+def test_extract_team_stats(spark):
+    def row(label, value):
+        return f'<div class="stats-row"><span>{label}</span><span>{value}</span></div>'
+
+    stated = "<html><body>" + "".join([
+        row("Maps played", "1,200"), row("Wins", "700"), row("Losses", "480"), row("Draws", "20"),
+        row("Win rate", "58.3%"), row("Rounds played", "30,000"), row("K/D Ratio", "1.07"), row("Rating 2.0", "1.03"),
+    ]) + "</body></html>"
+    derived = "<html><body>" + "".join([row("Maps", "8"), row("Wins", "3"), row("Win rate", "0%")]) + "</body></html>"
+    got = by_key(E.extract_team_stats(pages(spark, [
+        ("/stats/teams/1401/made-up", stated, T0, 200),
+        ("/stats/teams/1402/other", derived, T0, 200),
+    ])), "team_id")
+    a, b = got[1401], got[1402]
+    assert (a["period_from"], a["period_to"]) == ("all", T0.date())
+    assert (a["maps_played"], a["wins"], a["losses"], a["draws"], a["win_rate"]) == (1200, 700, 480, 20, 58.3)
+    assert (a["rounds_played"], a["kd_ratio"], a["rating"]) == (30000, 1.07, 1.03)
+    assert (b["maps_played"], b["wins"], b["win_rate"]) == (8, 3, 37.5)  # stated 0 falls back to wins / maps
