@@ -449,3 +449,31 @@ def test_extract_team_stats(spark):
     assert (a["maps_played"], a["wins"], a["losses"], a["draws"], a["win_rate"]) == (1200, 700, 480, 20, 58.3)
     assert (a["rounds_played"], a["kd_ratio"], a["rating"]) == (30000, 1.07, 1.03)
     assert (b["maps_played"], b["wins"], b["win_rate"]) == (8, 3, 37.5)  # stated 0 falls back to wins / maps
+
+
+def _stats_table(headers, rows):
+    head = "".join(f"<th>{h}</th>" for h in headers)
+    body = "".join("<tr>" + "".join(f"<td>{c}</td>" for c in r) + "</tr>" for r in rows)
+    return f'<html><body><table class="stats-table"><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table></body></html>'
+
+
+def test_extract_player_events_and_maps(spark):
+    events = _stats_table(
+        ["Event", "Maps", "Rounds", "Rating", "K/D", "+/-", "HS%", "KAST", "ADR", "Kills", "Deaths", "Assists"],
+        [['<a href="/events/901/made-up-open">Made-up Open</a>', "12", "300", "1.15", "1.20", "+40", "48.5%", "74.0%", "82.1", "240", "200", "55"],
+         ["too", "few", "cells", "here"]],
+    )
+    maps = _stats_table(
+        ["Map", "Maps", "Rating", "K/D", "HS", "KAST", "ADR", "Kills", "Deaths"],
+        [["Foundry", "40", "1.08", "1.10", "50.0%", "71.5%", "79.9", "800", "727"]],
+    )
+    ev = by_key(E.extract_player_events(pages(spark, [("/stats/players/events/1501/someone", events, T0, 200)])), "player_id", "event_id")
+    assert set(ev) == {(1501, 901)}
+    e = ev[(1501, 901)]
+    assert (e["event_name"], e["maps_played"], e["rounds_played"], e["rating_2"], e["kd_ratio"], e["kd_diff"]) == (
+        "Made-up Open", 12, 300, 1.15, 1.20, 40)
+    assert (e["hs_percent"], e["kast"], e["adr"], e["kills"], e["deaths"], e["assists"]) == (48.5, 74.0, 82.1, 240, 200, 55)
+    mp = by_key(E.extract_player_maps(pages(spark, [("/stats/players/maps/1501/someone", maps, T0, 200)])), "player_id", "map_name")
+    m = mp[(1501, "Foundry")]
+    assert (m["maps_played"], m["rating_2"], m["kd_ratio"], m["hs_percent"], m["kast"], m["adr"], m["kills"], m["deaths"]) == (
+        40, 1.08, 1.10, 50.0, 71.5, 79.9, 800, 727)
