@@ -28,9 +28,7 @@ THRESHOLD = 0.3
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.5
 HOLD_OUT = 5
 
-_LETTER = np.zeros(256, np.uint8)
-_LETTER[texts.SPACE] = 2
-_LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
+_KIND = np.where(texts.SPACE, 2, texts.LETTER)  # 0: sign, 1: letter or digit, 2: white space
 _SAME = np.uint64(0x5EED5EED5EED5EED)
 
 
@@ -41,7 +39,7 @@ def features(batch: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndar
     entries; its score is the bias.
     """
     t = texts.Texts(batch)
-    kind = _LETTER[t.data]
+    kind = _KIND[t.data]
     edge = np.flatnonzero(np.diff(kind, prepend=2, append=2))
     starts, ends = edge[:-1], edge[1:]
     inside = kind[starts] != 2

@@ -23,6 +23,9 @@ BATCH_BYTES = 4 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Letters and digits; bytes of non-ASCII characters count as letters.
+LETTER = np.zeros(256, bool)
+LETTER[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _BASE = 0x9E3779B97F4A7C15
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -90,10 +93,10 @@ class Texts:
         """The text that each buffer position lies in."""
         return np.searchsorted(self.end, positions, "left")
 
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end positions of all words, in order."""
+    def words(self, letters_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end positions of all words, in order; ``letters_only`` takes runs of letters and digits."""
         inside = np.zeros(len(self.data) + 1, np.int8)
-        inside[1:] = ~SPACE[self.data]
+        inside[1:] = LETTER[self.data] if letters_only else ~SPACE[self.data]
         step = np.diff(inside)
         ends = np.flatnonzero(step == -1)
         return np.flatnonzero(step == 1), ends
