@@ -107,3 +107,19 @@ class Values:
         return out
 
 
+
+
+class Known:
+    """A set of 64-bit keys with fast tests for many keys at once."""
+
+    def __init__(self, keys: np.ndarray):
+        self.table = Values(keys, np.zeros(len(keys), bool))
+
+    def has(self, keys: np.ndarray) -> np.ndarray:
+        table = self.table
+        found = table.keys[table.slot(keys)] == keys
+        if len(table.rest):
+            other = np.flatnonzero(~found)
+            at = np.minimum(np.searchsorted(table.rest, keys[other]), len(table.rest) - 1)
+            found[other] = table.rest[at] == keys[other]
+        return found
