@@ -188,8 +188,7 @@ def keep_clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         items = load_items(part)
 
         def run(batch: pa.RecordBatch, items: Items = items) -> pa.RecordBatch:
-            raw = [(t or "").encode() for t in batch.column("text").to_pylist()]
-            return batch.filter(pa.array([not found for found in items.search(raw)]))
+            return batch.filter(pa.array([not found for found in items.search(texts.raw(batch))], pa.bool_()))
 
         docs = texts.map_texts(docs, [F.col(c) for c in docs.columns], docs.schema, run)
     return docs

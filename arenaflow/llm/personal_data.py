@@ -70,8 +70,9 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
 
     signed = docs.select("text").where(F.col("text").rlike("[0-9@]")).withColumn("order", F.xxhash64("text"))
     rows = signed.orderBy("order").limit(sample).select(F.col("text").cast("binary").alias("text"))
-    params = pickle.loads(rows.coalesce(1).mapInArrow(run, "model binary").first()["model"])
-    if params is None:
+    row = rows.coalesce(1).mapInArrow(run, "model binary").first()
+    params = row and pickle.loads(row["model"])
+    if not params:
         return None
     tagger = Tagger(2 * len(KINDS) + 1)
     tagger.p, tagger.m = params, {}

@@ -124,12 +124,12 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> np.ndarray:
         .limit(sample)
     )
     model = chosen.coalesce(1).select("text", "label").mapInArrow(run, "weights binary").first()
-    return np.frombuffer(model["weights"], np.float32)
+    return np.frombuffer(model["weights"], np.float32) if model else np.zeros((1 << BITS) + 1, np.float32)
 
 
 def scores(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
     """Probability that each text of a batch is good."""
-    owner, columns, values = features(batch.column("text").to_pylist())
+    owner, columns, values = features(texts.raw(batch))
     return sigmoid(np.bincount(owner, weights[columns] * values, minlength=batch.num_rows) + weights[-1])
 
 

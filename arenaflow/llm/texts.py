@@ -77,6 +77,11 @@ def text_columns(id_column: str, text_column: str) -> list[Column]:
     return [F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text")]
 
 
+def raw(batch: pa.RecordBatch | pa.Table, column: str = "text") -> list[bytes | None]:
+    """A text column as UTF-8 bytes."""
+    return batch.column(column).cast(pa.binary()).to_pylist()
+
+
 class Texts:
     """A batch of texts in one buffer. ``start[i]:end[i]`` is text i; a line feed follows each text."""
 
