@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from arenaflow.llm import blocks, texts
 
@@ -32,8 +33,8 @@ BUCKETS = 64
 BLOCK_BYTES = 6 << 20
 SAMPLE_BITS = np.uint64(16)  # left out of a sample's fingerprint; a false tie only costs one more comparison
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
-# Owners of keys: buckets of the cover sample or suffixes, then buckets of whole texts, then one note per block.
-TEXTS, NOTES = BUCKETS, 2 * BUCKETS
+# Numbers of the buckets: of the cover sample or the suffixes, then of whole texts, then of marks on suffixes.
+TEXTS, MARKS = BUCKETS, 2 * BUCKETS
 
 
 class Part:
@@ -84,8 +85,24 @@ def by_top_bits(keys: np.ndarray, bits: int = 64) -> np.ndarray:
     return (keys >> np.uint64(bits - 6)).astype(np.int64)
 
 
+def packed(df: DataFrame) -> DataFrame:
+    """Compress each text before it is dealt into blocks, since the blocks are kept while the job runs."""
+    def run(batch: pa.RecordBatch) -> dict:
+        shrink = ZstdCompressor().compress
+        return {"doc_id": batch.column("doc_id"), "text": pa.array([shrink(t) for t in texts.raw(batch)], pa.binary())}
+
+    return texts.map_texts(df, [F.col("doc_id"), F.col("text")], df.schema, run)
+
+
+def unpacked(docs: pa.Table) -> pa.Table:
+    grow = ZstdDecompressor().decompress
+    at = docs.column_names.index("text")
+    return docs.set_column(at, "text", pa.array([grow(t) for t in texts.raw(docs)], pa.binary()))
+
+
 def ask_sample(docs: pa.Table) -> pa.Table:
     """A block's cover sample and whole texts."""
+    docs = unpacked(docs)
     samples, whole = [], []
     for _, part in parts(docs):
         samples.append(part.sample()[1])
@@ -102,11 +119,8 @@ def ties(asked: pa.Table) -> pa.Table:
     """Sort one bucket and tell each block which of its keys occur more than once.
 
     Of a text that several blocks hold, the first block is told with count 1 (it speaks for all), others with 0.
-    Notes go back to their block as they are.
     """
     bucket = asked.column("bucket")[0].as_py()
-    if bucket >= NOTES:
-        return asked
     asked = asked.sort_by("block")
     keys, sums, places = blocks.merged(asked)
     tied = sums > 1
@@ -129,59 +143,79 @@ def told(answers: pa.Table, low: int, high: int, counts: bool = False) -> np.nda
     return keys, np.concatenate([np.zeros(0, np.uint32), *[np.frombuffer(c, np.uint32) for c in own.column("counts").to_pylist()]])
 
 
+class Suffixes:
+    """A block's suffixes that may be tied over the full length, found from its own texts and tied samples.
+
+    The same block and answers always give the same ``keys``, so an owner can answer with one bit per key.
+    """
+
+    def __init__(self, docs: pa.Table, answers: pa.Table):
+        tied = blocks.Known(told(answers, 0, TEXTS))
+        repeated, speaks = told(answers, TEXTS, MARKS, counts=True)
+        copies, silent = blocks.Known(repeated), set(repeated[speaks == 0].tolist())
+        self.parts, weights = [], []
+        for piece, part in parts(docs):
+            # A suffix may be tied if one of the PERIOD positions from its start on is a tied sample.
+            at, sample = part.sample()
+            change = np.zeros(len(part.texts.data) + PERIOD + 1, np.int32)
+            hits = at[tied.has(sample)]
+            np.add.at(change, hits + 1, 1)
+            np.add.at(change, hits + PERIOD + 1, -1)
+            near = np.cumsum(change)[PERIOD:][: len(part.texts.data)] > 0
+            # Copies of a text are silent but for one, which counts twice.
+            whole = part.whole()
+            copy = copies.has(whole) & (part.size >= LENGTH)
+            weight = np.ones(len(whole), np.int64)
+            for i in np.flatnonzero(copy):
+                weight[i] = 0 if int(whole[i]) in silent else 2
+                silent.add(int(whole[i]))
+            start = np.flatnonzero(near & part.starts(LENGTH))
+            weight = weight[part.texts.of(start)]
+            start, weight = start[weight > 0], weight[weight > 0]
+            self.parts.append((piece, part.texts, copy, start, part.strings(start, LENGTH)))
+            weights.append(weight)
+        self.keys, self.counts = distinct([p[4] for p in self.parts], weights)
+
+
 def ask_suffixes(docs: pa.Table, answers: pa.Table) -> pa.Table:
-    """A block's suffixes that may be tied over the full length, and a note of its repeated texts."""
-    tied = blocks.Known(told(answers, 0, TEXTS))
-    repeated, speaks = told(answers, TEXTS, NOTES, counts=True)
-    is_repeated, open_ = blocks.Known(repeated), set(repeated[speaks == 1].tolist())
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0)]
-    for _, part in parts(docs):
-        # A suffix may be tied if one of the PERIOD positions from its start on is a tied sample.
-        at, sample = part.sample()
-        change = np.zeros(len(part.texts.data) + PERIOD + 1, np.int32)
-        hits = at[tied.has(sample)] + PERIOD
-        np.add.at(change, hits - PERIOD + 1, 1)
-        np.add.at(change, hits + 1, -1)
-        near = np.cumsum(change)[PERIOD:][: len(part.texts.data)] > 0
-        # Copies of a text are silent but for one, which counts twice.
-        whole = part.whole()
-        copy = is_repeated.has(whole) & (part.size >= LENGTH)
-        weight = np.ones(len(whole))
-        for i in np.flatnonzero(copy):
-            weight[i] = 2 * (int(whole[i]) in open_)
-            open_.discard(int(whole[i]))
-        start = np.flatnonzero(near & part.starts(LENGTH))
-        weight = weight[part.texts.of(start)]
-        start, weight = start[weight > 0], weight[weight > 0]
-        values, n = distinct([part.strings(start, LENGTH)], [weight])
-        keys.append(values)
-        counts.append(n)
-    block = docs.column("block")[0].as_py()
-    suffixes, n = distinct(keys, counts)
-    note = blocks.questions(block, np.full(len(repeated), NOTES + block), np.sort(repeated))
-    return pa.concat_tables([blocks.questions(block, by_top_bits(suffixes), suffixes, n), note])
+    """The fingerprints of a block's open suffixes, for their buckets."""
+    docs = unpacked(docs)
+    found = Suffixes(docs, answers)
+    return blocks.questions(docs.column("block")[0].as_py(), by_top_bits(found.keys), found.keys, found.counts)
+
+
+def repeats(asked: pa.Table) -> pa.Table:
+    """Sort one bucket of suffixes and mark, with one bit for each key asked, which occur more than once."""
+    _, sums, places = blocks.merged(asked)
+    marks = [np.packbits(sums[place] > 1).tobytes() for place in places]
+    bucket = pa.array([asked.column("bucket")[0].as_py() + MARKS] * len(marks), pa.int32())
+    none = pa.array([b""] * len(marks), pa.binary())
+    return pa.table({"block": asked.column("block"), "bucket": bucket, "keys": pa.array(marks, pa.binary()), "counts": none})
 
 
 def remove(docs: pa.Table, answers: pa.Table) -> pa.Table:
     """What stays of each text of a block once all repeated strings are taken out."""
-    suffixes, copies = blocks.Known(told(answers, 0, TEXTS)), blocks.Known(told(answers, NOTES, 1 << 31))
+    found = Suffixes(unpacked(docs), answers)
+    marks = dict(zip(answers.column("bucket").to_pylist(), answers.column("keys").to_pylist()))
+    sizes = np.bincount(by_top_bits(found.keys), minlength=BUCKETS)
+    bits = [np.unpackbits(np.frombuffer(marks[MARKS + i], np.uint8), count=n) for i, n in enumerate(sizes) if n]
+    repeated = found.keys[np.concatenate([np.zeros(0, np.uint8), *bits]) > 0]
+    known = blocks.Known(repeated)
     out = []
-    for piece, part in parts(docs):
-        starts = np.flatnonzero(part.starts(LENGTH))
-        starts = starts[suffixes.has(part.strings(starts, LENGTH))]
-        change = np.zeros(len(part.texts.data) + 1, np.int32)
+    for piece, text, copy, starts, keys in found.parts:
+        starts = starts[known.has(keys)]
+        change = np.zeros(len(text.data) + 1, np.int32)
         np.add.at(change, starts, 1)
         np.add.at(change, starts + LENGTH, -1)
-        whole = copies.has(part.whole()) & (part.size >= LENGTH)
-        change[part.texts.start[whole]] += 1
-        np.add.at(change, part.texts.end[whole], -1)
+        np.add.at(change, text.start[copy], 1)
+        np.add.at(change, text.end[copy], -1)
         gone = np.cumsum(change[:-1]) > 0
         runs = gone & ~np.concatenate(([False], gone[:-1]))
-        data, kept = part.texts.data, ~gone
+        kept = ~gone
         out.append(pa.table({
-            "doc_id": piece.column("doc_id"), "n_bytes": part.size,
-            "n_removed": part.texts.per_text(gone), "n_spans": part.texts.per_text(runs),
-            "kept": pa.array([data[a:b][kept[a:b]].tobytes() for a, b in zip(part.texts.start, part.texts.end)], pa.binary()),
+            "doc_id": piece.column("doc_id"), "n_bytes": text.end - text.start,
+            "n_removed": text.per_text(gone), "n_spans": text.per_text(runs),
+            "kept": pa.array([text.data[a:b][kept[a:b]].tobytes() for a, b in zip(text.start, text.end)], pa.binary()),
         }))
     return pa.concat_tables(out)
 
@@ -196,13 +230,13 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     texts.prepare(df.sparkSession)
     docs = df.select(*texts.text_columns(id_column, text_column))
-    dealt = blocks.deal(docs, blocks.block_count(docs, BLOCK_BYTES))
+    dealt = blocks.deal(packed(docs), blocks.block_count(docs, BLOCK_BYTES))
     kind = df.schema[id_column].dataType.simpleString()
     by_block = dealt.groupBy("block")
     sample = blocks.ask(dealt, ask_sample).groupBy("bucket").applyInArrow(ties, blocks.ASKED)
     suffixes = by_block.cogroup(sample.groupBy("block")).applyInArrow(ask_suffixes, blocks.ASKED)
-    repeats = suffixes.groupBy("bucket").applyInArrow(ties, blocks.ASKED)
-    return by_block.cogroup(repeats.groupBy("block")).applyInArrow(
+    marks = suffixes.groupBy("bucket").applyInArrow(repeats, blocks.ASKED)
+    return by_block.cogroup(sample.unionAll(marks).groupBy("block")).applyInArrow(
         remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
