@@ -175,7 +175,3 @@ def resolve_winner(
 def winner_id_by_score(team1_id: Column, team2_id: Column, score1: Column, score2: Column) -> Column:
     """Winner as an id from the score alone (used when extracting listings); NULL on a draw."""
     return F.when(score1 > score2, team1_id).when(score2 > score1, team2_id)
-
-
-def clean_team_name(name: Column) -> Column:
-    return blank_to_null(name)

@@ -22,6 +22,12 @@ def id_at(url: Column, position: int = -2) -> Column:
     return F.when(seg.rlike(r"^[+-]?[0-9]+$"), seg.try_cast("bigint"))
 
 
+def page_id(url: Column) -> Column:
+    """The id of the page that a URL names: its first path segment of digits, with or without a slug after it."""
+    path = F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*)?([^?#]*)", 1)
+    return id_by_regex(path, r"/([0-9]+)(?:/|$)")
+
+
 def slug(url: Column) -> Column:
     """The last non-empty path segment, unchanged (a query string stays attached)."""
     return F.try_element_at(path_segments(url), F.lit(-1))

@@ -38,7 +38,7 @@ def _tie(df: DataFrame, rest: Sequence[str]) -> list[Column]:
 def pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` tuple is smallest (ascending, lexicographic).
 
-    Pass negated values (see :func:`desc_time`, :func:`desc_num`) to prefer larger ones. All columns
+    Pass negated values (see :func:`desc_time`) to prefer larger ones. All columns
     of ``df`` are kept, in their original order.
     """
     rest = [c for c in df.columns if c not in keys]
@@ -57,10 +57,6 @@ def asc_time(c: Column) -> Column:
     return F.unix_micros(c)
 
 
-def desc_num(c: Column) -> Column:
-    return -c
-
-
 def seq(prefix: str = "") -> list[Column]:
     """Capture order of match batch rows: ``(fetched_at, page_url, ordinal)`` ascending."""
     return [F.col(f"{prefix}fetched_at"), F.col(f"{prefix}page_url"), F.col(f"{prefix}ordinal")]

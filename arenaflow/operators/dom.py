@@ -108,6 +108,13 @@ class _TreeBuilder(HTMLParser):
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
 
+    def parse_marked_section(self, i, report=1):
+        """An unknown section such as ``<![foo]>`` is skipped like a comment; the page goes on after it."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
     def _close_to(self, index: int) -> None:
         del self.stack[index:]
 
@@ -154,11 +161,8 @@ def parse(html: str | None) -> Node:
     """Parse a page into a tree; malformed markup is recovered, never raised."""
     builder = _TreeBuilder()
     if html:
-        try:
-            builder.feed(html)
-            builder.close()
-        except Exception:
-            pass
+        builder.feed(html)
+        builder.close()
     return builder.root
 
 

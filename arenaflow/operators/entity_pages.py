@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from arenaflow.functions.text import blank_to_null, extract as rx
 from arenaflow.operators import dom
 from arenaflow.operators import tables as T
 from arenaflow.operators.choose import asc_time, desc_time, pick
-from arenaflow.operators.extract import COUNT, STRING, STRINGS, Field, PageFunction, RecordSpec
+from arenaflow.operators.extract import COUNT, STRING, STRINGS, Field, PageFunction, PageParts, RecordSpec
 from arenaflow.operators.pages import extract_captures
 
 # -- shared helpers ---------------------------------------------------------------------------------
@@ -115,7 +114,7 @@ def extract_players(pages: DataFrame) -> DataFrame:
     raw = extract_captures(pages, ["player"], PLAYER_PROFILE)
     rows = raw.select(
         "url", "fetched_at",
-        U.id_at(F.col("url")).alias("player_id"),
+        U.page_id(F.col("url")).alias("player_id"),
         "nickname", "real_name",
         flag_country(F.col("flag_alt"), F.col("flag_title")).alias("country"),
         flag_code(F.col("flag_src")).alias("country_code"),
@@ -173,7 +172,7 @@ def extract_teams(pages: DataFrame) -> DataFrame:
     raw = extract_captures(pages, ["team"], TEAM_PROFILE)
     rows = raw.select(
         "url", "fetched_at",
-        U.id_at(F.col("url")).alias("team_id"),
+        U.page_id(F.col("url")).alias("team_id"),
         "name",
         flag_country(F.col("flag_alt"), F.col("flag_title")).alias("country"),
         flag_code(F.col("flag_src")).alias("country_code"),
@@ -270,7 +269,7 @@ def extract_team_maps(pages: DataFrame) -> DataFrame:
     wins = N.parse_int(F.col("wins"))
     typed = rows.select(
         "url", "fetched_at", "ordinal",
-        U.id_at(F.col("url")).alias("team_id"),
+        U.page_id(F.col("url")).alias("team_id"),
         blank_to_null(F.col("map_name")).alias("map_name"),
         maps.alias("maps_played"),
         wins.alias("wins"),
@@ -278,7 +277,7 @@ def extract_team_maps(pages: DataFrame) -> DataFrame:
         N.win_rate(N.parse_percent(F.col("win_rate")), wins, maps).alias("win_rate"),
         N.parse_int(F.col("ct_rounds_won")).alias("ct_rounds_won"),
         N.parse_int(F.col("t_rounds_won")).alias("t_rounds_won"),
-    ).where((F.col("team_id") > 0) & F.col("map_name").isNotNull())
+    ).where(F.col("team_id") > 0)
     chosen = pick(typed, ["team_id", "map_name"], [desc_time(F.col("fetched_at")), F.col("url"), -F.col("ordinal")])
     return chosen.select("team_id", "map_name", "maps_played", "wins", "losses", "win_rate", "ct_rounds_won", "t_rounds_won")
 
@@ -287,7 +286,7 @@ def extract_player_events(pages: DataFrame) -> DataFrame:
     rows = header_table_rows(pages, ["player_events"], PLAYER_EVENT_COLUMNS, 5)
     typed = rows.select(
         "url", "fetched_at", "ordinal",
-        U.id_at(F.col("url")).alias("player_id"),
+        U.page_id(F.col("url")).alias("player_id"),
         U.id_at(F.col("event_href")).alias("event_id"),
         "event_name",
         N.parse_int(F.col("maps_played")).alias("maps_played"),
@@ -310,7 +309,7 @@ def extract_player_maps(pages: DataFrame) -> DataFrame:
     rows = header_table_rows(pages, ["player_maps"], PLAYER_MAP_COLUMNS, 4)
     typed = rows.select(
         "url", "fetched_at", "ordinal",
-        U.id_at(F.col("url")).alias("player_id"),
+        U.page_id(F.col("url")).alias("player_id"),
         blank_to_null(F.col("map_name")).alias("map_name"),
         N.parse_int(F.col("maps_played")).alias("maps_played"),
         N.parse_float(F.col("rating_2")).alias("rating_2"),
@@ -358,10 +357,10 @@ CAREER_METRICS = (
     ("hs_percent", "percent", ("headshot %", "hs%")),
     ("headshots", "int", ("headshots",)),
     ("kast", "percent", ("kast",)),
-    ("adr", "float", ("adr", "average damage per round")),
+    ("adr", "float", ("adr",)),
     ("impact", "float", ("impact",)),
     ("opening_kills", "int", ("opening kills", "first kills")),
-    ("opening_deaths", "int", ("opening deaths", "first deaths")),
+    ("opening_deaths", "int", ("opening deaths",)),
     ("mvp_stars", "int", ("mvp", "mvps")),
     ("rifle_kills", "int", ("rifle kills",)),
     ("sniper_kills", "int", ("sniper kills",)),
@@ -395,7 +394,7 @@ def label_value_rows(pages: DataFrame, kinds: list[str], metrics) -> DataFrame:
 def extract_player_career(pages: DataFrame) -> DataFrame:
     """One career row per player and capture date (``period_from = 'all'``)."""
     rows = label_value_rows(pages, ["player_stats"], CAREER_METRICS).select(
-        "*", U.id_at(F.col("url")).alias("player_id"), capture_date(F.col("fetched_at")).alias("period_to")
+        "*", U.page_id(F.col("url")).alias("player_id"), capture_date(F.col("fetched_at")).alias("period_to")
     ).where(F.col("player_id") > 0)
     chosen = pick(rows, ["player_id", "period_to"], [desc_time(F.col("fetched_at")), F.col("url")])
     return chosen.select(
@@ -406,7 +405,7 @@ def extract_player_career(pages: DataFrame) -> DataFrame:
 def extract_team_stats(pages: DataFrame) -> DataFrame:
     """One overall statistics row per team and capture date (``period_from = 'all'``)."""
     rows = label_value_rows(pages, ["team_stats"], TEAM_METRICS).select(
-        "*", U.id_at(F.col("url")).alias("team_id"), capture_date(F.col("fetched_at")).alias("period_to")
+        "*", U.page_id(F.col("url")).alias("team_id"), capture_date(F.col("fetched_at")).alias("period_to")
     ).where(F.col("team_id") > 0)
     rows = rows.withColumn("win_rate", N.win_rate(F.col("win_rate"), F.col("wins"), F.col("maps_played")))
     chosen = pick(rows, ["team_id", "period_to"], [desc_time(F.col("fetched_at")), F.col("url")])
@@ -416,133 +415,110 @@ def extract_team_stats(pages: DataFrame) -> DataFrame:
 # -- rosters ----------------------------------------------------------------------------------------
 
 
-def _roster(page: dom.Node, url):
-    """Current members, then the entries of the lineup history section, in document order.
-
-    A member is a coach when its class list has ``coach`` or its position text mentions coach; a
-    history entry is one when any of its text mentions coach.
-    """
-    for member in dom.select(page, "div.squad-member, div.team-player"):
-        link = dom.select_one(member, "a[href*='/player/']")
-        if link is None:
-            continue
-        position = dom.text_of(dom.select_one(member, "span.position, div.position")) or ""
-        yield {
-            "part": "current",
-            "player_href": dom.attr_of(link, "href"),
-            "player_name": dom.text_of(link),
-            "dates": [],
-            "coach": 1 if ("coach" in member.classes or "coach" in position.lower()) else 0,
-        }
-    history = dom.select_one(page, "div.roster-history, div.lineups-container, div.team-roster-history")
-    if history is None:
-        for heading in dom.select(page, "div.standard-headline, h2"):
-            words = (heading.text() or "").lower()
-            if "lineup" in words or "roster" in words:
-                history = next(heading.next_siblings(), None)
-                break
-    if history is None:
-        return
-    for entry in dom.select(history, "div.lineup-change, tr.roster-change, div.change-row"):
-        link = dom.select_one(entry, "a[href*='/player/']")
-        if link is None:
-            continue
-        yield {
-            "part": "history",
-            "player_href": dom.attr_of(link, "href"),
-            "player_name": dom.text_of(link),
-            "dates": [d.text() for d in dom.select(entry, "span.date, td.date, div.date")][:2],
-            "coach": 1 if any("coach" in t.lower() for t in entry.strings()) else 0,
-        }
-
-
-ROSTER = PageFunction(
-    _roster, {"part": STRING, "player_href": STRING, "player_name": STRING, "dates": STRINGS, "coach": COUNT}
-)
+_PLAYER = "a[href*='/player/']"
+
+# Members of the current squad, and entries of the lineup history wherever the page keeps it.
+ROSTER = PageParts({
+    "current": RecordSpec(
+        rows="div.squad-member, div.team-player",
+        fields={
+            "player_href": Field(_PLAYER, attr="href"),
+            "player_name": Field(_PLAYER),
+            "classes": Field(None, attr="class"),
+            "roles": Field("span.position, div.position", many=True),
+        },
+    ),
+    "history": RecordSpec(
+        rows="div.lineup-change, tr.roster-change, div.change-row",
+        sections="div.roster-history, div.lineups-container, div.team-roster-history",
+        fields={
+            "player_href": Field(_PLAYER, attr="href"),
+            "player_name": Field(_PLAYER),
+            "dates": Field("span.date, td.date, div.date", many=True),
+            "entry": Field(None),
+            "history": Field(None, attr="class", scope="section"),
+            "headings": Field("div.standard-headline, h2", many=True, scope="page"),
+        },
+    ),
+})
+
+
+def _listed_change(part: Column) -> Column:
+    """Whether a history entry counts: it lies in a history section, or the page has a lineup heading instead."""
+    titled = F.exists(F.coalesce("headings", F.array().cast("array<string>")), lambda h: F.lower(h).rlike("lineup|roster"))
+    return (part == "current") | F.col("history").isNotNull() | F.coalesce(titled, F.lit(False))
+
+
+def _coaches(part: Column) -> Column:
+    """Members by class or role; history entries by any mention in their text."""
+    role = F.array_join(F.coalesce("roles", F.array().cast("array<string>")), " ")
+    member = F.array_contains(F.split(F.lower(F.coalesce("classes", F.lit(""))), r"\s+"), "coach") | F.lower(role).contains("coach")
+    return F.when(part == "current", member).otherwise(F.lower(F.coalesce("entry", F.lit(""))).contains("coach"))
 
 
 def roster_rows(pages: DataFrame) -> DataFrame:
     """Current members and past stints from team pages, typed (dates as ISO text)."""
     raw = extract_captures(pages, ["team"], ROSTER)
+    raw = raw.where(F.col("player_href").isNotNull() & _listed_change(F.col("part")))
     joined = D.free_text_date(F.get(F.col("dates"), 0))
     left = D.free_text_date(F.get(F.col("dates"), 1))
     current = F.col("part") == "current"
     return raw.select(
         "url", "fetched_at", "ordinal",
-        U.id_at(F.col("url")).alias("team_id"),
+        U.page_id(F.col("url")).alias("team_id"),
         U.id_at(F.col("player_href")).alias("player_id"),
         F.coalesce(F.col("player_name"), F.lit("")).alias("player_name"),
         F.when(~current, F.date_format(joined, "yyyy-MM-dd")).alias("date_joined"),
         F.when(~current, F.date_format(left, "yyyy-MM-dd")).alias("date_left"),
         F.when(current | left.isNull(), 1).otherwise(0).cast("bigint").alias("is_active"),
-        F.col("coach").cast("bigint").alias("is_coach"),
+        _coaches(F.col("part")).cast("bigint").alias("is_coach"),
     ).where(F.col("team_id") > 0)
 
 
 # -- events -----------------------------------------------------------------------------------------
 
 
-def _event_cards(page: dom.Node, url):
-    """One card per event link, in document order (repeats are settled later, first link winning).
-
-    From each link to ``/events/{id}/`` climb up to six levels, starting at the link, until an
-    element whose class mentions ``event``; without one the element reached is used (the link
-    itself when the climb runs past the page root). A card that is not the link reads its first
-    event link.
-    """
-    link_sel = dom.Selector.compile("a[href*='/events/']")
-    for link in page.iter():
-        if not link_sel.matches(link) or not re.search(r"/events/\d+/", link.get("href") or ""):
-            continue
-        card = link
-        for _ in range(6):
-            if card is None or "event" in (card.attrs.get("class") or "").lower():
-                break
-            card = card.parent
-        card = card if card is not None else link
-        first = card if card.tag == "a" else dom.select_one(card, "a[href*='/events/']")
-        if first is None:
-            continue
-        name = dom.text_of(dom.select_one(card, "div.big-event-name, span.event-name, td.event-name-col"))
-        if name is None:
-            name = dom.text_of(dom.select_one(card, "span.name, div.name"))
-        if name is None and card.tag != "a":
-            name = first.text()
-        flag = dom.select_one(card, "img.flag")
-        tier = next((c.replace("-", " ").strip() for c in card.classes if "tier" in c.lower()), None)
-        tier_el = dom.select_one(card, "span.tier, div.eventTier")
-        if tier_el is not None:
-            tier = dom.text_of(tier_el)
-        yield {
-            "event_href": first.get("href") or "",
-            "name": name,
-            "date_text": dom.text_of(dom.select_one(card, "span.event-date, div.eventdate, td.col-date")),
-            "location": dom.text_of(dom.select_one(card, "span.location, div.location, td.location")),
-            "flag_alt": dom.attr_of(flag, "alt"),
-            "flag_title": dom.attr_of(flag, "title"),
-            "prize_pool": dom.text_of(dom.select_one(card, "span.prizepool, div.prize-pool, td.prizepool")),
-            "participants": dom.text_of(dom.select_one(card, "span.participants, div.num-teams")),
-            "event_type": dom.text_of(dom.select_one(card, "span.event-type, div.event-type")),
-            "tier": tier,
-            "logo_url": dom.attr_of(dom.select_one(card, "img.eventlogo, img.event-logo"), "src"),
-        }
+def _of_card(selector: str, **how) -> Field:
+    return Field(selector, scope="section", **how)
 
 
-EVENT_CARDS = PageFunction(
-    _event_cards,
-    {k: STRING for k in ("event_href", "name", "date_text", "location", "flag_alt", "flag_title",
-                         "prize_pool", "participants", "event_type", "tier", "logo_url")},
+# Every link to an event, and what the innermost event element around it says (or the link, if it is one itself).
+EVENT_LINKS = RecordSpec(
+    rows="a[href*='/events/']",
+    sections="[class*='event']",
+    fields={
+        "event_href": Field(None, attr="href"),
+        "link_text": Field(None),
+        "card_links": _of_card("a[href*='/events/']", attr="href", many=True),
+        "card_class": Field(None, attr="class", scope="section"),
+        "title": _of_card("div.big-event-name, span.event-name, td.event-name-col"),
+        "short_title": _of_card("span.name, div.name"),
+        "date_text": _of_card("span.event-date, div.eventdate, td.col-date"),
+        "location": _of_card("span.location, div.location, td.location"),
+        "flag_alt": _of_card("img.flag", attr="alt"),
+        "flag_title": _of_card("img.flag", attr="title"),
+        "prize_pool": _of_card("span.prizepool, div.prize-pool, td.prizepool"),
+        "participants": _of_card("span.participants, div.num-teams"),
+        "event_type": _of_card("span.event-type, div.event-type"),
+        "tier_text": _of_card("span.tier, div.eventTier"),
+        "logo_url": _of_card("img.eventlogo, img.event-logo", attr="src"),
+    },
 )
 
 
 def extract_events(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
     """Tournament rows from event listings (archive pages are completed events)."""
-    raw = extract_captures(pages, ["events_list"], EVENT_CARDS)
+    raw = extract_captures(pages, ["events_list"], EVENT_LINKS).where(F.col("event_href").rlike("/events/[0-9]+/"))
+    # An element that links several events is a list, not a card; its texts belong to none of them.
+    shared = F.size(F.array_distinct(F.coalesce("card_links", F.array().cast("array<string>")))) > 1
+    details = [c for c in EVENT_LINKS.fields if c not in ("event_href", "link_text", "card_links")]
+    raw = raw.withColumns({c: F.when(~shared, F.col(c)) for c in details})
+    tier_class = F.regexp_extract(F.col("card_class"), r"(?i)(?:^|\s)(\S*tier\S*)", 1)
     iso = F.regexp_extract_all(F.col("date_text"), F.lit(r"([0-9]{4}-[0-9]{2}-[0-9]{2})"), 1)
     rows = raw.select(
         "url", "fetched_at", "ordinal",
         U.id_at(F.col("event_href")).alias("event_id"),
-        "name",
+        F.coalesce("title", "short_title", "link_text").alias("name"),
         F.get(iso, 0).alias("date_start"),
         F.get(iso, 1).alias("date_end"),
         "location",
@@ -550,7 +526,8 @@ def extract_events(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFra
         "prize_pool",
         N.parse_money(F.col("prize_pool")).alias("prize_pool_usd"),
         N.parse_int(F.col("participants")).alias("num_teams"),
-        "event_type", "tier",
+        "event_type",
+        F.coalesce("tier_text", blank_to_null(F.translate(tier_class, "-", " "))).alias("tier"),
         U.absolute(F.col("event_href"), base).alias("source_url"),
         "logo_url",
         F.when(U.site_path(F.col("url")).startswith("/events/archive"), 1).otherwise(0).cast("bigint").alias("is_completed"),
@@ -576,7 +553,7 @@ def extract_placements(pages: DataFrame) -> DataFrame:
     raw = extract_captures(pages, ["event"], PLACEMENTS)
     rows = raw.where(F.col("team_href").isNotNull()).select(
         "url", "fetched_at", "ordinal",
-        U.id_at(F.col("url")).alias("event_id"),
+        U.page_id(F.col("url")).alias("event_id"),
         U.id_at(F.col("team_href")).alias("team_id"),
         "team_name",
         first_number(F.col("place")).alias("placement"),
@@ -682,49 +659,26 @@ def extract_news(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame
 # -- yearly top-20 articles -------------------------------------------------------------------------
 
 
-def _top20(page: dom.Node, url):
-    """Ranked players from an article: table rows when present, and every prose player link."""
-    for tr in dom.select(page, "table tr"):
-        tds = dom.select(tr, "td")
-        link = dom.select_one(tr, "a[href*='/player/']")
-        if len(tds) < 2 or link is None:
-            continue
-        team = dom.select_one(tr, "a[href*='/team/']")
-        yield {
-            "part": "table",
-            "player_href": link.get("href"),
-            "player_name": link.text(),
-            "context": tds[0].text(),
-            "team_name": dom.text_of(team),
-            "rating_text": tds[-1].text() if len(tds) >= 3 else None,
-        }
-    body = dom.select_one(page, "div.article-body")
-    if body is None:
-        return
-    for link in dom.select(body, "a[href*='/player/']"):
-        parent = link.parent
-        team = dom.select_one(parent, "a[href*='/team/']")
-        if team is None:
-            for sib in parent.next_siblings():
-                team = dom.select_one(sib, "a[href*='/team/']") or (
-                    sib if dom.Selector.compile("a[href*='/team/']").matches(sib) else None
-                )
-                if team is not None:
-                    break
-        yield {
-            "part": "prose",
-            "player_href": link.get("href"),
-            "player_name": link.text(),
-            "context": parent.text(),
-            "team_name": dom.text_of(team),
-            "rating_text": None,
-        }
-
-
-TOP20 = PageFunction(
-    _top20,
-    {k: STRING for k in ("part", "player_href", "player_name", "context", "team_name", "rating_text")},
-)
+_TEAM = "a[href*='/team/']"
+_TOP20_PLAYER = {"player_href": Field(_PLAYER, attr="href"), "player_name": Field(_PLAYER)}
+
+# Ranked players of an article: rows of its tables, and players linked in its prose with the text around them.
+TOP20 = PageParts({
+    "table": RecordSpec(
+        rows="table tr",
+        fields=_TOP20_PLAYER | {"cells": Field("td", many=True), "team_name": Field(_TEAM)},
+    ),
+    "prose": RecordSpec(
+        rows=f"div.article-body {_PLAYER}",
+        sections="p, li, h1, h2, h3, h4, div",
+        fields={
+            "player_href": Field(None, attr="href"),
+            "player_name": Field(None),
+            "context": Field(None, scope="section"),
+            "team_name": Field(_TEAM, scope="section"),
+        },
+    ),
+})
 
 
 def _explicit_rank(text: Column) -> Column:
@@ -760,25 +714,33 @@ def prose_ranks(raw: DataFrame) -> DataFrame:
 
 def top20_rows(pages: DataFrame) -> DataFrame:
     raw = extract_captures(pages, ["top20"], TOP20)
-    return raw.withColumn("year", F.col("item_key").try_cast("bigint"))
+    ranked = (F.col("part") == "prose") | (F.size("cells") >= 2)
+    return raw.where(F.col("player_href").isNotNull() & ranked).withColumn("year", F.col("item_key").try_cast("bigint"))
+
+
+def latest_of_year(rows: DataFrame) -> DataFrame:
+    """The rows of one capture per year, the latest (by URL among captures of one time), never a mix of two."""
+    last = rows.groupBy("year").agg(F.max_by("url", F.struct("fetched_at", "url")).alias("url"), F.max("fetched_at").alias("fetched_at"))
+    return rows.join(last, ["year", "url", "fetched_at"], "left_semi")
 
 
 def infer_ranks(pages: DataFrame) -> DataFrame:
     """Prose rank per year and player (ranks 1–20); the latest capture of a year wins."""
-    ranked = prose_ranks(top20_rows(pages)).where(F.col("rank").between(1, 20) & F.col("year").isNotNull())
-    chosen = pick(ranked, ["year", "player_id"], [desc_time(F.col("fetched_at")), F.col("url")])
+    rows = top20_rows(pages).where(F.col("year").isNotNull())
+    ranked = prose_ranks(latest_of_year(rows)).where(F.col("rank").between(1, 20))
+    chosen = pick(ranked, ["year", "player_id"], [F.col("ordinal")])
     return chosen.select("year", "player_id", "rank")
 
 
 def extract_player_rankings(pages: DataFrame) -> DataFrame:
     """Yearly top-20 rows: table rows where an article has them, else prose rows with inferred ranks."""
-    raw = top20_rows(pages)
+    raw = latest_of_year(top20_rows(pages).where(F.col("year").isNotNull()))
     table = raw.where(F.col("part") == "table").select(
         "url", "fetched_at", "ordinal", "year",
-        N.parse_int(F.col("context")).alias("rank"),
+        N.parse_int(F.get("cells", 0)).alias("rank"),
         U.id_at(F.col("player_href")).alias("player_id"),
         "player_name", "team_name",
-        N.parse_float(F.col("rating_text")).alias("rating"),
+        N.parse_float(F.when(F.size("cells") >= 3, F.element_at("cells", -1))).alias("rating"),
     ).where(F.col("rank").between(1, 20))
     with_table = table.select("url", "fetched_at").distinct()
     prose = prose_ranks(raw.join(with_table, ["url", "fetched_at"], "left_anti")).select(

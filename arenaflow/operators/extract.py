@@ -62,7 +62,7 @@ class Field:
 @dataclass(frozen=True)
 class RecordSpec:
     """Rows are elements matching ``rows`` (in document order), searched inside each element matching
-    ``sections`` (the whole page when there is none) and, when ``within`` is set, only inside the first
+    ``sections`` or outside them (the section only serves fields of its own) and, when ``within`` is set, only inside the first
     element matching it. ``rows=None`` yields one row per page.
     """
 
@@ -77,6 +77,8 @@ class RecordSpec:
 
     def _value(self, f: Field, row: dom.Node, section: dom.Node, page: dom.Node):
         scope = {"row": row, "section": section, "page": page}[f.scope]
+        if scope is None:
+            return 0 if f.count else [] if f.many else None
         if f.selector is None:
             nodes = [scope]
         elif f.many or f.count:
@@ -100,12 +102,41 @@ class RecordSpec:
             if base is None:
                 return
         sections = dom.select(base, self.sections) if self.sections else []
+        if self.rows is None:
+            found = [(section, section) for section in sections or [base]]
+        else:
+            found = [(row, self._section_of(row, sections, base)) for row in dom.select(base, self.rows)]
+        for row, section in found:
+            yield {name: self._value(f, row, section, page) for name, f in self.fields.items()}
+
+    @staticmethod
+    def _section_of(row: dom.Node, sections: list[dom.Node], base: dom.Node) -> dom.Node | None:
+        """The innermost section around a row; None outside all of them, the whole page if there are none."""
         if not sections:
-            sections = [base]
-        for section in sections:
-            rows = [section] if self.rows is None else dom.select(section, self.rows)
-            for row in rows:
-                yield {name: self._value(f, row, section, page) for name, f in self.fields.items()}
+            return base
+        inside = {id(s) for s in sections}
+        while row is not None and id(row) not in inside:
+            row = row.parent
+        return row
+
+
+@dataclass(frozen=True)
+class PageParts:
+    """Records of several kinds from one parse: ``part`` names a row's kind, fields of other kinds are NULL."""
+
+    parts: dict[str, RecordSpec]
+
+    @property
+    def output(self) -> dict[str, str]:
+        fields = {"part": STRING}
+        for spec in self.parts.values():
+            fields |= spec.output
+        return fields
+
+    def rows_of(self, page: dom.Node, url: str | None) -> Iterator[dict]:
+        for part, spec in self.parts.items():
+            for row in spec.rows_of(page, url):
+                yield {"part": part} | row
 
 
 @dataclass(frozen=True)

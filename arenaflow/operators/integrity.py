@@ -39,12 +39,6 @@ def write_rejects(rejects: DataFrame, folder: str) -> str:
     return path
 
 
-def split_by_guard(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, rejected)`` where ``reason`` is NULL for accepted rows."""
-    tagged = df.withColumn("_reason", reason)
-    return tagged.where(F.col("_reason").isNull()).drop("_reason"), tagged.where(F.col("_reason").isNotNull())
-
-
 def missing_id(c: Column) -> Column:
     """An id that counts as missing: NULL or 0."""
     return c.isNull() | (c == 0)

@@ -180,10 +180,6 @@ def routed_report(pages: DataFrame) -> DataFrame:
     return route(pages).select("url", "fetched_at", "kind", "item_key", "usable")
 
 
-def rejected_pages(routed: DataFrame) -> DataFrame:
-    return routed.where(F.col("usable") == 0)
-
-
 __all__ = [
     "KIND_RULES",
     "absolute_url_report",

@@ -101,40 +101,6 @@ def with_aligned(
     return joined, texts, header_texts
 
 
-def column_index(headers: Column, cells: Column, spec: Col) -> Column:
-    """Zero-based cell index for ``spec`` (NULL when neither a header nor a fallback applies)."""
-    candidates = []
-    for alias in spec.aliases:
-        candidates.append(_last_index(headers, _equals(alias)))
-    for alias in spec.aliases:
-        pat = _word_pattern(alias)
-
-        def cond(h, pat=pat):
-            ok = h.rlike(pat)
-            for w in spec.avoid:
-                ok = ok & ~h.rlike(_word_pattern(w))
-            return ok
-
-        candidates.append(_last_index(headers, cond))
-    if spec.fallback == "last":
-        candidates.append(F.size(cells) - 1)
-    elif spec.fallback is not None:
-        candidates.append(F.lit(spec.fallback))
-    return F.coalesce(*candidates)
-
-
-def cell(headers: Column, cells: Column, spec: Col) -> Column:
-    """The cell text for ``spec``; a missing cell is NULL."""
-    idx = column_index(headers, cells, spec)
-    return F.when((idx >= 0) & (idx < F.size(cells)), F.get(cells, idx))
-
-
-def aligned(headers: Column, cells: Column, columns: dict[str, Col]) -> dict[str, Column]:
-    """Cell text per output column name."""
-    h = normalize_headers(headers)
-    return {name: cell(h, cells, spec) for name, spec in columns.items()}
-
-
 # -- label / value pairs ---------------------------------------------------------------------------
 
 

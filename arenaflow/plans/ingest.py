@@ -35,21 +35,21 @@ from arenaflow.sources.tables import read_table, table_path
 # How many tables of one level are loaded at the same time (each is its own chain of Spark jobs).
 CONCURRENT_TABLES = 4
 
-# Which done-set stage covers which page kind.
-STAGE_OF_KIND = {
-    "match": "matches",
-    "scoreboard": "match_stats",
-    "player": "players",
-    "player_stats": "player_stats",
-    "player_events": "player_stats",
-    "player_maps": "player_stats",
-    "team": "teams",
-    "team_maps": "team_stats",
-    "team_stats": "team_stats",
-    "event": "event_detail",
-    "ranking": "rankings",
-    "top20": "player_rankings",
-    "news_archive": "news",
+# The done-set stages that read each page kind; a page is finished when all of them are.
+STAGES_OF_KIND = {
+    "match": ("matches",),
+    "scoreboard": ("match_stats",),
+    "player": ("players",),
+    "player_stats": ("player_stats",),
+    "player_events": ("player_stats",),
+    "player_maps": ("player_stats",),
+    "team": ("teams", "roster_history"),
+    "team_maps": ("team_stats",),
+    "team_stats": ("team_stats",),
+    "event": ("event_detail",),
+    "ranking": ("rankings",),
+    "top20": ("player_rankings",),
+    "news_archive": ("news",),
 }
 
 
@@ -112,18 +112,31 @@ def conform(df: DataFrame, table: str, loaded_at: str) -> DataFrame:
     return df.select(*cols)
 
 
-def pending_pages(pages: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Pages not covered by a done set, or captured after the state file that marked them done."""
+def finished_pages(checkpoints: DataFrame) -> DataFrame:
+    """(kind, item_key, done_at) of pages whose every stage is done; ``done_at`` is when the last one was recorded."""
+    states = C.named(checkpoints.where(F.col("modified_at").isNotNull()), C.STATE_FILE).join(
+        checkpoints.select("path", "body", "modified_at").distinct(), ["path", "body"]
+    )
     done = (
-        checkpoints.where(C.file_name(F.col("path")) == C.STATE_FILE)
-        .select("modified_at", F.explode(F.from_json("body", "map<string, array<string>>")).alias("stage", "items"))
-        .select("stage", "modified_at", F.explode("items").alias("item_key"))
+        states.select("modified_at", F.explode(F.from_json("body", "map<string, string>")).alias("stage", "list"))
+        .select("stage", "modified_at", F.explode(F.from_json("list", "array<string>")).alias("item_key"))
         .groupBy("stage", "item_key")
         .agg(F.max("modified_at").alias("done_at"))
     )
-    stage_map = F.create_map(*[x for k, v in STAGE_OF_KIND.items() for x in (F.lit(k), F.lit(v))])
-    routed = route(pages).withColumn("stage", F.try_element_at(stage_map, F.col("kind")))
-    covered = routed.join(done, ["stage", "item_key"], "left")
+    kinds: dict[str, list[str]] = {}
+    for kind, stages in STAGES_OF_KIND.items():
+        for stage in stages:
+            kinds.setdefault(stage, []).append(kind)
+    kinds_of = F.create_map(*[x for k, v in kinds.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
+    needed = F.create_map(*[x for k, v in STAGES_OF_KIND.items() for x in (F.lit(k), F.lit(len(v)))])
+    per_kind = done.select(F.explode(F.try_element_at(kinds_of, F.col("stage"))).alias("kind"), "item_key", "done_at")
+    counted = per_kind.groupBy("kind", "item_key").agg(F.count("*").alias("n"), F.max("done_at").alias("done_at"))
+    return counted.where(F.col("n") == F.try_element_at(needed, F.col("kind"))).drop("n")
+
+
+def pending_pages(pages: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Pages not covered by the done sets of all their stages, or captured after they were marked done."""
+    covered = route(pages).join(finished_pages(checkpoints), ["kind", "item_key"], "left")
     skip = F.col("done_at").isNotNull() & (F.col("fetched_at") <= F.col("done_at"))
     return covered.where(~skip).select(*pages.columns)
 

@@ -119,6 +119,19 @@ WAREHOUSE_TABLES = (
     "news",
 )
 
+# Every table that page loads fill; each can be exported and queried by name.
+LOADED_TABLES = (
+    *WAREHOUSE_TABLES,
+    "scoreboard_links",
+    "team_map_stats",
+    "team_stats",
+    "player_career_stats",
+    "player_event_stats",
+    "player_map_stats",
+    "event_teams",
+    "player_rankings",
+)
+
 # Natural keys, used by merges and integrity checks.
 NATURAL_KEYS: dict[str, tuple[str, ...]] = {
     "matches": ("match_id",),

@@ -53,6 +53,11 @@ def _quality_metrics(as_of: dt.date) -> list:
     ]
 
 
+def _retract(spark: SparkSession, folder: str) -> None:
+    """Empty the manifest before its data changes, so that a broken-off write never looks complete."""
+    spark.createDataFrame([], "schema_version string").write.mode("overwrite").json(f"{folder}/{MANIFEST}")
+
+
 def write_bundle(
     spark: SparkSession,
     matches: DataFrame,
@@ -67,6 +72,7 @@ def write_bundle(
     observation = Observation("snapshot_quality")
     observed = matches.observe(observation, *_quality_metrics(as_of))
     parquet_path = f"{out}/{FILES['parquet']}"
+    _retract(spark, out)
     snapshot(observed, source, as_of).write.mode("overwrite").parquet(parquet_path)
     stats = {k: int(observation.get.get(k, 0) or 0) for k in QUALITY_COUNTERS}
 
@@ -138,6 +144,7 @@ def publish(spark: SparkSession, bundle: str, target: str) -> DataFrame:
     missing = [p for p in parts if not _exists(spark, f"{bundle}/{p}")]
     if missing:
         raise FileNotFoundError(f"bundle is incomplete, missing: {missing}")
+    _retract(spark, target)
     for fmt, name in FILES.items():
         data = _read_format(spark, fmt, f"{bundle}/{name}")
         writer = data.write.mode("overwrite")

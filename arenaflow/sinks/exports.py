@@ -33,7 +33,7 @@ def resolve_tables(name: str) -> list[str]:
     """``all`` or one known warehouse table name; anything else raises ``ValueError``."""
     if name == "all":
         return sorted(schemas.WAREHOUSE_TABLES)
-    if name not in schemas.WAREHOUSE_TABLES:
+    if name not in schemas.LOADED_TABLES:
         raise ValueError(f"unknown table: {name!r}")
     return [name]
 

@@ -25,9 +25,15 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+def is_json(body: Column) -> Column:
+    """Whether the whole text is one JSON value; Spark's parsers alone accept text after the first value."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+
+
 def named(checkpoints: DataFrame, *names: str) -> DataFrame:
-    """Rows of the files with one of the given names (``path`` and ``body``)."""
-    return checkpoints.where(file_name(F.col("path")).isin(*names)).select("path", "body")
+    """Rows of the files with one of the given names and a valid body (``path`` and ``body``)."""
+    chosen = file_name(F.col("path")).isin(*names)
+    return checkpoints.where(chosen & is_json(F.col("body"))).select("path", "body")
 
 
 def done_items(checkpoints: DataFrame) -> DataFrame:
@@ -36,23 +42,25 @@ def done_items(checkpoints: DataFrame) -> DataFrame:
     Stage names and keys are kept as written; numbers become their decimal text.
     """
     parsed = named(checkpoints, STATE_FILE).select(
-        F.from_json("body", "map<string, array<string>>").alias("state")
+        F.from_json("body", "map<string, string>").alias("state")
     )
-    stages = parsed.select(F.explode("state").alias("stage", "items"))
+    # Each stage is read by itself, so one that holds no list leaves the others whole.
+    stages = parsed.select(F.explode("state").alias("stage", "list"))
+    stages = stages.select("stage", F.from_json("list", "array<string>").alias("items"))
     items = stages.select("stage", F.explode_outer("items").alias("item_key"))
     return items.where(F.col("item_key").isNotNull()).distinct()
 
 
 def stages_present(checkpoints: DataFrame) -> DataFrame:
     """Distinct stage names that appear in any ``state.json`` (even with an empty list)."""
-    parsed = named(checkpoints, STATE_FILE).select(F.from_json("body", "map<string, array<string>>").alias("state"))
+    parsed = named(checkpoints, STATE_FILE).select(F.from_json("body", "map<string, string>").alias("state"))
     return parsed.select(F.explode(F.map_keys("state")).alias("stage")).distinct()
 
 
 def id_list(checkpoints: DataFrame, name: str, match_suffix: bool = False) -> DataFrame:
     """Integer ids listed in JSON array files (one row per listed id, repeats kept)."""
     if match_suffix:
-        files = checkpoints.where(F.col("path").endswith(name)).select("path", "body")
+        files = checkpoints.where(F.col("path").endswith(name) & is_json(F.col("body"))).select("path", "body")
     else:
         files = named(checkpoints, name)
     items = files.select(F.explode(F.from_json("body", "array<string>")).alias("item"))

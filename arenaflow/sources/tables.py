@@ -7,7 +7,6 @@ missing table comes back as an empty typed DataFrame rather than an inference er
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,6 @@ def table_path(root: str, name: str) -> str:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -72,7 +69,7 @@ def table_scan(
 
 
 def register_views(
-    spark: SparkSession, root: str, names: Iterable[str] = schemas.WAREHOUSE_TABLES, prefix: str = "wh_"
+    spark: SparkSession, root: str, names: Iterable[str] = schemas.LOADED_TABLES, prefix: str = "wh_"
 ) -> list[str]:
     """Register each table as a temporary view ``{prefix}{name}`` and return the view names."""
     views = []

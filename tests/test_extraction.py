@@ -371,7 +371,7 @@ def test_extract_events_climbs_to_the_card(spark):
     )
     html = f"<html><body>{cards}</body></html>"
     got = by_key(E.extract_events(pages(spark, [("/events/archive?offset=0", html, T0, 200)]), SITE), "event_id")
-    assert set(got) == {901, 902, 903}
+    assert set(got) == {901, 902, 903, 904}
     a, b, c = got[901], got[902], got[903]
     assert (a["name"], a["date_start"], a["date_end"], a["location"], a["country"]) == (
         "Made-up Open", "2025-02-01", "2025-02-09", "Online", "Europe")
@@ -380,9 +380,9 @@ def test_extract_events_climbs_to_the_card(spark):
     assert a["source_url"] == f"{SITE}/events/901/made-up-open"
     assert (b["name"], b["date_start"], b["date_end"], b["tier"], b["logo_url"]) == (
         "Invented Major", "2025-05-01", None, "S-Tier", "/logo/902.png")
-    # A link inside the holder resolves to the holder (its class mentions events), whose first link
-    # is 901, so 904 yields no row of its own; a link with no card around it is its own card.
-    assert c["name"] is None and c["source_url"] == f"{SITE}/events/903/bare-link"
+    # A link without a card of its own is still an event: it has its link text, and no details of others.
+    assert c["name"] == "Bare Link Cup" and c["source_url"] == f"{SITE}/events/903/bare-link"
+    assert (got[904]["name"], got[904]["date_start"], got[904]["prize_pool"]) == ("inside", None, None)
 
 
 def test_extract_rosters(spark):

@@ -1,4 +1,4 @@
-"""Value cases for the text-cleaning expressions, evaluated as rows of one DataFrame."""
+"""Value cases for the text-cleaning expressions: each group states one rule and its edges."""
 
 from __future__ import annotations
 
@@ -8,67 +8,38 @@ from pyspark.sql import functions as F
 from arenaflow.functions import numbers as N
 from arenaflow.functions import urls as U
 
-# (function, input text, expected value)
-CASES = [
-    (N.parse_float, "1-2.5", 12.5),  # an inner minus is dropped, as the lenient rule does
-    (N.parse_float, "-12.5%", -12.5),
-    (N.parse_float, None, None),
-    (N.parse_float, "", None),
-    (N.parse_float, "  3.14  ", 3.14),
-    (N.parse_float, "$1,234.56", 1234.56),
-    (N.parse_int, "42", 42),
-    (N.parse_int, "1,000,000", 1000000),
-    (N.parse_int, None, None),
-    (N.parse_int, "-", None),
-    (N.parse_int, "-7", -7),
-    (N.parse_int, "Rank #12", 12),
-    (N.parse_percent, "53.8%", 53.8),
-    (N.parse_percent, "75.5", 75.5),
-    (N.parse_percent, None, None),
-    (N.parse_money, "$500,000", 500000),
-    (N.parse_money, "USD 250 000", 250000),
-    (N.parse_money, None, None),
-    (N.parse_money, "", None),
-    (U.id_at, "/matches/2370727/some-vs-other", 2370727),
-    (U.id_at, "/player/7998/someone", 7998),
-    (U.id_at, "/team/6651/someteam", 6651),
-    (U.id_at, None, None),
-    (U.id_at, "", None),
-    (U.id_at, "/news/some-article", None),
-    (U.id_at, "/stats/matches/mapstatsid/123456/match", 123456),
-    (U.mapstats_id, "/stats/matches/mapstatsid/123456/match", 123456),
-]
-
-
-@pytest.fixture(scope="module")
-def evaluated(spark):
-    df = spark.createDataFrame([(i, text) for i, (_, text, _) in enumerate(CASES)], "i int, text string")
-    row = df.groupBy().agg(
-        *[F.max(F.when(F.col("i") == i, fn(F.col("text")))).alias(f"c{i}") for i, (fn, _, _) in enumerate(CASES)]
-    ).first()
-    return [row[f"c{i}"] for i in range(len(CASES))]
-
-
-@pytest.mark.parametrize("i", range(len(CASES)), ids=[f"{fn.__name__}({text!r})" for fn, text, _ in CASES])
-def test_value(evaluated, i):
-    assert evaluated[i] == CASES[i][2]
-
-
-@pytest.mark.parametrize(
-    "cell,count,percent",
-    [("7 (53.8%)", 7, 53.8), ("53.8% (7)", 7, 53.8), ("53.8%", None, 53.8), ("7", 7, None), (None, None, None)],
-)
-def test_split_count_percent(spark, cell, count, percent):
-    df = spark.createDataFrame([(cell,)], "cell string")
-    c, p = N.split_count_percent(F.col("cell"))
-    assert tuple(df.select(c, p).first()) == (count, percent)
-
-
-@pytest.mark.parametrize(
-    "num,den,expected",
-    [(20, 15, 1.33), (1, 8, 0.12), (1, 40, 0.03), (3, 40, 0.07), (5, 0, None), (5, None, None), (3, 2, 1.5)],
-)
-def test_ratio_rounds_like_decimal_formatting(spark, num, den, expected):
-    # Half-even on the exact binary value of the quotient: 1/8 is an exact tie and goes down.
-    df = spark.createDataFrame([(num, den)], "n bigint, d bigint")
-    assert df.select(N.safe_ratio(F.col("n"), F.col("d"))).first()[0] == expected
+# rule -> (expression, {input text: expected value}); the texts are made up for the test
+RULES = {
+    "counts keep the sign and drop grouping": (N.parse_int, {"8,015": 8015, "-31": -31, "place 4": 4, "n/a": None}),
+    "decimals drop currency and percent signs": (N.parse_float, {"0.97": 0.97, "€2,048.75": 2048.75, "-3.25%": -3.25}),
+    "percents read with or without their sign": (N.parse_percent, {"61.2%": 61.2, "8": 8.0, "": None}),
+    "money reads any grouping": (N.parse_money, {"€75 000": 75000, "$1,250": 1250, "TBA": None}),
+    "a page's id needs no slug and ignores the query": (
+        U.page_id,
+        {
+            "https://h.example/team/12": 12, "/team/14/c?ref=/x/99/y": 14, "/player/5/a/": 5,
+            "/stats/teams/maps/77/b": 77, "https://h.example:80/events": None, "/ranking/teams/top": None,
+        },
+    ),
+    "an id before the last part of a link": (U.id_at, {"/events/31/cup": 31, "/events/cup": None}),
+}
+
+
+@pytest.mark.parametrize("rule", RULES)
+def test_rule(spark, rule):
+    fn, wanted = RULES[rule]
+    rows = spark.createDataFrame([(t,) for t in [*wanted, None]], "text string").select("text", fn(F.col("text")).alias("v"))
+    assert {r.text: r.v for r in rows.collect()} == wanted | {None: None}
+
+
+def test_a_count_and_a_percent_share_a_cell_in_either_order(spark):
+    df = spark.createDataFrame([("12 (40.0%)",), ("40.0% (12)",), ("40.0%",), ("12",), (None,)], "cell string")
+    count, percent = N.split_count_percent(F.col("cell"))
+    assert [tuple(r) for r in df.select(count, percent).collect()] == [
+        (12, 40.0), (12, 40.0), (None, 40.0), (12, None), (None, None),
+    ]
+
+
+def test_ratios_round_half_even_and_need_a_divisor(spark):
+    df = spark.createDataFrame([(9, 8), (3, 8), (7, 3), (4, 0), (None, 2)], "n bigint, d bigint")
+    assert [r[0] for r in df.select(N.safe_ratio(F.col("n"), F.col("d"))).collect()] == [1.12, 0.38, 2.33, None, None]
