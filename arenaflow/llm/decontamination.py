@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from arenaflow.llm import texts
 
@@ -151,13 +152,15 @@ def find_passages(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id"
     kinds = [d.schema[c].dataType.simpleString() for d, c in ((df, id_column), (benchmark, "item_id"))]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, similarity double, first_word long, n_words long"
 
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
+
     def pass_over(items: Items) -> DataFrame:
         def run(batch: pa.RecordBatch) -> dict | None:
             found = items.search(batch.column("text").to_pylist())
             rows = [(n, i, s, at) for n, best in enumerate(found) for i, (s, at) in best.items()]
             return rows and {
                 "doc_id": batch.column("doc_id").take(pa.array([r[0] for r in rows])),
-                "item_id": [items.ids[r[1]] for r in rows],
+                "item_id": pa.array([items.ids[r[1]] for r in rows], item_type),
                 "similarity": [float(r[2]) for r in rows],
                 "first_word": [r[3] for r in rows],
                 "n_words": [len(items.words[r[1]]) for r in rows],
