@@ -69,8 +69,11 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
 
     signed = docs.select("text").where(F.col("text").rlike("[0-9@]")).withColumn("order", F.xxhash64("text"))
-    rows = signed.orderBy("order").limit(sample).select(F.col("text").cast("binary").alias("text"))
-    row = rows.coalesce(1).mapInArrow(run, "model binary").first()
+    # The bound on the hashes is found first, so that only the sample's own texts are moved.
+    last = signed.select("order").distinct().orderBy("order").limit(sample).agg(F.max("order")).first()[0]
+    rows = signed.where(F.col("order") <= F.lit(last)).groupBy("order").agg(F.min("text").alias("text"))
+    rows = rows.repartition(1).sortWithinPartitions("order").select(F.col("text").cast("binary").alias("text"))
+    row = rows.mapInArrow(run, "model binary").first()
     params = row and pickle.loads(row["model"])
     if not params:
         return None

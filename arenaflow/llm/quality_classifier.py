@@ -104,10 +104,17 @@ def held_out(id_column: str = "doc_id", parts: int = HOLD_OUT) -> Column:
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % parts == 0, F.lit(False))
 
 
-def train(labelled: DataFrame, sample: int = SAMPLE) -> np.ndarray:
-    """Fit a model on (doc_id, text, label), on at most ``sample`` documents chosen by a hash of their id.
+def sampled(marks: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """At most ``sample`` of the marked documents (doc_id, label), chosen by a hash of their id."""
+    order = F.xxhash64("doc_id")
+    return marks.where("label is not null").withColumn("order", order).orderBy("order", "doc_id").limit(sample)
 
-    Rows without a label are left out. With no labelled rows the model scores everything 0.5.
+
+def train(docs: DataFrame, chosen: DataFrame) -> np.ndarray:
+    """Fit a model on the texts of the ``chosen`` documents (see :func:`sampled`), in the order of the sample.
+
+    The sample is bounded, so every task can hold its ids and only its texts are moved. With no labelled texts
+    the model scores everything 0.5.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
@@ -116,14 +123,9 @@ def train(labelled: DataFrame, sample: int = SAMPLE) -> np.ndarray:
             labels += batch.column("label").to_pylist()
         yield pa.RecordBatch.from_pydict({"weights": [fit(rows, labels).astype(np.float32).tobytes()]})
 
-    chosen = (
-        labelled.where("label is not null")
-        .select(*texts.text_columns("doc_id", "text"), F.col("label").cast("int").alias("label"))
-        .withColumn("order", F.xxhash64("doc_id"))
-        .orderBy("order", "doc_id", "label")
-        .limit(sample)
-    )
-    model = chosen.coalesce(1).select("text", "label").mapInArrow(run, "weights binary").first()
+    rows = docs.select(*texts.text_columns("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
+    rows = rows.repartition(1).sortWithinPartitions("order", "doc_id", "text")
+    model = rows.select("text", "label").mapInArrow(run, "weights binary").first()
     return np.frombuffer(model["weights"], np.float32) if model else np.zeros((1 << BITS) + 1, np.float32)
 
 
@@ -147,7 +149,7 @@ def train_on_folder(spark: SparkSession, folder: str, docs: DataFrame) -> np.nda
     """Fit on the documents that ``labels`` marks, without the held-out ones."""
     marks = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     marks = marks.groupBy("doc_id").agg(F.min("quality").alias("label")).where(~held_out())
-    return train(docs.select("doc_id", "text").join(marks, "doc_id"))
+    return train(docs, sampled(marks))
 
 
 def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
