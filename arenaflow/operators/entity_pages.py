@@ -506,8 +506,8 @@ EVENT_LINKS = RecordSpec(
 )
 
 
-def extract_events(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
-    """Tournament rows from event listings (archive pages are completed events)."""
+def event_cards(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
+    """Every event card of the listings with its capture (archive pages list completed events)."""
     raw = extract_captures(pages, ["events_list"], EVENT_LINKS).where(F.col("event_href").rlike("/events/[0-9]+/"))
     # An element that links several events is a list, not a card; its texts belong to none of them.
     shared = F.size(F.array_distinct(F.coalesce("card_links", F.array().cast("array<string>")))) > 1
@@ -515,7 +515,7 @@ def extract_events(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFra
     raw = raw.withColumns({c: F.when(~shared, F.col(c)) for c in details})
     tier_class = F.regexp_extract(F.col("card_class"), r"(?i)(?:^|\s)(\S*tier\S*)", 1)
     iso = F.regexp_extract_all(F.col("date_text"), F.lit(r"([0-9]{4}-[0-9]{2}-[0-9]{2})"), 1)
-    rows = raw.select(
+    return raw.select(
         "url", "fetched_at", "ordinal",
         U.id_at(F.col("event_href")).alias("event_id"),
         F.coalesce("title", "short_title", "link_text").alias("name"),
@@ -532,8 +532,21 @@ def extract_events(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFra
         "logo_url",
         F.when(U.site_path(F.col("url")).startswith("/events/archive"), 1).otherwise(0).cast("bigint").alias("is_completed"),
     ).where(F.col("event_id") > 0)
-    chosen = pick(rows, ["event_id"], [desc_time(F.col("fetched_at")), F.col("url"), F.col("ordinal")])
-    return chosen.drop("url", "fetched_at", "ordinal")
+
+
+def extract_events(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
+    """One tournament row per event, from its latest capture."""
+    order = [desc_time(F.col("fetched_at")), F.col("url"), F.col("ordinal")]
+    return pick(event_cards(pages, base), ["event_id"], order).drop("url", "fetched_at", "ordinal")
+
+
+def event_updates(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
+    """One row per event to merge into ``tournaments``: its first completed card, else its latest one."""
+    age = F.unix_micros("fetched_at")
+    order = [-F.col("is_completed"), F.when(F.col("is_completed") == 1, age).otherwise(-age), F.col("url"), F.col("ordinal")]
+    return pick(event_cards(pages, base), ["event_id"], order).withColumn(
+        "scraped_at", F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    )
 
 
 PLACEMENTS = RecordSpec(

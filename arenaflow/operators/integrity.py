@@ -68,7 +68,7 @@ def validation_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return union.groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Parent-child constraints among the loaded tables: (child, column, parent, parent column).
+# Parent-child constraints that the integrity report covers: (child, column, parent, parent column).
 FOREIGN_KEYS = (
     ("map_results", "match_id", "matches", "match_id"),
     ("player_match_stats", "match_id", "matches", "match_id"),

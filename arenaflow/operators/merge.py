@@ -17,6 +17,8 @@ same plan runs as shuffle joins. Stored rows outside the batch pass through a ke
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -204,6 +206,25 @@ def ignore_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
     return stored.unionByName(new.select(*stored.columns))
 
 
+def refresh_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], closed: str) -> DataFrame:
+    """Batch rows replace stored rows that are still open (``closed`` is not 1) and not captured later.
+
+    Both sides carry their capture time in ``scraped_at``. A batch row adds its key when it is not stored yet.
+    """
+    columns = stored.columns
+    new = batch.select(*[F.col(k).alias(f"_{k}") for k in keys], F.struct(*columns).alias("_new"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    still_open = F.coalesce(F.col(closed), F.lit(0)) != 1
+    before, after = F.try_to_timestamp("scraped_at"), F.try_to_timestamp(F.col("_new.scraped_at"))
+    take = F.col("_new").isNotNull() & still_open & F.coalesce(after >= before, F.lit(True))
+    kept = stored.join(new, same, "left").select(
+        *[F.when(take, F.col("_new")[c]).otherwise(F.col(c)).alias(c) for c in columns]
+    )
+    stored_keys = stored.select(*keys).distinct()
+    added = batch.join(stored_keys, _null_safe_on(batch, stored_keys, keys), "left_anti")
+    return kept.unionByName(added.select(*columns))
+
+
 def replace_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch rows replace stored rows with the same key (keys compare NULL-safely)."""
     batch_keys = batch.select(*keys).distinct()

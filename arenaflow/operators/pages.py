@@ -49,6 +49,13 @@ def read_pages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "raw_pages")
 
 
+def read_all_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All captures: ``raw_pages``, and ``stats_pages`` with event listings and further statistics pages."""
+    from arenaflow.sources.tables import read_table
+
+    return read_pages(spark, root).unionByName(read_table(spark, root, "stats_pages"))
+
+
 def page_scan(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(captures, unusable)``: rows with a URL pass unchanged; NULL or blank URLs are set aside."""
     blank = F.col("url").isNull() | (F.regexp_replace(F.col("url"), r"(?U)\s", "") == "")
@@ -185,6 +192,7 @@ __all__ = [
     "absolute_url_report",
     "extract_captures",
     "page_scan",
+    "read_all_pages",
     "read_pages",
     "route",
     "routed_report",

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arenaflow import config
@@ -38,15 +38,16 @@ def pending_work(checkpoints: DataFrame, target: DataFrame, target_key: str = "m
     return not_done.join(present, "match_id", "left_anti")
 
 
+def match_url(base: str = config.DEFAULT_SITE) -> Column:
+    """The stored URL of a row of ``matches``, else one built from its id."""
+    template = F.concat(F.lit(base.rstrip("/") + "/matches/"), F.col("match_id").cast("string"), F.lit("/match"))
+    return F.when(F.col("source_url") != "", F.col("source_url")).otherwise(template)
+
+
 def lookup_urls(matches: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
     """Each match's stored URL, else a URL built from its id (``templated`` = 1)."""
-    stored = F.col("source_url").isNotNull() & (F.col("source_url") != "")
-    template = F.concat(F.lit(base.rstrip("/") + "/matches/"), F.col("match_id").cast("string"), F.lit("/match"))
-    return matches.select(
-        "match_id",
-        F.when(stored, F.col("source_url")).otherwise(template).alias("url"),
-        F.when(stored, 0).otherwise(1).alias("templated"),
-    )
+    templated = F.when(F.col("source_url") != "", 0).otherwise(1)
+    return matches.select("match_id", match_url(base).alias("url"), templated.alias("templated"))
 
 
 def ordered_worklist(checkpoints: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:

@@ -16,7 +16,7 @@ from arenaflow.operators import match_pages as MP
 from arenaflow.operators import tables as T
 from arenaflow.operators.extract import Field, RecordSpec, extract
 from arenaflow.operators.choose import pick
-from arenaflow.operators.pages import extract_captures, read_pages
+from arenaflow.operators.pages import extract_captures, read_all_pages, read_pages
 from arenaflow.operators.roster import roster_union
 from arenaflow.sources.tables import read_table
 from arenaflow.operators import worklist as W
@@ -74,11 +74,11 @@ def extract_player_career_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_player_events_job(spark: SparkSession, root: str) -> DataFrame:
-    return E.extract_player_events(read_pages(spark, root))
+    return E.extract_player_events(read_all_pages(spark, root))
 
 
 def extract_player_maps_job(spark: SparkSession, root: str) -> DataFrame:
-    return E.extract_player_maps(read_pages(spark, root))
+    return E.extract_player_maps(read_all_pages(spark, root))
 
 
 def extract_teams_job(spark: SparkSession, root: str) -> DataFrame:
@@ -86,7 +86,7 @@ def extract_teams_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_team_stats_job(spark: SparkSession, root: str) -> DataFrame:
-    return E.extract_team_stats(read_pages(spark, root))
+    return E.extract_team_stats(read_all_pages(spark, root))
 
 
 def extract_team_maps_job(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +99,7 @@ def extract_rosters_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_events_job(spark: SparkSession, root: str, base: str = config.DEFAULT_SITE) -> DataFrame:
-    return E.extract_events(read_pages(spark, root), base)
+    return E.extract_events(read_all_pages(spark, root), base)
 
 
 def extract_placements_job(spark: SparkSession, root: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 One run reads the page corpus, the run-state files and the stored warehouse under ``root`` and writes
 a new version of every table it touches under ``out``, parents first. Pages whose item is already
-recorded as done are skipped unless they were captured after the state file was written. Each table
-is written (and read back, cutting the lineage) before its children are checked against it; rows
-that fail a guard or a parent check go to ``rejects``; the ledger of loaded pages is written last, so
-a crash part-way leaves those pages pending and a rerun repeats the same work.
+recorded as done are skipped unless they were captured after the state file was written, and so are
+captures that the stored ledger lists as loaded. Each table is written (and read back, cutting the
+lineage) before its children are checked against it; unusable captures and rows without a parent go to
+``rejects``. The ledger of loaded pages is written last, so a crash part-way leaves those pages pending
+and a rerun repeats the same work. Pages whose rows lack a parent stay pending until the parent is there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow import config, schemas
+from arenaflow.functions import urls as U
 from arenaflow.operators import entity_pages as E
 from arenaflow.operators import integrity as I
 from arenaflow.operators import match_pages as MP
 from arenaflow.operators import merge as G
-from arenaflow.operators.pages import route
+from arenaflow.operators.pages import page_kind, read_all_pages, route
 from arenaflow.operators.roster import roster_union
 from arenaflow.plans.extraction import scoreboard_links
 from arenaflow.plans.load_matches import candidate_rows
@@ -35,6 +38,9 @@ from arenaflow.sources.tables import read_table, table_path
 # How many tables of one level are loaded at the same time (each is its own chain of Spark jobs).
 CONCURRENT_TABLES = 4
 
+# Where staged pages that cannot be used are kept, among the page kinds.
+UNUSABLE = "unusable"
+
 # The done-set stages that read each page kind; a page is finished when all of them are.
 STAGES_OF_KIND = {
     "match": ("matches",),
@@ -60,7 +66,7 @@ class Domain:
     table: str
     kinds: tuple[str, ...]
     extract: Callable[[DataFrame, DataFrame, str], DataFrame]
-    policy: str  # "ignore", "replace" or "refresh"
+    policy: str  # "ignore", "replace", "refresh" (matches) or "reopen" (rows not completed yet are replaced)
     parent: tuple[str, str] | None = None
     # A table loaded earlier in the same run whose rows the extractor takes as a further input.
     uses: str | None = None
@@ -82,17 +88,17 @@ DOMAINS: tuple[Domain, ...] = (
     Domain("matches", ("results", "schedule"), _matches, "refresh"),
     Domain("teams", ("team",), lambda p, c, b: E.extract_teams(p), "ignore"),
     Domain("players", ("player",), lambda p, c, b: E.extract_players(p), "ignore"),
-    Domain("tournaments", ("events_list",), lambda p, c, b: E.extract_events(p, b), "ignore"),
+    Domain("tournaments", ("events_list",), lambda p, c, b: E.event_updates(p, b), "reopen"),
     Domain("map_results", ("match",), lambda p, c, b: MP.extract_map_results(p), "replace", ("matches", "match_id")),
     Domain("scoreboard_links", ("match",), lambda p, c, b: MP.extract_scoreboard_links(p, b), "replace"),
     Domain("player_match_stats", ("scoreboard", "match"), _scoreboards, "replace", ("matches", "match_id"), "scoreboard_links"),
     Domain("roster_history", ("team",), lambda p, c, b: roster_union(E.roster_rows(p)), "replace", ("teams", "team_id")),
-    Domain("team_map_stats", ("team_maps",), lambda p, c, b: E.extract_team_maps(p), "replace"),
-    Domain("team_stats", ("team_stats",), lambda p, c, b: E.extract_team_stats(p), "replace"),
-    Domain("player_career_stats", ("player_stats",), lambda p, c, b: E.extract_player_career(p), "replace"),
-    Domain("player_event_stats", ("player_events",), lambda p, c, b: E.extract_player_events(p), "replace"),
-    Domain("player_map_stats", ("player_maps",), lambda p, c, b: E.extract_player_maps(p), "replace"),
-    Domain("event_teams", ("event",), lambda p, c, b: E.extract_placements(p), "replace"),
+    Domain("team_map_stats", ("team_maps",), lambda p, c, b: E.extract_team_maps(p), "replace", ("teams", "team_id")),
+    Domain("team_stats", ("team_stats",), lambda p, c, b: E.extract_team_stats(p), "replace", ("teams", "team_id")),
+    Domain("player_career_stats", ("player_stats",), lambda p, c, b: E.extract_player_career(p), "replace", ("players", "player_id")),
+    Domain("player_event_stats", ("player_events",), lambda p, c, b: E.extract_player_events(p), "replace", ("players", "player_id")),
+    Domain("player_map_stats", ("player_maps",), lambda p, c, b: E.extract_player_maps(p), "replace", ("players", "player_id")),
+    Domain("event_teams", ("event",), lambda p, c, b: E.extract_placements(p), "replace", ("tournaments", "event_id")),
     Domain("world_rankings", ("ranking",), lambda p, c, b: E.extract_team_rankings(p), "replace"),
     Domain("player_rankings", ("top20",), lambda p, c, b: E.extract_player_rankings(p), "replace"),
     Domain("news", ("news_archive",), lambda p, c, b: E.extract_news(p, b), "ignore"),
@@ -134,6 +140,17 @@ def finished_pages(checkpoints: DataFrame) -> DataFrame:
     return counted.where(F.col("n") == F.try_element_at(needed, F.col("kind"))).drop("n")
 
 
+def loaded_captures(ledger: DataFrame, domains: Sequence[Domain]) -> DataFrame:
+    """(path, fetched_at) of the captures that every one of ``domains`` reading their page kind has loaded."""
+    readers = Counter(kind for d in domains for kind in d.kinds)
+    needed = F.create_map(*[F.lit(x) for item in readers.items() for x in item])
+    mine = ledger.where((F.col("outcome") == "loaded") & F.col("stage").isin(*[d.table for d in domains]))
+    captures = mine.groupBy(U.site_path(F.col("item_key")).alias("path"), "fetched_at").agg(
+        F.countDistinct("stage").alias("n")
+    )
+    return captures.where(F.col("n") >= F.try_element_at(needed, page_kind(F.col("path")))).drop("n")
+
+
 def pending_pages(pages: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Pages not covered by the done sets of all their stages, or captured after they were marked done."""
     covered = route(pages).join(finished_pages(checkpoints), ["kind", "item_key"], "left")
@@ -141,17 +158,42 @@ def pending_pages(pages: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return covered.where(~skip).select(*pages.columns)
 
 
+def new_captures(pages: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Captures that are not among the ``loaded`` ones; a page captured again at another time is new."""
+    path = U.site_path(pages["url"])
+    return pages.join(loaded, (path == loaded["path"]) & (pages["fetched_at"] == loaded["fetched_at"]), "left_anti")
+
+
+def settled(d: Domain, pages: DataFrame, refused: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Pages that need no second load for this table: none of their rows waits for a parent.
+
+    A page is named by its parent's id. Scoreboards (``links`` given) are named by their own id instead, and
+    those without a link to a match wait for one.
+    """
+    waiting = refused.select(F.col(d.parent[1]).cast("string").alias("_id")).distinct()
+    if links is None:
+        return pages.join(waiting, F.col("item_key") == F.col("_id"), "left_anti")
+    ready = links.join(waiting, F.col("match_id").cast("string") == F.col("_id"), "left_anti")
+    ready = ready.select(F.col("mapstats_id").cast("string").alias("_board")).distinct()
+    boards = F.col("kind") == "scoreboard"
+    return pages.where(~boards).unionByName(
+        pages.where(boards).join(ready, F.col("item_key") == F.col("_board"), "left_semi")
+    )
+
+
 def stage_pages(work: DataFrame, path: str) -> DataFrame:
-    """Route the pending pages once and keep the usable ones, partitioned by page kind.
+    """Route the pending pages once and keep them partitioned by page kind, unusable ones apart and without HTML.
 
     Each domain then reads only the partitions of its own kinds, so the page corpus is read in full
     once per run instead of once per table, and the ledger is built without touching the HTML.
     """
-    routed = route(work).where(F.col("usable") == 1)
-    routed.select("url", "html", "fetched_at", "http_status", "item_key", "kind").write.mode(
-        "overwrite"
-    ).partitionBy("kind").parquet(path)
-    return work.sparkSession.read.parquet(path)
+    usable = F.col("usable") == 1
+    routed = route(work).select(
+        "url", F.when(usable, F.col("html")).alias("html"), "fetched_at", "http_status", "item_key", "reason",
+        F.when(usable, F.col("kind")).otherwise(F.lit(UNUSABLE)).alias("kind"),
+    )
+    routed.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return work.sparkSession.read.schema(routed.schema).parquet(path)
 
 
 def ingest_batch(
@@ -169,9 +211,12 @@ def ingest_batch(
     run_id = new_run_id()
     loaded_at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     checkpoints = read_table(spark, root, "checkpoints")
-    all_pages = pages if pages is not None else read_table(spark, root, "raw_pages")
-    work = pending_pages(all_pages, checkpoints) if skip_done else all_pages
+    all_pages = pages if pages is not None else read_all_pages(spark, root)
     chosen = [d for d in DOMAINS if domains is None or d.table in domains]
+    earlier = read_table(spark, root, "ledger")
+    work = all_pages
+    if skip_done:
+        work = new_captures(pending_pages(all_pages, checkpoints), loaded_captures(earlier, chosen))
     staged = stage_pages(work, f"{out}/staged_pages")
     page_columns = list(all_pages.columns)
     current: dict[str, DataFrame] = {}
@@ -188,7 +233,7 @@ def ingest_batch(
             incoming = d.extract(mine.select(*page_columns), checkpoints, base, current[d.uses])
         else:
             incoming = d.extract(mine.select(*page_columns), checkpoints, base)
-        refused = None
+        refused, settled_pages = None, mine
         if d.policy == "refresh":
             # One row per key, used by three joins: computed once (the parse behind it is the costly
             # part) and kept in the shared checkpoint folder.
@@ -199,16 +244,21 @@ def ingest_batch(
             if d.parent is not None:
                 parent, column = d.parent
                 rows, refused = I.check_parent(rows, column, table(parent), column)
+                links = scoreboard_links(checkpoints, table(d.uses), base) if d.uses else None
+                settled_pages = settled(d, mine, refused, links)
                 refused = I.as_rejects(refused, run_id, d.table, f"missing_parent:{parent}.{column}")
             keys = list(schemas.NATURAL_KEYS[d.table])
-            merged = (G.ignore_rows if d.policy == "ignore" else G.replace_rows)(stored, rows, keys)
+            if d.policy == "reopen":
+                merged = G.refresh_rows(stored, rows, keys, closed="is_completed")
+            else:
+                merged = (G.ignore_rows if d.policy == "ignore" else G.replace_rows)(stored, rows, keys)
         path = table_path(out, d.table)
         merged.write.mode("overwrite").parquet(path)
         written = read_table(spark, out, d.table)
-        ledger = mine.select(
+        ledger = settled_pages.select(
             F.lit(run_id).alias("run_id"),
             F.lit(d.table).alias("stage"),
-            F.coalesce(F.col("item_key"), F.col("url")).alias("item_key"),
+            F.col("url").alias("item_key"),
             "fetched_at",
             F.lit("loaded").alias("outcome"),
             F.lit(None).cast("bigint").alias("rows_written"),
@@ -229,13 +279,13 @@ def ingest_batch(
                 current[name] = written
                 loaded.add(name)
                 results.append((refused, ledger, counts))
-    refused_rows = [r for r, _, _ in results if r is not None]
-    if refused_rows:
-        I.write_rejects(reduce(DataFrame.unionByName, refused_rows), out)
+    unusable = staged.where(F.col("kind") == UNUSABLE).select("url", "fetched_at", "http_status", "reason")
+    rejects = [I.as_rejects(unusable, run_id, "pages", F.col("reason"), F.col("url"))]
+    rejects += [r for r, _, _ in results if r is not None]
+    I.write_rejects(reduce(DataFrame.unionByName, rejects), out)
     # Ledger last: pages count as loaded only once every table they feed has been written.
-    ledgers = [ledger for _, ledger, _ in results]
-    if ledgers:
-        reduce(DataFrame.unionByName, ledgers).write.mode("append").parquet(f"{out}/ledger.parquet")
+    ledgers = [earlier, *[ledger for _, ledger, _ in results]]
+    reduce(DataFrame.unionByName, ledgers).write.mode("overwrite").parquet(table_path(out, "ledger"))
     return spark.createDataFrame(
         [c for _, _, c in results],
         "table_name string, policy string, rows_before bigint, rows_after bigint, path string",

@@ -192,7 +192,7 @@ def _iso_sql(p: str) -> str:
     return f"CASE WHEN regexp_matches(t, '{p}') AND {ok} THEN try_strptime({ymd}, '%Y-%m-%d')::DATE END"
 
 
-_DATES_SQL = f"""
+MATCH_DATES_SQL = f"""
 WITH s AS (SELECT *, {sql_strip('date')} AS t FROM matches),
 p AS (SELECT *, substr(t, 1, 19) AS t19 FROM s),
 d AS (SELECT *,
@@ -236,7 +236,7 @@ FROM n
 """
 
 RESOLVE_MATCH_DATE_SQL = f"""
-SELECT match_id, match_date, source, anomaly FROM ({_DATES_SQL})
+SELECT match_id, match_date, source, anomaly FROM ({MATCH_DATES_SQL})
 """
 
 MATCH_SNAPSHOT_SQL = f"""
@@ -244,7 +244,7 @@ SELECT 'arena:' || CAST(match_id AS VARCHAR) AS match_id,
   strftime(match_date, '%Y-%m-%d') AS match_date, team_a, team_b, {_WINNER_SQL} AS winner,
   NULLIF(source_url, '') AS source_url, norm_status AS status, team1_score AS score_a, team2_score AS score_b,
   event_name, format, status AS raw_status
-FROM ({_DATES_SQL})
+FROM ({MATCH_DATES_SQL})
 WHERE team_a IS NOT NULL OR team_b IS NOT NULL
 """
 
@@ -255,5 +255,5 @@ SELECT
   count(*) FILTER (WHERE (team_a IS NOT NULL OR team_b IS NOT NULL) AND anomaly = 1) AS date_status_anomaly,
   count(*) FILTER (WHERE team_a IS NULL AND team_b IS NULL) AS dropped_no_teams,
   count(*) FILTER (WHERE team_a IS NOT NULL OR team_b IS NOT NULL) AS rows_out
-FROM ({_DATES_SQL})
+FROM ({MATCH_DATES_SQL})
 """

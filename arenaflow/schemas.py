@@ -18,6 +18,7 @@ MATCH_COLUMNS_DDL = (
 TABLE_DDL: dict[str, str] = {
     # Captured pages and run-state files.
     "raw_pages": "url string, html string, fetched_at timestamp, http_status int",
+    "stats_pages": "url string, html string, fetched_at timestamp, http_status int",
     "checkpoints": "path string, body string, modified_at timestamp",
     # Warehouse tables.
     "matches": MATCH_COLUMNS_DDL,
