@@ -95,7 +95,9 @@ def with_aligned(
         if spec.fallback == "last":
             idx = F.coalesce(idx, F.size(cells) - 1)
         elif spec.fallback is not None:
-            idx = F.coalesce(idx, F.lit(spec.fallback))
+            # A position that a header gives to another column isn't free.
+            named = F.coalesce(F.array_contains(F.array(*[F.col(f"_ix_{c}") for c in columns]), spec.fallback), F.lit(False))
+            idx = F.coalesce(idx, F.when(~named, F.lit(spec.fallback)))
         texts[name] = F.when((idx >= 0) & (idx < F.size(cells)), F.get(F.col(cells), idx))
         header_texts[name] = F.get(F.col("_norm"), idx)
     return joined, texts, header_texts
