@@ -168,61 +168,62 @@ def parse(html: str | None) -> Node:
 
 # -- selectors ----------------------------------------------------------------------------------
 
-_TOKEN = re.compile(
-    r"""\s*(?:
-        (?P<comb>[>+~])\s* |
-        (?P<tag>[A-Za-z][A-Za-z0-9-]*|\*) |
-        \.(?P<cls>-?[A-Za-z_][\w-]*) |
-        \#(?P<id>[\w-]+) |
-        \[\s*(?P<attr>[\w-]+)\s*(?:(?P<op>[*^$~|]?=)\s*(?P<val>"[^"]*"|'[^']*'|[^\]\s]+)\s*)?\]
-    )""",
-    re.X,
+# Compounds of a chain are parted by blanks; a compound is a tag, classes and attribute conditions.
+_COMPOUND = re.compile(r"(?:[^\s\[]|\[[^\]]*\])+")
+_PART = re.compile(
+    r"""(?P<tag>^[A-Za-z][\w-]*)|\.(?P<cls>[\w-]+)|"""
+    r"""\[(?P<attr>[\w-]+)(?:(?P<op>\*?=)["']?(?P<val>[^"'\]]*?)["']?(?P<fold>\s+i)?)?\]"""
 )
 
 
 class _Compound:
     __slots__ = ("tag", "classes", "conds")
 
-    def __init__(self):
-        self.tag = None
+    def __init__(self, text: str):
+        self.tag: str | None = None
         self.classes: list[str] = []
-        self.conds: list[tuple[str, str | None, str | None]] = []
+        self.conds: list[tuple[str, str | None, str, bool]] = []
+        end = 0
+        for m in _PART.finditer(text):
+            if m.start() != end:
+                break
+            end = m.end()
+            if m["tag"]:
+                self.tag = m["tag"].lower()
+            elif m["cls"]:
+                self.classes.append(m["cls"])
+            else:
+                fold = m["fold"] is not None
+                self.conds.append((m["attr"].lower(), m["op"], m["val"].lower() if fold else m["val"] or "", fold))
+        if end != len(text):
+            raise ValueError(f"unsupported selector: {text!r}")
 
     def matches(self, node: Node) -> bool:
         if self.tag is not None and node.tag != self.tag:
             return False
-        for c in self.classes:
-            if c not in node.classes:
-                return False
-        for attr, op, val in self.conds:
+        if any(c not in node.classes for c in self.classes):
+            return False
+        for attr, op, wanted, fold in self.conds:
             have = node.attrs.get(attr)
             if have is None:
                 return False
-            if op is None:
-                continue
-            if op == "=" and have != val:
-                return False
-            if op == "*=" and (not val or val not in have):
-                return False
-            if op == "^=" and (not val or not have.startswith(val)):
-                return False
-            if op == "$=" and (not val or not have.endswith(val)):
-                return False
-            if op == "~=" and val not in have.split():
-                return False
-            if op == "|=" and not (have == val or have.startswith(val + "-")):
+            if fold:
+                have = have.lower()
+            if (op == "=" and have != wanted) or (op == "*=" and wanted not in have):
                 return False
         return True
 
 
 class Selector:
-    """A compiled selector: a comma list of chains of compounds joined by combinators."""
+    """A compiled selector: a comma list of chains, each compound lying somewhere below the one before it.
+
+    Attributes may be asked for (``[a]``), compared (``[a='x']``) or searched (``[a*='x']``, ``[a*='x' i]`` in any case).
+    """
 
     _cache: dict[str, Selector] = {}
 
     def __init__(self, text: str):
-        self.text = text
-        self.chains = [self._parse_chain(part) for part in text.split(",") if part.strip()]
+        self.chains = [[_Compound(c) for c in _COMPOUND.findall(part)] for part in text.split(",") if part.strip()]
 
     @classmethod
     def compile(cls, text: str) -> Selector:
@@ -232,78 +233,24 @@ class Selector:
         return sel
 
     @staticmethod
-    def _parse_chain(text: str):
-        chain: list[tuple[str, _Compound]] = []  # (combinator to previous, compound)
-        pos, comb, cur = 0, " ", None
-        text = text.strip()
-        while pos < len(text):
-            if text[pos].isspace():
-                j = pos
-                while j < len(text) and text[j].isspace():
-                    j += 1
-                if cur is not None and j < len(text) and text[j] not in ">+~":
-                    chain.append((comb, cur))
-                    cur, comb = None, " "
-                pos = j
-                continue
-            m = _TOKEN.match(text, pos)
-            if not m or m.end() == pos:
-                raise ValueError(f"unsupported selector: {text!r}")
-            pos = m.end()
-            if m.group("comb"):
-                if cur is not None:
-                    chain.append((comb, cur))
-                    cur = None
-                comb = m.group("comb")
-                continue
-            if cur is None:
-                cur = _Compound()
-            if m.group("tag"):
-                cur.tag = None if m.group("tag") == "*" else m.group("tag").lower()
-            elif m.group("cls"):
-                cur.classes.append(m.group("cls"))
-            elif m.group("id"):
-                cur.conds.append(("id", "=", m.group("id")))
-            else:
-                val = m.group("val")
-                if val is not None and val[:1] in "\"'":
-                    val = val[1:-1]
-                cur.conds.append((m.group("attr").lower(), m.group("op"), val))
-        if cur is not None:
-            chain.append((comb, cur))
-        return chain
-
-    @staticmethod
-    def _match_chain(node: Node, chain, i: int) -> bool:
-        comb, comp = chain[i]
-        if not comp.matches(node):
-            return False
-        if i == 0:
-            return True
-        if comb == ">":
-            return node.parent is not None and Selector._match_chain(node.parent, chain, i - 1)
-        if comb == " ":
-            for anc in node.ancestors():
-                if Selector._match_chain(anc, chain, i - 1):
-                    return True
-            return False
-        siblings = [c for c in node.parent.children if isinstance(c, Node)] if node.parent else []
-        idx = siblings.index(node)
-        if comb == "+":
-            return idx > 0 and Selector._match_chain(siblings[idx - 1], chain, i - 1)
-        return any(Selector._match_chain(s, chain, i - 1) for s in siblings[:idx])
+    def _below(node: Node, outer: list[_Compound]) -> bool:
+        """Whether ancestors of the node match ``outer``, the last one nearest."""
+        left = len(outer)
+        for ancestor in node.ancestors() if left else ():
+            if outer[left - 1].matches(ancestor):
+                left -= 1
+                if not left:
+                    break
+        return not left
 
     def matches(self, node: Node) -> bool:
-        return any(self._match_chain(node, ch, len(ch) - 1) for ch in self.chains)
+        return any(chain[-1].matches(node) and self._below(node, chain[:-1]) for chain in self.chains)
 
     def select(self, scope: Node) -> list[Node]:
         return [n for n in scope.iter() if self.matches(n)]
 
     def select_one(self, scope: Node) -> Node | None:
-        for n in scope.iter():
-            if self.matches(n):
-                return n
-        return None
+        return next((n for n in scope.iter() if self.matches(n)), None)
 
 
 def select(scope: Node | None, selector: str) -> list[Node]:
@@ -338,7 +285,3 @@ def text_of(node: Node | None) -> str | None:
 
 def attr_of(node: Node | None, attr: str) -> str | None:
     return node.get(attr) if node is not None else None
-
-
-def page_title(root: Node) -> str | None:
-    return text_of(select_one(root, "title"))

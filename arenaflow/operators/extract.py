@@ -156,9 +156,7 @@ def output_schema(extractor, input_schema: StructType, keep: tuple[str, ...]) ->
     return StructType(base + [StructField("ordinal", LongType())] + extra)
 
 
-def _batches(
-    extractor, batches: Iterator[pa.RecordBatch], keep: tuple[str, ...], markers: bool
-) -> Iterator[pa.RecordBatch]:
+def _batches(extractor, batches: Iterator[pa.RecordBatch], keep: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
     names = list(extractor.output)
     for batch in batches:
         htmls = batch.column("html").to_pylist()
@@ -169,11 +167,6 @@ def _batches(
         for i, html in enumerate(htmls):
             if html is None:
                 continue
-            if markers:
-                source_index.append(i)
-                ordinals.append(-1)
-                for n in names:
-                    values[n].append(None)
             page = dom.parse(html)
             for ordinal, row in enumerate(extractor.rows_of(page, urls[i])):
                 source_index.append(i)
@@ -187,16 +180,12 @@ def _batches(
         yield pa.RecordBatch.from_arrays(arrays, names=list(keep) + ["ordinal"] + names)
 
 
-def extract(
-    pages: DataFrame, extractor, keep: tuple[str, ...] = ("url", "fetched_at"), markers: bool = False
-) -> DataFrame:
+def extract(pages: DataFrame, extractor, keep: tuple[str, ...] = ("url", "fetched_at")) -> DataFrame:
     """One row per element the extractor yields from each page of ``pages``.
 
     ``pages`` needs ``url`` and ``html`` (and ``fetched_at`` when kept). Filter the pages before
     calling this: predicates and projections do not pass through the Python step. The output carries
-    the kept page columns and ``ordinal``, the element's position among the page's rows. With
-    ``markers`` every parsed page also yields one row with ordinal -1 and no values, so that pages
-    without elements remain visible to later steps.
+    the kept page columns and ``ordinal``, the element's position among the page's rows.
     """
     from arenaflow.session import ship_package
 
@@ -205,21 +194,6 @@ def extract(
     needed = sorted(set(keep) | {"url", "html"})
 
     def run(batches):
-        return _batches(extractor, batches, keep, markers)
-
-    return spread(pages.select(*needed)).mapInArrow(run, schema)
+        return _batches(extractor, batches, keep)
 
-
-def spread(pages: DataFrame) -> DataFrame:
-    """Pages spread over at least as many tasks as the cluster runs at once.
-
-    Parsing is the costly step, so a compact input (one large file, a single row group) must not
-    leave it to a single task. Inputs already split at least that finely are left where they lie;
-    otherwise pages are hash-partitioned on ``(url, fetched_at)``, which is deterministic, so a
-    retried task sees the same pages.
-    """
-    width = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= width:
-        return pages
-    keys = [c for c in ("url", "fetched_at") if c in pages.columns]
-    return pages.repartition(width, *keys)
+    return pages.select(*needed).mapInArrow(run, schema)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from arenaflow.functions import urls as U
 from arenaflow.functions.text import nullif_empty
 from arenaflow.operators import extract as X
-from arenaflow.session import ensure_checkpoint_dir
 
 # Kinds of page by path, tried in order: (kind, path pattern, pattern group holding the key).
 # Keys are ids, listing offsets, years; ranking and news archive keys are built separately below.
@@ -138,32 +137,26 @@ def usable_pages(pages: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return route(pages).where((F.col("usable") == 1) & F.col("kind").isin(*kinds))
 
 
-def extract_captures(pages: DataFrame, kinds: Sequence[str], extractor, latest: bool = True) -> DataFrame:
-    """Rows extracted from usable captures of ``kinds``; with ``latest``, only from each URL's latest.
+def extract_captures(
+    pages: DataFrame, kinds: Sequence[str], extractor, latest: bool = True, page: Sequence[Column] | None = None
+) -> DataFrame:
+    """Rows extracted from usable captures of ``kinds``; with ``latest``, only from each page's latest capture.
 
-    Every usable capture is parsed where it lies (the HTML is never shuffled). The choice of capture
-    is then made on the compact extracted rows, checkpointed once: a partial aggregate finds each
-    page's latest capture time (pages without rows count, through marker rows) and a semi-join keeps
-    that capture's rows. A page is identified by its site path, so a site-relative capture and an
-    absolute one of the same page compete. A page captured very often is never gathered into one task.
+    The latest capture is found from the narrow columns first, so no other is parsed. ``page`` lists what names
+    a page: by default its site path, so a site-relative capture and an absolute one of the same page compete.
+    Parsing costs far more than moving a page, so captures are dealt out by page and time: a large file or a page
+    captured very often is no task of its own, and the choice joins on the same keys without moving them again.
     Extracted rows carry ``url``, ``fetched_at``, ``item_key`` and ``ordinal``.
     """
-    chosen = usable_pages(pages, kinds).select("url", "fetched_at", "html", "item_key")
-    keep = ("url", "fetched_at", "item_key")
-    rows = X.extract(chosen, extractor, keep=keep, markers=latest)
-    if not latest:
-        return rows
-    # The extracted rows are used twice (capture choice and the rows themselves): write them once to
-    # the shared checkpoint folder, which also cuts the lineage back to the parse.
-    ensure_checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    # A page is its site path: a site-relative capture and an absolute one of the same page are one URL.
-    page = U.site_path(F.col("url"))
-    winners = rows.groupBy(page.alias("_page")).agg(F.max("fetched_at").alias("_latest"))
-    latest = rows.join(
-        winners, (page == winners["_page"]) & (rows["fetched_at"] == winners["_latest"]), "left_semi"
-    )
-    return latest.where(F.col("ordinal") >= 0)
+    named = [c.alias(f"_page{i}") for i, c in enumerate(page or [U.site_path(F.col("url"))])]
+    keys = [*(f"_page{i}" for i in range(len(named))), "fetched_at"]
+    usable = usable_pages(pages, kinds)
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chosen = usable.select("url", "fetched_at", "html", "item_key", *named).repartition(tasks, *keys)
+    if latest:
+        last = usable.select("fetched_at", *named).groupBy(*keys[:-1]).agg(F.max("fetched_at").alias("fetched_at"))
+        chosen = chosen.join(last.hint("shuffle_hash"), keys, "left_semi")
+    return X.extract(chosen, extractor, keep=("url", "fetched_at", "item_key"))
 
 
 def url_key_report(pages: DataFrame) -> DataFrame:
