@@ -10,7 +10,7 @@ from arenaflow import config
 from arenaflow.functions import dates as D
 from arenaflow.functions import numbers as N
 from arenaflow.functions import urls as U
-from arenaflow.functions.text import blank_to_null, extract as rx
+from arenaflow.functions.text import blank_to_null, extract as rx, nullif_empty
 from arenaflow.operators import dom
 from arenaflow.operators import tables as T
 from arenaflow.operators.choose import asc_time, desc_time, pick
@@ -34,6 +34,11 @@ def first_number(text: Column) -> Column:
     return rx(text, r"([0-9]+)").try_cast("bigint")
 
 
+def digits(text: Column) -> Column:
+    """All digits of a text as one integer (``'1,204 maps'`` → 1204); NULL without any."""
+    return nullif_empty(F.regexp_replace(text, "[^0-9]", "")).try_cast("bigint")
+
+
 def capture_date(ts: Column) -> Column:
     return D.date_of_epoch_seconds(F.unix_seconds(ts))
 
@@ -305,6 +310,21 @@ def extract_player_events(pages: DataFrame) -> DataFrame:
     return chosen.drop("url", "fetched_at", "ordinal")
 
 
+def claimed_maps(pages: DataFrame) -> DataFrame:
+    """Maps per player and event as each player's latest event statistics page claims them; an event's last row counts."""
+    raw = extract_captures(pages, ["player_events"], HEADER_TABLE, page=[F.col("item_key")]).where(F.size("cells") >= 5)
+    named = F.array_position(F.reverse(T.normalize_headers(F.col("headers"))), "maps")
+    at = F.when(named > 0, F.size("headers") - named).otherwise(1).cast("int")
+    rows = raw.select(
+        F.col("item_key").try_cast("bigint").alias("player_id"),
+        U.id_by_regex(F.col("event_href"), r"/events/([0-9]+)").alias("event_id"),
+        "event_name",
+        digits(F.get("cells", at)).alias("claimed_maps"),
+        "ordinal", "url",
+    ).where(F.col("event_id") > 0)
+    return pick(rows, ["player_id", "event_id"], [-F.col("ordinal"), F.col("url")]).drop("ordinal", "url")
+
+
 def extract_player_maps(pages: DataFrame) -> DataFrame:
     rows = header_table_rows(pages, ["player_maps"], PLAYER_MAP_COLUMNS, 4)
     typed = rows.select(
@@ -475,6 +495,82 @@ def roster_rows(pages: DataFrame) -> DataFrame:
     ).where(F.col("team_id") > 0)
 
 
+_STINTS = "div.lineup-change, tr.roster-change, div.change-row"
+_LINEUPS = "div.roster-history, div.lineups-container, div.team-roster-history"
+
+
+def _lineup_history(page: dom.Node) -> dom.Node | None:
+    """The first history container, else the element that follows the first heading on lineups or rosters."""
+    container = dom.select_one(page, _LINEUPS)
+    if container is not None:
+        return container
+    for heading in dom.select(page, "div.standard-headline, h2"):
+        if any(word in (heading.text() or "").lower() for word in ("lineup", "roster")):
+            after = heading.parent.element_children()
+            return next(iter(after[after.index(heading) + 1 :]), None)
+    return None
+
+
+def _memberships(page: dom.Node, url):
+    """Squad members and the entries of one lineup history, with the texts that dates and roles are read from."""
+    members = [(1, n) for n in dom.select(page, "div.squad-member, div.team-player")]
+    stints = [(0, n) for n in dom.select(_lineup_history(page), _STINTS)]
+    for member, entry in members + stints:
+        player = dom.select_one(entry, _PLAYER)
+        yield {
+            "member": member,
+            "player_href": dom.attr_of(player, "href"),
+            "player_name": dom.text_of(player),
+            "classes": entry.get("class"),
+            "roles": [n.text() for n in dom.select(entry, "span.position, div.position")],
+            "dates": [n.text() for n in dom.select(entry, "span.date, td.date, div.date")],
+            "entry": entry.text(),
+        }
+
+
+MEMBERSHIPS = PageFunction(
+    _memberships,
+    {
+        "member": COUNT, "player_href": STRING, "player_name": STRING, "classes": STRING, "roles": STRINGS,
+        "dates": STRINGS, "entry": STRING,
+    },
+)
+
+
+def memberships(pages: DataFrame) -> DataFrame:
+    """Members and stints of each team's latest page, typed; ``player_id`` is NULL where an entry links no player."""
+    raw = extract_captures(pages, ["team"], MEMBERSHIPS, page=[F.col("item_key")])
+    member, left = F.col("member") == 1, F.get("dates", 1)
+    joined_on, left_on = D.free_text_date(F.get("dates", 0)), D.free_text_date(left)
+    left_on = F.when(~F.coalesce(F.lower(left).contains("present"), F.lit(False)), left_on)
+    listed = F.array_contains(F.split(F.lower("classes"), r"\s+"), "coach")
+    role = F.lower(F.array_join("roles", " ")).contains("coach")
+    coach = F.when(member, F.coalesce(listed, F.lit(False)) | role).otherwise(F.lower("entry").contains("coach"))
+    player = U.id_by_regex(F.col("player_href"), r"/player/([0-9]+)")
+    return raw.select(
+        "url", "fetched_at", "ordinal", "member",
+        F.col("item_key").try_cast("bigint").alias("team_id"),
+        F.when(player > 0, player).alias("player_id"),
+        F.coalesce("player_name", F.lit("")).alias("player_name"),
+        F.when(~member, joined_on).alias("date_joined"),
+        F.when(~member, left_on).alias("date_left"),
+        F.when(member | left_on.isNull(), 1).otherwise(0).cast("bigint").alias("is_active"),
+        F.coalesce(coach, F.lit(False)).cast("bigint").alias("is_coach"),
+    )
+
+
+def roster_of(rows: DataFrame) -> DataFrame:
+    """One roster history per team: its members, and the stints that don't merely repeat a current membership."""
+    keys = ["team_id", "player_id", "date_joined", "date_left", "is_coach"]
+    keyed = rows.where(F.col("player_id").isNotNull())
+    current = keyed.where(F.col("member") == 1).select("team_id", "player_id").distinct()
+    repeated = (F.col("member") == 0) & (F.col("is_active") == 1)
+    kept = keyed.where(~repeated).unionByName(keyed.where(repeated).join(current, ["team_id", "player_id"], "left_anti"))
+    return pick(kept, keys, [-F.col("ordinal"), F.col("url")]).select(
+        "team_id", "player_id", "player_name", "date_joined", "date_left", "is_active", "is_coach"
+    )
+
+
 # -- events -----------------------------------------------------------------------------------------
 
 
@@ -540,13 +636,64 @@ def extract_events(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFra
     return pick(event_cards(pages, base), ["event_id"], order).drop("url", "fetched_at", "ordinal")
 
 
+# Links of event listings with the innermost element around each (or the link itself) whose class names an event.
+EVENT_CARDS = RecordSpec(
+    rows="a[href*='/events/']",
+    sections="[class*='event' i]",
+    fields={
+        "card_class": Field(None, attr="class", scope="section"),
+        "hrefs": _of_card("a[href*='/events/']", attr="href", many=True),
+        "link_texts": _of_card("a[href*='/events/']", many=True),
+        "title": _of_card(".big-event-name"),
+        "short_title": _of_card(".name"),
+        "date_text": _of_card("span.event-date"),
+        "location": _of_card("span.location"),
+        "flag_alt": _of_card("img.flag", attr="alt"),
+        "flag_title": _of_card("img.flag", attr="title"),
+        "prize_pool": _of_card("span.prizepool"),
+        "participants": _of_card("span.participants"),
+        "event_type": _of_card("span.event-type"),
+        "tier_text": _of_card("span.tier"),
+        "logo_url": _of_card("img.eventlogo", attr="src"),
+    },
+)
+
+
 def event_updates(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
-    """One row per event to merge into ``tournaments``: its first completed card, else its latest one."""
+    """One card per event to merge into ``tournaments``: its first completed card, else its latest one.
+
+    A card is named by its first link to an event. All captures count, since a listing seen earlier may hold the
+    first completed card of an event. ``fetched_at``, ``url`` and ``ordinal`` tell where the card was found.
+    """
+    raw = extract_captures(pages, ["events_list"], EVENT_CARDS, latest=False).where(F.col("card_class").isNotNull())
+    links = F.filter(F.arrays_zip("hrefs", "link_texts"), lambda link: link["hrefs"].rlike("/events/[0-9]+/"))
+    tier_class = F.regexp_extract("card_class", r"(?i)(?:^|\s)(\S*tier\S*)", 1)
+    iso = F.regexp_extract_all("date_text", F.lit(r"([0-9]{4}-[0-9]{2}-[0-9]{2})"), 1)
+    cards = raw.withColumn("link", F.get(links, 0)).select(
+        "url", "fetched_at", "ordinal",
+        U.id_by_regex(F.col("link.hrefs"), r"/events/([0-9]+)/").alias("event_id"),
+        F.coalesce("title", "short_title", "link.link_texts").alias("name"),
+        F.get(iso, 0).alias("date_start"),
+        F.get(iso, 1).alias("date_end"),
+        "location",
+        flag_country(F.col("flag_alt"), F.col("flag_title")).alias("country"),
+        "prize_pool",
+        digits(F.col("participants")).alias("num_teams"),
+        "event_type",
+        F.coalesce("tier_text", blank_to_null(F.translate(tier_class, "-", " "))).alias("tier"),
+        U.absolute(F.col("link.hrefs"), base).alias("source_url"),
+        blank_to_null(F.col("logo_url")).alias("logo_url"),
+        F.when(U.site_path(F.col("url")).startswith("/events/archive"), 1).otherwise(0).cast("bigint").alias("is_completed"),
+        F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("scraped_at"),
+    )
+    return first_completed_or_latest(cards.where(F.col("event_id").isNotNull()))
+
+
+def first_completed_or_latest(cards: DataFrame) -> DataFrame:
+    """The one card per event that counts. Choosing among chosen ones gives the same, so batches can be combined."""
     age = F.unix_micros("fetched_at")
     order = [-F.col("is_completed"), F.when(F.col("is_completed") == 1, age).otherwise(-age), F.col("url"), F.col("ordinal")]
-    return pick(event_cards(pages, base), ["event_id"], order).withColumn(
-        "scraped_at", F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    )
+    return pick(cards, ["event_id"], order)
 
 
 PLACEMENTS = RecordSpec(

@@ -207,7 +207,8 @@ def ignore_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def refresh_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], closed: str) -> DataFrame:
-    """Batch rows replace stored rows that are still open (``closed`` is not 1) and not captured later.
+    """Batch rows replace stored rows that are still open (``closed`` is not 1): closed ones always, open ones
+    unless the stored row was captured later.
 
     Both sides carry their capture time in ``scraped_at``. A batch row adds its key when it is not stored yet.
     """
@@ -216,7 +217,8 @@ def refresh_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str], close
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     still_open = F.coalesce(F.col(closed), F.lit(0)) != 1
     before, after = F.try_to_timestamp("scraped_at"), F.try_to_timestamp(F.col("_new.scraped_at"))
-    take = F.col("_new").isNotNull() & still_open & F.coalesce(after >= before, F.lit(True))
+    closes = F.coalesce(F.col("_new")[closed], F.lit(0)) == 1
+    take = F.col("_new").isNotNull() & still_open & (closes | F.coalesce(after >= before, F.lit(True)))
     kept = stored.join(new, same, "left").select(
         *[F.when(take, F.col("_new")[c]).otherwise(F.col(c)).alias(c) for c in columns]
     )

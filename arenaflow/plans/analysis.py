@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arenaflow import config
 from arenaflow.functions import matches as M
+from arenaflow.operators.entity_pages import claimed_maps
+from arenaflow.operators.pages import usable_pages
+from arenaflow.operators.positions import number_rows
 from arenaflow.operators.worklist import match_url
 from arenaflow.plans.snapshot import MATCH_DATES_SQL
+from arenaflow.session import ensure_checkpoint_dir
 from arenaflow.sources.tables import read_table
 
 RECENT_DAYS = 90
@@ -77,19 +84,24 @@ def match_gaps(matches: DataFrame, maps: DataFrame, stats: DataFrame, base: str
     )
 
 
+def first_team_won() -> Column:
+    """1 or 0 by the named winner, else by the score; NULL when neither tells."""
+    winner = F.col("winner_id")
+    return (
+        F.when(winner == F.col("team1_id"), 1).when(winner == F.col("team2_id"), 0)
+        .when(F.col("team1_score") > F.col("team2_score"), 1).when(F.col("team2_score") > F.col("team1_score"), 0)
+    )
+
+
 def match_features(matches: DataFrame, rankings: DataFrame, as_of: dt.date) -> DataFrame:
     """Per finished match, what was known about both teams before its day, and whether team 1 won.
 
     History is first reduced to one row per team and day (and per pair of teams and day), so the windows
     over it are bounded by the calendar, not by how often a team plays.
     """
-    one, two, winner = F.col("team1_id"), F.col("team2_id"), F.col("winner_id")
-    won = (
-        F.when(winner == one, 1).when(winner == two, 0)
-        .when(F.col("team1_score") > F.col("team2_score"), 1).when(F.col("team2_score") > F.col("team1_score"), 0)
-    )
+    one, two = F.col("team1_id"), F.col("team2_id")
     games = matches.where(is_completed() & (one != two)).select(
-        "match_id", match_date(as_of).alias("match_date"), "team1_id", "team2_id", won.alias("team1_won")
+        "match_id", match_date(as_of).alias("match_date"), "team1_id", "team2_id", first_team_won().alias("team1_won")
     ).where(F.col("match_date").isNotNull() & F.col("team1_won").isNotNull())
 
     seats = F.array(
@@ -132,6 +144,79 @@ def match_features(matches: DataFrame, rankings: DataFrame, as_of: dt.date) -> D
     return out.select("match_id", "match_date", "team1_id", "team2_id", *features, "team1_won")
 
 
+def team_strength(matches: DataFrame) -> DataFrame:
+    """Matches, wins and odds against an average team, for every team with a decided match.
+
+    Strengths are the coefficients of a logistic regression on who played whom, with a standard normal prior; a team's
+    odds are exp(strength). Matches are first counted per winner and loser, so training works on pairs of teams however
+    often they met. The model is one vector with two numbers per team, as Spark's trainers keep it.
+
+    Every pair is entered from both sides, with the teams in separate halves of the vector. The halves then mirror each
+    other, each holding the strengths.
+    """
+    one, two = F.col("team1_id"), F.col("team2_id")
+    won = first_team_won()
+    decided = matches.where(is_completed() & (one != two) & won.isNotNull())
+    pairs = decided.groupBy(
+        F.when(won == 1, one).otherwise(two).alias("winner"), F.when(won == 1, two).otherwise(one).alias("loser")
+    ).agg(F.count("*").alias("n"))
+    ensure_checkpoint_dir(matches.sparkSession)
+    pairs = pairs.checkpoint()
+    seats = F.array(
+        F.struct(F.col("winner").alias("team_id"), F.col("n").alias("wins")),
+        F.struct(F.col("loser").alias("team_id"), F.lit(0).cast("bigint").alias("wins")),
+    )
+    teams = pairs.select("n", F.inline(seats)).groupBy("team_id").agg(F.sum("n").alias("matches"), F.sum("wins").alias("wins"))
+    teams = number_rows(teams, ["team_id"], "place").checkpoint()
+    size = teams.agg(F.count("*").alias("teams"), F.sum("matches").alias("entries")).first()
+    if not size["teams"]:
+        return teams.select("team_id", "matches", "wins", F.lit(None).cast("double").alias("odds"))
+
+    # Place 0 up to the last team, and one more that stands for nobody and is written as all zeros.
+    place = F.col("place") - 1
+    nobody = matches.sparkSession.range(1).select(*[F.lit(float(size["teams"])).alias(c) for c in ("left", "right")])
+    halves = OneHotEncoder(inputCols=["left", "right"], outputCols=["a", "b"], dropLast=True).fit(nobody)
+    joined = VectorAssembler(inputCols=["a", "b"], outputCol="features")
+
+    def vectors(rows: DataFrame) -> DataFrame:
+        return joined.transform(halves.transform(rows))
+
+    at = teams.select("team_id", place.cast("double").alias("at"))
+    placed = pairs.join(at.toDF("winner", "w"), "winner").join(at.toDF("loser", "l"), "loser")
+    sides = F.array(
+        F.struct(F.col("w").alias("left"), F.col("l").alias("right"), F.lit(1.0).alias("label")),
+        F.struct(F.col("l").alias("left"), F.col("w").alias("right"), F.lit(0.0).alias("label")),
+    )
+    trainer = LogisticRegression(
+        weightCol="n", regParam=1 / size["entries"], fitIntercept=False, standardization=False, tol=1e-12, maxIter=1000
+    )
+    model = trainer.fit(vectors(placed.select(F.col("n").cast("double").alias("n"), F.inline(sides))))
+    alone = teams.select("team_id", "matches", "wins", place.cast("double").alias("left"), F.lit(float(size["teams"])).alias("right"))
+    strength = vector_to_array("rawPrediction")[1]
+    return model.transform(vectors(alone)).select("team_id", "matches", "wins", F.exp(strength).alias("odds"))
+
+
+def player_event_coverage(pages: DataFrame, matches: DataFrame, stats: DataFrame) -> DataFrame:
+    """Maps per player and event: claimed by the player's statistics page, stored as scoreboards, and missing.
+
+    Only players with such a page are compared; for them, events that are stored but not claimed are listed too.
+    """
+    seen = usable_pages(pages, ["player_events"]).select(F.col("item_key").try_cast("bigint").alias("player_id"))
+    events = matches.where(F.col("event_id").isNotNull()).select("match_id", "event_id")
+    boards = stats.where(F.col("side") == "overall").join(seen.distinct(), "player_id", "left_semi")
+    stored = boards.select("player_id", "match_id", "map_number").distinct().join(events, "match_id")
+    stored = stored.groupBy("player_id", "event_id").agg(F.count("*").alias("stored_maps"))
+    claims = claimed_maps(pages).withColumn("claimed", F.lit(True))
+    claimed = F.when(F.col("claimed"), F.col("claimed_maps")).otherwise(0)
+    held = F.coalesce("stored_maps", F.lit(0))
+    return claims.join(stored, ["player_id", "event_id"], "full").select(
+        "player_id", "event_id", "event_name",
+        claimed.alias("claimed_maps"),
+        held.alias("stored_maps"),
+        F.when(claimed.isNotNull(), F.greatest(claimed - held, F.lit(0))).alias("missing_maps"),
+    )
+
+
 def player_seasons_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     tables = [read_table(spark, root, t) for t in ("player_match_stats", "matches", "map_results")]
     return player_seasons(*tables, config.as_date(as_of))
@@ -141,6 +226,14 @@ def match_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     return match_gaps(*[read_table(spark, root, t) for t in ("matches", "map_results", "player_match_stats")])
 
 
+def team_strength_job(spark: SparkSession, root: str) -> DataFrame:
+    return team_strength(read_table(spark, root, "matches"))
+
+
+def player_event_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return player_event_coverage(*[read_table(spark, root, t) for t in ("stats_pages", "matches", "player_match_stats")])
+
+
 def match_features_job(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return match_features(read_table(spark, root, "matches"), read_table(spark, root, "world_rankings"), config.as_date(as_of))
 

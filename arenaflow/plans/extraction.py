@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from arenaflow import config
 from arenaflow.functions import numbers as N
 from arenaflow.operators import entity_pages as E
+from arenaflow.operators import integrity as I
 from arenaflow.operators import match_pages as MP
 from arenaflow.operators import tables as T
 from arenaflow.operators.extract import Field, RecordSpec, extract
 from arenaflow.operators.choose import pick
 from arenaflow.operators.pages import extract_captures, read_all_pages, read_pages
 from arenaflow.operators.roster import roster_union
+from arenaflow.session import new_run_folder, new_run_id
 from arenaflow.sources.tables import read_table
 from arenaflow.operators import worklist as W
 
@@ -61,6 +63,15 @@ def extract_scoreboards_job(spark: SparkSession, root: str, base: str = config.D
     return MP.extract_scoreboards(pages, links)
 
 
+def side_scoreboards_job(spark: SparkSession, root: str, base: str = config.DEFAULT_SITE) -> DataFrame:
+    """Scoreboard rows per side with a fixed column list; a link seen on a match page wins over a stored record."""
+    pages = read_pages(spark, root)
+    cols = ["mapstats_id", "match_id", "map_number", "map_name"]
+    stored = W.worklist_records(read_table(spark, root, "checkpoints"), base).select(*cols, F.lit(1).alias("rank"))
+    seen = MP.extract_scoreboard_links(pages, base).select(*cols, F.lit(0).alias("rank"))
+    return MP.side_scoreboards(pages, pick(seen.unionByName(stored), ["mapstats_id"], [F.col("rank")]))
+
+
 def extract_listings_job(spark: SparkSession, root: str) -> DataFrame:
     return E.extract_listings(read_pages(spark, root))
 
@@ -98,6 +109,14 @@ def extract_rosters_job(spark: SparkSession, root: str) -> DataFrame:
     return roster_union(E.roster_rows(read_pages(spark, root)))
 
 
+def roster_history_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Members and past stints of every team page as one history; entries without a player go to ``rejects``."""
+    rows = E.memberships(read_pages(spark, root))
+    missing = rows.where(F.col("player_id").isNull()).drop("member")
+    I.write_rejects(I.as_rejects(missing, new_run_id(), "roster_history", "missing_player_id"), out or new_run_folder(spark, "roster"))
+    return E.roster_of(rows)
+
+
 def extract_events_job(spark: SparkSession, root: str, base: str = config.DEFAULT_SITE) -> DataFrame:
     return E.extract_events(read_all_pages(spark, root), base)
 

@@ -38,6 +38,8 @@ from arenaflow.sources.tables import read_table, table_path
 # How many tables of one level are loaded at the same time (each is its own chain of Spark jobs).
 CONCURRENT_TABLES = 4
 
+REPORT = "table_name string, policy string, rows_before bigint, rows_after bigint, path string"
+
 # Where staged pages that cannot be used are kept, among the page kinds.
 UNUSABLE = "unusable"
 
@@ -204,8 +206,12 @@ def ingest_batch(
     base: str = config.DEFAULT_SITE,
     skip_done: bool = True,
     pages: DataFrame | None = None,
+    stored: str | None = None,
 ) -> DataFrame:
-    """Load all (or the chosen) domains and return per-table row counts before and after."""
+    """Load all (or the chosen) domains and return per-table row counts before and after.
+
+    ``stored`` is the folder of the warehouse tables to merge into, if they don't lie beside the pages in ``root``.
+    """
     configure(spark)
     out = (out or new_run_folder(spark, "ingest")).rstrip("/")
     run_id = new_run_id()
@@ -213,7 +219,8 @@ def ingest_batch(
     checkpoints = read_table(spark, root, "checkpoints")
     all_pages = pages if pages is not None else read_all_pages(spark, root)
     chosen = [d for d in DOMAINS if domains is None or d.table in domains]
-    earlier = read_table(spark, root, "ledger")
+    stored_root = stored or root
+    earlier = read_table(spark, stored_root, "ledger")
     work = all_pages
     if skip_done:
         work = new_captures(pending_pages(all_pages, checkpoints), loaded_captures(earlier, chosen))
@@ -223,7 +230,7 @@ def ingest_batch(
 
     def table(name: str) -> DataFrame:
         if name not in current:
-            current[name] = read_table(spark, root, name)
+            current[name] = read_table(spark, stored_root, name)
         return current[name]
 
     def load(d: Domain) -> tuple:
@@ -288,7 +295,7 @@ def ingest_batch(
     reduce(DataFrame.unionByName, ledgers).write.mode("overwrite").parquet(table_path(out, "ledger"))
     return spark.createDataFrame(
         [c for _, _, c in results],
-        "table_name string, policy string, rows_before bigint, rows_after bigint, path string",
+        REPORT,
     )
 
 

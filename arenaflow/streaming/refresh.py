@@ -1,26 +1,55 @@
-"""Streaming merge of arriving match rows into the stored matches (the refresh policy).
+"""Streaming merges of arriving rows or pages into stored tables.
 
-The refresh policy only needs, per match id, two batch rows: the first finished row and the last row
-in capture order. Both are associative aggregates, so a stream can keep them as its state: each
-micro-batch's candidates are combined with the state of the previous batch, and the merged matches
-are rebuilt from the stored table and the combined state. The result is therefore the same however
-the stream is cut into batches, and replaying a batch after a failure rewrites the same versions.
+A merge only needs a few arriving rows per key, its candidates: for a match the first finished row and the
+last row in capture order, for an event its first completed card or else its latest. Candidates of two batches
+combine into those of both, so a stream can keep them as its state, and the merged table follows from the stored
+table and the state. The result is the same however the stream is cut into batches, and replaying a batch after a
+failure rewrites the same versions.
 
 Layout under the output folder (all versions keyed by the micro-batch id, so a replay overwrites):
 
 * ``state/{batch}``   – per-key candidates after the batch;
-* ``matches/{batch}`` – the matches table after the batch;
+* ``{table}/{batch}`` – the merged table after the batch;
 * ``ledger/{batch}``  – one ledger row, written after the table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow import schemas
 from arenaflow.operators import merge as G
+from arenaflow.operators.entity_pages import event_updates, first_completed_or_latest
+from arenaflow.plans.ingest import REPORT, ingest_batch
 from arenaflow.session import configure, new_run_folder
+from arenaflow.sources.tables import read_table, table_path
+
+
+@dataclass(frozen=True)
+class Refresh:
+    """How a stream refreshes one table.
+
+    ``reduce`` turns a batch into candidates, ``combine`` joins earlier candidates with new ones, and ``apply``
+    merges candidates into the stored rows.
+    """
+
+    table: str
+    reduce: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame, DataFrame], DataFrame]
+    apply: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+MATCHES = Refresh("matches", G.refresh_candidates, G.combine_candidates, G.apply_candidates)
+EVENTS = Refresh(
+    "tournaments",
+    event_updates,
+    lambda earlier, new: first_completed_or_latest(earlier.unionByName(new)),
+    lambda stored, cards: G.refresh_rows(stored, cards, ["event_id"], closed="is_completed"),
+)
 
 
 def _fs(spark: SparkSession, path: str):
@@ -46,35 +75,47 @@ def _version(folder: str, batch_id: int) -> str:
     return f"{folder}/{batch_id:012d}"
 
 
-def make_batch_writer(spark: SparkSession, stored: DataFrame, out: str, run_id: str, to_updates=None):
-    """The ``foreachBatch`` function: combine candidates, write state, matches, then the ledger."""
-    state_dir, matches_dir, ledger_dir = f"{out}/state", f"{out}/matches", f"{out}/ledger"
+def make_batch_writer(
+    spark: SparkSession, stored: DataFrame, out: str, run_id: str, to_updates=None, policy: Refresh = MATCHES
+):
+    """The ``foreachBatch`` function: combine candidates, write state and merged table, then the ledger."""
+    state_dir, table_dir, ledger_dir = f"{out}/state", f"{out}/{policy.table}", f"{out}/ledger"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        updates = to_updates(batch) if to_updates is not None else batch
-        candidates = G.refresh_candidates(updates)
+        candidates = policy.reduce(to_updates(batch) if to_updates is not None else batch)
         earlier = [v for v in committed_versions(spark, state_dir) if v < batch_id]
         if earlier:
-            previous = spark.read.parquet(_version(state_dir, earlier[-1]))
-            candidates = G.combine_candidates(previous, candidates)
+            candidates = policy.combine(spark.read.parquet(_version(state_dir, earlier[-1])), candidates)
         candidates.write.mode("overwrite").parquet(_version(state_dir, batch_id))
-        state = spark.read.parquet(_version(state_dir, batch_id))
-        merged = G.apply_candidates(stored, state)
-        merged.write.mode("overwrite").parquet(_version(matches_dir, batch_id))
-        rows = spark.read.parquet(_version(matches_dir, batch_id)).count()
+        merged = policy.apply(stored, spark.read.parquet(_version(state_dir, batch_id)))
+        merged.write.mode("overwrite").parquet(_version(table_dir, batch_id))
+        rows = spark.read.parquet(_version(table_dir, batch_id)).count()
         spark.createDataFrame(
-            [(run_id, "stream_match_refresh", str(batch_id), None, "merged", rows)],
+            [(run_id, f"stream_{policy.table}", str(batch_id), None, "merged", rows)],
             schemas.schema("ledger"),
         ).write.mode("overwrite").parquet(_version(ledger_dir, batch_id))
 
     return write
 
 
-def latest_matches(spark: SparkSession, out: str, stored: DataFrame) -> DataFrame:
-    versions = committed_versions(spark, f"{out}/matches")
-    if not versions:
-        return stored.select(*schemas.MATCH_COLUMNS)
-    return spark.read.parquet(_version(f"{out}/matches", versions[-1])).select(*schemas.MATCH_COLUMNS)
+def latest_version(spark: SparkSession, out: str, stored: DataFrame, table: str = "matches") -> DataFrame:
+    """The merged table after the last finished batch; the stored one before the first."""
+    versions = committed_versions(spark, f"{out}/{table}")
+    found = spark.read.parquet(_version(f"{out}/{table}", versions[-1])) if versions else stored
+    return found.select(*schemas.columns(table))
+
+
+def read_arriving(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files in a folder, or of one file and its later versions."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    fs, p, _ = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        # A table stored as one file: watch its folder, admitting only that file name.
+        reader = reader.option("pathGlobFilter", p.getName())
+        path = p.getParent().toString()
+    return reader.parquet(path)
 
 
 def run_refresh_stream(
@@ -87,66 +128,80 @@ def run_refresh_stream(
     run_id: str = "stream",
     source_schema: str | None = None,
     to_updates=None,
+    policy: Refresh = MATCHES,
 ) -> DataFrame:
-    """Consume every file under ``updates_path`` (available-now trigger) and return the final matches.
+    """Consume every file under ``updates_path`` (available-now trigger) and return the final table.
 
     Progress lives in ``checkpoint`` (default ``{out}/_checkpoint``): stopping and restarting with the
     same folders resumes where the last committed micro-batch ended.
     """
     configure(spark)
     out = out.rstrip("/")
-    checkpoint = checkpoint or f"{out}/_checkpoint"
-    reader = spark.readStream.schema(source_schema or schemas.TABLE_DDL["match_updates"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, p, _ = _fs(spark, updates_path)
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        # A table stored as one file: watch its folder, admitting only that file name.
-        reader = reader.option("pathGlobFilter", p.getName())
-        updates_path = p.getParent().toString()
-    stream = reader.parquet(updates_path)
+    stream = read_arriving(spark, updates_path, source_schema or schemas.TABLE_DDL["match_updates"], max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(make_batch_writer(spark, stored, out, run_id, to_updates))
-        .option("checkpointLocation", checkpoint)
+        stream.writeStream.foreachBatch(make_batch_writer(spark, stored, out, run_id, to_updates, policy))
+        .option("checkpointLocation", checkpoint or f"{out}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return latest_matches(spark, out, stored)
+    return latest_version(spark, out, stored, policy.table)
 
 
 def stream_match_refresh_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Stream ``match_updates`` into the stored ``matches`` with the refresh policy."""
-    from arenaflow.sources.tables import read_table, table_path
-
     out = out or new_run_folder(spark, "stream_refresh")
     stored = read_table(spark, root, "matches")
     return run_refresh_stream(spark, stored, table_path(root, "match_updates"), out)
 
 
-def pages_to_updates(pages: DataFrame) -> DataFrame:
-    """Match rows of a batch of captured results and schedule pages, shaped like ``match_updates``."""
-    from arenaflow.plans.load_matches import candidate_rows
-
-    rows = candidate_rows(pages)
-    return rows.select(*schemas.MATCH_COLUMNS, "fetched_at", F.col("url").alias("page_url"), "ordinal")
+def refresh_events_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stream event listings into the stored ``tournaments``: new events appear, open ones become completed."""
+    out = out or new_run_folder(spark, "event_refresh")
+    return run_refresh_stream(
+        spark, read_table(spark, root, "tournaments"), table_path(root, "stats_pages"), out,
+        source_schema=schemas.TABLE_DDL["stats_pages"], policy=EVENTS,
+    )
 
 
-def ingest_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Consume captured pages as they arrive and keep ``matches`` refreshed (results and schedule).
+def ingest_pages(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load arriving captures of every page kind into the warehouse tables, one batch load per micro-batch.
 
-    Each micro-batch of pages is extracted into match rows, which are merged with the refresh policy:
-    finished results stick, upcoming and live rows follow the newest capture.
+    Each load starts from the tables of the one before and writes a new version of them below ``out``. Captures that
+    wait for a parent row are offered again with the next batch. Stopping and restarting with the same ``out`` resumes
+    after the last finished batch. Returns the report of the last load.
     """
-    from arenaflow.sources.tables import read_table, table_path
+    configure(spark)
+    out = out.rstrip("/")
+    sources = [
+        read_arriving(spark, table_path(root, name), schemas.TABLE_DDL["raw_pages"], max_files_per_trigger)
+        for name in ("raw_pages", "stats_pages")
+    ]
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        earlier = [v for v in committed_versions(spark, f"{out}/report") if v < batch_id]
+        stored, pages = root, batch
+        if earlier:
+            stored = _version(f"{out}/warehouse", earlier[-1])
+            staged = spark.read.parquet(f"{stored}/staged_pages").where(F.col("html").isNotNull())
+            pages = batch.unionByName(staged.select(*batch.columns))
+        target = _version(f"{out}/warehouse", batch_id)
+        report = ingest_batch(spark, root, out=target, pages=pages, stored=stored)
+        report.write.mode("overwrite").parquet(_version(f"{out}/report", batch_id))
 
-    out = out or new_run_folder(spark, "ingest_stream")
-    stored = read_table(spark, root, "matches")
-    return run_refresh_stream(
-        spark,
-        stored,
-        table_path(root, "raw_pages"),
-        out,
-        source_schema=schemas.TABLE_DDL["raw_pages"],
-        to_updates=pages_to_updates,
+    query = (
+        sources[0].unionByName(sources[1]).writeStream.foreachBatch(load)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()
+    versions = committed_versions(spark, f"{out}/report")
+    if not versions:
+        return spark.createDataFrame([], REPORT)
+    return spark.read.parquet(_version(f"{out}/report", versions[-1]))
+
+
+def ingest_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Consume all captured pages as a stream and keep every warehouse table loaded; returns the last report."""
+    return ingest_pages(spark, root, out or new_run_folder(spark, "ingest_stream"))
