@@ -214,8 +214,8 @@ def keyword_flags_job(spark: SparkSession, root: str) -> DataFrame:
     teams = extract_captures(pages, ["team"], E.TEAM_PROFILE).select(
         "url", F.lit("is_active").alias("flag"), F.when(F.col("disbanded") > 0, 0).otherwise(1).cast("bigint").alias("value")
     )
-    coaches = extract_captures(pages, ["team"], E.ROSTER).select(
-        "url", F.lit("is_coach").alias("flag"), F.col("coach").alias("value")
+    coaches = E.roster_rows(pages).select(
+        "url", F.lit("is_coach").alias("flag"), F.col("is_coach").alias("value")
     ).groupBy("url", "flag").agg(F.max("value").alias("value"))
     return players.unionByName(teams).unionByName(coaches)
 
