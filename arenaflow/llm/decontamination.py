@@ -1,20 +1,20 @@
-"""Benchmark passages in documents: SimHash of item-sized windows, then exact weighted-shingle similarity.
+"""Benchmark passages in documents: item-sized windows compared with items by their exact shingle similarity.
 
-A window of as many words as a benchmark item is fingerprinted with 64 SimHash bits over its words. Items stand
-in tables under 13 blocks of their fingerprint bits. Fingerprints that differ in at most 12 bits agree in a
-whole block, so looking up a window's blocks finds every item within that radius. Candidates are verified on
-their shingles of five words, weighted by how often they occur.
+A window has as many words as the benchmark item. Window and item are compared on their shingles of five words,
+weighted by how often they occur. Two steps find the best window of every item without trying them one by one:
 
-A window can only be similar to an item if it holds one of its shingles. Fingerprints are therefore taken of
-the windows around such shared shingles; all others have similarity zero.
+- An index of the items' shingles gives the weight that a whole document shares with each item. No window shares
+  more, so items for which even that is too little are left out.
+- For the others, each occurrence of a shared shingle adds weight to one run of neighbouring windows. The ends of
+  these runs give the weight of all windows in one pass.
+
+Nothing is estimated, so no similar window is missed, however its words were changed.
 
 Benchmarks are read in blocks of bounded size, each compared with all documents in one pass over the corpus.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +25,7 @@ from arenaflow.llm import texts
 
 SHINGLE = 5
 SIMILARITY = 0.8
-RADIUS = 12
 ITEMS_AT_ONCE = 20_000  # benchmark items held in memory by each task
-_CUTS = np.linspace(0, 64, RADIUS + 2).astype(int)
 
 
 def words_of(batch: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,29 +36,62 @@ def words_of(batch: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(t.of(starts), np.arange(t.n + 1))
 
 
-def shingles(words: np.ndarray, size: int = SHINGLE) -> np.ndarray:
-    """Shingle hashes of one text; fewer than ``size`` words make one shingle."""
-    size = min(size, len(words))
-    return texts.ngrams(words, np.zeros(len(words), np.int8), size)[0] if size else words
-
+class Index:
+    """The shingles of ``n`` words of some items, by shingle and by item, with how often each item has them."""
 
-def fingerprints(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """SimHash bits of the windows of ``size`` words at ``starts``, packed into 64-bit numbers."""
-    signs = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32) * 2 - 1
-    total = np.concatenate((np.zeros((1, 64), np.int32), np.cumsum(signs, 0)))
-    return np.packbits(total[starts + size] > total[starts], axis=1).view(">u8").ravel().astype(np.uint64)
+    def __init__(self, n: int, shingles: np.ndarray, item: np.ndarray, n_words: np.ndarray):
+        self.n, self.n_words = n, n_words
+        self.keys, key = np.unique(shingles, return_inverse=True)
+        pairs, self.times = np.unique(key * len(n_words) + item, return_counts=True)
+        key, self.item = np.divmod(pairs, len(n_words))
+        self.of_key = np.searchsorted(key, np.arange(len(self.keys) + 1))
+        order = np.argsort(self.item, kind="stable")
+        self.of_item = np.searchsorted(self.item[order], np.arange(len(n_words) + 1))
+        self.item_keys, self.item_times = key[order], self.times[order]
 
+    def shared(self, key: np.ndarray) -> np.ndarray:
+        """The weight that a document with the shingles ``key`` shares with each item."""
+        distinct, times = np.unique(key, return_counts=True)
+        size = self.of_key[distinct + 1] - self.of_key[distinct]
+        pairs = np.repeat(self.of_key[distinct + 1] - np.cumsum(size), size) + np.arange(size.sum())
+        return np.bincount(self.item[pairs], np.minimum(self.times[pairs], np.repeat(times, size)))
 
-def blocks(fingerprint: int) -> list[tuple[int, int]]:
-    """The numbered blocks of a fingerprint; two within the radius share at least one."""
-    return [(b, fingerprint >> int(lo) & (1 << int(hi - lo)) - 1) for b, (lo, hi) in enumerate(zip(_CUTS, _CUTS[1:]))]
+    def best_window(self, i: int, key: np.ndarray, at: np.ndarray, size: int, last: int) -> tuple[int, int]:
+        """The most weight that a window of ``size`` shingles shares with item i, and the first such window.
 
-
-def weighted_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Shared weight over total weight of two shingle lists; a shingle weighs as often as it occurs."""
-    keys, place = np.unique(np.concatenate((a, b)), return_inverse=True)
-    x, y = np.bincount(place[: len(a)], minlength=len(keys)), np.bincount(place[len(a) :], minlength=len(keys))
-    return np.minimum(x, y).sum() / np.maximum(x, y).sum()
+        ``key`` and ``at`` are the document's shingles and their places, in this order; ``last`` is the last window.
+        """
+        own = slice(self.of_item[i], self.of_item[i + 1])
+        keys, times = self.item_keys[own], self.item_times[own]
+        place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        hit = keys[place] == key
+        key, at, times = key[hit], at[hit], times[place[hit]]
+        # If the item has a shingle t times, an occurrence counts in the windows without the t-th one before it.
+        before = np.arange(len(key)) - times
+        full = (before >= 0) & (key[before.clip(0)] == key)
+        first = np.maximum(at - size + 1, np.where(full, at[before.clip(0)] + 1, 0))
+        final = np.minimum(at, last)
+        some = first <= final
+        first, final = np.sort(first[some]), np.sort(final[some])
+        weight = np.searchsorted(first, first, "right") - np.searchsorted(final, first, "left")
+        best = int(weight.argmax())
+        return int(weight[best]), int(first[best])
+
+    def matches(self, key: np.ndarray, at: np.ndarray, length: int) -> dict[int, tuple[float, int]]:
+        """Each matching item's best similarity and window for a document of ``length`` words."""
+        order = np.argsort(key, kind="stable")
+        key, at = key[order], at[order]
+        shared = self.shared(key)
+        items = np.flatnonzero(shared)
+        items = items[self.n_words[items] <= length]
+        size = self.n_words[items] - self.n + 1
+        close = shared[items] / (2 * size - shared[items]) >= SIMILARITY
+        best = {}
+        for i, n in zip(items[close].tolist(), size[close].tolist()):
+            weight, start = self.best_window(i, key, at, n, length - self.n + 1 - n)
+            if (similarity := weight / (2 * n - weight)) >= SIMILARITY:
+                best[i] = similarity, start
+        return best
 
 
 class Items:
@@ -69,65 +100,31 @@ class Items:
     def __init__(self, ids: list, batch: list[bytes | None]):
         self.ids = ids
         words, cut = words_of(batch)
-        self.words = [words[a:b] for a, b in zip(cut, cut[1:])]
-        self.shingles = [shingles(w) for w in self.words]
-        self.table: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        self.prints: dict[int, int] = {}
-        # Where each shingle stands, by the shingle's number of words.
-        self.seeds: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
-        for i, (w, s) in enumerate(zip(self.words, self.shingles)):
-            if len(w):
-                self.prints[i] = int(fingerprints(w, np.zeros(1, np.int64), len(w))[0])
-                for block in blocks(self.prints[i]):
-                    self.table[(len(w), *block)].append(i)
-                for at, value in enumerate(s.tolist()):
-                    self.seeds[min(SHINGLE, len(w))][value].append((i, at))
-        self.keys = {n: np.sort(np.fromiter(seeds, np.uint64)) for n, seeds in self.seeds.items()}
-        self.seeds = {n: dict(seeds) for n, seeds in self.seeds.items()}
-        self.table = dict(self.table)
-
-    def near(self, fingerprint: int, size: int) -> set[int]:
-        """All items of ``size`` words whose fingerprint is within the radius."""
-        found = {i for block in blocks(fingerprint) for i in self.table.get((size, *block), ())}
-        return {i for i in found if (self.prints[i] ^ fingerprint).bit_count() <= RADIUS}
-
-    def matches(self, words: np.ndarray, seeds: list[tuple[int, int, int]]) -> dict[int, tuple[float, int]]:
-        """For one document, each matching item's best similarity and the first word of that window.
-
-        ``seeds`` lists (word, item, word of the item) for the shingles that the document shares with items.
-        """
-        windows: dict[int, set[int]] = defaultdict(set)
-        for line, i in {(at - offset, i) for at, i, offset in seeds}:
-            size = len(self.words[i])
-            # Words put in or left out before the shared shingle shift the best window by so many words at most.
-            slack = size // 4
-            last = max(len(words) - size, 0)
-            windows[size].update(range(min(max(line - slack, 0), last), min(max(line + slack, 0), last) + 1))
-        best: dict[int, tuple[float, int]] = {}
-        for size, found in windows.items():
-            if size > len(words):
-                continue
-            starts = np.array(sorted(found))
-            low = starts[0]
-            for start, value in zip(starts.tolist(), fingerprints(words[low : starts[-1] + size], starts - low, size).tolist()):
-                for i in self.near(value, size):
-                    similarity = weighted_similarity(shingles(words[start : start + size]), self.shingles[i])
-                    if similarity >= SIMILARITY and similarity > best.get(i, (0,))[0]:
-                        best[i] = similarity, start
-        return best
+        self.n_words = np.diff(cut)
+        owner = np.repeat(np.arange(len(batch)), self.n_words)
+        self.tables = []
+        for n in range(1, SHINGLE + 1):
+            runs, first = texts.ngrams(words, owner, n)
+            # Fewer words than a shingle has make one shingle.
+            own = np.minimum(self.n_words[owner[first]], SHINGLE) == n
+            if own.any():
+                self.tables.append(Index(n, runs[own], owner[first[own]], self.n_words))
 
     def search(self, batch: list[bytes | None]) -> list[dict[int, tuple[float, int]]]:
-        """The matches of each text of a batch."""
+        """For each text of a batch, each matching item's best similarity and the first word of that window."""
         words, cut = words_of(batch)
         owner = np.repeat(np.arange(len(batch)), np.diff(cut))
-        seeds: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-        for n, keys in self.keys.items():
-            runs, first = texts.ngrams(words, owner, n)
-            at = np.minimum(np.searchsorted(keys, runs), len(keys) - 1)
-            for k in np.flatnonzero(keys[at] == runs).tolist():
-                text = owner[first[k]]
-                seeds[text] += [(int(first[k] - cut[text]), i, o) for i, o in self.seeds[n][int(runs[k])]]
-        return [self.matches(words[cut[i] : cut[i + 1]], seeds[i]) if i in seeds else {} for i in range(len(batch))]
+        found: list[dict[int, tuple[float, int]]] = [{} for _ in batch]
+        for table in self.tables:
+            runs, first = texts.ngrams(words, owner, table.n)
+            key = np.minimum(np.searchsorted(table.keys, runs), len(table.keys) - 1)
+            hit = np.flatnonzero(table.keys[key] == runs)
+            key, at = key[hit], first[hit]
+            bounds = np.searchsorted(at, cut)
+            for i in np.flatnonzero(np.diff(bounds)).tolist():
+                part = slice(bounds[i], bounds[i + 1])
+                found[i] |= table.matches(key[part], at[part] - cut[i], int(cut[i + 1] - cut[i]))
+        return found
 
 
 def item_blocks(benchmark: DataFrame, at_once: int = ITEMS_AT_ONCE) -> list[DataFrame]:
@@ -163,7 +160,7 @@ def find_passages(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id"
                 "item_id": pa.array([items.ids[r[1]] for r in rows], item_type),
                 "similarity": [float(r[2]) for r in rows],
                 "first_word": [r[3] for r in rows],
-                "n_words": [len(items.words[r[1]]) for r in rows],
+                "n_words": [int(items.n_words[r[1]]) for r in rows],
             } or None
 
         return texts.map_texts(df, texts.text_columns(id_column, text_column), schema, run)

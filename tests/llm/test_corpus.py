@@ -209,3 +209,36 @@ def test_benchmark_passages_are_found(spark, texts):
     assert sorted((r.doc_id, r.item_id, r.similarity) for r in found) == [(1, 7, 1.0), (5, 7, 1.0)]
 
 
+
+
+def windows_by_definition(text: str, item: str) -> tuple[float, int]:
+    """The best shared weight over total weight of shingles of five words in any item-sized window, and its start."""
+    def counted(words: list[str]) -> Counter:
+        return Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
+
+    words, b = text.split(), counted(item.split())
+    size = len(item.split())
+    each = [(counted(words[i : i + size]), -i) for i in range(max(len(words) - size, 0) + 1)]
+    best, start = max(((a & b).total() / (a | b).total(), i) for a, i in each)
+    return best, -start
+
+
+def test_edited_benchmark_passages_are_found():
+    items = [sentence(59) for _ in range(60)] + [sentence(500), "so so so so so so la la " * 8]
+    passages = []
+    for n, item in enumerate(items):
+        words = item.split()
+        k = (len(words) - 4) // 9  # as many as leave a similarity of 0.8
+        edited = [
+            words[:-k] + sentence(k).split(),  # replaced at the end
+            words[:-k] + ["la"] * k,  # replaced by one word again and again
+            words[:30] + words[31:],  # missing
+            words[:20] + ["la"] + words[20:],  # added
+        ][n % 4 if n < 60 else 1]
+        passages.append(" ".join([sentence(20), *edited, sentence(20)]))
+    found = decontamination.Items(list(items), [i.encode() for i in items]).search([p.encode() for p in passages])
+    for n, (item, passage) in enumerate(zip(items, passages)):
+        similarity, start = windows_by_definition(passage, item)
+        expected = {n: (similarity, start)} if similarity >= 0.8 else {}
+        assert {i: match[:2] for i, match in found[n].items()} == expected
+    assert all(found)
