@@ -1,6 +1,6 @@
 """Benchmark passages in documents: item-sized windows compared with items by their exact shingle similarity.
 
-A window has as many words as the benchmark item. Window and item are compared on their shingles of five words,
+A window has as many words as the benchmark item; a shorter document is one window as a whole. Window and item are compared on their shingles of five words,
 weighted by how often they occur. Two steps find the best window of every item without trying them one by one:
 
 - An index of the items' shingles gives the weight that a whole document shares with each item. No window shares
@@ -77,20 +77,21 @@ class Index:
         best = int(weight.argmax())
         return int(weight[best]), int(first[best])
 
-    def matches(self, key: np.ndarray, at: np.ndarray, length: int) -> dict[int, tuple[float, int]]:
+    def matches(self, key: np.ndarray, at: np.ndarray, length: int) -> dict[int, tuple[float, int, int]]:
         """Each matching item's best similarity and window for a document of ``length`` words."""
         order = np.argsort(key, kind="stable")
         key, at = key[order], at[order]
         shared = self.shared(key)
         items = np.flatnonzero(shared)
-        items = items[self.n_words[items] <= length]
-        size = self.n_words[items] - self.n + 1
-        close = shared[items] / (2 * size - shared[items]) >= SIMILARITY
+        n_words = np.minimum(self.n_words[items], length)  # of the windows
+        size = n_words - self.n + 1
+        total = size + self.n_words[items] - self.n + 1
+        close = shared[items] / (total - shared[items]) >= SIMILARITY
         best = {}
-        for i, n in zip(items[close].tolist(), size[close].tolist()):
-            weight, start = self.best_window(i, key, at, n, length - self.n + 1 - n)
-            if (similarity := weight / (2 * n - weight)) >= SIMILARITY:
-                best[i] = similarity, start
+        for i, n, shingles, both in zip(*(x[close].tolist() for x in (items, n_words, size, total))):
+            weight, start = self.best_window(i, key, at, shingles, length - n)
+            if (similarity := weight / (both - weight)) >= SIMILARITY:
+                best[i] = similarity, start, n
         return best
 
 
@@ -110,11 +111,11 @@ class Items:
             if own.any():
                 self.tables.append(Index(n, runs[own], owner[first[own]], self.n_words))
 
-    def search(self, batch: list[bytes | None]) -> list[dict[int, tuple[float, int]]]:
-        """For each text of a batch, each matching item's best similarity and the first word of that window."""
+    def search(self, batch: list[bytes | None]) -> list[dict[int, tuple[float, int, int]]]:
+        """For each text of a batch, each matching item's best similarity, and that window's first word and size."""
         words, cut = words_of(batch)
         owner = np.repeat(np.arange(len(batch)), np.diff(cut))
-        found: list[dict[int, tuple[float, int]]] = [{} for _ in batch]
+        found: list[dict[int, tuple[float, int, int]]] = [{} for _ in batch]
         for table in self.tables:
             runs, first = texts.ngrams(words, owner, table.n)
             key = np.minimum(np.searchsorted(table.keys, runs), len(table.keys) - 1)
@@ -141,6 +142,7 @@ def load_items(part: DataFrame) -> Items:
 def find_passages(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each document and benchmark item it holds: (doc_id, item_id, similarity, first_word, n_words).
 
+    The last two tell where the most similar window stands. A document shorter than an item is one window.
     ``benchmark`` has columns item_id and text. Null and empty texts on either side match nothing; an item of
     fewer than five words is one shingle, so it matches only where all its words stand. Repeated documents and
     items are matched each on their own, and other columns are ignored.
@@ -154,13 +156,13 @@ def find_passages(df: DataFrame, benchmark: DataFrame, id_column: str = "doc_id"
     def pass_over(items: Items) -> DataFrame:
         def run(batch: pa.RecordBatch) -> dict | None:
             found = items.search(batch.column("text").to_pylist())
-            rows = [(n, i, s, at) for n, best in enumerate(found) for i, (s, at) in best.items()]
+            rows = [(n, i, *match) for n, best in enumerate(found) for i, match in best.items()]
             return rows and {
                 "doc_id": batch.column("doc_id").take(pa.array([r[0] for r in rows])),
                 "item_id": pa.array([items.ids[r[1]] for r in rows], item_type),
                 "similarity": [float(r[2]) for r in rows],
                 "first_word": [r[3] for r in rows],
-                "n_words": [int(items.n_words[r[1]]) for r in rows],
+                "n_words": [r[4] for r in rows],
             } or None
 
         return texts.map_texts(df, texts.text_columns(id_column, text_column), schema, run)

@@ -242,3 +242,12 @@ def test_edited_benchmark_passages_are_found():
         expected = {n: (similarity, start)} if similarity >= 0.8 else {}
         assert {i: match[:2] for i, match in found[n].items()} == expected
     assert all(found)
+
+
+def test_a_document_shorter_than_the_benchmark_item_is_compared():
+    item = sentence(59)
+    words = item.split()
+    passages = [" ".join(words[:n]) for n in (55, 48, 47, 4)]
+    found = decontamination.Items([1], [item.encode()]).search([p.encode() for p in passages])
+    # 51 and 44 of the item's 55 shingles are enough, 43 are not.
+    assert found == [{0: (51 / 55, 0, 55)}, {0: (44 / 55, 0, 48)}, {}, {}]
