@@ -10,7 +10,7 @@ span of any kind can lie in them.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from arenaflow.llm.personal_patterns import KINDS, SIGN, Span, find, ordered
 
 WIDTH, STRIDE = 96, 48  # of the windows; a span of up to STRIDE characters lies whole in one of them
 SAMPLE = 1500  # documents with a digit or an @ sign that the tagger learns from, at most
+TRAINING, PER_TEXT = 3000, 40  # windows that the tagger learns from, at most: of all texts, and of one
 EPOCHS = 10
 SURE = 0.9  # least mean probability of a new span's tags
 LEAST = {"email": (1, "@"), "ip": (4, "."), "card": (12, ""), "phone": (8, "")}  # digits or signs a new span needs
@@ -48,24 +49,45 @@ def tags_of(spans: list[Span], size: int) -> np.ndarray:
     return out
 
 
-def train(docs: DataFrame, sample: int = SAMPLE) -> Tagger | None:
+def choose(x: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
+    """Indices of at most ``most`` distinct windows with codes ``x`` and tags ``y``, by a hash of their characters.
+
+    Windows without a span get up to half of the places, but no more than there are windows with one (or 100).
+    """
+    at = np.arange(len(x)) * WIDTH
+    hashes = texts.span_hashes(texts.rolling(x.astype(np.uint8).ravel()), at, at + WIDTH)
+    order = np.unique(hashes, return_index=True)[1]
+    some = y[order].any(1)
+    others = order[~some][: min(max(some.sum(), 100), most // 2)]
+    return np.concatenate((order[some][: most - len(others)], others))
+
+
+def training_windows(sample: Iterable[str], most: int, per_text: int) -> tuple[np.ndarray, np.ndarray]:
+    """Character codes and tags of at most ``most`` windows of the texts, and of at most ``per_text`` of one text."""
+    x, y = [np.zeros((0, WIDTH), np.int64)], [np.zeros((0, WIDTH), np.int64)]
+    for text in sample:
+        starts, codes_ = windows(text)
+        tags = tags_of(find(text), len(text))[starts[:, None] + np.arange(WIDTH)]
+        own = choose(codes_, tags, per_text)
+        x.append(codes_[own])
+        y.append(tags[own])
+    xs, ys = np.concatenate(x), np.concatenate(y)
+    chosen = choose(xs, ys, most)
+    return xs[chosen], ys[chosen]
+
+
+def train(
+    docs: DataFrame, sample: int = SAMPLE, training: int = TRAINING, per_text: int = PER_TEXT
+) -> Tagger | None:
     """Learn from the pattern spans of at most ``sample`` documents chosen by a hash of their text.
 
-    None when the sample holds no span at all.
+    Of their windows at most ``training`` are used, and at most ``per_text`` of one document, so that neither the
+    size of the corpus nor a single long text decides what is learned. None when the sample holds no span at all.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x, y = [np.zeros((0, WIDTH), np.int64)], [np.zeros((0, WIDTH), np.int64)]
-        for batch in batches:
-            for data in batch.column("text").to_pylist():
-                text = data.decode()
-                starts, codes_ = windows(text)
-                x.append(codes_)
-                y.append(tags_of(find(text), len(text))[starts[:, None] + np.arange(WIDTH)])
-        xs, ys = np.concatenate(x), np.concatenate(y)
-        # All windows with a span, and as many of the others, in the order of the sample.
-        some = ys.any(1)
-        chosen = np.concatenate((np.flatnonzero(some), np.flatnonzero(~some)[: max(some.sum(), 100)]))[: 2 * sample]
-        model = Tagger(2 * len(KINDS) + 1).fit(xs[chosen], ys[chosen], EPOCHS).p if some.any() else None
+        sampled = (data.decode() for batch in batches for data in batch.column("text").to_pylist())
+        x, y = training_windows(sampled, training, per_text)
+        model = Tagger(2 * len(KINDS) + 1).fit(x, y, EPOCHS).p if y.any() else None
         yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(model)]})
 
     signed = docs.select("text").where(F.col("text").rlike("[0-9@]")).withColumn("order", F.xxhash64("text"))

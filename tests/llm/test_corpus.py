@@ -251,3 +251,13 @@ def test_a_document_shorter_than_the_benchmark_item_is_compared():
     found = decontamination.Items([1], [item.encode()]).search([p.encode() for p in passages])
     # 51 and 44 of the item's 55 shingles are enough, 43 are not.
     assert found == [{0: (51 / 55, 0, 55)}, {0: (44 / 55, 0, 48)}, {}, {}]
+
+
+def test_training_windows_hold_both_classes_of_many_texts():
+    # Made-up addresses; the last text is a long list of them.
+    sample = [f"u{i}@x.example" if i % 2 else f"{i} {sentence(1)}" for i in range(400)]
+    sample.append(" ".join(f"{sentence(6)} v{i}@y.example" for i in range(400)))
+    _, tags = personal_data.training_windows(sample, 100, 20)
+    assert (len(tags), tags.any(1).sum()) == (100, 50)
+    _, tags = personal_data.training_windows(sample, 3000, 20)
+    assert (len(tags), tags.any(1).sum()) == (420, 220)
