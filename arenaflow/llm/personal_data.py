@@ -2,9 +2,9 @@
 
 The tagger learns from spans that the patterns label in a bounded sample of documents. A text is then read in
 overlapping windows. Each window is decoded by itself, and the windows' spans are reconciled over the whole
-text: a span cut off by a window's edge is left to the neighbour that sees it whole, pattern spans stand, and
-of overlapping new spans the surest one stays. Windows without a digit or an @ sign are skipped, since no
-span of any kind can lie in them.
+text: a span cut off by a window's edge is left to the neighbour that sees it whole, or joined with its other
+part if none does; pattern spans stand, and of overlapping new spans the surest one stays. Windows without a
+digit or an @ sign are skipped unless a cut span goes on in them, since no span of any kind can lie in them whole.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from arenaflow.llm import texts
 from arenaflow.llm.char_tagger import PAD, Tagger, codes
 from arenaflow.llm.personal_patterns import KINDS, SIGN, Span, find, ordered
 
-WIDTH, STRIDE = 96, 48  # of the windows; a span of up to STRIDE characters lies whole in one of them
+WIDTH, STRIDE = 96, 48  # of the windows; a span of up to STRIDE characters lies whole in one of them, others may not
 SAMPLE = 1500  # documents with a digit or an @ sign that the tagger learns from, at most
 TRAINING, PER_TEXT = 3000, 40  # windows that the tagger learns from, at most: of all texts, and of one
 EPOCHS = 10
@@ -35,8 +35,12 @@ def windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     sign = np.concatenate(([0], np.cumsum(((c >= 16) & (c <= 25)) | (c == 32))))
     starts = np.arange(0, max(len(c) - WIDTH + STRIDE, 1), STRIDE)
     starts = starts[sign[np.minimum(starts + WIDTH, len(c))] > sign[starts]]
-    padded = np.concatenate((c, np.full(WIDTH, PAD)))
-    return starts, padded[starts[:, None] + np.arange(WIDTH)]
+    return starts, cut_out(c, starts)
+
+
+def cut_out(c: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The character codes of the windows at ``starts``, padded after the text's end."""
+    return np.concatenate((c, np.full(WIDTH, PAD)))[starts[:, None] + np.arange(WIDTH)]
 
 
 def tags_of(spans: list[Span], size: int) -> np.ndarray:
@@ -105,15 +109,30 @@ def train(
 
 
 def tagged_spans(text: str, base: list[Span], starts: np.ndarray, tags: np.ndarray, sure: np.ndarray) -> list[Span]:
-    """New spans from the decoded windows of one text, reconciled with each other and with ``base``."""
+    """New spans from the decoded windows of one text, reconciled with each other and with ``base``.
+
+    ``starts`` ascend. A part cut at the end of one window is joined with the part of its kind that the next begins with.
+    """
     found: dict[Span, float] = {}
+    open_part = None  # the last window's start, and the span that its end cuts, with the probabilities of its tags
     for start, row, p in zip(starts.tolist(), tags, sure):
+        before, open_part = open_part, None
         edge = np.flatnonzero(np.diff((row + 1) // 2, prepend=0, append=0) | (row % 2 == 1).astype(int).tolist() + [0])
         for a, b in zip(edge[:-1], edge[1:]):
-            cut = (a == 0 and start > 0) or (b == WIDTH and start + WIDTH < len(text))
-            if row[a] and not cut:
-                span = Span(start + int(a), min(start + int(b), len(text)), KINDS[(row[a] - 1) // 2])
-                found[span] = max(found.get(span, 0), float(p[a:b].mean()))
+            if not row[a]:
+                continue
+            span, chances = Span(start + int(a), min(start + int(b), len(text)), KINDS[(row[a] - 1) // 2]), p[a:b]
+            if a == 0 and start > 0:
+                if before is None or before[0] != start - STRIDE or before[1].kind != span.kind:
+                    continue
+                if before[1].start >= span.end:  # another span, which this window sees from its start
+                    continue
+                span = Span(before[1].start, span.end, span.kind)
+                chances = np.concatenate((before[2], chances))
+            if b == WIDTH and start + WIDTH < len(text):
+                open_part = start, span, chances
+            else:
+                found[span] = max(found.get(span, 0), float(chances.mean()))
     kept: list[Span] = []
     for span, p in sorted(found.items(), key=lambda x: (-x[1], x[0])):
         piece = text[span.start : span.end]
@@ -124,24 +143,42 @@ def tagged_spans(text: str, base: list[Span], starts: np.ndarray, tags: np.ndarr
     return kept
 
 
+def decoded(queue: list[str], tagger: Tagger) -> list[dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """For each text the tags of its windows and their probabilities, by the window's start.
+
+    Where an edge cuts a span, the neighbour on that side is decoded too, even without a digit or an @ sign.
+    """
+    out: list[dict[int, tuple[np.ndarray, np.ndarray]]] = [{} for _ in queue]
+    cut = [windows(text) for text in queue]
+    while cut:
+        at = [(n, start) for n, (starts, _) in enumerate(cut) for start in starts.tolist()]
+        x = np.concatenate([c for _, c in cut])
+        for i in range(0, len(x), 512):
+            for (n, start), tags, sure in zip(at[i : i + 512], *tagger.decode(x[i : i + 512])):
+                out[n][start] = tags, sure
+        more: list[set[int]] = [set() for _ in queue]
+        for n, start in at:
+            tags = out[n][start][0]
+            more[n] |= {start - STRIDE} if tags[0] and start > 0 else set()
+            more[n] |= {start + STRIDE} if tags[-1] and start + WIDTH < len(queue[n]) else set()
+        left = [np.array(sorted(m - o.keys()), np.int64) for m, o in zip(more, out)]
+        cut = [(s, cut_out(codes(t) if len(s) else codes(""), s)) for t, s in zip(queue, left)] if any(map(len, left)) else []
+    return out
+
+
 def spans_of(batch: list[bytes], tagger: Tagger | None) -> list[tuple[list[Span], list[Span]]]:
     """For each text its pattern spans, and all spans."""
-    out, queue = [], []
+    out, queue = [], {}
     for data in batch:
         text = data.decode() if SIGN.search(data) else ""
         base = find(text) if text else []
-        out.append((base, base))
         if text and tagger:
-            queue.append((len(out) - 1, text, *windows(text)))
-    if queue:
-        x = np.concatenate([q[3] for q in queue])
-        decoded = [tagger.decode(x[i : i + 512]) for i in range(0, len(x), 512)]
-        tags, sure = (np.concatenate(d) for d in zip(*decoded))
-        at = 0
-        for i, text, starts, own in queue:
-            base, part = out[i][0], slice(at, at + len(own))
-            at += len(own)
-            out[i] = base, ordered(base + tagged_spans(text, base, starts, tags[part], sure[part]))
+            queue[len(out)] = text
+        out.append((base, base))
+    for (i, text), rows in zip(queue.items(), decoded([*queue.values()], tagger) if queue else []):
+        base, starts = out[i][0], sorted(rows)
+        tags, sure = zip(*(rows[s] for s in starts))
+        out[i] = base, ordered(base + tagged_spans(text, base, np.array(starts), tags, sure))
     return out
 
 

@@ -261,3 +261,19 @@ def test_training_windows_hold_both_classes_of_many_texts():
     assert (len(tags), tags.any(1).sum()) == (100, 50)
     _, tags = personal_data.training_windows(sample, 3000, 20)
     assert (len(tags), tags.any(1).sum()) == (420, 220)
+
+
+def test_tagged_spans_longer_than_a_window_are_joined():
+    class Marks:
+        """Tags runs of z, @ and 7 as addresses; a run at a window's start goes on from the one before."""
+
+        def decode(self, x):
+            inside = np.isin(x, personal_data.codes("z@7"))
+            return inside * 2 - (inside & (np.diff(inside, axis=1, prepend=True) != 0)), np.ones(x.shape)
+
+    # Made-up addresses that no pattern finds.
+    for size, before in [(47, 0), (60, 30), (60, 47), (95, 48), (120, 5), (300, 70)]:
+        for piece in ("z" * (size - 1) + "@", "@" + "z" * (size - 1)):
+            text = " " * before + piece + " " * 200
+            _, spans = personal_data.spans_of([text.encode()], Marks())[0]
+            assert [(s.start, s.end) for s in spans] == [(before, before + size)]
