@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from arenaflow.llm import texts
 from arenaflow.session import new_run_folder
@@ -282,6 +283,16 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate component, with all its columns; ``folder`` isn't read."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))
+    """One document of each near-duplicate component, with all its columns; ``folder`` isn't read.
+
+    Rows that repeat an id are one document. Rows without an id are told apart by their text, so they are grouped
+    like all others; those without words as well are kept.
+    """
+    own = F.xxhash64("text").bitwiseAND(F.lit((1 << 63) - 1))
+    if isinstance(docs.schema["doc_id"].dataType, StringType):
+        own = own.cast("string")
+    blank = F.col("doc_id").isNull() & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^ \t-\r]")
+    keyed = docs.where(~blank).withColumn("document_key", F.coalesce("doc_id", own))
+    kept = near_duplicates(keyed, id_column="document_key").where("kept").select(F.col("doc_id").alias("document_key"))
+    one = keyed.join(kept.distinct(), "document_key", "left_semi").dropDuplicates(["document_key"])
+    return one.select(docs.columns).unionByName(docs.where(blank))

@@ -277,3 +277,14 @@ def test_tagged_spans_longer_than_a_window_are_joined():
             text = " " * before + piece + " " * 200
             _, spans = personal_data.spans_of([text.encode()], Marks())[0]
             assert [(s.start, s.end) for s in spans] == [(before, before + size)]
+
+
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_one_of_each_group_stays_among_repeated_and_missing_ids(spark, kind):
+    a, b, c = sentence(60), sentence(60), sentence(60)
+    ids = [1, 1, 2, None, None, None, None, None, None]
+    rows = [*zip(ids, [a, a, b, b, c, c, f"{c} more", "", None])]
+    df = spark.createDataFrame(rows, "doc_id long, text string").withColumn("doc_id", F.col("doc_id").cast(kind))
+    kept = [r.text for r in near_duplicates.keep_one_of_each(spark, df, "").collect()]
+    assert len(kept) == 5 and kept.count(a) == kept.count(b) == 1
+    assert sum((t or "").startswith(c) for t in kept) == 1
