@@ -3,8 +3,9 @@
 The tokenizer writes every space as the marker U+2581 and puts one marker before the text. When no piece
 of the vocabulary has a marker after another character, no piece can cross from one marked word (a run of
 markers and what follows up to the next marker) into the next. The ids of a text are then the ids of its
-marked words, side by side. Each task keeps a table of the distinct words it has met, segments a word once,
-and joins ids and surface text back by position. Nothing is shuffled and each text is read once.
+marked words, side by side. Each task keeps a table of the distinct words it has met, segments the new words of
+many texts in one call, and joins ids and surface text back by position. Nothing is shuffled and each text is read
+once.
 """
 
 from __future__ import annotations
@@ -12,29 +13,31 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from arenaflow.llm import texts
 
 MARK = "▁"
-TABLE_SIZE = 200_000
+TABLE_SIZE = 400_000
 MODEL_FILE = "piece_bpe_32k.model"
 _WORDS = re.compile(f"{MARK}+[^{MARK}]*")
 
 
 class Word(NamedTuple):
-    """What a marked word adds to a text: its ids, the ids as decimal text, and its surface."""
+    """What a marked word adds to a text: number of ids, the ids as decimal text, and its surface."""
 
-    ids: list[int]
+    size: int
     listed: str
     surface: str
 
 
 class WordTable:
-    """The distinct marked words met so far; cut back to the current text's words when it is full."""
+    """The distinct marked words met so far; cut back to the words of the latest texts when it is full."""
 
     def __init__(self, model: bytes, size: int = TABLE_SIZE):
         from sentencepiece import SentencePieceProcessor
@@ -43,20 +46,20 @@ class WordTable:
         self.size = size
         self.known: dict[str, Word] = {}
 
-    def segment(self, text: str) -> list[Word]:
-        """The entries of a text's marked words, by position. An empty text has none."""
-        words = marked_words(text) if text else []
-        distinct = set(words)
-        new = [w for w in distinct if w not in self.known]
+    def segment(self, texts: list[str]) -> Iterator[list[Word]]:
+        """For each text the entries of its marked words, by position. An empty text has none."""
+        listed = [marked_words(text) if text else [] for text in texts]
+        distinct = set().union(*listed)
+        new = list(distinct - self.known.keys())
         if new:
             if len(self.known) + len(new) > self.size:
                 self.known = {w: self.known[w] for w in distinct if w in self.known}
             # The tokenizer puts the first marker itself; a lone marker is a piece of its own.
             ids = self.pieces.encode([w[1:] for w in new], num_threads=1)
             ids = [i or [self.pieces.piece_to_id(MARK)] for i in ids]
-            surfaces = self.pieces.decode(ids)
-            self.known.update((w, Word(i, ",".join(map(str, i)), " " + s)) for w, i, s in zip(new, ids, surfaces))
-        return [self.known[w] for w in words]
+            surfaces = self.pieces.decode(ids, num_threads=1)
+            self.known.update((w, Word(len(i), ",".join(map(str, i)), " " + s)) for w, i, s in zip(new, ids, surfaces))
+        return ([self.known[w] for w in words] for words in listed)
 
 
 def marked_words(text: str) -> list[str]:
@@ -86,7 +89,7 @@ def encode(df: DataFrame, model: bytes, id_column: str = "doc_id", text_column:
     """
     return _apply(
         df, model, id_column, text_column, "ids array<int>, decoded string", (pa.list_(pa.int32()), pa.string()),
-        lambda words: ([i for w in words for i in w.ids], surface(words)),
+        lambda words: (np.fromstring(",".join([w.listed for w in words]), np.int32, sep=","), surface(words)),
     )
 
 
@@ -100,7 +103,7 @@ def digests(df: DataFrame, model: bytes, id_column: str = "doc_id", text_column:
 
     def digest(words: list[Word]) -> tuple:
         listed = ",".join([w.listed for w in words])
-        return sum([len(w.ids) for w in words]), sha256(listed), sha256(surface(words))
+        return sum([w.size for w in words]), sha256(listed), sha256(surface(words))
 
     return _apply(
         df, model, id_column, text_column, "n_tokens long, ids_sha256 string, decoded_sha256 string",
@@ -122,7 +125,7 @@ def _apply(df, model, id_column, text_column, fields, types, of) -> DataFrame:
     def run(batch: pa.RecordBatch) -> dict:
         if not table:
             table.append(WordTable(model))
-        rows = [of(table[0].segment(t.decode())) for t in batch.column("text").to_pylist()]
+        rows = map(of, table[0].segment([t.decode() for t in batch.column("text").to_pylist()]))
         columns = zip(*rows)
         return {"doc_id": batch.column("doc_id")} | {n: pa.array(c, t) for n, c, t in zip(names, columns, types)}
 
