@@ -225,11 +225,11 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The shards with ``start``, the number of ids in all shards before each one."""
     texts.prepare(spark)
     shards = spark.read.parquet(path)
-    # One row for each writing task, however large the corpus is.
+    # One short row for each task that wrote, so it is safe to broadcast; the shards themselves stay where they are.
     sizes = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select("part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
-    return shards.join(sizes, "part").withColumn("start", F.col("start") + F.col("before"))
+    return shards.join(F.broadcast(sizes), "part").withColumn("start", F.col("start") + F.col("before"))
 
 
 def _map_shards(shards: DataFrame, fields: str, of) -> DataFrame:
