@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ from arenaflow.functions.text import blank_to_null, extract as rx, nullif_empty
 from arenaflow.operators import dom
 from arenaflow.operators import tables as T
 from arenaflow.operators.choose import asc_time, desc_time, pick
-from arenaflow.operators.extract import COUNT, STRING, STRINGS, Field, PageFunction, PageParts, RecordSpec
+from arenaflow.operators.extract import COUNT, STRING, STRINGS, Field, PageFunction, PageParts, RecordSpec, kept, unless
 from arenaflow.operators.pages import extract_captures
 
 # -- shared helpers ---------------------------------------------------------------------------------
@@ -63,17 +66,20 @@ LISTING = RecordSpec(
 )
 
 
-def extract_listings(pages: DataFrame) -> DataFrame:
-    """Player and team ids with slugs from statistics listings; the earliest capture's slug wins."""
+def listing_rows(pages: DataFrame) -> DataFrame:
+    """Every row of the latest statistics listings, with the player or team it links."""
     raw = extract_captures(pages, ["listing"], LISTING)
     entity = F.when(U.site_path(F.col("url")).startswith("/stats/players"), "player").otherwise("team")
     href = F.when(entity == "player", F.col("player_href")).otherwise(F.col("team_href"))
-    rows = raw.select(
-        "url", "fetched_at", "ordinal", entity.alias("entity"),
-        U.id_at(href).alias("id"), U.slug(href).alias("slug"),
-    ).where(F.col("id") > 0)
-    chosen = pick(rows, ["entity", "id"], [asc_time(F.col("fetched_at")), F.col("url"), F.col("ordinal")])
-    return chosen.select("entity", "id", "slug")
+    return raw.select(
+        "url", "fetched_at", "ordinal", entity.alias("entity"), U.id_at(href).alias("id"), U.slug(href).alias("slug"),
+    ).withColumn("reason", unless(F.col("id") > 0, "missing_id"))
+
+
+def extract_listings(pages: DataFrame) -> DataFrame:
+    """Player and team ids with slugs from statistics listings; the earliest capture's slug wins."""
+    order = [asc_time(F.col("fetched_at")), F.col("url"), F.col("ordinal")]
+    return pick(kept(listing_rows(pages)), ["entity", "id"], order).select("entity", "id", "slug")
 
 
 # -- player profiles --------------------------------------------------------------------------------
@@ -114,11 +120,11 @@ def _first_link(hrefs: Column, pattern: str) -> Column:
     return F.try_element_at(F.filter(hrefs, lambda h: h.rlike(pattern)), F.lit(1))
 
 
-def extract_players(pages: DataFrame) -> DataFrame:
-    """Player rows from profile pages; per player id the latest capture wins."""
+def player_rows(pages: DataFrame) -> DataFrame:
+    """One typed row per latest player profile."""
     raw = extract_captures(pages, ["player"], PLAYER_PROFILE)
-    rows = raw.select(
-        "url", "fetched_at",
+    return raw.select(
+        "url", "fetched_at", "ordinal",
         U.page_id(F.col("url")).alias("player_id"),
         "nickname", "real_name",
         flag_country(F.col("flag_alt"), F.col("flag_title")).alias("country"),
@@ -132,14 +138,23 @@ def extract_players(pages: DataFrame) -> DataFrame:
         F.col("url").alias("source_url"),
         "photo_url",
         F.col("retired").alias("is_retired"),
-    ).where(F.col("player_id") > 0)
-    chosen = pick(rows, ["player_id"], [desc_time(F.col("fetched_at")), F.col("url")])
+    ).withColumn("reason", unless(F.col("player_id") > 0, "missing_id"))
+
+
+def choose_players(records: DataFrame) -> DataFrame:
+    """Per player id the latest capture's row."""
+    chosen = pick(kept(records), ["player_id"], [desc_time(F.col("fetched_at")), F.col("url")])
     return chosen.select(
         "player_id", "nickname", "real_name", "country", "country_code", "age", "birth_date", "team_id",
         "team_name", "role", "twitter", "twitch", "source_url", "photo_url", "is_retired",
     )
 
 
+def extract_players(pages: DataFrame) -> DataFrame:
+    """Player rows from profile pages; per player id the latest capture wins."""
+    return choose_players(player_rows(pages))
+
+
 # -- team profiles ----------------------------------------------------------------------------------
 
 
@@ -172,11 +187,10 @@ TEAM_PROFILE = PageFunction(
 )
 
 
-def extract_teams(pages: DataFrame) -> DataFrame:
-    """Team rows from profile pages; per team id the latest capture wins."""
-    raw = extract_captures(pages, ["team"], TEAM_PROFILE)
-    rows = raw.select(
-        "url", "fetched_at",
+def team_rows(profiles: DataFrame) -> DataFrame:
+    """Typed rows of parsed team profiles."""
+    return profiles.select(
+        "url", "fetched_at", "ordinal",
         U.page_id(F.col("url")).alias("team_id"),
         "name",
         flag_country(F.col("flag_alt"), F.col("flag_title")).alias("country"),
@@ -190,246 +204,215 @@ def extract_teams(pages: DataFrame) -> DataFrame:
         U.id_at(F.col("coach_href")).alias("coach_id"),
         F.col("url").alias("source_url"),
         F.when(F.col("disbanded") > 0, 0).otherwise(1).cast("bigint").alias("is_active"),
-    ).where(F.col("team_id") > 0)
-    chosen = pick(rows, ["team_id"], [desc_time(F.col("fetched_at")), F.col("url")])
+    ).withColumn("reason", unless(F.col("team_id") > 0, "missing_id"))
+
+
+def choose_teams(records: DataFrame) -> DataFrame:
+    """Per team id the latest capture's row."""
+    chosen = pick(kept(records), ["team_id"], [desc_time(F.col("fetched_at")), F.col("url")])
     return chosen.select(
         "team_id", "name", "country", "country_code", "logo_url", "world_ranking", "ranking_points",
         "weeks_in_top30", "avg_player_age", "coach", "coach_id", "source_url", "is_active",
     )
 
 
-# -- header tables (team maps, player events, player maps) -----------------------------------------
-
+def extract_teams(pages: DataFrame) -> DataFrame:
+    """Team rows from profile pages; per team id the latest capture wins."""
+    return choose_teams(team_rows(extract_captures(pages, ["team"], TEAM_PROFILE)))
 
-def _first_stats_table(page: dom.Node, url):
-    table = dom.select_one(page, "table.stats-table")
-    if table is None:
-        return
-    headers = [" ".join(t.strip() for t in th.strings() if t.strip()) for th in dom.select(table, "thead tr th")]
-    for tr in dom.select(table, "tbody tr"):
-        event_link = dom.select_one(tr, "a[href*='/events/']")
-        yield {
-            "headers": headers,
-            "cells": [td.text() for td in dom.select(tr, "td")],
-            "event_href": dom.attr_of(event_link, "href"),
-            "event_name": dom.text_of(event_link),
-        }
 
+# -- header tables (team maps, player events, player maps) -----------------------------------------
 
-HEADER_TABLE = PageFunction(
-    _first_stats_table, {"headers": STRINGS, "cells": STRINGS, "event_href": STRING, "event_name": STRING}
-)
 
 TEAM_MAP_COLUMNS = {
     "map_name": T.Col(("map",), 0),
-    "maps_played": T.Col(("maps", "times played"), 1),
-    "wins": T.Col(("wins", "w"), 2),
-    "losses": T.Col(("losses", "l"), 3),
-    "win_rate": T.Col(("win rate", "win%"), 4),
-    "ct_rounds_won": T.Col(("ct rounds won", "ct"), 5),
-    "t_rounds_won": T.Col(("t rounds won", "t"), 6),
+    "maps_played": T.Col(("maps", "times played"), 1, kind="int"),
+    "wins": T.Col(("wins", "w"), 2, kind="int"),
+    "losses": T.Col(("losses", "l"), 3, kind="int"),
+    "win_rate": T.Col(("win rate", "win%"), 4, kind="percent"),
+    "ct_rounds_won": T.Col(("ct rounds won", "ct"), 5, kind="int"),
+    "t_rounds_won": T.Col(("t rounds won", "t"), 6, kind="int"),
 }
 
 PLAYER_EVENT_COLUMNS = {
-    "maps_played": T.Col(("maps",), 1),
-    "rounds_played": T.Col(("rounds",), 2),
-    "rating_2": T.Col(("rating",), 3),
-    "kd_ratio": T.Col(("k/d",), 4),
-    "kd_diff": T.Col(("+/-", "k-d", "diff"), 5),
-    "hs_percent": T.Col(("hs", "headshot", "headshots"), 6),
-    "kast": T.Col(("kast",), 7),
-    "adr": T.Col(("adr",), 8),
-    "kills": T.Col(("kills", "k"), 9),
-    "deaths": T.Col(("deaths", "d"), 10),
-    "assists": T.Col(("assists", "a"), 11),
+    "maps_played": T.Col(("maps",), 1, kind="int"),
+    "rounds_played": T.Col(("rounds",), 2, kind="int"),
+    "rating_2": T.Col(("rating",), 3, kind="float"),
+    "kd_ratio": T.Col(("k/d",), 4, kind="float"),
+    "kd_diff": T.Col(("+/-", "k-d", "diff"), 5, kind="int"),
+    "hs_percent": T.Col(("hs", "headshot", "headshots"), 6, kind="percent"),
+    "kast": T.Col(("kast",), 7, kind="percent"),
+    "adr": T.Col(("adr",), 8, kind="float"),
+    "kills": T.Col(("kills", "k"), 9, kind="int"),
+    "deaths": T.Col(("deaths", "d"), 10, kind="int"),
+    "assists": T.Col(("assists", "a"), 11, kind="int"),
 }
 
 PLAYER_MAP_COLUMNS = {
     "map_name": T.Col(("map",), 0),
-    "maps_played": T.Col(("maps",), 1),
-    "rating_2": T.Col(("rating",), 2),
-    "kd_ratio": T.Col(("k/d",), 3),
-    "hs_percent": T.Col(("hs", "headshot", "headshots"), 4),
-    "kast": T.Col(("kast",), 5),
-    "adr": T.Col(("adr",), 6),
-    "kills": T.Col(("kills", "k"), 7),
-    "deaths": T.Col(("deaths", "d"), 8),
+    "maps_played": T.Col(("maps",), 1, kind="int"),
+    "rating_2": T.Col(("rating",), 2, kind="float"),
+    "kd_ratio": T.Col(("k/d",), 3, kind="float"),
+    "hs_percent": T.Col(("hs", "headshot", "headshots"), 4, kind="percent"),
+    "kast": T.Col(("kast",), 5, kind="percent"),
+    "adr": T.Col(("adr",), 6, kind="float"),
+    "kills": T.Col(("kills", "k"), 7, kind="int"),
+    "deaths": T.Col(("deaths", "d"), 8, kind="int"),
 }
 
 
-def header_table_rows(pages: DataFrame, kinds: list[str], columns: dict[str, T.Col], min_cells: int) -> DataFrame:
-    """Generic header-aligned table rows: one row per table row with the aligned cell texts."""
-    raw = extract_captures(pages, kinds, HEADER_TABLE)
-    raw = raw.where(F.size("cells") >= min_cells)
-    raw, cells, _ = T.with_aligned(raw, columns)
+def header_table_rows(pages: DataFrame, kinds: list[str], columns: dict[str, T.Col], owner: str, min_cells: int) -> DataFrame:
+    """Typed rows of the first statistics table on each page; ``owner`` names the column for the page's id."""
+    raw = extract_captures(pages, kinds, T.header_table(columns, first=True))
     return raw.select(
-        "url", "fetched_at", "ordinal", "event_href", "event_name",
-        *[v.alias(k) for k, v in cells.items()],
+        "url", "fetched_at", "ordinal", U.page_id(F.col("url")).alias(owner),
+        U.id_at(F.col("event_href")).alias("event_id"), "event_name", *T.typed(columns),
+        unless(F.col("n_cells") >= min_cells, "too_few_cells").alias("reason"),
     )
 
 
+def _last_rows(records: DataFrame, owner: str, item: str, columns: dict[str, T.Col]) -> DataFrame:
+    """Per page id and item the last row of the latest capture."""
+    order = [desc_time(F.col("fetched_at")), F.col("url"), -F.col("ordinal")]
+    names = ["event_name"] if item == "event_id" else []
+    return pick(kept(records).where(F.col(owner) > 0), [owner, item], order).select(
+        owner, item, *names, *[c for c in columns if c != item]
+    )
+
+
+def team_map_rows(pages: DataFrame) -> DataFrame:
+    return header_table_rows(pages, ["team_maps"], TEAM_MAP_COLUMNS, "team_id", 4)
+
+
+def choose_team_maps(records: DataFrame) -> DataFrame:
+    rate = N.win_rate(F.col("win_rate"), F.col("wins"), F.col("maps_played"))
+    return _last_rows(records.withColumn("win_rate", rate), "team_id", "map_name", TEAM_MAP_COLUMNS)
+
+
 def extract_team_maps(pages: DataFrame) -> DataFrame:
-    rows = header_table_rows(pages, ["team_maps"], TEAM_MAP_COLUMNS, 4)
-    maps = N.parse_int(F.col("maps_played"))
-    wins = N.parse_int(F.col("wins"))
-    typed = rows.select(
-        "url", "fetched_at", "ordinal",
-        U.page_id(F.col("url")).alias("team_id"),
-        blank_to_null(F.col("map_name")).alias("map_name"),
-        maps.alias("maps_played"),
-        wins.alias("wins"),
-        N.parse_int(F.col("losses")).alias("losses"),
-        N.win_rate(N.parse_percent(F.col("win_rate")), wins, maps).alias("win_rate"),
-        N.parse_int(F.col("ct_rounds_won")).alias("ct_rounds_won"),
-        N.parse_int(F.col("t_rounds_won")).alias("t_rounds_won"),
-    ).where(F.col("team_id") > 0)
-    chosen = pick(typed, ["team_id", "map_name"], [desc_time(F.col("fetched_at")), F.col("url"), -F.col("ordinal")])
-    return chosen.select("team_id", "map_name", "maps_played", "wins", "losses", "win_rate", "ct_rounds_won", "t_rounds_won")
+    return choose_team_maps(team_map_rows(pages))
+
+
+def player_event_rows(pages: DataFrame) -> DataFrame:
+    rows = header_table_rows(pages, ["player_events"], PLAYER_EVENT_COLUMNS, "player_id", 5)
+    return rows.withColumn("reason", F.coalesce("reason", unless(F.col("event_id") > 0, "missing_id")))
+
+
+def choose_player_events(records: DataFrame) -> DataFrame:
+    return _last_rows(records, "player_id", "event_id", PLAYER_EVENT_COLUMNS)
 
 
 def extract_player_events(pages: DataFrame) -> DataFrame:
-    rows = header_table_rows(pages, ["player_events"], PLAYER_EVENT_COLUMNS, 5)
-    typed = rows.select(
-        "url", "fetched_at", "ordinal",
-        U.page_id(F.col("url")).alias("player_id"),
-        U.id_at(F.col("event_href")).alias("event_id"),
-        "event_name",
-        N.parse_int(F.col("maps_played")).alias("maps_played"),
-        N.parse_int(F.col("rounds_played")).alias("rounds_played"),
-        N.parse_float(F.col("rating_2")).alias("rating_2"),
-        N.parse_float(F.col("kd_ratio")).alias("kd_ratio"),
-        N.parse_int(F.col("kd_diff")).alias("kd_diff"),
-        N.parse_percent(F.col("hs_percent")).alias("hs_percent"),
-        N.parse_percent(F.col("kast")).alias("kast"),
-        N.parse_float(F.col("adr")).alias("adr"),
-        N.parse_int(F.col("kills")).alias("kills"),
-        N.parse_int(F.col("deaths")).alias("deaths"),
-        N.parse_int(F.col("assists")).alias("assists"),
-    ).where((F.col("player_id") > 0) & (F.col("event_id") > 0))
-    chosen = pick(typed, ["player_id", "event_id"], [desc_time(F.col("fetched_at")), F.col("url"), -F.col("ordinal")])
-    return chosen.drop("url", "fetched_at", "ordinal")
+    return choose_player_events(player_event_rows(pages))
+
+
+CLAIMED = {"maps": T.Col(("maps",), 1, exact=True)}
 
 
 def claimed_maps(pages: DataFrame) -> DataFrame:
     """Maps per player and event as each player's latest event statistics page claims them; an event's last row counts."""
-    raw = extract_captures(pages, ["player_events"], HEADER_TABLE, page=[F.col("item_key")]).where(F.size("cells") >= 5)
-    named = F.array_position(F.reverse(T.normalize_headers(F.col("headers"))), "maps")
-    at = F.when(named > 0, F.size("headers") - named).otherwise(1).cast("int")
-    rows = raw.select(
+    raw = extract_captures(pages, ["player_events"], T.header_table(CLAIMED, first=True), page=[F.col("item_key")])
+    rows = raw.where(F.col("n_cells") >= 5).select(
         F.col("item_key").try_cast("bigint").alias("player_id"),
         U.id_by_regex(F.col("event_href"), r"/events/([0-9]+)").alias("event_id"),
         "event_name",
-        digits(F.get("cells", at)).alias("claimed_maps"),
+        digits(F.col("maps")).alias("claimed_maps"),
         "ordinal", "url",
     ).where(F.col("event_id") > 0)
     return pick(rows, ["player_id", "event_id"], [-F.col("ordinal"), F.col("url")]).drop("ordinal", "url")
 
 
+def player_map_rows(pages: DataFrame) -> DataFrame:
+    return header_table_rows(pages, ["player_maps"], PLAYER_MAP_COLUMNS, "player_id", 4)
+
+
+def choose_player_maps(records: DataFrame) -> DataFrame:
+    return _last_rows(records.where(F.col("map_name").isNotNull()), "player_id", "map_name", PLAYER_MAP_COLUMNS)
+
+
 def extract_player_maps(pages: DataFrame) -> DataFrame:
-    rows = header_table_rows(pages, ["player_maps"], PLAYER_MAP_COLUMNS, 4)
-    typed = rows.select(
-        "url", "fetched_at", "ordinal",
-        U.page_id(F.col("url")).alias("player_id"),
-        blank_to_null(F.col("map_name")).alias("map_name"),
-        N.parse_int(F.col("maps_played")).alias("maps_played"),
-        N.parse_float(F.col("rating_2")).alias("rating_2"),
-        N.parse_float(F.col("kd_ratio")).alias("kd_ratio"),
-        N.parse_percent(F.col("hs_percent")).alias("hs_percent"),
-        N.parse_percent(F.col("kast")).alias("kast"),
-        N.parse_float(F.col("adr")).alias("adr"),
-        N.parse_int(F.col("kills")).alias("kills"),
-        N.parse_int(F.col("deaths")).alias("deaths"),
-    ).where((F.col("player_id") > 0) & F.col("map_name").isNotNull())
-    chosen = pick(typed, ["player_id", "map_name"], [desc_time(F.col("fetched_at")), F.col("url"), -F.col("ordinal")])
-    return chosen.drop("url", "fetched_at", "ordinal")
+    return choose_player_maps(player_map_rows(pages))
 
 
 # -- label / value overview pages -------------------------------------------------------------------
 
 
-def _label_values(page: dom.Node, url):
-    labels, values = [], []
-    for row in dom.select(page, "div.stats-row"):
-        spans = dom.select(row, "span")
-        if len(spans) >= 2:
-            labels.append(spans[0].text())
-            values.append(spans[1].text())
-    for tr in dom.select(page, "tr"):
-        tds = dom.select(tr, "td")
-        if len(tds) >= 2:
-            labels.append(tds[0].text())
-            values.append(tds[1].text())
-    yield {"labels": labels, "values": values}
-
-
-LABEL_VALUES = PageFunction(_label_values, {"labels": STRINGS, "values": STRINGS})
-
-# Career metrics: (output column, parser, label aliases in priority order).
-CAREER_METRICS = (
-    ("maps_played", "int", ("maps played", "maps")),
-    ("rounds_played", "int", ("rounds played", "rounds")),
-    ("kills", "int", ("kills",)),
-    ("deaths", "int", ("deaths",)),
-    ("assists", "int", ("assists",)),
-    ("rating_2", "float", ("rating 2.0", "rating")),
-    ("kd_ratio", "float", ("k/d ratio", "k/d")),
-    ("kd_diff", "int", ("k-d diff.", "k-d diff")),
-    ("hs_percent", "percent", ("headshot %", "hs%")),
-    ("headshots", "int", ("headshots",)),
-    ("kast", "percent", ("kast",)),
-    ("adr", "float", ("adr",)),
-    ("impact", "float", ("impact",)),
-    ("opening_kills", "int", ("opening kills", "first kills")),
-    ("opening_deaths", "int", ("opening deaths",)),
-    ("mvp_stars", "int", ("mvp", "mvps")),
-    ("rifle_kills", "int", ("rifle kills",)),
-    ("sniper_kills", "int", ("sniper kills",)),
-)
-
-TEAM_METRICS = (
-    ("maps_played", "int", ("maps played", "maps")),
-    ("wins", "int", ("wins",)),
-    ("losses", "int", ("losses",)),
-    ("draws", "int", ("draws",)),
-    ("win_rate", "percent", ("win rate",)),
-    ("rounds_played", "int", ("rounds played", "rounds")),
-    ("rounds_won", "int", ("rounds won",)),
-    ("rounds_lost", "int", ("rounds lost",)),
-    ("kd_ratio", "float", ("k/d ratio", "k/d")),
-    ("rating", "float", ("rating 2.0", "rating")),
-)
+# Statistics of the overview pages by their labels.
+CAREER_METRICS = {
+    "maps_played": T.Col(("maps played", "maps"), kind="int"),
+    "rounds_played": T.Col(("rounds played", "rounds"), kind="int"),
+    "kills": T.Col(("kills",), kind="int"),
+    "deaths": T.Col(("deaths",), kind="int"),
+    "assists": T.Col(("assists",), kind="int"),
+    "rating_2": T.Col(("rating 2.0", "rating"), kind="float"),
+    "kd_ratio": T.Col(("k/d ratio", "k/d"), kind="float"),
+    "kd_diff": T.Col(("k-d diff.", "k-d diff"), kind="int"),
+    "hs_percent": T.Col(("headshot %", "hs%"), kind="percent"),
+    "headshots": T.Col(("headshots",), kind="int"),
+    "kast": T.Col(("kast",), kind="percent"),
+    "adr": T.Col(("adr", "average damage per round"), kind="float"),
+    "impact": T.Col(("impact",), kind="float"),
+    "opening_kills": T.Col(("opening kills", "first kills"), kind="int"),
+    "opening_deaths": T.Col(("opening deaths", "first deaths"), kind="int"),
+    "mvp_stars": T.Col(("mvp", "mvps"), kind="int"),
+    "rifle_kills": T.Col(("rifle kills",), kind="int"),
+    "sniper_kills": T.Col(("sniper kills",), kind="int"),
+}
 
-_PARSERS = {"int": N.parse_int, "float": N.parse_float, "percent": N.parse_percent}
+TEAM_METRICS = {
+    "maps_played": T.Col(("maps played", "maps"), kind="int"),
+    "wins": T.Col(("wins",), kind="int"),
+    "losses": T.Col(("losses",), kind="int"),
+    "draws": T.Col(("draws",), kind="int"),
+    "win_rate": T.Col(("win rate",), kind="percent"),
+    "rounds_played": T.Col(("rounds played", "rounds"), kind="int"),
+    "rounds_won": T.Col(("rounds won",), kind="int"),
+    "rounds_lost": T.Col(("rounds lost",), kind="int"),
+    "kd_ratio": T.Col(("k/d ratio", "k/d"), kind="float"),
+    "rating": T.Col(("rating 2.0", "rating"), kind="float"),
+}
 
 
-def label_value_rows(pages: DataFrame, kinds: list[str], metrics) -> DataFrame:
-    raw = extract_captures(pages, kinds, LABEL_VALUES)
-    pairs = T.label_pairs(F.col("labels"), F.col("values"))
+def overview_rows(pages: DataFrame, kind: str, metrics: dict[str, T.Col], owner: str) -> DataFrame:
+    """One typed row per overview page; ``owner`` names the column for the page's id."""
+    raw = extract_captures(pages, [kind], T.label_values(metrics))
     return raw.select(
-        "url", "fetched_at",
-        *[_PARSERS[kind](T.label_value(pairs, aliases)).alias(name) for name, kind, aliases in metrics],
-    )
+        "url", "fetched_at", "ordinal", U.page_id(F.col("url")).alias(owner),
+        capture_date(F.col("fetched_at")).alias("period_to"), *T.typed(metrics),
+    ).withColumn("reason", unless(F.col(owner) > 0, "missing_id"))
+
+
+def _overview(records: DataFrame, owner: str, metrics: dict[str, T.Col]) -> DataFrame:
+    """One row per page id and capture date (``period_from = 'all'``)."""
+    chosen = pick(kept(records), [owner, "period_to"], [desc_time(F.col("fetched_at")), F.col("url")])
+    return chosen.select(owner, F.lit("all").alias("period_from"), "period_to", *metrics)
+
+
+def player_career_rows(pages: DataFrame) -> DataFrame:
+    return overview_rows(pages, "player_stats", CAREER_METRICS, "player_id")
+
+
+def choose_player_career(records: DataFrame) -> DataFrame:
+    return _overview(records, "player_id", CAREER_METRICS)
 
 
 def extract_player_career(pages: DataFrame) -> DataFrame:
-    """One career row per player and capture date (``period_from = 'all'``)."""
-    rows = label_value_rows(pages, ["player_stats"], CAREER_METRICS).select(
-        "*", U.page_id(F.col("url")).alias("player_id"), capture_date(F.col("fetched_at")).alias("period_to")
-    ).where(F.col("player_id") > 0)
-    chosen = pick(rows, ["player_id", "period_to"], [desc_time(F.col("fetched_at")), F.col("url")])
-    return chosen.select(
-        "player_id", F.lit("all").alias("period_from"), "period_to", *[m[0] for m in CAREER_METRICS]
-    )
+    """One career row per player and capture date."""
+    return choose_player_career(player_career_rows(pages))
+
+
+def team_stats_rows(pages: DataFrame) -> DataFrame:
+    return overview_rows(pages, "team_stats", TEAM_METRICS, "team_id")
+
+
+def choose_team_stats(records: DataFrame) -> DataFrame:
+    rate = N.win_rate(F.col("win_rate"), F.col("wins"), F.col("maps_played"))
+    return _overview(records.withColumn("win_rate", rate), "team_id", TEAM_METRICS)
 
 
 def extract_team_stats(pages: DataFrame) -> DataFrame:
-    """One overall statistics row per team and capture date (``period_from = 'all'``)."""
-    rows = label_value_rows(pages, ["team_stats"], TEAM_METRICS).select(
-        "*", U.page_id(F.col("url")).alias("team_id"), capture_date(F.col("fetched_at")).alias("period_to")
-    ).where(F.col("team_id") > 0)
-    rows = rows.withColumn("win_rate", N.win_rate(F.col("win_rate"), F.col("wins"), F.col("maps_played")))
-    chosen = pick(rows, ["team_id", "period_to"], [desc_time(F.col("fetched_at")), F.col("url")])
-    return chosen.select("team_id", F.lit("all").alias("period_from"), "period_to", *[m[0] for m in TEAM_METRICS])
+    """One overall statistics row per team and capture date."""
+    return choose_team_stats(team_stats_rows(pages))
 
 
 # -- rosters ----------------------------------------------------------------------------------------
@@ -513,10 +496,12 @@ def _lineup_history(page: dom.Node) -> dom.Node | None:
 
 def _memberships(page: dom.Node, url):
     """Squad members and the entries of one lineup history, with the texts that dates and roles are read from."""
+    for node in page.iter():
+        node.classes = [name.lower() for name in node.classes]
     members = [(1, n) for n in dom.select(page, "div.squad-member, div.team-player")]
     stints = [(0, n) for n in dom.select(_lineup_history(page), _STINTS)]
     for member, entry in members + stints:
-        player = dom.select_one(entry, _PLAYER)
+        player = dom.select_one(entry, "a[href*='/player/' i]")
         yield {
             "member": member,
             "player_href": dom.attr_of(player, "href"),
@@ -535,18 +520,24 @@ MEMBERSHIPS = PageFunction(
         "dates": STRINGS, "entry": STRING,
     },
 )
+# Everything that team pages tell, from one parse.
+TEAM_PAGE = PageParts({"profile": TEAM_PROFILE, "roster": MEMBERSHIPS})
 
 
 def memberships(pages: DataFrame) -> DataFrame:
     """Members and stints of each team's latest page, typed; ``player_id`` is NULL where an entry links no player."""
-    raw = extract_captures(pages, ["team"], MEMBERSHIPS, page=[F.col("item_key")])
+    return membership_rows(extract_captures(pages, ["team"], MEMBERSHIPS, page=[F.col("item_key")]))
+
+
+def membership_rows(raw: DataFrame, *keep: str) -> DataFrame:
+    """Typed rows of parsed memberships, with the columns to ``keep``."""
     member, left = F.col("member") == 1, F.get("dates", 1)
     joined_on, left_on = D.free_text_date(F.get("dates", 0)), D.free_text_date(left)
     left_on = F.when(~F.coalesce(F.lower(left).contains("present"), F.lit(False)), left_on)
     listed = F.array_contains(F.split(F.lower("classes"), r"\s+"), "coach")
     role = F.lower(F.array_join("roles", " ")).contains("coach")
     coach = F.when(member, F.coalesce(listed, F.lit(False)) | role).otherwise(F.lower("entry").contains("coach"))
-    player = U.id_by_regex(F.col("player_href"), r"/player/([0-9]+)")
+    player = U.id_by_regex(F.col("player_href"), r"(?i)/player/([0-9]+)")
     return raw.select(
         "url", "fetched_at", "ordinal", "member",
         F.col("item_key").try_cast("bigint").alias("team_id"),
@@ -555,18 +546,18 @@ def memberships(pages: DataFrame) -> DataFrame:
         F.when(~member, joined_on).alias("date_joined"),
         F.when(~member, left_on).alias("date_left"),
         F.when(member | left_on.isNull(), 1).otherwise(0).cast("bigint").alias("is_active"),
-        F.coalesce(coach, F.lit(False)).cast("bigint").alias("is_coach"),
-    )
+        F.coalesce(coach, F.lit(False)).cast("bigint").alias("is_coach"), *keep,
+    ).withColumn("reason", unless(F.col("player_id").isNotNull(), "missing_id"))
 
 
 def roster_of(rows: DataFrame) -> DataFrame:
     """One roster history per team: its members, and the stints that don't merely repeat a current membership."""
     keys = ["team_id", "player_id", "date_joined", "date_left", "is_coach"]
-    keyed = rows.where(F.col("player_id").isNotNull())
+    keyed = kept(rows)
     current = keyed.where(F.col("member") == 1).select("team_id", "player_id").distinct()
     repeated = (F.col("member") == 0) & (F.col("is_active") == 1)
-    kept = keyed.where(~repeated).unionByName(keyed.where(repeated).join(current, ["team_id", "player_id"], "left_anti"))
-    return pick(kept, keys, [-F.col("ordinal"), F.col("url")]).select(
+    stints = keyed.where(~repeated).unionByName(keyed.where(repeated).join(current, ["team_id", "player_id"], "left_anti"))
+    return pick(stints, keys, [-F.col("ordinal"), F.col("url")]).select(
         "team_id", "player_id", "player_name", "date_joined", "date_left", "is_active", "is_coach"
     )
 
@@ -641,6 +632,8 @@ EVENT_CARDS = RecordSpec(
     rows="a[href*='/events/']",
     sections="[class*='event' i]",
     fields={
+        "own_href": Field(None, attr="href"),
+        "own_text": Field(None),
         "card_class": Field(None, attr="class", scope="section"),
         "hrefs": _of_card("a[href*='/events/']", attr="href", many=True),
         "link_texts": _of_card("a[href*='/events/']", many=True),
@@ -662,15 +655,25 @@ EVENT_CARDS = RecordSpec(
 def event_updates(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
     """One card per event to merge into ``tournaments``: its first completed card, else its latest one.
 
-    A card is named by its first link to an event. All captures count, since a listing seen earlier may hold the
-    first completed card of an event. ``fetched_at``, ``url`` and ``ordinal`` tell where the card was found.
+    All captures count, since a listing seen earlier may hold the first completed card of an event.
+    """
+    return first_completed_or_latest(kept(event_rows(pages, base)))
+
+
+def event_rows(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
+    """The card of every link to an event, on all captures of event listings.
+
+    A card is named by its first link to an event; it may be that link itself. ``fetched_at``, ``url`` and
+    ``ordinal`` tell where it was found.
     """
-    raw = extract_captures(pages, ["events_list"], EVENT_CARDS, latest=False).where(F.col("card_class").isNotNull())
-    links = F.filter(F.arrays_zip("hrefs", "link_texts"), lambda link: link["hrefs"].rlike("/events/[0-9]+/"))
+    raw = extract_captures(pages, ["events_list"], EVENT_CARDS, latest=False)
+    inner = F.arrays_zip("hrefs", "link_texts")
+    own = F.array(F.struct(F.col("own_href").alias("hrefs"), F.col("own_text").alias("link_texts")))
+    links = F.filter(F.concat(inner, own), lambda link: link["hrefs"].rlike("/events/[0-9]+/"))
     tier_class = F.regexp_extract("card_class", r"(?i)(?:^|\s)(\S*tier\S*)", 1)
     iso = F.regexp_extract_all("date_text", F.lit(r"([0-9]{4}-[0-9]{2}-[0-9]{2})"), 1)
-    cards = raw.withColumn("link", F.get(links, 0)).select(
-        "url", "fetched_at", "ordinal",
+    return raw.withColumn("link", F.get(links, 0)).select(
+        "url", "fetched_at", "ordinal", unless(F.col("card_class").isNotNull(), "no_card").alias("reason"),
         U.id_by_regex(F.col("link.hrefs"), r"/events/([0-9]+)/").alias("event_id"),
         F.coalesce("title", "short_title", "link.link_texts").alias("name"),
         F.get(iso, 0).alias("date_start"),
@@ -685,8 +688,7 @@ def event_updates(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFram
         blank_to_null(F.col("logo_url")).alias("logo_url"),
         F.when(U.site_path(F.col("url")).startswith("/events/archive"), 1).otherwise(0).cast("bigint").alias("is_completed"),
         F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("scraped_at"),
-    )
-    return first_completed_or_latest(cards.where(F.col("event_id").isNotNull()))
+    ).withColumn("reason", F.coalesce("reason", unless(F.col("event_id").isNotNull(), "missing_id")))
 
 
 def first_completed_or_latest(cards: DataFrame) -> DataFrame:
@@ -708,10 +710,9 @@ PLACEMENTS = RecordSpec(
 )
 
 
-def extract_placements(pages: DataFrame) -> DataFrame:
-    """One placement row per event and team; a repeated team keeps its last row."""
-    raw = extract_captures(pages, ["event"], PLACEMENTS)
-    rows = raw.where(F.col("team_href").isNotNull()).select(
+def placement_rows(pages: DataFrame) -> DataFrame:
+    """Every placement of the latest event pages, typed."""
+    return extract_captures(pages, ["event"], PLACEMENTS).select(
         "url", "fetched_at", "ordinal",
         U.page_id(F.col("url")).alias("event_id"),
         U.id_at(F.col("team_href")).alias("team_id"),
@@ -720,8 +721,20 @@ def extract_placements(pages: DataFrame) -> DataFrame:
         F.col("prize"),
         N.parse_money(F.col("prize")).alias("prize_usd"),
         F.col("qualifier").alias("qualified_via"),
-    ).where((F.col("team_id") > 0) & (F.col("placement").isNotNull() | F.col("prize").isNotNull()))
-    chosen = pick(rows, ["event_id", "team_id"], [desc_time(F.col("fetched_at")), F.col("url"), -F.col("ordinal")])
+    ).withColumn("reason", F.coalesce(
+        unless(F.col("team_id") > 0, "missing_id"),
+        unless(F.col("placement").isNotNull() | F.col("prize").isNotNull(), "no_place_or_prize"),
+    ))
+
+
+def extract_placements(pages: DataFrame) -> DataFrame:
+    return choose_placements(placement_rows(pages))
+
+
+def choose_placements(records: DataFrame) -> DataFrame:
+    """One placement row per event and team; a repeated team keeps its last row."""
+    order = [desc_time(F.col("fetched_at")), F.col("url"), -F.col("ordinal")]
+    chosen = pick(kept(records), ["event_id", "team_id"], order)
     return chosen.select("event_id", "team_id", "team_name", "placement", "prize", "prize_usd", "qualified_via")
 
 
@@ -741,8 +754,8 @@ RANKING = RecordSpec(
 )
 
 
-def extract_team_rankings(pages: DataFrame) -> DataFrame:
-    """Weekly ranking rows; per date and rank the latest capture, then the last row, wins."""
+def ranking_rows(pages: DataFrame) -> DataFrame:
+    """Every team of the latest ranking pages, typed."""
     raw = extract_captures(pages, ["ranking"], RANKING)
     change = N.parse_int(F.col("change_text"))
     down = F.coalesce(F.col("change_class").contains("down"), F.lit(False))
@@ -753,7 +766,7 @@ def extract_team_rankings(pages: DataFrame) -> DataFrame:
         .when(down & (change > 0), -change)
         .otherwise(change)
     )
-    rows = raw.select(
+    return raw.select(
         "url", "fetched_at", "ordinal",
         F.coalesce(F.col("item_key"), F.date_format(capture_date(F.col("fetched_at")), "yyyy-MM-dd")).alias("snapshot_date"),
         N.parse_int(F.col("position")).alias("rank"),
@@ -761,8 +774,17 @@ def extract_team_rankings(pages: DataFrame) -> DataFrame:
         F.col("team_name"),
         N.parse_int(F.col("points")).alias("points"),
         rank_change.alias("rank_change"),
-    ).where(F.col("rank").isNotNull() & F.col("team_name").isNotNull())
-    chosen = pick(rows, ["snapshot_date", "rank"], [desc_time(F.col("fetched_at")), F.col("url"), -F.col("ordinal")])
+    ).withColumn("reason", unless(F.col("rank").isNotNull() & F.col("team_name").isNotNull(), "missing_rank_or_name"))
+
+
+def extract_team_rankings(pages: DataFrame) -> DataFrame:
+    return choose_team_rankings(ranking_rows(pages))
+
+
+def choose_team_rankings(records: DataFrame) -> DataFrame:
+    """Weekly ranking rows; per date and rank the latest capture, then the last row, wins."""
+    order = [desc_time(F.col("fetched_at")), F.col("url"), -F.col("ordinal")]
+    chosen = pick(kept(records), ["snapshot_date", "rank"], order)
     return chosen.select("snapshot_date", "rank", "team_id", "team_name", "points", "rank_change")
 
 
@@ -791,14 +813,14 @@ def _first_positive_id(hrefs: Column) -> Column:
     return F.try_element_at(ids, F.lit(1))
 
 
-def extract_news(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
-    """News rows from monthly archives; per news id the latest capture, then the first row, wins."""
+def news_rows(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
+    """Every article of the latest monthly archives, typed."""
     raw = extract_captures(pages, ["news_archive"], NEWS)
     row_href = F.when(U.news_id(F.col("tag")).isNotNull(), F.col("tag"))
     href = F.coalesce(row_href, F.col("news_href"))
     is_link_row = F.col("tag").isNotNull()
     title = F.coalesce(F.col("title"), F.col("newstext"), F.when(is_link_row, F.col("row_text")))
-    rows = raw.select(
+    return raw.select(
         "url", "fetched_at", "ordinal",
         U.news_id(href).alias("news_id"),
         title.alias("title"),
@@ -808,8 +830,16 @@ def extract_news(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame
         _first_positive_id(F.col("team_hrefs")).alias("related_team_id"),
         _first_positive_id(F.col("player_hrefs")).alias("related_player_id"),
         _first_positive_id(F.col("event_hrefs")).alias("related_event_id"),
-    ).where(F.col("news_id").isNotNull())
-    chosen = pick(rows, ["news_id"], [desc_time(F.col("fetched_at")), F.col("url"), F.col("ordinal")])
+    ).withColumn("reason", unless(F.col("news_id") > 0, "missing_id"))
+
+
+def extract_news(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame:
+    return choose_news(news_rows(pages, base))
+
+
+def choose_news(records: DataFrame) -> DataFrame:
+    """News rows from monthly archives; per news id the latest capture, then the first row, wins."""
+    chosen = pick(kept(records), ["news_id"], [desc_time(F.col("fetched_at")), F.col("url"), F.col("ordinal")])
     return chosen.select(
         "news_id", "title", "date", "author", "category", "source_url",
         "related_team_id", "related_player_id", "related_event_id",
@@ -820,93 +850,77 @@ def extract_news(pages: DataFrame, base: str = config.DEFAULT_SITE) -> DataFrame
 
 
 _TEAM = "a[href*='/team/']"
-_TOP20_PLAYER = {"player_href": Field(_PLAYER, attr="href"), "player_name": Field(_PLAYER)}
-
-# Ranked players of an article: rows of its tables, and players linked in its prose with the text around them.
-TOP20 = PageParts({
-    "table": RecordSpec(
-        rows="table tr",
-        fields=_TOP20_PLAYER | {"cells": Field("td", many=True), "team_name": Field(_TEAM)},
-    ),
-    "prose": RecordSpec(
-        rows=f"div.article-body {_PLAYER}",
-        sections="p, li, h1, h2, h3, h4, div",
-        fields={
-            "player_href": Field(None, attr="href"),
-            "player_name": Field(None),
-            "context": Field(None, scope="section"),
-            "team_name": Field(_TEAM, scope="section"),
-        },
-    ),
-})
+RANKED = ("player_hrefs", "player_names", "team_names", "ranks", "ratings")
 
 
-def _explicit_rank(text: Column) -> Column:
-    marks = F.transform(F.regexp_extract_all(text, F.lit(r"#([0-9]+)"), 1), lambda s: s.try_cast("bigint"))
-    return F.try_element_at(F.filter(marks, lambda n: n.between(1, 20)), F.lit(1))
+def _table_ranks(page: dom.Node) -> Iterator[tuple[int, dom.Node, dom.Node | None, str | None]]:
+    """Rank, player, team and rating of the table rows that hold a rank from 1 to 20."""
+    for row in dom.select(page, "table tr"):
+        cells, player = dom.select(row, "td"), dom.select_one(row, _PLAYER)
+        rank = re.sub("[^0-9-]", "", (cells[0].text() or "") if cells else "")
+        if player is not None and len(cells) >= 2 and rank.isdecimal() and 1 <= int(rank) <= 20:
+            yield int(rank), player, dom.select_one(row, _TEAM), cells[-1].text() if len(cells) >= 3 else None
 
 
-def prose_ranks(raw: DataFrame) -> DataFrame:
-    """Rank inference over prose links of each article capture.
+def _prose_ranks(page: dom.Node) -> Iterator[tuple[int, dom.Node, dom.Node | None, str | None]]:
+    """The same for players linked in an article's prose, numbered in order of appearance.
 
-    Distinct players are numbered in order of appearance; an explicit ``#n`` near a link resets the
-    counter there. The numbering runs over every link (a countdown from ``#20`` yields all rows);
-    ranks outside 1–20 are dropped afterwards. Windows are per captured page, so no window holds
-    more than one article.
+    A mark such as #5 in the element around a link sets the number there and for the players after it. The count
+    runs over all players (a countdown from #20 goes on past it); ranks outside 1 to 20 are dropped.
     """
-    from pyspark.sql.window import Window
-
-    prose = raw.where(F.col("part") == "prose").withColumn("player_id", U.id_at(F.col("player_href")))
-    first = pick(
-        prose.where(F.col("player_id").isNotNull()),
-        ["url", "fetched_at", "player_id"],
-        [F.col("ordinal")],
-    )
-    page = Window.partitionBy("url", "fetched_at").orderBy("ordinal")
-    numbered = first.withColumn("pos", F.row_number().over(page)).withColumn(
-        "explicit", _explicit_rank(F.col("context"))
-    )
-    offset = F.last(F.col("explicit") - F.col("pos"), ignorenulls=True).over(
-        page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen: set[int] = set()
+    offset = 0
+    for link in dom.select(page, f"div.article-body {_PLAYER}"):
+        player = [part for part in link.get("href").split("/") if part][-2:-1]
+        if not player or not player[0].isdecimal() or int(player[0]) in seen:
+            continue
+        seen.add(int(player[0]))
+        marks = [int(n) for n in re.findall("#([0-9]+)", link.parent.text() or "")]
+        marks = [n for n in marks if 1 <= n <= 20]
+        if marks:
+            offset = marks[0] - len(seen)
+        if 1 <= len(seen) + offset <= 20:
+            around = dom.closest(link.parent, "p, li, h1, h2, h3, h4, div")
+            rating = re.search(r"[0-9]+\.[0-9]+", around.text() or "")
+            yield len(seen) + offset, link, dom.select_one(around, _TEAM), rating and rating[0]
+
+
+def _ranked_players(page: dom.Node, url, prose_only: bool):
+    """All ranked players of an article in one record: those of its tables, or else of its prose."""
+    players = [] if prose_only else list(_table_ranks(page))
+    players = players or list(_prose_ranks(page))
+    values = [(p.get("href"), p.text(), dom.text_of(team), str(rank), rating) for rank, p, team, rating in players]
+    yield dict(zip(RANKED, map(list, zip(*values)) if values else [[]] * len(RANKED)))
+
+
+def ranked_players(pages: DataFrame, prose_only: bool = False) -> DataFrame:
+    """Ranked players of the latest article of each year, never a mix of two articles."""
+    article = PageFunction(partial(_ranked_players, prose_only=prose_only), dict.fromkeys(RANKED, STRINGS))
+    raw = extract_captures(pages, ["top20"], article, page=[F.col("item_key")])
+    latest = pick(raw, ["item_key"], [desc_time(F.col("fetched_at")), F.col("url")])
+    players = latest.select("url", "fetched_at", F.col("item_key").try_cast("bigint").alias("year"), F.posexplode(F.arrays_zip(*RANKED)).alias("place", "p"))
+    return players.select(
+        "url", "fetched_at", "year", "place",
+        F.col("p.ranks").cast("bigint").alias("rank"),
+        U.id_at(F.col("p.player_hrefs")).alias("player_id"),
+        F.col("p.player_names").alias("player_name"),
+        F.col("p.team_names").alias("team_name"),
+        N.parse_float(F.col("p.ratings")).alias("rating"),
     )
-    return numbered.withColumn("rank", F.col("pos") + F.coalesce(offset, F.lit(0)))
-
-
-def top20_rows(pages: DataFrame) -> DataFrame:
-    raw = extract_captures(pages, ["top20"], TOP20)
-    ranked = (F.col("part") == "prose") | (F.size("cells") >= 2)
-    return raw.where(F.col("player_href").isNotNull() & ranked).withColumn("year", F.col("item_key").try_cast("bigint"))
-
-
-def latest_of_year(rows: DataFrame) -> DataFrame:
-    """The rows of one capture per year, the latest (by URL among captures of one time), never a mix of two."""
-    last = rows.groupBy("year").agg(F.max_by("url", F.struct("fetched_at", "url")).alias("url"), F.max("fetched_at").alias("fetched_at"))
-    return rows.join(last, ["year", "url", "fetched_at"], "left_semi")
 
 
 def infer_ranks(pages: DataFrame) -> DataFrame:
-    """Prose rank per year and player (ranks 1–20); the latest capture of a year wins."""
-    rows = top20_rows(pages).where(F.col("year").isNotNull())
-    ranked = prose_ranks(latest_of_year(rows)).where(F.col("rank").between(1, 20))
-    chosen = pick(ranked, ["year", "player_id"], [F.col("ordinal")])
-    return chosen.select("year", "player_id", "rank")
+    """Rank per year and player (1 to 20), read from the prose of the year's article."""
+    return ranked_players(pages, prose_only=True).select("year", "player_id", "rank")
 
 
 def extract_player_rankings(pages: DataFrame) -> DataFrame:
-    """Yearly top-20 rows: table rows where an article has them, else prose rows with inferred ranks."""
-    raw = latest_of_year(top20_rows(pages).where(F.col("year").isNotNull()))
-    table = raw.where(F.col("part") == "table").select(
-        "url", "fetched_at", "ordinal", "year",
-        N.parse_int(F.get("cells", 0)).alias("rank"),
-        U.id_at(F.col("player_href")).alias("player_id"),
-        "player_name", "team_name",
-        N.parse_float(F.when(F.size("cells") >= 3, F.element_at("cells", -1))).alias("rating"),
-    ).where(F.col("rank").between(1, 20))
-    with_table = table.select("url", "fetched_at").distinct()
-    prose = prose_ranks(raw.join(with_table, ["url", "fetched_at"], "left_anti")).select(
-        "url", "fetched_at", "ordinal", "year", "rank", "player_id", "player_name", "team_name",
-        rx(F.col("context"), r"([0-9]+\.[0-9]+)").try_cast("double").alias("rating"),
-    ).where(F.col("rank").between(1, 20))
-    rows = table.unionByName(prose).where(F.col("year").isNotNull())
-    chosen = pick(rows, ["year", "rank"], [desc_time(F.col("fetched_at")), F.col("url"), F.col("ordinal")])
-    return chosen.select("year", "rank", "player_id", "player_name", "team_name", "rating")
+    """Yearly top-20 rows: table rows where an article has them, else prose rows."""
+    return choose_player_rankings(ranked_players(pages))
+
+
+def choose_player_rankings(records: DataFrame) -> DataFrame:
+    """Per year and rank the first row."""
+    return pick(records, ["year", "rank"], [F.col("place")]).select(
+        "year", "rank", "player_id", "player_name", "team_name", "rating"
+    )

@@ -19,7 +19,8 @@ from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     LongType,
@@ -197,3 +198,13 @@ def extract(pages: DataFrame, extractor, keep: tuple[str, ...] = ("url", "fetche
         return _batches(extractor, batches, keep)
 
     return pages.select(*needed).mapInArrow(run, schema)
+
+
+def kept(records: DataFrame) -> DataFrame:
+    """Records that pass their conditions. ``reason`` tells why one of the others is dropped."""
+    return records.where(F.col("reason").isNull()).drop("reason")
+
+
+def unless(condition: Column, reason: str) -> Column:
+    """The reason where the condition doesn't hold or can't be told, else NULL."""
+    return F.when(~F.coalesce(condition, F.lit(False)), F.lit(reason))

@@ -111,11 +111,8 @@ def first_nonempty_source(checkpoints: DataFrame, teams: DataFrame, matches: Dat
     listed = C.slug_map(checkpoints, C.TEAM_IDS_FILE).select(F.col("id").alias("team_id"), F.lit(1).alias("source"))
     stored = teams.select("team_id", F.lit(2).alias("source")).where(F.col("team_id").isNotNull())
     seen = _team_ids_in_matches(matches).select("team_id", F.lit(3).alias("source"))
-    candidates = listed.unionByName(stored).unionByName(seen)
-    # The chosen source is one number; each source is then read on its own, so the result plan
-    # holds only that source.
-    first = candidates.agg(F.min("source")).first()[0]
-    chosen = {1: listed, 2: stored, 3: seen}.get(first, listed.where(F.lit(False)))
+    # A source is asked for one row, and the next only if there is none, so later sources are not read.
+    chosen = next((source for source in (listed, stored, seen) if not source.isEmpty()), listed)
     return chosen.distinct().select("team_id", F.col("source").cast("int").alias("source"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +17,7 @@ from arenaflow.operators.pages import usable_pages
 from arenaflow.operators.positions import number_rows
 from arenaflow.operators.worklist import match_url
 from arenaflow.plans.snapshot import MATCH_DATES_SQL
-from arenaflow.session import ensure_checkpoint_dir
+from arenaflow.session import ensure_checkpoint_dir, new_run_folder
 from arenaflow.sources.tables import read_table
 
 RECENT_DAYS = 90
@@ -191,6 +191,11 @@ def team_strength(matches: DataFrame) -> DataFrame:
         weightCol="n", regParam=1 / size["entries"], fitIntercept=False, standardization=False, tol=1e-12, maxIter=1000
     )
     model = trainer.fit(vectors(placed.select(F.col("n").cast("double").alias("n"), F.inline(sides))))
+    # A trained model holds its session through its training summary, and a session that observed metrics can't be sent
+    # to tasks. The stored model has no summary.
+    path = new_run_folder(matches.sparkSession, "team_strength")
+    model.save(path)
+    model = LogisticRegressionModel.load(path)
     alone = teams.select("team_id", "matches", "wins", place.cast("double").alias("left"), F.lit(float(size["teams"])).alias("right"))
     strength = vector_to_array("rawPrediction")[1]
     return model.transform(vectors(alone)).select("team_id", "matches", "wins", F.exp(strength).alias("odds"))

@@ -6,7 +6,9 @@ once and returns the typed table the layout feeds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arenaflow import config
@@ -19,7 +21,7 @@ from arenaflow.operators.extract import Field, RecordSpec, extract
 from arenaflow.operators.choose import pick
 from arenaflow.operators.pages import extract_captures, read_all_pages, read_pages
 from arenaflow.operators.roster import roster_union
-from arenaflow.session import new_run_folder, new_run_id
+from arenaflow.session import ensure_checkpoint_dir, new_run_folder, new_run_id
 from arenaflow.sources.tables import read_table
 from arenaflow.operators import worklist as W
 
@@ -106,13 +108,15 @@ def extract_team_maps_job(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_rosters_job(spark: SparkSession, root: str) -> DataFrame:
     """Roster history per team from the latest team pages, cleaned like the stored history."""
-    return roster_union(E.roster_rows(read_pages(spark, root)))
+    ensure_checkpoint_dir(spark)
+    return roster_union(E.roster_rows(read_pages(spark, root)).checkpoint())  # used several times, parsed once
 
 
 def roster_history_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Members and past stints of every team page as one history; entries without a player go to ``rejects``."""
-    rows = E.memberships(read_pages(spark, root))
-    missing = rows.where(F.col("player_id").isNull()).drop("member")
+    ensure_checkpoint_dir(spark)
+    rows = E.memberships(read_pages(spark, root)).checkpoint()  # used several times, parsed once
+    missing = rows.where(F.col("player_id").isNull()).drop("member", "reason")
     I.write_rejects(I.as_rejects(missing, new_run_id(), "roster_history", "missing_player_id"), out or new_run_folder(spark, "roster"))
     return E.roster_of(rows)
 
@@ -155,69 +159,98 @@ def extract_records_job(spark: SparkSession, root: str, spec: RecordSpec = LINKS
     return extract(pages.select("url", "fetched_at", "html", "kind"), spec, keep=("url", "fetched_at", "kind"))
 
 
-def extract_header_table_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every stats-table row of the latest captures, as ordered ``(header, value)`` pairs."""
-    kinds = ["scoreboard", "team_maps", "player_events", "player_maps", "listing"]
-    raw = extract_captures(read_pages(spark, root), kinds, MP.SCOREBOARD)
-    headers = T.normalize_headers(F.col("headers"))
-    pairs = F.transform(headers, lambda h, i: F.struct(h.alias("header"), F.get(F.col("cells"), i).alias("value")))
-    return raw.select("url", "fetched_at", "ordinal", F.col("table_no"), pairs.alias("columns"))
+# Counts and averages that statistics tables share, whatever their layout.
+TABLE_COLUMNS = {
+    "maps": T.Col(("maps", "times played"), kind="count"),
+    "kills": T.Col(("kills", "k"), kind="count"),
+    "deaths": T.Col(("deaths", "d"), kind="count"),
+    "rating": T.Col(("rating 2.0", "rating2.0", "rating"), kind="float"),
+    "kast": T.Col(("kast",), kind="percent"),
+    "adr": T.Col(("adr",), kind="float"),
+}
+TABLE_KINDS = ("scoreboard", "team_maps", "player_events", "player_maps", "listing")
+
+
+def extract_header_table_job(
+    spark: SparkSession, root: str, kinds: Sequence[str] = TABLE_KINDS, columns: dict[str, T.Col] = TABLE_COLUMNS
+) -> DataFrame:
+    """Every row of the statistics tables on the latest pages of some kinds, with the typed ``columns`` asked for.
+
+    A column that a table doesn't have is NULL, or is read from its stated position if no other header claims that.
+    """
+    raw = extract_captures(read_all_pages(spark, root), kinds, T.header_table(columns))
+    return raw.select("url", "fetched_at", "table_no", "ordinal", *T.typed(columns))
 
 
-def extract_label_values_job(spark: SparkSession, root: str) -> DataFrame:
-    """Label/value pairs of overview pages pivoted per page: one row per page and label, last wins."""
-    raw = extract_captures(read_pages(spark, root), ["player_stats", "team_stats"], E.LABEL_VALUES)
-    pairs = T.label_pairs(F.col("labels"), F.col("values"))
-    exploded = raw.select("url", "fetched_at", F.posexplode(pairs).alias("pos", "pair"))
-    rows = exploded.select("url", "fetched_at", "pos", F.col("pair.label").alias("label"), F.col("pair.value").alias("value"))
-    return pick(rows.where(F.col("label").isNotNull()), ["url", "label"], [-F.col("pos")]).select("url", "label", "value")
+def extract_label_values_job(
+    spark: SparkSession, root: str, kinds: Sequence[str] = ("player_stats", "team_stats"),
+    columns: dict[str, T.Col] = E.TEAM_METRICS | E.CAREER_METRICS,
+) -> DataFrame:
+    """One row per overview page with the typed ``columns`` asked for, found by their labels; absent ones are NULL."""
+    raw = extract_captures(read_all_pages(spark, root), kinds, T.label_values(columns))
+    return raw.select("url", "fetched_at", *T.typed(columns))
 
 
 def split_count_percent_job(spark: SparkSession, root: str) -> DataFrame:
-    """Count and percent of every scoreboard cell written as ``'7 (53.8%)'``, ``'53.8%'`` or ``'7'``."""
-    rows = extract_captures(read_pages(spark, root), ["scoreboard"], MP.SCOREBOARD)
-    cells = rows.select("url", "ordinal", F.posexplode("cells").alias("column", "cell")).where(F.col("cell").isNotNull())
+    """Count and percent of every headshot cell of the scoreboards: ``'7 (53.8%)'``, ``'53.8%'`` or ``'7'``."""
+    headshots = {"cell": MP.SCOREBOARD_COLUMNS["hs"]}
+    rows = extract_captures(read_pages(spark, root), ["scoreboard"], T.header_table(headshots))
     count, percent = N.split_count_percent(F.col("cell"))
-    return cells.select("url", "ordinal", "column", "cell", count.alias("count"), percent.alias("percent"))
+    return rows.where(F.col("cell").isNotNull()).select("url", "ordinal", "cell", count.alias("count"), percent.alias("percent"))
+
+
+DATE_RANGES = RecordSpec(rows="span.event-date, div.eventdate, td.col-date", fields={"text": Field(None)})
 
 
 def extract_text_fields_job(spark: SparkSession, root: str) -> DataFrame:
-    """Age, birth date and flag code from player pages, placements from event pages."""
-    pages = read_pages(spark, root)
-    players = extract_captures(pages, ["player"], E.PLAYER_PROFILE).select(
-        "url",
-        F.lit("player").alias("source"),
-        F.col("age_text").alias("text"),
-        F.lit(None).cast("bigint").alias("placement"),
-        E.rx(F.col("age_text"), r"([0-9]+)\s*years").try_cast("bigint").alias("age"),
-        E.rx(F.col("age_text"), r"\(([^)]*)\)").alias("birth_date"),
-        E.flag_code(F.col("flag_src")).alias("country_code"),
-    )
+    """Age, birth date and flag code from player pages, placements from event pages, date ranges from event lists.
+
+    ``source`` tells which kind of text a row comes from; fields of other kinds are NULL.
+    """
+    pages = read_all_pages(spark, root)
+    fields = {"placement": "bigint", "age": "bigint", "birth_date": "string", "country_code": "string",
+              "date_start": "string", "date_end": "string"}
+
+    def row(source: str, text: str, **found: Column) -> list[Column]:
+        absent = F.lit(None)
+        return ["url", F.lit(source).alias("source"), F.col(text).alias("text")] + [
+            found.get(name, absent).cast(kind).alias(name) for name, kind in fields.items()
+        ]
+
+    players = extract_captures(pages, ["player"], E.PLAYER_PROFILE).select(*row(
+        "player", "age_text",
+        age=E.rx(F.col("age_text"), r"([0-9]+)\s*years"),
+        birth_date=E.rx(F.col("age_text"), r"\(([^)]*)\)"),
+        country_code=E.flag_code(F.col("flag_src")),
+    ))
     places = extract_captures(pages, ["event"], E.PLACEMENTS).select(
-        "url",
-        F.lit("placement").alias("source"),
-        F.col("place").alias("text"),
-        E.first_number(F.col("place")).alias("placement"),
-        F.lit(None).cast("bigint").alias("age"),
-        F.lit(None).cast("string").alias("birth_date"),
-        F.lit(None).cast("string").alias("country_code"),
+        *row("placement", "place", placement=E.first_number(F.col("place")))
     )
-    return players.unionByName(places)
+    days = F.regexp_extract_all("text", F.lit(r"([0-9]{4}-[0-9]{2}-[0-9]{2})"), 1)
+    ranges = extract_captures(pages, ["events_list", "event"], DATE_RANGES).select(
+        *row("date_range", "text", date_start=F.get(days, 0), date_end=F.get(days, 1))
+    )
+    return players.unionByName(places).unionByName(ranges)
 
 
 def keyword_flags_job(spark: SparkSession, root: str) -> DataFrame:
-    """Retired flags of player pages and active flags of team pages, from markers or keywords."""
+    """Flags from markers or keywords: ``is_retired`` per player page; ``is_active`` and ``is_coach`` per team page.
+
+    A team page has ``is_coach`` 1 if any of its members or past members is a coach, and no such row without members.
+    """
     pages = read_pages(spark, root)
     players = extract_captures(pages, ["player"], E.PLAYER_PROFILE).select(
         "url", F.lit("is_retired").alias("flag"), F.col("retired").alias("value")
     )
-    teams = extract_captures(pages, ["team"], E.TEAM_PROFILE).select(
-        "url", F.lit("is_active").alias("flag"), F.when(F.col("disbanded") > 0, 0).otherwise(1).cast("bigint").alias("value")
+    teams = extract_captures(pages, ["team"], E.TEAM_PAGE)
+    profile = F.col("part") == "profile"
+    member = E.membership_rows(teams, "part", "disbanded").where((F.col("part") == "profile") | F.col("player_id").isNotNull())
+    active = F.when(F.col("disbanded") > 0, 0).otherwise(1)
+    flags = member.select(
+        "url", F.when(profile, "is_active").otherwise("is_coach").alias("flag"),
+        F.when(profile, active).otherwise(F.col("is_coach")).cast("bigint").alias("value"),
     )
-    coaches = E.roster_rows(pages).select(
-        "url", F.lit("is_coach").alias("flag"), F.col("is_coach").alias("value")
-    ).groupBy("url", "flag").agg(F.max("value").alias("value"))
-    return players.unionByName(teams).unionByName(coaches)
+    return players.unionByName(flags.groupBy("url", "flag").agg(F.max("value").alias("value")))
 
 
 def url_keys_job(spark: SparkSession, root: str) -> DataFrame:

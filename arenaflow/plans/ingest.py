@@ -3,10 +3,12 @@
 One run reads the page corpus, the run-state files and the stored warehouse under ``root`` and writes
 a new version of every table it touches under ``out``, parents first. Pages whose item is already
 recorded as done are skipped unless they were captured after the state file was written, and so are
-captures that the stored ledger lists as loaded. Each table is written (and read back, cutting the
-lineage) before its children are checked against it; unusable captures and rows without a parent go to
-``rejects``. The ledger of loaded pages is written last, so a crash part-way leaves those pages pending
-and a rerun repeats the same work. Pages whose rows lack a parent stay pending until the parent is there.
+captures that the stored ledger lists.
+
+Each page is parsed once, for all tables it feeds. What doesn't get into a table is written to ``rejects`` with a
+reason: unusable captures, records that fail a condition, rows without their parent, and pages without any record.
+The ledger is written last, so a crash part-way leaves its pages pending and a rerun repeats the same work. Pages
+whose rows lack a parent stay pending until the parent is there.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from arenaflow.operators import entity_pages as E
 from arenaflow.operators import integrity as I
 from arenaflow.operators import match_pages as MP
 from arenaflow.operators import merge as G
-from arenaflow.operators.pages import page_kind, read_all_pages, route
-from arenaflow.operators.roster import roster_union
+from arenaflow.operators.extract import kept, unless
+from arenaflow.operators.pages import extract_captures, page_kind, read_all_pages, route
 from arenaflow.plans.extraction import scoreboard_links
 from arenaflow.plans.load_matches import candidate_rows
 from arenaflow.session import configure, ensure_checkpoint_dir, new_run_folder, new_run_id, ship_package
@@ -42,6 +44,8 @@ REPORT = "table_name string, policy string, rows_before bigint, rows_after bigin
 
 # Where staged pages that cannot be used are kept, among the page kinds.
 UNUSABLE = "unusable"
+# Outcome of a page that was read but holds no record to load, and the reason given for it.
+EMPTY = "no_rows"
 
 # The done-set stages that read each page kind; a page is finished when all of them are.
 STAGES_OF_KIND = {
@@ -61,49 +65,89 @@ STAGES_OF_KIND = {
 }
 
 
+@dataclass(frozen=True)
+class Source:
+    """What one parse of some page kinds yields. With ``latest`` only the latest capture of each page counts."""
+
+    kinds: tuple[str, ...]
+    parse: Callable[[DataFrame, str], DataFrame]
+    latest: bool = True
+
+
+SOURCES = {
+    "matches": Source(("results", "schedule"), candidate_rows, latest=False),
+    "events": Source(("events_list",), E.event_rows, latest=False),
+    "maps": Source(("match",), lambda p, b: MP.match_page_rows(p)),
+    "scoreboards": Source(("scoreboard",), lambda p, b: MP.scoreboard_rows(p)),
+    "team": Source(("team",), lambda p, b: extract_captures(p, ["team"], E.TEAM_PAGE)),
+    "players": Source(("player",), lambda p, b: E.player_rows(p)),
+    "team_maps": Source(("team_maps",), lambda p, b: E.team_map_rows(p)),
+    "team_stats": Source(("team_stats",), lambda p, b: E.team_stats_rows(p)),
+    "careers": Source(("player_stats",), lambda p, b: E.player_career_rows(p)),
+    "player_events": Source(("player_events",), lambda p, b: E.player_event_rows(p)),
+    "player_maps": Source(("player_maps",), lambda p, b: E.player_map_rows(p)),
+    "placements": Source(("event",), lambda p, b: E.placement_rows(p)),
+    "rankings": Source(("ranking",), lambda p, b: E.ranking_rows(p)),
+    "articles": Source(("top20",), lambda p, b: E.ranked_players(p)),
+    "news": Source(("news_archive",), E.news_rows),
+}
+
+
 @dataclass(frozen=True)
 class Domain:
-    """One warehouse table loaded from pages: its page kinds, extractor, merge policy and parent."""
+    """One warehouse table loaded from pages: its source, how rows are chosen, its merge policy and parent.
+
+    ``rows`` takes the table's own records from its source, each with the ``reason`` it can't be loaded, if any.
+    """
 
     table: str
-    kinds: tuple[str, ...]
-    extract: Callable[[DataFrame, DataFrame, str], DataFrame]
+    source: str
+    choose: Callable[..., DataFrame]
     policy: str  # "ignore", "replace", "refresh" (matches) or "reopen" (rows not completed yet are replaced)
     parent: tuple[str, str] | None = None
-    # A table loaded earlier in the same run whose rows the extractor takes as a further input.
+    # A table loaded earlier in the same run whose rows ``choose`` takes as a further input.
     uses: str | None = None
+    rows: Callable[[DataFrame], DataFrame] = lambda records: records
 
+    @property
+    def kinds(self) -> tuple[str, ...]:
+        return SOURCES[self.source].kinds
 
-def _scoreboards(pages: DataFrame, checkpoints: DataFrame, base: str, links: DataFrame | None = None) -> DataFrame:
-    """Scoreboard rows keyed by link records: this run's links (or the match pages'), then the work list."""
-    if links is None:
-        links = MP.extract_scoreboard_links(pages, base)
-    return MP.extract_scoreboards(pages, scoreboard_links(checkpoints, links, base))
+
+def _match_batch(rows: DataFrame) -> DataFrame:
+    return kept(rows).select(*schemas.MATCH_COLUMNS, "fetched_at", F.col("url").alias("page_url"), "ordinal")
+
+
+def _with_id(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("reason", unless(F.col("match_id") > 0, "missing_id"))
 
 
-def _matches(pages: DataFrame, checkpoints: DataFrame, base: str) -> DataFrame:
-    rows = candidate_rows(pages, base)
-    return rows.select(*schemas.MATCH_COLUMNS, "fetched_at", F.col("url").alias("page_url"), "ordinal")
+def _team_profiles(records: DataFrame) -> DataFrame:
+    return E.team_rows(records.where(F.col("part") == "profile"))
+
+
+def _memberships(records: DataFrame) -> DataFrame:
+    return E.membership_rows(records.where(F.col("part") == "roster"))
 
 
 DOMAINS: tuple[Domain, ...] = (
-    Domain("matches", ("results", "schedule"), _matches, "refresh"),
-    Domain("teams", ("team",), lambda p, c, b: E.extract_teams(p), "ignore"),
-    Domain("players", ("player",), lambda p, c, b: E.extract_players(p), "ignore"),
-    Domain("tournaments", ("events_list",), lambda p, c, b: E.event_updates(p, b), "reopen"),
-    Domain("map_results", ("match",), lambda p, c, b: MP.extract_map_results(p), "replace", ("matches", "match_id")),
-    Domain("scoreboard_links", ("match",), lambda p, c, b: MP.extract_scoreboard_links(p, b), "replace"),
-    Domain("player_match_stats", ("scoreboard", "match"), _scoreboards, "replace", ("matches", "match_id"), "scoreboard_links"),
-    Domain("roster_history", ("team",), lambda p, c, b: roster_union(E.roster_rows(p)), "replace", ("teams", "team_id")),
-    Domain("team_map_stats", ("team_maps",), lambda p, c, b: E.extract_team_maps(p), "replace", ("teams", "team_id")),
-    Domain("team_stats", ("team_stats",), lambda p, c, b: E.extract_team_stats(p), "replace", ("teams", "team_id")),
-    Domain("player_career_stats", ("player_stats",), lambda p, c, b: E.extract_player_career(p), "replace", ("players", "player_id")),
-    Domain("player_event_stats", ("player_events",), lambda p, c, b: E.extract_player_events(p), "replace", ("players", "player_id")),
-    Domain("player_map_stats", ("player_maps",), lambda p, c, b: E.extract_player_maps(p), "replace", ("players", "player_id")),
-    Domain("event_teams", ("event",), lambda p, c, b: E.extract_placements(p), "replace", ("tournaments", "event_id")),
-    Domain("world_rankings", ("ranking",), lambda p, c, b: E.extract_team_rankings(p), "replace"),
-    Domain("player_rankings", ("top20",), lambda p, c, b: E.extract_player_rankings(p), "replace"),
-    Domain("news", ("news_archive",), lambda p, c, b: E.extract_news(p, b), "ignore"),
+    Domain("matches", "matches", _match_batch, "refresh", rows=_with_id),
+    Domain("teams", "team", E.choose_teams, "ignore", rows=_team_profiles),
+    Domain("players", "players", E.choose_players, "ignore"),
+    Domain("tournaments", "events", lambda r: E.first_completed_or_latest(kept(r)), "reopen"),
+    Domain("map_results", "maps", MP.choose_map_results, "replace", ("matches", "match_id")),
+    Domain("scoreboard_links", "maps", MP.choose_scoreboard_links, "replace"),
+    Domain("player_match_stats", "scoreboards", MP.choose_scoreboards, "replace", ("matches", "match_id"), "scoreboard_links"),
+    Domain("roster_history", "team", E.roster_of, "replace", ("teams", "team_id"), rows=_memberships),
+    Domain("team_map_stats", "team_maps", E.choose_team_maps, "replace", ("teams", "team_id")),
+    Domain("team_stats", "team_stats", E.choose_team_stats, "replace", ("teams", "team_id")),
+    Domain("player_career_stats", "careers", E.choose_player_career, "replace", ("players", "player_id")),
+    Domain("player_event_stats", "player_events", E.choose_player_events, "replace", ("players", "player_id")),
+    Domain("player_map_stats", "player_maps", E.choose_player_maps, "replace", ("players", "player_id")),
+    Domain("event_teams", "placements", E.choose_placements, "replace", ("tournaments", "event_id")),
+    Domain("world_rankings", "rankings", E.choose_team_rankings, "replace"),
+    Domain("player_rankings", "articles", E.choose_player_rankings, "replace"),
+    Domain("news", "news", E.choose_news, "ignore"),
 )
 
 
@@ -143,10 +187,10 @@ def finished_pages(checkpoints: DataFrame) -> DataFrame:
 
 
 def loaded_captures(ledger: DataFrame, domains: Sequence[Domain]) -> DataFrame:
-    """(path, fetched_at) of the captures that every one of ``domains`` reading their page kind has loaded."""
+    """(path, fetched_at) of the captures that every one of ``domains`` reading their page kind has dealt with."""
     readers = Counter(kind for d in domains for kind in d.kinds)
     needed = F.create_map(*[F.lit(x) for item in readers.items() for x in item])
-    mine = ledger.where((F.col("outcome") == "loaded") & F.col("stage").isin(*[d.table for d in domains]))
+    mine = ledger.where(F.col("outcome").isin("loaded", EMPTY) & F.col("stage").isin(*[d.table for d in domains]))
     captures = mine.groupBy(U.site_path(F.col("item_key")).alias("path"), "fetched_at").agg(
         F.countDistinct("stage").alias("n")
     )
@@ -161,9 +205,12 @@ def pending_pages(pages: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 
 def new_captures(pages: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Captures that are not among the ``loaded`` ones; a page captured again at another time is new."""
+    """Captures still to be read: not ``loaded`` themselves and, where only a page's latest capture counts, newer."""
+    latest_only = [kind for source in SOURCES.values() if source.latest for kind in source.kinds]
     path = U.site_path(pages["url"])
-    return pages.join(loaded, (path == loaded["path"]) & (pages["fetched_at"] == loaded["fetched_at"]), "left_anti")
+    older = (pages["fetched_at"] < loaded["fetched_at"]) & page_kind(loaded["path"]).isin(*latest_only)
+    known = (pages["fetched_at"] == loaded["fetched_at"]) | older
+    return pages.join(loaded, (path == loaded["path"]) & known, "left_anti")
 
 
 def settled(d: Domain, pages: DataFrame, refused: DataFrame, links: DataFrame | None) -> DataFrame:
@@ -198,6 +245,40 @@ def stage_pages(work: DataFrame, path: str) -> DataFrame:
     return work.sparkSession.read.schema(routed.schema).parquet(path)
 
 
+def empty_pages(pages: DataFrame, source: Source, records: Sequence[DataFrame]) -> DataFrame:
+    """(url, fetched_at) of the captures of a source that count but have no record that could be loaded."""
+    read = pages.where(F.col("kind").isin(*source.kinds)).select("url", "fetched_at", U.site_path(F.col("url")).alias("path"))
+    if source.latest:
+        last = read.groupBy("path").agg(F.max("fetched_at").alias("fetched_at"))
+        read = read.join(last, ["path", "fetched_at"], "left_semi")
+    passing = reduce(DataFrame.unionByName, [kept(r).select("url", "fetched_at") for r in records])
+    return read.select("url", "fetched_at").distinct().join(passing, ["url", "fetched_at"], "left_anti")
+
+
+class WholeTables:
+    """Stored tables as one folder each; a merge writes the whole table anew below ``out``."""
+
+    def __init__(self, spark: SparkSession, stored: str, out: str):
+        self.spark, self.stored, self.out = spark, stored, out
+
+    def read(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.stored, name)
+
+    def near(self, name: str, rows: DataFrame) -> DataFrame:
+        """The stored rows that a merge with ``rows`` has to see."""
+        return self.read(name)
+
+    def save(self, name: str, merged: DataFrame) -> tuple[DataFrame, str]:
+        """Write what :meth:`near` gave after the merge; returns the whole table and its place."""
+        path = table_path(self.out, name)
+        merged.write.mode("overwrite").parquet(path)
+        return read_table(self.spark, self.out, name), path
+
+    def close(self, ledger: DataFrame) -> None:
+        """Record the pages of this load, after everything else has been written."""
+        self.read("ledger").unionByName(ledger).write.mode("overwrite").parquet(table_path(self.out, "ledger"))
+
+
 def ingest_batch(
     spark: SparkSession,
     root: str,
@@ -206,97 +287,100 @@ def ingest_batch(
     base: str = config.DEFAULT_SITE,
     skip_done: bool = True,
     pages: DataFrame | None = None,
-    stored: str | None = None,
+    tables: WholeTables | None = None,
 ) -> DataFrame:
     """Load all (or the chosen) domains and return per-table row counts before and after.
 
-    ``stored`` is the folder of the warehouse tables to merge into, if they don't lie beside the pages in ``root``.
+    ``tables`` reads and writes the warehouse tables; by default they lie beside the pages in ``root``, and their new
+    versions are written whole below ``out``.
     """
     configure(spark)
     out = (out or new_run_folder(spark, "ingest")).rstrip("/")
+    tables = tables or WholeTables(spark, root, out)
     run_id = new_run_id()
     loaded_at = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     checkpoints = read_table(spark, root, "checkpoints")
     all_pages = pages if pages is not None else read_all_pages(spark, root)
     chosen = [d for d in DOMAINS if domains is None or d.table in domains]
-    stored_root = stored or root
-    earlier = read_table(spark, stored_root, "ledger")
     work = all_pages
     if skip_done:
-        work = new_captures(pending_pages(all_pages, checkpoints), loaded_captures(earlier, chosen))
+        work = new_captures(pending_pages(all_pages, checkpoints), loaded_captures(tables.read("ledger"), chosen))
     staged = stage_pages(work, f"{out}/staged_pages")
-    page_columns = list(all_pages.columns)
     current: dict[str, DataFrame] = {}
+    ship_package(spark)
+    ensure_checkpoint_dir(spark)
+
+    def parse(name: str) -> tuple[str, dict[str, DataFrame], DataFrame]:
+        """The records of each table that a source feeds, and its pages without any. Kept, so that no page is parsed again."""
+        source = SOURCES[name]
+        mine = staged.where(F.col("kind").isin(*source.kinds)).select(*all_pages.columns)
+        records = source.parse(mine, base).checkpoint()
+        rows = {d.table: d.rows(records) for d in DOMAINS if d.source == name}
+        rows = {table: r if "reason" in r.columns else r.withColumn("reason", F.lit(None).cast("string")) for table, r in rows.items()}
+        return name, rows, empty_pages(staged, source, list(rows.values())).checkpoint()
 
     def table(name: str) -> DataFrame:
-        if name not in current:
-            current[name] = read_table(spark, stored_root, name)
-        return current[name]
+        return current[name] if name in current else tables.read(name)
 
     def load(d: Domain) -> tuple:
-        stored = table(d.table)
+        records = parsed[d.source][d.table]
         mine = staged.where(F.col("kind").isin(*d.kinds))
-        if d.uses is not None and d.uses in loaded:
-            incoming = d.extract(mine.select(*page_columns), checkpoints, base, current[d.uses])
-        else:
-            incoming = d.extract(mine.select(*page_columns), checkpoints, base)
-        refused, settled_pages = None, mine
+        links = scoreboard_links(checkpoints, table(d.uses), base) if d.uses else None
+        incoming = d.choose(records, links) if d.uses else d.choose(records)
+        refused, settled_pages = [], mine
+        rejected = records.where(F.col("reason").isNotNull())
+        refused.append(I.as_rejects(rejected, run_id, d.table, F.col("reason"), F.col("url")))
         if d.policy == "refresh":
-            # One row per key, used by three joins: computed once (the parse behind it is the costly
-            # part) and kept in the shared checkpoint folder.
-            candidates = G.refresh_candidates(incoming).checkpoint(eager=True)
-            merged = G.apply_candidates(stored, candidates)
+            # One row per key, used by several joins: computed once and kept in the shared checkpoint folder.
+            rows = G.refresh_candidates(incoming).checkpoint()
+            stored = tables.near(d.table, rows)
+            merged = G.apply_candidates(stored, rows)
         else:
             rows = conform(incoming, d.table, loaded_at)
             if d.parent is not None:
                 parent, column = d.parent
-                rows, refused = I.check_parent(rows, column, table(parent), column)
-                links = scoreboard_links(checkpoints, table(d.uses), base) if d.uses else None
-                settled_pages = settled(d, mine, refused, links)
-                refused = I.as_rejects(refused, run_id, d.table, f"missing_parent:{parent}.{column}")
+                rows, waiting = I.check_parent(rows, column, table(parent), column)
+                settled_pages = settled(d, mine, waiting, links)
+                refused.append(I.as_rejects(waiting, run_id, d.table, f"missing_parent:{parent}.{column}"))
             keys = list(schemas.NATURAL_KEYS[d.table])
+            stored = tables.near(d.table, rows)
             if d.policy == "reopen":
                 merged = G.refresh_rows(stored, rows, keys, closed="is_completed")
             else:
                 merged = (G.ignore_rows if d.policy == "ignore" else G.replace_rows)(stored, rows, keys)
-        path = table_path(out, d.table)
-        merged.write.mode("overwrite").parquet(path)
-        written = read_table(spark, out, d.table)
-        ledger = settled_pages.select(
+        before = tables.read(d.table).count()
+        written, path = tables.save(d.table, merged)
+        without = empty[d.source].withColumn("outcome", F.lit(EMPTY))
+        ledger = settled_pages.join(without, ["url", "fetched_at"], "left").select(
             F.lit(run_id).alias("run_id"),
             F.lit(d.table).alias("stage"),
             F.col("url").alias("item_key"),
             "fetched_at",
-            F.lit("loaded").alias("outcome"),
+            F.coalesce("outcome", F.lit("loaded")).alias("outcome"),
             F.lit(None).cast("bigint").alias("rows_written"),
         )
-        counts = (d.table, d.policy, stored.count(), written.count(), path)
-        return d.table, written, refused, ledger, counts
+        return d.table, written, refused, ledger, (d.table, d.policy, before, written.count(), path)
 
     # Parents first; the tables of one level do not depend on each other, so their (often small)
     # jobs run concurrently and keep the cluster busy.
-    ship_package(spark)
-    ensure_checkpoint_dir(spark)
     levels = [[d for d in chosen if d.parent is None], [d for d in chosen if d.parent is not None]]
-    loaded: set[str] = set()
     results = []
     with ThreadPoolExecutor(max_workers=CONCURRENT_TABLES) as pool:
+        read = list(pool.map(parse, sorted({d.source for d in chosen})))
+        parsed = {name: rows for name, rows, _ in read}
+        empty = {name: without for name, _, without in read}
         for level in levels:
             for name, written, refused, ledger, counts in pool.map(load, level):
                 current[name] = written
-                loaded.add(name)
                 results.append((refused, ledger, counts))
     unusable = staged.where(F.col("kind") == UNUSABLE).select("url", "fetched_at", "http_status", "reason")
     rejects = [I.as_rejects(unusable, run_id, "pages", F.col("reason"), F.col("url"))]
-    rejects += [r for r, _, _ in results if r is not None]
+    rejects += [I.as_rejects(without, run_id, name, EMPTY, F.col("url")) for name, without in empty.items()]
+    rejects += [r for refused, _, _ in results for r in refused]
     I.write_rejects(reduce(DataFrame.unionByName, rejects), out)
     # Ledger last: pages count as loaded only once every table they feed has been written.
-    ledgers = [earlier, *[ledger for _, ledger, _ in results]]
-    reduce(DataFrame.unionByName, ledgers).write.mode("overwrite").parquet(table_path(out, "ledger"))
-    return spark.createDataFrame(
-        [c for _, _, c in results],
-        REPORT,
-    )
+    tables.close(reduce(DataFrame.unionByName, [ledger for _, ledger, _ in results]))
+    return spark.createDataFrame([counts for _, _, counts in results], REPORT)
 
 
 def ingest_batch_job(spark: SparkSession, root: str) -> DataFrame:

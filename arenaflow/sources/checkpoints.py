@@ -25,9 +25,14 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+# Spark's parser takes more than JSON allows unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json(body: Column) -> Column:
-    """Whether the whole text is one JSON value; Spark's parsers alone accept text after the first value."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]"))) == 2, F.lit(False))
+    """Whether the whole text is one JSON value; by themselves Spark's parsers accept text after the first value."""
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", STRICT)
+    return F.coalesce(F.size(listed) == 2, F.lit(False))
 
 
 def named(checkpoints: DataFrame, *names: str) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arenaflow import schemas
 from arenaflow.session import configure
@@ -30,22 +29,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; a table not written yet is empty but typed.
 
-    Columns are cast to the declared types so that files written by other tools (for example with
-    timezone-aware timestamps) line up with the schema. The session settings the jobs rely on (UTC,
-    adaptive execution) are applied first.
+    The schema is handed to the reader, so nothing is inferred; columns that a file lacks are NULL. The session
+    settings the jobs rely on (UTC, adaptive execution) are applied first.
     """
     configure(spark)
     declared = schemas.schema(name)
     path = table_path(root, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], declared)
-    df = spark.read.parquet(path)
-    present = set(df.columns)
-    cols = [
-        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in declared.fields
-    ]
-    return df.select(*cols)
+    return spark.read.schema(declared).parquet(path)
 
 
 def table_scan(
