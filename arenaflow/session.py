@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs assume: UTC for every date derived from an instant, adaptive execution for
-# skewed keys and runtime join choice.
+# skewed keys and runtime join choice. Parsing a page costs far more than its size suggests, so even small
+# shuffles are spread over all cores instead of being merged into partitions of a megabyte.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 
 
