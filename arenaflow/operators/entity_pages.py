@@ -495,12 +495,14 @@ def _lineup_history(page: dom.Node) -> dom.Node | None:
 
 
 def _memberships(page: dom.Node, url):
-    """Squad members and the entries of one lineup history, with the texts that dates and roles are read from."""
+    """Squad members and the entries of one lineup history, in page order, with the texts that tell dates and roles."""
+    place = {}
     for node in page.iter():
+        place[id(node)] = len(place)
         node.classes = [name.lower() for name in node.classes]
     members = [(1, n) for n in dom.select(page, "div.squad-member, div.team-player")]
     stints = [(0, n) for n in dom.select(_lineup_history(page), _STINTS)]
-    for member, entry in members + stints:
+    for member, entry in sorted(members + stints, key=lambda found: place[id(found[1])]):
         player = dom.select_one(entry, "a[href*='/player/' i]")
         yield {
             "member": member,

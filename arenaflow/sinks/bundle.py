@@ -9,7 +9,8 @@ error text ever lands in a data file.
 from __future__ import annotations
 
 import datetime as dt
-
+import json
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +55,26 @@ def _quality_metrics(as_of: dt.date) -> list:
 
 
 def _retract(spark: SparkSession, folder: str) -> None:
-    """Empty the manifest before its data changes, so that a broken-off write never looks complete."""
+    """Mark the manifest as withdrawn before its data changes, so that a broken-off write never looks complete."""
     spark.createDataFrame([], "schema_version string").write.mode("overwrite").json(f"{folder}/{MANIFEST}")
 
 
+def _switch(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file in one step: readers see the old text or the new one."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    target, fresh = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    stream = fresh.getFileSystem(conf).create(fresh)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    over = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    options[0] = over
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf).rename(fresh, target, options)
+
+
 def write_bundle(
     spark: SparkSession,
     matches: DataFrame,
@@ -134,33 +151,37 @@ def _read_format(spark: SparkSession, fmt: str, path: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, bundle: str, target: str) -> DataFrame:
-    """Publish a written bundle under ``target`` (overwriting), manifest last, then reconcile counts.
+    """Publish a written bundle under ``target``, then reconcile the counts of what readers find there.
 
-    All four parts must exist before anything is published. Returns one row per data format with the
-    rows read back from the published copy and the manifest's ``record_count``.
+    The data goes into a fresh folder. The manifest, one small file, is replaced last and lists the data's places, so
+    readers who start from it see the old bundle or the new one, never a mix. A bundle that misses a part or whose
+    manifest was withdrawn is refused before anything is written. Folders of earlier publications stay.
+
+    Returns one row per data format with the rows read back from the published copy and the manifest's count.
     """
     bundle, target = bundle.rstrip("/"), target.rstrip("/")
-    parts = list(FILES.values()) + [MANIFEST]
-    missing = [p for p in parts if not _exists(spark, f"{bundle}/{p}")]
-    if missing:
-        raise FileNotFoundError(f"bundle is incomplete, missing: {missing}")
-    _retract(spark, target)
+    missing = [p for p in [*FILES.values(), MANIFEST] if not _exists(spark, f"{bundle}/{p}")]
+    manifest = None if missing else read_manifest(spark, bundle).first()
+    if manifest is None or manifest["record_count"] is None:
+        raise FileNotFoundError(f"bundle is incomplete, missing: {missing or [MANIFEST]}")
+    version = f"versions/{uuid.uuid4().hex}"
     for fmt, name in FILES.items():
-        data = _read_format(spark, fmt, f"{bundle}/{name}")
-        writer = data.write.mode("overwrite")
+        writer = _read_format(spark, fmt, f"{bundle}/{name}").write
         if fmt == "parquet":
-            writer.parquet(f"{target}/{name}")
+            writer.parquet(f"{target}/{version}/{name}")
         elif fmt == "json":
-            writer.options(**JSON_OPTIONS).json(f"{target}/{name}")
+            writer.options(**JSON_OPTIONS).json(f"{target}/{version}/{name}")
         else:
-            writer.options(**CSV_OPTIONS).csv(f"{target}/{name}")
-    read_manifest(spark, bundle).coalesce(1).write.mode("overwrite").options(**JSON_OPTIONS).json(f"{target}/{MANIFEST}")
-    expected = read_manifest(spark, target).select("record_count").first()["record_count"]
+            writer.options(**CSV_OPTIONS).csv(f"{target}/{version}/{name}")
+    places = {fmt: f"{version}/{name}" for fmt, name in FILES.items()}
+    _switch(spark, f"{target}/{MANIFEST}", json.dumps(manifest.asDict(recursive=True) | {"files": places}, ensure_ascii=False))
+
+    published = read_manifest(spark, target).first()
+    expected = published["record_count"]
     rows = []
-    for fmt, name in FILES.items():
-        path = f"{target}/{name}"
-        n = _read_format(spark, fmt, path).count()
-        rows.append((fmt, path, n, int(expected), n == expected))
+    for fmt, place in published["files"].items():
+        n = _read_format(spark, fmt, f"{target}/{place}").count()
+        rows.append((fmt, f"{target}/{place}", n, expected, n == expected))
     return spark.createDataFrame(rows, "format string, path string, rows bigint, expected bigint, ok boolean")
 
 

@@ -27,6 +27,7 @@ from arenaflow.operators.entity_pages import event_updates, first_completed_or_l
 from arenaflow.plans.ingest import REPORT, ingest_batch
 from arenaflow.session import configure, new_run_folder
 from arenaflow.sources.tables import read_table, table_path
+from arenaflow.streaming.versions import RangedTables, committed_versions, file_system, version_path
 
 
 @dataclass(frozen=True)
@@ -52,29 +53,6 @@ EVENTS = Refresh(
 )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids with a complete (``_SUCCESS``) version under ``folder``, ascending."""
-    fs, p, jvm = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name))
-    return sorted(out)
-
-
-def _version(folder: str, batch_id: int) -> str:
-    return f"{folder}/{batch_id:012d}"
-
-
 def make_batch_writer(
     spark: SparkSession, stored: DataFrame, out: str, run_id: str, to_updates=None, policy: Refresh = MATCHES
 ):
@@ -85,15 +63,15 @@ def make_batch_writer(
         candidates = policy.reduce(to_updates(batch) if to_updates is not None else batch)
         earlier = [v for v in committed_versions(spark, state_dir) if v < batch_id]
         if earlier:
-            candidates = policy.combine(spark.read.parquet(_version(state_dir, earlier[-1])), candidates)
-        candidates.write.mode("overwrite").parquet(_version(state_dir, batch_id))
-        merged = policy.apply(stored, spark.read.parquet(_version(state_dir, batch_id)))
-        merged.write.mode("overwrite").parquet(_version(table_dir, batch_id))
-        rows = spark.read.parquet(_version(table_dir, batch_id)).count()
+            candidates = policy.combine(spark.read.parquet(version_path(state_dir, earlier[-1])), candidates)
+        candidates.write.mode("overwrite").parquet(version_path(state_dir, batch_id))
+        merged = policy.apply(stored, spark.read.parquet(version_path(state_dir, batch_id)))
+        merged.write.mode("overwrite").parquet(version_path(table_dir, batch_id))
+        rows = spark.read.parquet(version_path(table_dir, batch_id)).count()
         spark.createDataFrame(
             [(run_id, f"stream_{policy.table}", str(batch_id), None, "merged", rows)],
             schemas.schema("ledger"),
-        ).write.mode("overwrite").parquet(_version(ledger_dir, batch_id))
+        ).write.mode("overwrite").parquet(version_path(ledger_dir, batch_id))
 
     return write
 
@@ -101,7 +79,7 @@ def make_batch_writer(
 def latest_version(spark: SparkSession, out: str, stored: DataFrame, table: str = "matches") -> DataFrame:
     """The merged table after the last finished batch; the stored one before the first."""
     versions = committed_versions(spark, f"{out}/{table}")
-    found = spark.read.parquet(_version(f"{out}/{table}", versions[-1])) if versions else stored
+    found = spark.read.parquet(version_path(f"{out}/{table}", versions[-1])) if versions else stored
     return found.select(*schemas.columns(table))
 
 
@@ -110,7 +88,7 @@ def read_arriving(spark: SparkSession, path: str, schema: str, max_files_per_tri
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, p, _ = _fs(spark, path)
+    fs, p, _ = file_system(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         # A table stored as one file: watch its folder, admitting only that file name.
         reader = reader.option("pathGlobFilter", p.getName())
@@ -167,9 +145,11 @@ def refresh_events_job(spark: SparkSession, root: str, out: str | None = None) -
 def ingest_pages(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Load arriving captures of every page kind into the warehouse tables, one batch load per micro-batch.
 
-    Each load starts from the tables of the one before and writes a new version of them below ``out``. Captures that
-    wait for a parent row are offered again with the next batch. Stopping and restarting with the same ``out`` resumes
-    after the last finished batch. Returns the report of the last load.
+    Each load starts from the tables of the one before and writes only the key ranges that its rows fall into, below
+    ``out``; :func:`streamed_tables` reads them. Captures that wait for a parent row are offered again with the next
+    batch. Stopping and restarting with the same ``out`` resumes after the last finished batch. However the pages are
+    cut into batches, the tables hold the same keys; teams, players and news keep the details of the load that had them
+    first. Returns the report of the last load.
     """
     configure(spark)
     out = out.rstrip("/")
@@ -177,17 +157,16 @@ def ingest_pages(spark: SparkSession, root: str, out: str, max_files_per_trigger
         read_arriving(spark, table_path(root, name), schemas.TABLE_DDL["raw_pages"], max_files_per_trigger)
         for name in ("raw_pages", "stats_pages")
     ]
+    tables = streamed_tables(spark, root, out)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        earlier = [v for v in committed_versions(spark, f"{out}/report") if v < batch_id]
-        stored, pages = root, batch
-        if earlier:
-            stored = _version(f"{out}/warehouse", earlier[-1])
-            staged = spark.read.parquet(f"{stored}/staged_pages").where(F.col("html").isNotNull())
-            pages = batch.unionByName(staged.select(*batch.columns))
-        target = _version(f"{out}/warehouse", batch_id)
-        report = ingest_batch(spark, root, out=target, pages=pages, stored=stored)
-        report.write.mode("overwrite").parquet(_version(f"{out}/report", batch_id))
+        tables.begin(batch_id)
+        pages = batch
+        if tables.last is not None:
+            staged = spark.read.schema(batch.schema).parquet(f"{version_path(f'{out}/loads', tables.last)}/staged_pages")
+            pages = batch.unionByName(staged.where(F.col("html").isNotNull()).select(batch.columns))
+        report = ingest_batch(spark, root, out=version_path(f"{out}/loads", batch_id), pages=pages, tables=tables)
+        report.write.mode("overwrite").parquet(version_path(f"{out}/report", batch_id))
 
     query = (
         sources[0].unionByName(sources[1]).writeStream.foreachBatch(load)
@@ -199,7 +178,12 @@ def ingest_pages(spark: SparkSession, root: str, out: str, max_files_per_trigger
     versions = committed_versions(spark, f"{out}/report")
     if not versions:
         return spark.createDataFrame([], REPORT)
-    return spark.read.parquet(_version(f"{out}/report", versions[-1]))
+    return spark.read.parquet(version_path(f"{out}/report", versions[-1]))
+
+
+def streamed_tables(spark: SparkSession, root: str, out: str) -> RangedTables:
+    """The warehouse tables as the last finished load of :func:`ingest_pages` left them."""
+    return RangedTables(spark, root, f"{out.rstrip('/')}/warehouse")
 
 
 def ingest_stream_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -10,6 +10,8 @@ import math
 import tempfile
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from arenaflow import schemas
 from arenaflow.operators import entity_pages as E
@@ -26,6 +28,26 @@ def pages(spark, *captures):
     return spark.createDataFrame(rows, schemas.TABLE_DDL["raw_pages"]).coalesce(1)
 
 
+def test_a_card_may_be_the_link_itself(spark):
+    html = "<div><a class='small-Event x' href='/events/8/cup'><span class='name'>Cup</span><span class='location'>Oslo</span></a></div>"
+    (event,) = E.event_updates(pages(spark, ("/events", 1, html + "<a href='/events/9/x'>no card</a>"))).collect()
+    assert (event["event_id"], event["name"], event["location"], event["source_url"][-13:]) == (8, "Cup", "Oslo", "/events/8/cup")
+
+
+def test_the_schedule_is_one_page_however_it_is_named(spark):
+    def match(n):
+        return f"<div class='upcomingMatch'><a href='/matches/{n}/x'>x</a></div>"
+
+    captured = pages(spark, ("/matches", 1, match(1)), ("/matches/", 3, match(3)), ("/matches?a=b", 2, match(2)))
+    assert [r["match_id"] for r in MP.extract_schedule(captured).collect()] == [3]
+
+
+def test_a_rank_is_read_next_to_its_own_link(spark):
+    html = "<div class='article-body'><p><b>#5 <a href='/player/1/a'>a</a></b> and <b>#7 <a href='/player/2/b'>b</a></b></p></div>"
+    captured = pages(spark, ("/news/top-20-players-of-2024", 1, html))
+    assert {(r["player_id"], r["rank"]) for r in E.infer_ranks(captured).collect()} == {(1, 5), (2, 7)}
+
+
 def card(event, name, extra=""):
     return f"<div class='Event-card tier-1'><a href='/events/{event}/x'><span class='name'>{name}</span></a>{extra}</div>"
 
@@ -96,7 +118,7 @@ def test_rosters_hold_members_and_closed_stints(spark):
         )
 
     html = (
-        "<div class='squad-member'><a href='/player/1/p'>p1</a></div><div class='squad-member coach'><a href='/player/2/p'>p2</a></div>"
+        "<div class='Squad-Member'><a href='/player/1/p'>p1</a></div><div class='squad-member coach'><a href='/player/2/p'>p2</a></div>"
         "<h2>Lineup changes</h2><section>"
         + stint(1, "2025-01-01", "present") + stint(1, "2023-01-01", "2024-01-01") + stint(3, "2022-01-01", "Present", "Coach")
         + "<div class='change-row'>unknown</div></section>" + stint(4, "2020-01-01", "2021-01-01")
@@ -134,6 +156,7 @@ def test_team_strengths_balance_wins_and_chances(spark):
         {"match_id": i, "team1_id": a, "team2_id": b, "winner_id": w, "status": "completed"} for i, (a, b, w) in enumerate(played)
     ]
     table = spark.createDataFrame(rows, schemas.schema("matches"))
+    spark.range(1).observe(Observation("any"), F.count("*").alias("n")).collect()  # such a session can't be sent to tasks
     got = {r["team_id"]: r for r in analysis.team_strength(table).collect()}
     assert sorted(got) == [1, 2, 3, 4, 5, 6] and (got[2]["matches"], got[2]["wins"]) == (4, 2)
     for team, row in got.items():

@@ -69,3 +69,23 @@ def test_bundle_and_publication(spark, sf001):
 def test_publish_refuses_incomplete_bundle(spark):
     with pytest.raises(FileNotFoundError):
         B.publish(spark, _fresh(), _fresh())
+
+
+def test_publication_is_replaced_whole_or_not_at_all(spark, sf0001):
+    matches = read_table(spark, sf0001, "matches")
+    first, second, target = _fresh(), _fresh(), _fresh()
+    B.write_bundle(spark, matches, first)
+    B.write_bundle(spark, matches.limit(5), second)
+    before = {r["format"]: r for r in B.publish(spark, first, target).collect()}
+    old = B.read_manifest(spark, target).first()
+
+    B._retract(spark, second)  # as a write that broke off leaves it
+    with pytest.raises(FileNotFoundError):
+        B.publish(spark, second, target)
+    assert B.read_manifest(spark, target).first() == old
+
+    B.write_bundle(spark, matches.limit(5), second)
+    after = {r["format"]: r for r in B.publish(spark, second, target).collect()}
+    assert all(r["ok"] for r in after.values()) and after["csv"]["rows"] <= 5 < before["csv"]["rows"]
+    # Readers of the old manifest still find the old data whole.
+    assert B._read_format(spark, "json", f"{target}/{old['files']['json']}").count() == old["record_count"]
