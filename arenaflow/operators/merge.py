@@ -9,9 +9,10 @@ Policies (all keyed on ``match_id`` for matches, but written for any key list):
   older capture never overwrites a newer one.
 
 Every merge first reduces the batch to one row per key with an aggregate (``min_by``/``max_by`` over
-the capture order), then touches the stored table only through joins on the key. When the batch is
-small, adaptive execution broadcasts it and the stored table is never shuffled; when it is large the
-same plan runs as shuffle joins. Stored rows outside the batch pass through a key anti-join.
+the capture order), then touches the stored table only through joins on the key, always with the batch on
+the side that can be broadcast. When the batch is small, adaptive execution does so and the stored table is
+never shuffled; when it is large the same plan runs as shuffle joins. The stored table is read twice: whole, and its
+keys alone to tell which of the batch's keys are new.
 """
 
 from __future__ import annotations
@@ -53,21 +54,22 @@ def dedupe_last(batch: DataFrame, key: str = KEY) -> DataFrame:
     return last_by_seq(valid_batch(batch, key), [key])
 
 
-def _keys(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key).distinct()
+def _new_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Batch rows whose key isn't stored. Stored keys are first narrowed to the batch's, so few of them move."""
+    known = stored.select(key).join(batch.select(key), key, "left_semi")
+    return batch.join(known, key, "left_anti")
 
 
 def merge_ignore(stored: DataFrame, batch: DataFrame, key: str = KEY, columns: Sequence[str] = MATCH_COLUMNS) -> DataFrame:
     """Insert-or-ignore: stored rows unchanged; each new key gets its first batch row."""
     first = dedupe_first(batch, key).select(*columns)
-    new = first.join(_keys(stored, key), key, "left_anti")
-    return stored.select(*columns).unionByName(new)
+    return stored.select(*columns).unionByName(_new_keys(stored, first, key))
 
 
 def merge_replace(stored: DataFrame, batch: DataFrame, key: str = KEY, columns: Sequence[str] = MATCH_COLUMNS) -> DataFrame:
     """Insert-or-replace: the last batch row per key replaces the stored row entirely."""
     last = dedupe_last(batch, key).select(*columns)
-    kept = stored.select(*columns).join(_keys(last, key), key, "left_anti")
+    kept = stored.select(*columns).join(last.select(key), key, "left_anti")
     return kept.unionByName(last)
 
 
@@ -87,18 +89,17 @@ def merge_upsert(
         raise ValueError(f"unknown supplied column(s): {unknown}")
     last = dedupe_last(batch, key).select(key, *[F.col(c).alias(f"_new_{c}") for c in supplied])
     base = stored.select(*columns)
-    matched = base.join(last, key, "inner")
-    updated = matched.select(
-        *[F.col(f"_new_{c}").alias(c) if c in supplied else F.col(c) for c in columns]
+    found = base.join(last.withColumn("_found", F.lit(True)), key, "left")
+    updated = found.select(
+        *[F.when(F.col("_found"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in supplied else F.col(c) for c in columns]
     )
-    untouched = base.join(_keys(last, key), key, "left_anti")
-    new = last.join(matched.select(key), key, "left_anti").select(
+    new = _new_keys(stored, last, key).select(
         *[
             F.col(key) if c == key else (F.col(f"_new_{c}").alias(c) if c in supplied else F.lit(None).cast(base.schema[c].dataType).alias(c))
             for c in columns
         ]
     )
-    return untouched.unionByName(updated).unionByName(new)
+    return updated.unionByName(new)
 
 
 # -- refresh policy ---------------------------------------------------------------------------------
@@ -159,13 +160,13 @@ def apply_candidates(
     """
     non_key = [c for c in columns if c != key]
     base = stored.select(*columns)
-    matched = base.join(candidates, key, "inner")
+    found = base.join(candidates, key, "left")
     stored_fin = finished(F.col("status"), F.col("team1_score"), F.col("team2_score"))
     stored_time = F.try_to_timestamp(F.col("scraped_at"))
     batch_newer = stored_time.isNull() | (F.col("last.seq.fetched_at") > stored_time)
     take_fin = ~stored_fin & F.col("first_fin").isNotNull()
-    take_last = ~stored_fin & F.col("first_fin").isNull() & batch_newer
-    updated = matched.select(
+    take_last = ~stored_fin & F.col("first_fin").isNull() & F.col("last").isNotNull() & batch_newer
+    updated = found.select(
         key,
         *[
             F.when(take_fin, F.col(f"first_fin.row.{c}"))
@@ -175,12 +176,9 @@ def apply_candidates(
             for c in non_key
         ],
     )
-    untouched = base.join(candidates.select(key), key, "left_anti")
     chosen = F.coalesce(F.col("first_fin.row"), F.col("last.row"))
-    new = candidates.join(matched.select(key), key, "left_anti").select(
-        key, *[chosen[c].alias(c) for c in non_key]
-    )
-    return untouched.unionByName(updated).unionByName(new).select(*columns)
+    new = _new_keys(stored, candidates, key).select(key, *[chosen[c].alias(c) for c in non_key])
+    return updated.unionByName(new).select(*columns)
 
 
 def refresh_matches(stored: DataFrame, batch: DataFrame, key: str = KEY, columns: Sequence[str] = MATCH_COLUMNS) -> DataFrame:

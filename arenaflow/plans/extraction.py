@@ -191,12 +191,23 @@ def extract_label_values_job(
     return raw.select("url", "fetched_at", *T.typed(columns))
 
 
+HEADSHOT_CELLS = {"headshots": MP.SCOREBOARD_COLUMNS["hs"], "kills": T.Col(("k (hs)", "kills (hs)"), exact=True)}
+
+
 def split_count_percent_job(spark: SparkSession, root: str) -> DataFrame:
-    """Count and percent of every headshot cell of the scoreboards: ``'7 (53.8%)'``, ``'53.8%'`` or ``'7'``."""
-    headshots = {"cell": MP.SCOREBOARD_COLUMNS["hs"]}
-    rows = extract_captures(read_pages(spark, root), ["scoreboard"], T.header_table(headshots))
-    count, percent = N.split_count_percent(F.col("cell"))
-    return rows.where(F.col("cell").isNotNull()).select("url", "ordinal", "cell", count.alias("count"), percent.alias("percent"))
+    """Headshots of every scoreboard row as a count and a percent.
+
+    A column of their own holds ``'7 (53.8%)'``, ``'53.8%'`` or ``'7'``. Tables without one write the count in
+    parentheses behind the kills: ``'15 (7)'``. ``cell`` is the text that was read.
+    """
+    rows = extract_captures(read_pages(spark, root), ["scoreboard"], T.header_table(HEADSHOT_CELLS))
+    count, percent = N.split_count_percent(F.col("headshots"))
+    behind = F.regexp_extract("kills", r"\(\s*([0-9]+)\s*\)", 1).try_cast("bigint")
+    own = F.col("headshots").isNotNull()
+    return rows.where(own | F.col("kills").isNotNull()).select(
+        "url", "ordinal", F.coalesce("headshots", "kills").alias("cell"),
+        F.when(own, count).otherwise(behind).alias("count"), percent.alias("percent"),
+    )
 
 
 DATE_RANGES = RecordSpec(rows="span.event-date, div.eventdate, td.col-date", fields={"text": Field(None)})

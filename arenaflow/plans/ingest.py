@@ -404,17 +404,19 @@ def ingest_matches(
     out = (out or new_run_folder(spark, "ingest_matches")).rstrip("/")
     pages = read_table(spark, root, "raw_pages")
     routed = route(pages)
-    if match_urls is None:
-        match_urls = routed.where(F.col("kind") == "match").select("url").distinct()
-    match_pages = pages.join(match_urls.select("url").distinct(), "url", "left_semi")
-    links = MP.extract_scoreboard_links(match_pages, base)
+    found = routed.where(F.col("kind") == "match")
+    if match_urls is not None:  # site-relative and absolute URLs name the same page
+        wanted = match_urls.select(U.site_path(F.col("url")).alias("path")).distinct()
+        found = found.join(wanted, "path", "left_semi")
+    ensure_checkpoint_dir(spark)
+    rows = MP.match_page_rows(found.select(*pages.columns)).checkpoint()  # feeds maps and links, parsed once
+    links = MP.choose_scoreboard_links(rows, base)
     link_ids = links.select(F.col("mapstats_id").cast("string").alias("item_key")).distinct()
     board_pages = routed.where(F.col("kind") == "scoreboard").join(link_ids, "item_key", "left_semi").select(*pages.columns)
-    selected = match_pages.unionByName(board_pages)
     from arenaflow.plans.integrity import seed_parents
 
-    maps = MP.extract_map_results(selected)
-    boards = MP.extract_scoreboards(selected, links)
+    maps = MP.choose_map_results(rows)
+    boards = MP.extract_scoreboards(board_pages, links).checkpoint()
     stored_matches = read_table(spark, root, "matches")
     stubs = seed_parents(stored_matches, [maps, boards], base)
     matches = stored_matches.unionByName(stubs)
