@@ -120,9 +120,9 @@ def _first_link(hrefs: Column, pattern: str) -> Column:
     return F.try_element_at(F.filter(hrefs, lambda h: h.rlike(pattern)), F.lit(1))
 
 
-def player_rows(pages: DataFrame) -> DataFrame:
-    """One typed row per latest player profile."""
-    raw = extract_captures(pages, ["player"], PLAYER_PROFILE)
+def player_rows(pages: DataFrame, latest: bool = True) -> DataFrame:
+    """One typed row per player profile: of each page's latest capture, or of all captures."""
+    raw = extract_captures(pages, ["player"], PLAYER_PROFILE, latest=latest)
     return raw.select(
         "url", "fetched_at", "ordinal",
         U.page_id(F.col("url")).alias("player_id"),
