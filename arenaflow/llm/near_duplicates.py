@@ -292,7 +292,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     if isinstance(docs.schema["doc_id"].dataType, StringType):
         own = own.cast("string")
     blank = F.col("doc_id").isNull() & ~F.coalesce(F.col("text"), F.lit("")).rlike(r"[^ \t-\r]")
-    keyed = docs.where(~blank).withColumn("document_key", F.coalesce("doc_id", own))
-    kept = near_duplicates(keyed, id_column="document_key").where("kept").select(F.col("doc_id").alias("document_key"))
-    one = keyed.join(kept.distinct(), "document_key", "left_semi").dropDuplicates(["document_key"])
+    key = "document_key"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.where(~blank).withColumn(key, F.coalesce("doc_id", own))
+    kept = near_duplicates(keyed, id_column=key).where("kept").select(F.col("doc_id").alias(key))
+    one = keyed.join(kept.distinct(), key, "left_semi").dropDuplicates([key])
     return one.select(docs.columns).unionByName(docs.where(blank))

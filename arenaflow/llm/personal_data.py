@@ -219,7 +219,10 @@ def redacted(text: str, spans: list[Span]) -> str:
 
 
 def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with personal data replaced by marks; ``n_chars`` follows the new text."""
+    """The documents with personal data replaced by marks; ``n_chars``, if there is one, follows the new text.
+
+    Null texts stay null, and repeated rows are redacted alike.
+    """
     texts.prepare(spark)
     tagger = train(docs)
     at = docs.columns.index("text")
@@ -231,6 +234,8 @@ def redact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
         return batch.set_column(at, batch.schema.field(at), new)
 
     out = texts.map_texts(docs, [F.col(c) for c in docs.columns], docs.schema, run)
+    if "n_chars" not in docs.columns:
+        return out
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

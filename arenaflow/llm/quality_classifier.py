@@ -113,8 +113,8 @@ def sampled(marks: DataFrame, sample: int = SAMPLE) -> DataFrame:
 def train(docs: DataFrame, chosen: DataFrame) -> np.ndarray:
     """Fit a model on the texts of the ``chosen`` documents (see :func:`sampled`), in the order of the sample.
 
-    The sample is bounded, so every task can hold its ids and only its texts are moved. With no labelled texts
-    the model scores everything 0.5.
+    The sample is bounded, so every task can hold its ids and only its texts are moved. Rows that share an id count as
+    one text, the smallest. With no labelled texts the model scores everything 0.5.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
@@ -124,6 +124,7 @@ def train(docs: DataFrame, chosen: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pydict({"weights": [fit(rows, labels).astype(np.float32).tobytes()]})
 
     rows = docs.select(*texts.text_columns("doc_id", "text")).join(F.broadcast(chosen), "doc_id")
+    rows = rows.groupBy("doc_id", "label", "order").agg(F.min("text").alias("text"))
     rows = rows.repartition(1).sortWithinPartitions("order", "doc_id", "text")
     model = rows.select("text", "label").mapInArrow(run, "weights binary").first()
     return np.frombuffer(model["weights"], np.float32) if model else np.zeros((1 << BITS) + 1, np.float32)
@@ -162,7 +163,7 @@ def quality_scores_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that the classifier accepts, with all their columns."""
+    """The documents that the classifier accepts, with all their columns. Null texts are scored as empty ones."""
     weights = train_on_folder(spark, folder, docs)
     texts.prepare(spark)
 

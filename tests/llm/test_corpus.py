@@ -288,3 +288,17 @@ def test_one_of_each_group_stays_among_repeated_and_missing_ids(spark, kind):
     kept = [r.text for r in near_duplicates.keep_one_of_each(spark, df, "").collect()]
     assert len(kept) == 5 and kept.count(a) == kept.count(b) == 1
     assert sum((t or "").startswith(c) for t in kept) == 1
+
+
+def test_stages_take_odd_tables(spark):
+    """Columns named like the operators' own, repeated ids and no ``n_chars`` column."""
+    mail = "write to someone@mail.example about the whole matter of the five gardens"  # made up for the test
+    rows = [(1, mail, "x"), (1, mail, "x"), (2, mail, "y"), (3, None, "z"), (4, "", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, document_key string")
+    one = near_duplicates.keep_one_of_each(spark, docs, "")
+    assert one.columns == docs.columns and sorted(r.doc_id for r in one.collect()) == [1, 3, 4]
+    clean = {r.doc_id: r.text for r in personal_data.redact(spark, docs, "").collect()}
+    assert clean == {1: mail.replace("someone@mail.example", "<EMAIL>"), 2: clean[1], 3: None, 4: ""}
+    marks = spark.createDataFrame([(1, 1, 0), (4, 0, 1)], "doc_id long, label int, order int")
+    again = docs.union(docs).union(docs)
+    assert (quality_classifier.train(docs, marks) == quality_classifier.train(again, marks)).all()
