@@ -93,17 +93,35 @@ def first_team_won() -> Column:
     )
 
 
+HISTORY = [f"team{seat}_{c}" for c in ("matches_90d", "wins_90d", "idle_days", "rank", "h2h_wins") for seat in (1, 2)]
+
+
+def dated_games(matches: DataFrame, as_of: dt.date) -> DataFrame:
+    """Matches of two different teams: (match_id, match_date, team1_id, team2_id, team1_won, status)."""
+    return matches.where(F.col("team1_id") != F.col("team2_id")).select(
+        "match_id", match_date(as_of).alias("match_date"), "team1_id", "team2_id", first_team_won().alias("team1_won"),
+        M.normalize_status(F.col("status"), F.col("team1_score"), F.col("team2_score")).alias("status"),
+    )
+
+
+def is_decided() -> Column:
+    """Whether a dated game is finished and has both a date and a winner."""
+    return (F.col("status") == "completed") & F.col("match_date").isNotNull() & F.col("team1_won").isNotNull()
+
+
 def match_features(matches: DataFrame, rankings: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per finished match, what was known about both teams before its day, and whether team 1 won.
+    """Per finished match, what was known about both teams before its day, and whether team 1 won."""
+    games = with_history(dated_games(matches, as_of).where(is_decided()), rankings, as_of)
+    return games.select("match_id", "match_date", "team1_id", "team2_id", *HISTORY, "team1_won")
+
+
+def with_history(games: DataFrame, rankings: DataFrame, as_of: dt.date) -> DataFrame:
+    """Add the ``HISTORY`` of both teams before ``match_date``; games without a result (NULL) count for no team.
 
     History is first reduced to one row per team and day (and per pair of teams and day), so the windows
     over it are bounded by the calendar, not by how often a team plays.
     """
     one, two = F.col("team1_id"), F.col("team2_id")
-    games = matches.where(is_completed() & (one != two)).select(
-        "match_id", match_date(as_of).alias("match_date"), "team1_id", "team2_id", first_team_won().alias("team1_won")
-    ).where(F.col("match_date").isNotNull() & F.col("team1_won").isNotNull())
-
     seats = F.array(
         F.struct(one.alias("team"), two.alias("other"), F.col("team1_won").alias("won")),
         F.struct(two.alias("team"), one.alias("other"), (1 - F.col("team1_won")).alias("won")),
@@ -112,7 +130,7 @@ def match_features(matches: DataFrame, rankings: DataFrame, as_of: dt.date) -> D
     number = F.unix_date("match_date")
     recent = Window.partitionBy("team").orderBy(number).rangeBetween(-RECENT_DAYS, -1)
     before = F.lag("match_date").over(Window.partitionBy("team").orderBy(number))
-    form = played.groupBy("team", "match_date").agg(F.count("*").alias("n"), F.sum("won").alias("w")).select(
+    form = played.groupBy("team", "match_date").agg(F.count("won").alias("n"), F.sum("won").alias("w")).select(
         "team", "match_date",
         F.coalesce(F.sum("n").over(recent), F.lit(0)).alias("matches_90d"),
         F.coalesce(F.sum("w").over(recent), F.lit(0)).alias("wins_90d"),
@@ -140,8 +158,7 @@ def match_features(matches: DataFrame, rankings: DataFrame, as_of: dt.date) -> D
         out = out.join(form.withColumnsRenamed({"team": team} | names), [team, "match_date"])
         mine = duels.withColumnsRenamed({"team": team, "other": other, "h2h_wins": f"team{seat}_h2h_wins"})
         out = out.join(mine, [team, other, "match_date"])
-    features = [f"team{seat}_{c}" for c in ("matches_90d", "wins_90d", "idle_days", "rank", "h2h_wins") for seat in (1, 2)]
-    return out.select("match_id", "match_date", "team1_id", "team2_id", *features, "team1_won")
+    return out
 
 
 def team_strength(matches: DataFrame) -> DataFrame:
