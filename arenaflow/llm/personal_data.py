@@ -1,7 +1,7 @@
 """Personal data in texts: fixed patterns, and a character tagger for forms that the patterns miss.
 
-The tagger learns from spans that the patterns label in a bounded sample of documents. A text is then read in
-overlapping windows. Each window is decoded by itself, and the windows' spans are reconciled over the whole
+The tagger learns from a bounded sample of documents: from the spans that the patterns label, and from the same spans
+rewritten in forms that the patterns don't match. A text is then read in overlapping windows. Each window is decoded by itself, and the windows' spans are reconciled over the whole
 text: a span cut off by a window's edge is left to the neighbour that sees it whole, or joined with its other
 part if none does; pattern spans stand, and of overlapping new spans the surest one stays. Windows without a
 digit or an @ sign are skipped unless a cut span goes on in them, since no span of any kind can lie in them whole.
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from arenaflow.llm import texts
 from arenaflow.llm.char_tagger import PAD, Tagger, codes
+from arenaflow.llm.personal_forms import rewritten
 from arenaflow.llm.personal_patterns import KINDS, SIGN, Span, find, ordered
 
 WIDTH, STRIDE = 96, 48  # of the windows; a span of up to STRIDE characters lies whole in one of them, others may not
@@ -67,14 +69,20 @@ def choose(x: np.ndarray, y: np.ndarray, most: int) -> np.ndarray:
 
 
 def training_windows(sample: Iterable[str], most: int, per_text: int) -> tuple[np.ndarray, np.ndarray]:
-    """Character codes and tags of at most ``most`` windows of the texts, and of at most ``per_text`` of one text."""
+    """Character codes and tags of at most ``most`` windows of the texts, and of at most ``per_text`` of one text.
+
+    Half of one text's windows are taken from the text as it is, the others from the text with its spans rewritten.
+    """
     x, y = [np.zeros((0, WIDTH), np.int64)], [np.zeros((0, WIDTH), np.int64)]
     for text in sample:
-        starts, codes_ = windows(text)
-        tags = tags_of(find(text), len(text))[starts[:, None] + np.arange(WIDTH)]
-        own = choose(codes_, tags, per_text)
-        x.append(codes_[own])
-        y.append(tags[own])
+        spans = find(text)
+        forms = [(text, spans)] + ([rewritten(text, spans, Random(len(text)))] if spans else [])
+        for form, known in forms:
+            starts, codes_ = windows(form)
+            tags = tags_of(known, len(form))[starts[:, None] + np.arange(WIDTH)]
+            own = choose(codes_, tags, per_text // len(forms))
+            x.append(codes_[own])
+            y.append(tags[own])
     xs, ys = np.concatenate(x), np.concatenate(y)
     chosen = choose(xs, ys, most)
     return xs[chosen], ys[chosen]
