@@ -260,7 +260,7 @@ def test_training_windows_hold_both_classes_of_many_texts():
     _, tags = personal_data.training_windows(sample, 100, 20)
     assert (len(tags), tags.any(1).sum()) == (100, 50)
     _, tags = personal_data.training_windows(sample, 3000, 20)
-    assert (len(tags), tags.any(1).sum()) == (420, 220)
+    assert (len(tags), tags.any(1).sum()) == (620, 420)  # 200 short texts count twice, as written and rewritten
 
 
 def test_tagged_spans_longer_than_a_window_are_joined():

@@ -23,7 +23,7 @@ def made_up_text(draw: Random) -> str:
         "card": " ".join(card[i : i + 4] for i in range(0, 16, 4)),
         "phone": f"+1 ({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}",
     }
-    return " ".join([*draw.choices(WORDS, k=12), "reach", found[draw.choice(KINDS)], *draw.choices(WORDS, k=12)])
+    return " ".join([*draw.choices(WORDS, k=12), "reach", found[draw.choice(KINDS)], "now", *draw.choices(WORDS, k=12)])
 
 
 def test_rewritten_spans_lie_where_they_are_said_to():
@@ -40,7 +40,7 @@ def test_rewritten_spans_lie_where_they_are_said_to():
 def test_tagger_finds_other_forms_in_texts_it_has_not_seen():
     draw = Random(2)
     x, y = personal_data.training_windows((made_up_text(draw) for _ in range(500)), 1500, 40)
-    tagger = Tagger(2 * len(KINDS) + 1).fit(x, y, 6)
+    tagger = Tagger(2 * len(KINDS) + 1).fit(x, y, personal_data.EPOCHS)
     held_out = [rewritten(text, find(text), draw) for text in (made_up_text(draw) for _ in range(150))]
     found = personal_data.spans_of([text.encode() for text, _ in held_out], tagger)
     truth = {(i, span) for i, (_, spans) in enumerate(held_out) for span in spans}
