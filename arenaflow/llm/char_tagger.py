@@ -43,7 +43,7 @@ def _lstm(x: np.ndarray, look: np.ndarray, back: np.ndarray, keep: bool) -> tupl
 
 
 def _lstm_gradient(x: np.ndarray, back: np.ndarray, trace: list, dout: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    dlook, dback = np.zeros((CODES, 4 * HIDDEN)), np.zeros_like(back)
+    every, dback = np.empty((x.shape[1], len(x), 4 * HIDDEN)), np.zeros_like(back)
     dh = dc = np.zeros((len(x), HIDDEN))
     for t in range(x.shape[1] - 1, -1, -1):
         h, i, f, o, g, before, th = trace[t]
@@ -52,15 +52,12 @@ def _lstm_gradient(x: np.ndarray, back: np.ndarray, trace: list, dout: np.ndarra
         gates = np.concatenate(
             [dc * g * i * (1 - i), dc * before * f * (1 - f), dh * th * o * (1 - o), dc * i * (1 - g * g)], 1
         )
-        np.add.at(dlook, x[:, t], gates)
+        every[t] = gates
         dback += h.T @ gates
         dh, dc = gates @ back.T, dc * f
-    return dlook, dback
-
-
-def _sum_exp(x: np.ndarray, axis: int) -> np.ndarray:
-    top = x.max(axis, keepdims=True)
-    return np.log(np.exp(x - top).sum(axis)) + top.squeeze(axis)
+    # Sums the gradients of each character code's row.
+    is_code = (np.arange(CODES)[:, None] == x.T.ravel()).astype(float)
+    return is_code @ every.reshape(-1, 4 * HIDDEN), dback
 
 
 class Tagger:
@@ -85,21 +82,20 @@ class Tagger:
 
     def marginals(self, e: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tag probabilities at each character, and the expected number of each transition."""
-        step, n = self.p["step"], e.shape[1]
-        ahead, behind = np.empty_like(e), np.zeros_like(e)
-        ahead[:, 0] = e[:, 0]
-        for t in range(1, n):
-            ahead[:, t] = _sum_exp(ahead[:, t - 1][:, :, None] + step, 1) + e[:, t]
-        for t in range(n - 2, -1, -1):
-            behind[:, t] = _sum_exp(step + (e[:, t + 1] + behind[:, t + 1])[:, None, :], 2)
-        total = _sum_exp(ahead[:, -1], 1)[:, None]
-        pairs = sum(
-            np.exp(
-                ahead[:, t][:, :, None] + step + (e[:, t + 1] + behind[:, t + 1])[:, None, :] - total[:, :, None]
-            ).sum(0)
-            for t in range(n - 1)
-        )
-        return np.exp(ahead + behind - total[:, :, None]), pairs
+        step = np.exp(self.p["step"])
+        here = np.exp(e - e.max(2, keepdims=True)).transpose(1, 0, 2)
+        # Products of many factors are kept near 1 by dividing each character's by their sum.
+        ahead, behind, size = np.empty_like(here), np.ones_like(here), np.empty((*here.shape[:2], 1))
+        for t in range(len(here)):
+            ahead[t] = here[t] if t == 0 else (ahead[t - 1] @ step) * here[t]
+            size[t] = ahead[t].sum(1, keepdims=True)
+            ahead[t] /= size[t]
+        here /= size
+        for t in range(len(here) - 2, -1, -1):
+            behind[t] = (here[t + 1] * behind[t + 1]) @ step.T
+        tags = here.shape[2]
+        pairs = step * (ahead[:-1].reshape(-1, tags).T @ (here * behind)[1:].reshape(-1, tags))
+        return (ahead * behind).transpose(1, 0, 2), pairs
 
     def learn(self, x: np.ndarray, y: np.ndarray, rate: float) -> None:
         """One step of Adam on the negative log-likelihood of the tags ``y``."""
