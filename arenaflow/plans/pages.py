@@ -11,10 +11,13 @@ from arenaflow.operators import pages as P
 from arenaflow.session import new_run_folder, new_run_id
 
 
-def page_scan_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Captured pages with a declared schema; rows without a URL go to ``rejects``."""
+def page_scan_job(spark: SparkSession, root: str, out: str | None = None, pages: DataFrame | None = None) -> DataFrame:
+    """Captured pages with a declared schema; rows without a URL go to ``rejects``.
+
+    ``pages`` holds captures read from elsewhere (:mod:`arenaflow.sources.captures`) in place of the stored ones.
+    """
     out = out or new_run_folder(spark, "page_scan")
-    captures, unusable = P.page_scan(P.read_pages(spark, root))
+    captures, unusable = P.page_scan(P.read_pages(spark, root) if pages is None else pages)
     I.write_rejects(I.as_rejects(unusable, new_run_id(), "page_scan", "missing_url"), out)
     return captures
 
