@@ -9,6 +9,7 @@ built in blocks, one bucket of suffixes at a time, with the help of a difference
    shows which of its suffixes are tied with another one.
 2. *Suffix buckets.* Only suffixes with a tied sample close behind their start can be tied over 200 bytes. They are
    dealt into buckets, each bucket is sorted by itself, and neighbours that agree in all 200 bytes are repeats.
+   There are as many buckets as blocks of texts, so a bucket stays as small in a large corpus as in a small one.
 
 Strings are ranked by 64-bit fingerprints, since removal asks for equality and not for alphabetical order. Texts
 that occur several times as a whole send their suffixes once.
@@ -29,12 +30,14 @@ PERIOD = 133
 # A perfect difference set: the differences of these residues take each value below PERIOD.
 COVER = (0, 1, 3, 12, 20, 34, 38, 81, 88, 94, 104, 109)
 TIED = LENGTH - PERIOD + 1
-BUCKETS = 64
+FEWEST_BUCKETS = 64
 BLOCK_BYTES = 6 << 20
 SAMPLE_BITS = np.uint64(16)  # left out of a sample's fingerprint; a false tie only costs one more comparison
 _IN_COVER = np.isin(np.arange(PERIOD), COVER)
-# Numbers of the buckets: of the cover sample or the suffixes, then of whole texts, then of marks on suffixes.
-TEXTS, MARKS = BUCKETS, 2 * BUCKETS
+# What a bucket is about: the cover sample or the suffixes, whole texts, or marks on suffixes. Its number is
+# ``KINDS * range + kind``.
+STRINGS, TEXTS, MARKS = range(3)
+KINDS = 3
 
 
 class Part:
@@ -80,9 +83,14 @@ def distinct(keys: list[np.ndarray], counts: list[np.ndarray] | None = None) ->
     return values, np.bincount(place, np.concatenate(counts), len(values))
 
 
-def by_top_bits(keys: np.ndarray, bits: int = 64) -> np.ndarray:
-    """A key's bucket; a bucket is one range of keys, so its sorted keys pack well."""
-    return (keys >> np.uint64(bits - 6)).astype(np.int64)
+def bucket_count(blocks_: int) -> int:
+    """A power of two that grows with the number of blocks: a bucket then gets about as many keys as one block has."""
+    return max(FEWEST_BUCKETS, 1 << (blocks_ - 1).bit_length())
+
+
+def by_top_bits(keys: np.ndarray, buckets: int, bits: int = 64) -> np.ndarray:
+    """A key's range, one of ``buckets``; the sorted keys of one range pack well."""
+    return (keys >> np.uint64(bits + 1 - buckets.bit_length())).astype(np.int64)
 
 
 def packed(df: DataFrame) -> DataFrame:
@@ -100,7 +108,7 @@ def unpacked(docs: pa.Table) -> pa.Table:
     return docs.set_column(at, "text", pa.array([grow(t) for t in texts.raw(docs)], pa.binary()))
 
 
-def ask_sample(docs: pa.Table) -> pa.Table:
+def ask_sample(docs: pa.Table, buckets: int) -> pa.Table:
     """A block's cover sample and whole texts."""
     docs = unpacked(docs)
     samples, whole = [], []
@@ -111,7 +119,8 @@ def ask_sample(docs: pa.Table) -> pa.Table:
     keys, n = distinct(samples)
     texts_, m = distinct(whole)
     return pa.concat_tables([
-        blocks.questions(block, by_top_bits(keys, 48), keys, n), blocks.questions(block, by_top_bits(texts_) + TEXTS, texts_, m)
+        blocks.questions(block, KINDS * by_top_bits(keys, buckets, 48) + STRINGS, keys, n),
+        blocks.questions(block, KINDS * by_top_bits(texts_, buckets) + TEXTS, texts_, m),
     ])
 
 
@@ -133,10 +142,9 @@ def ties(asked: pa.Table) -> pa.Table:
     return pa.concat_tables(out)
 
 
-def told(answers: pa.Table, low: int, high: int, counts: bool = False) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
-    """The keys in answers from the buckets ``low`` to ``high``."""
-    bucket = answers.column("bucket").to_numpy()
-    own = answers.filter(pa.array((bucket >= low) & (bucket < high)))
+def told(answers: pa.Table, kind: int, counts: bool = False) -> np.ndarray | tuple[np.ndarray, np.ndarray]:
+    """The keys in answers from the buckets of one kind."""
+    own = answers.filter(pa.array(answers.column("bucket").to_numpy() % KINDS == kind))
     keys = np.concatenate([np.zeros(0, np.uint64), *map(blocks.unpack, own.column("keys").to_pylist())])
     if not counts:
         return keys
@@ -150,8 +158,8 @@ class Suffixes:
     """
 
     def __init__(self, docs: pa.Table, answers: pa.Table):
-        tied = blocks.Known(told(answers, 0, TEXTS))
-        repeated, speaks = told(answers, TEXTS, MARKS, counts=True)
+        tied = blocks.Known(told(answers, STRINGS))
+        repeated, speaks = told(answers, TEXTS, counts=True)
         copies, silent = blocks.Known(repeated), set(repeated[speaks == 0].tolist())
         self.parts, weights = [], []
         for piece, part in parts(docs):
@@ -177,28 +185,29 @@ class Suffixes:
         self.keys, self.counts = distinct([p[4] for p in self.parts], weights)
 
 
-def ask_suffixes(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def ask_suffixes(docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     """The fingerprints of a block's open suffixes, for their buckets."""
     docs = unpacked(docs)
     found = Suffixes(docs, answers)
-    return blocks.questions(docs.column("block")[0].as_py(), by_top_bits(found.keys), found.keys, found.counts)
+    bucket = KINDS * by_top_bits(found.keys, buckets) + STRINGS
+    return blocks.questions(docs.column("block")[0].as_py(), bucket, found.keys, found.counts)
 
 
 def repeats(asked: pa.Table) -> pa.Table:
     """Sort one bucket of suffixes and mark, with one bit for each key asked, which occur more than once."""
     _, sums, places = blocks.merged(asked)
     marks = [np.packbits(sums[place] > 1).tobytes() for place in places]
-    bucket = pa.array([asked.column("bucket")[0].as_py() + MARKS] * len(marks), pa.int32())
+    bucket = pa.array([asked.column("bucket")[0].as_py() + MARKS - STRINGS] * len(marks), pa.int32())
     none = pa.array([b""] * len(marks), pa.binary())
     return pa.table({"block": asked.column("block"), "bucket": bucket, "keys": pa.array(marks, pa.binary()), "counts": none})
 
 
-def remove(docs: pa.Table, answers: pa.Table) -> pa.Table:
+def remove(docs: pa.Table, answers: pa.Table, buckets: int) -> pa.Table:
     """What stays of each text of a block once all repeated strings are taken out."""
     found = Suffixes(unpacked(docs), answers)
     marks = dict(zip(answers.column("bucket").to_pylist(), answers.column("keys").to_pylist()))
-    sizes = np.bincount(by_top_bits(found.keys), minlength=BUCKETS)
-    bits = [np.unpackbits(np.frombuffer(marks[MARKS + i], np.uint8), count=n) for i, n in enumerate(sizes) if n]
+    sizes = np.bincount(by_top_bits(found.keys, buckets))
+    bits = [np.unpackbits(np.frombuffer(marks[KINDS * i + MARKS], np.uint8), count=n) for i, n in enumerate(sizes) if n]
     repeated = found.keys[np.concatenate([np.zeros(0, np.uint8), *bits]) > 0]
     known = blocks.Known(repeated)
     out = []
@@ -230,14 +239,16 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     texts.prepare(df.sparkSession)
     docs = df.select(*texts.text_columns(id_column, text_column))
-    dealt = blocks.deal(packed(docs), blocks.block_count(docs, BLOCK_BYTES))
+    count = blocks.block_count(docs, BLOCK_BYTES)
+    buckets = bucket_count(count)
+    dealt = blocks.deal(packed(docs), count)
     kind = df.schema[id_column].dataType.simpleString()
     by_block = dealt.groupBy("block")
-    sample = blocks.ask(dealt, ask_sample).groupBy("bucket").applyInArrow(ties, blocks.ASKED)
-    suffixes = by_block.cogroup(sample.groupBy("block")).applyInArrow(ask_suffixes, blocks.ASKED)
+    sample = blocks.ask(dealt, lambda d: ask_sample(d, buckets)).groupBy("bucket").applyInArrow(ties, blocks.ASKED)
+    suffixes = by_block.cogroup(sample.groupBy("block")).applyInArrow(lambda d, a: ask_suffixes(d, a, buckets), blocks.ASKED)
     marks = suffixes.groupBy("bucket").applyInArrow(repeats, blocks.ASKED)
     return by_block.cogroup(sample.unionAll(marks).groupBy("block")).applyInArrow(
-        remove, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
+        lambda d, a: remove(d, a, buckets), f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 
 

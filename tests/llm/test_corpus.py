@@ -52,6 +52,19 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert (row.n_removed, row.n_spans) == (len(gone), sum(p - 1 not in gone for p in gone))
 
 
+def test_repeated_passages_stay_right_with_more_buckets(docs, monkeypatch):
+    one = {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()}
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 200)  # over 64 blocks, so more than the fewest buckets
+    assert {r.doc_id: r for r in repeated_passages.remove_repeats(docs).collect()} == one
+
+
+def test_a_bucket_of_passages_gets_no_more_keys_than_a_block_has():
+    keys = np.arange(0, 1 << 64, 1 << 44, dtype=np.uint64)
+    for blocks in (1, 64, 65, 1000):
+        sizes = np.bincount(repeated_passages.by_top_bits(keys, repeated_passages.bucket_count(blocks)))
+        assert sizes.max() == sizes.min() <= len(keys) / blocks
+
+
 def test_cover_differences_take_every_value():
     cover, period = repeated_passages.COVER, repeated_passages.PERIOD
     assert {(a - b) % period for a in cover for b in cover} == set(range(period))
