@@ -26,6 +26,8 @@ CSV_OPTIONS = {
 # Reading back: an unquoted empty field is NULL and a quoted one is empty text. The reader maps any
 # field equal to ``nullValue`` to NULL after unquoting, so it gets a character no text contains.
 CSV_READ_OPTIONS = {k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"} | {"nullValue": "\u0000", "multiLine": "true"}
+# Texts may hold line feeds, so a CSV file can only be read as a whole, by one task; a long table gets many files.
+CSV_FILE_ROWS = 200_000
 JSON_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
 
 
@@ -47,7 +49,7 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:

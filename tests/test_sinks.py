@@ -89,3 +89,12 @@ def test_publication_is_replaced_whole_or_not_at_all(spark, sf0001):
     assert all(r["ok"] for r in after.values()) and after["csv"]["rows"] <= 5 < before["csv"]["rows"]
     # Readers of the old manifest still find the old data whole.
     assert B._read_format(spark, "json", f"{target}/{old['files']['json']}").count() == old["record_count"]
+
+
+def test_a_long_csv_table_gets_many_files(spark, monkeypatch):
+    monkeypatch.setattr(X, "CSV_FILE_ROWS", 2)
+    df = spark.createDataFrame([(i, f"line {i}\nnext") for i in range(5)], "id bigint, a string").coalesce(1)
+    path = _fresh() + "/t"
+    X.write_csv(df, path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert rows_of(X.read_csv(spark, path, df.schema)) == rows_of(df)
