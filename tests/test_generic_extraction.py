@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 
 from arenaflow import schemas
+from arenaflow.operators import extract
 from arenaflow.operators import tables as T
 from arenaflow.operators.extract import Field, RecordSpec
 from arenaflow.plans import extraction, ingest
@@ -98,3 +100,14 @@ def test_each_page_is_parsed_once(spark, folder):
     # Rows that are used several times are written once.
     for job in (extraction.extract_rosters_job, extraction.roster_history_job):
         assert "MapInArrow" not in job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rows_are_handed_on_before_all_pages_of_a_batch_are_read(monkeypatch):
+    htmls = [None, *[f"<a href='/{i}'>{i}</a>" for i in range(9)], "", None]
+    pages = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(len(htmls))], "html": pa.array(htmls, pa.string())})
+    monkeypatch.setattr(extract, "PIECE_BYTES", 40)  # two of these pages
+    found = list(extract._batches(extraction.LINKS, iter([pages, pages.slice(0, 0)]), ("url",)))
+    assert max(b.num_rows for b in found) == 2
+    assert [r for b in found for r in b.to_pylist()] == [
+        {"url": str(i + 1), "ordinal": 0, "text": str(i), "href": f"/{i}"} for i in range(9)
+    ]
