@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from arenaflow import schemas
-from arenaflow.operators import extract
+from arenaflow.operators import dom, extract
 from arenaflow.operators import tables as T
 from arenaflow.operators.extract import Field, RecordSpec
 from arenaflow.plans import extraction, ingest
@@ -111,3 +111,15 @@ def test_rows_are_handed_on_before_all_pages_of_a_batch_are_read(monkeypatch):
     assert [r for b in found for r in b.to_pylist()] == [
         {"url": str(i + 1), "ordinal": 0, "text": str(i), "href": f"/{i}"} for i in range(9)
     ]
+
+
+def test_elements_below_another_one_are_known_without_a_search():
+    # Made-up untidy markup: open cells, a stray end tag, elements without content and one left open.
+    page = dom.parse("<div><p>a<br>b<table><tr><td>1<td><i>2</b><tr><td>3</table><img/>c</div><ul><li>x<li>y")
+
+    def below(node):
+        return [n for child in node.element_children() for n in (child, *below(child))]
+
+    assert len(page.iter()) == 14
+    for node in (page, *page.iter()):
+        assert node.iter() == below(node)
