@@ -113,6 +113,20 @@ def test_rows_are_handed_on_before_all_pages_of_a_batch_are_read(monkeypatch):
     ]
 
 
+def test_workers_get_a_few_long_pages_at_a_time(spark, monkeypatch):
+    def batch_sizes(extractor, batches, keep):
+        schema = pa.schema({"url": pa.string(), "ordinal": pa.int64(), "text": pa.string(), "href": pa.string()})
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([{"url": "", "ordinal": batch.num_rows}], schema)
+
+    monkeypatch.setattr(extract, "_batches", batch_sizes)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    pages = spark.range(0, 60, 1, 1).selectExpr("string(id) AS url", "repeat('<p>', 30000) AS html")
+    sizes = [r.ordinal for r in extract.extract(pages, extraction.LINKS, keep=("url",)).collect()]
+    assert sum(sizes) == 60
+    assert max(sizes) <= 12  # about a megabyte
+
+
 def test_elements_below_another_one_are_known_without_a_search():
     # Made-up untidy markup: open cells, a stray end tag, elements without content and one left open.
     page = dom.parse("<div><p>a<br>b<table><tr><td>1<td><i>2</b><tr><td>3</table><img/>c</div><ul><li>x<li>y")
