ingest_rejects: read plain HTML tags with one match each

Symptom: ingest_rejects spent 3620 CPU seconds per GB of stored pages, most of it in Python workers.
Evidence: a profile of the workers' code showed four fifths of the time in building the page tree, mainly in the standard parser's several steps for each tag.
Fix: a tag in lower case with plainly quoted attributes is read with one regular expression, together with the text behind it; all other markup still goes through the standard parser, and the trees are the same.
Effect: at 1 GB of input CPU 1428 -> 1487 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 75 -> 70 s, peak JVM execution memory of a task 476 -> 476 MB; at 6 GB of input CPU 9358 -> 6527 s, shuffle 6.59 -> 6.59 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.40 GB, longest task 243 -> 166 s, peak JVM execution memory of a task 476 -> 476 MB; with hot keys, at 1 GB of input CPU 1631 -> 1564 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 92 -> 87 s, peak JVM execution memory of a task 476 -> 476 MB.

@@ -15,6 +15,7 @@ contents of ``script`` and ``style`` are raw text that never becomes elements or
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID_TAGS = frozenset(
@@ -32,6 +33,15 @@ _IMPLIED_CLOSE = {
 }
 _BLOCKS_CLOSING_P = frozenset("div table ul ol h1 h2 h3 h4 h5 h6 section article header footer form".split())
 
+# A tag in lower case whose attributes all have plain values in double quotes, and the text up to the next tag.
+_PLAIN_ATTRIBUTE = r'[ \t\n\r\f]+([a-z][a-z0-9-]*)="([^"&]*)"'
+_PLAIN_ATTRIBUTES = re.compile(_PLAIN_ATTRIBUTE)
+_PLAIN_TAG = re.compile(
+    rf"<(?:/(?P<closed>[a-z][a-z0-9]*)|(?P<opened>[a-z][a-z0-9]*)(?P<attrs>(?:{_PLAIN_ATTRIBUTE})*))>(?P<text>[^<]*)(?=<)"
+)
+# Elements that may hold tags as text; where they end is for the parser to tell.
+_MAY_HOLD_RAW_TEXT = frozenset("script style title textarea xmp iframe noembed noframes plaintext".split())
+
 
 class Node:
     """An element. ``page`` lists all elements in document order; those from ``first`` to ``end`` lie below this one."""
@@ -123,6 +133,32 @@ class _TreeBuilder(HTMLParser):
         except AssertionError:
             return self.parse_bogus_comment(i)
 
+    def _read_plain(self, i: int) -> int:
+        """Read tags and texts from ``i`` on as long as they are plain; returns where that ends.
+
+        Most of a page is plain, and one match a tag reads it several times faster than the parser's own steps.
+        """
+        while found := _PLAIN_TAG.match(self.rawdata, i):
+            closed, opened, attrs, text = found.group("closed", "opened", "attrs", "text")
+            if closed:
+                self.handle_endtag(closed)
+            elif opened in _MAY_HOLD_RAW_TEXT:
+                break
+            else:
+                self.handle_starttag(opened, _PLAIN_ATTRIBUTES.findall(attrs) if attrs else [])
+            if text:
+                self.handle_data(unescape(text))
+            i = found.end()
+        return i
+
+    def parse_starttag(self, i):
+        end = self._read_plain(i)
+        return end if end > i else super().parse_starttag(i)
+
+    def parse_endtag(self, i):
+        end = i if self.cdata_elem else self._read_plain(i)
+        return end if end > i else super().parse_endtag(i)
+
     def _close_to(self, index: int) -> None:
         end = len(self.root.page)
         for node in self.stack[index:]:
